@@ -60,16 +60,20 @@ def dated(rows: DataFrame, meetings: DataFrame) -> DataFrame:
 
 def race_facts(races: DataFrame, race_details: DataFrame, how: str = "left") -> DataFrame:
     """One row per race: distance, going, class, total prize and winning time in seconds."""
-    return races.join(race_details, "race_id", how).select(
+    listed = races.select(
         "race_id",
         "meeting_id",
         "distance",
         F.expr("is_abandoned IS TRUE AS is_abandoned"),
         going("track_condition_overall").alias("going"),
         race_condition("event_class", "race_class").alias("race_class"),
+    )
+    run = race_details.select(
+        "race_id",
         dollars("total_prize").alias("total_prize"),
         clock_seconds("winning_time").alias("winning_time"),
     )
+    return listed.join(run, "race_id", how)
 
 
 def starts_and_wins() -> list[Column]:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.cleaning.runners import publish_runners
 from furlong.functions.numbers import number
 from furlong.operators.balance import attach
 from furlong.schemas import HORSE_RESULTS, Table
@@ -30,9 +29,8 @@ def offence_report(offenders: DataFrame, horse_results: DataFrame) -> DataFrame:
     return attach(rows, tallies.join(fields, "race_id"), "race_id")
 
 
-def publish_runners_strictly(raw: Store, clean: Store) -> DataFrame:
-    """Publish the clean runner table only if no price offends; otherwise quarantine the rows and fail."""
+def check_prices(raw: Store, clean: Store) -> None:
+    """Quarantine the rows with an unreadable price, and fail if there are any."""
     offenders = quarantine_prices(raw, clean).count()
     if offenders:
         raise UnreadablePricesError(f"{offenders} unreadable starting prices; see {QUARANTINED_RUNNERS.name}")
-    return publish_runners(raw, clean)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furlong.cleaning.price_gate import check_prices
 from furlong.functions import runner
 from furlong.functions.numbers import abbreviated_dollars, fraction, integer, number, ordinal
 from furlong.operators.ordered import Ordered
@@ -129,8 +130,10 @@ def clean_runners(horse_results: DataFrame, records: list[str] = RECORD_COLUMNS)
     return cleaned.to(StructType([field for field in CLEAN_RUNNERS.schema if field.name in present] + extra))
 
 
-def publish_runners(raw: Store, clean: Store) -> DataFrame:
-    """Replace and return the clean runner table. See ``price_gate`` for a strict variant."""
+def publish_runners(raw: Store, clean: Store, strict: bool = False) -> DataFrame:
+    """Replace and return the clean runner table. If ``strict``, an unreadable price fails the job instead."""
+    if strict:
+        check_prices(raw, clean)
     return clean.publish(CLEAN_RUNNERS, clean_runners(raw.read(HORSE_RESULTS, spread=True)))
 
 

@@ -24,8 +24,8 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 _COUNTRY_SUFFIX = r"\(\p{L}{2,3}\)\s*\z"
 
-# Only names of a plausible length are respelt; in a shorter one, a letter changes the word.
-_RESPELT_LENGTHS = (6, 40)
+# Only text of a plausible length is respelt; in a shorter name, one letter changes the word.
+_RESPELT_LENGTHS = (6, 80)
 
 
 class _Clue(NamedTuple):
@@ -40,20 +40,25 @@ class _Clue(NamedTuple):
 # From the strongest down. Printed ages step on the birthday, so ``years`` holds two neighbouring years.
 _CLUES = [
     _Clue("name, pedigree", binding=True),
-    _Clue("name, dam", "years", binding=True),
-    _Clue("name, sire", "years", binding=True),
-    _Clue("pedigree", "spellings_by_year", binding=True),
-    _Clue("pedigree", "spellings", sought_if="foaled IS NULL"),
-    _Clue("dam", "spellings_by_year"),
-    _Clue("sire", "spellings_by_year", sought_if="dam IS NULL"),
+    _Clue("pedigree", "dated_name_spellings", binding=True),
+    _Clue("name", "dated_pedigree_spellings", binding=True),
+    _Clue("name, dam", "years"),
+    _Clue("name, sire", "years"),
+    _Clue("pedigree", "name_spellings", sought_if="foaled IS NULL"),
+    _Clue("dam", "dated_name_spellings", sought_if="sire IS NULL"),
+    _Clue("sire", "dated_name_spellings", sought_if="dam IS NULL"),
     _Clue("name, dam", sought_if="sire IS NULL"),
     _Clue("name, sire", sought_if="dam IS NULL"),
-    _Clue("pedigree, foaled", "records", sought_if="name IS NULL"),
-    _Clue("pedigree", "years", sought_if="name IS NULL"),
-    _Clue("pedigree", "records", sought_if="name IS NULL AND foaled IS NULL"),
+    _Clue("name, foaled"),
     _Clue("name", "years"),
+    _Clue("foaled", "name_spellings", sought_if="sire IS NULL AND dam IS NULL"),
     _Clue("name", "records", sought_if="pedigree IS NULL AND foaled IS NULL"),
     _Clue("name", sought_if="sire IS NULL AND dam IS NULL AND foaled IS NULL"),
+    _Clue("pedigree, foaled", "records", sought_if="name IS NULL"),
+    _Clue("pedigree", "years", sought_if="name IS NULL"),
+    _Clue("dam", "years", sought_if="name IS NULL AND sire IS NULL"),
+    _Clue("pedigree", "records", sought_if="name IS NULL AND foaled IS NULL"),
+    _Clue("pedigree", sought_if="name IS NULL AND foaled IS NULL"),
 ]
 
 
@@ -91,41 +96,50 @@ def _described_starts(horse_results: DataFrame, meetings: DataFrame) -> DataFram
     )
 
 
-def _clues(described: DataFrame) -> DataFrame:
-    """One row per profile and clue that it offers, and whether it also seeks a match by that clue."""
-    facts = ["profile", "name", "sire", "dam", "foaled"]
+def _spellings(text: str) -> str:
+    """The text and its forms with one letter dropped. Texts within one slip of each other share a form."""
     shortest, longest = _RESPELT_LENGTHS
-    # Two names are within one slip of each other if dropping at most one letter from each makes them equal.
-    spellings = f"""transform(sequence(0, if(length(name) BETWEEN {shortest} AND {longest}, length(name), 0)),
-                              i -> left(name, i - 1) || substring(name, i + 1))"""
-
-    def offered(rows: DataFrame, from_records: bool) -> DataFrame:
-        lists = [
-            f"""transform({clue.any_of}, value -> struct(
-                    {strength} AS strength,
-                    concat({clue.facts.replace(",", ", '|',")}, '|', value) AS clue,
-                    if(complete, {clue.binding}, {clue.sought_if}) AS sought))"""
-            for strength, clue in enumerate(reversed(_CLUES))
-            if (clue.any_of == "records") == from_records
-        ]
-        return rows.selectExpr(
-            "*",
-            "name IS NOT NULL AND sire IS NOT NULL AND dam IS NOT NULL AND foaled IS NOT NULL AS complete",
-            # A pedigree whose " x " was lost stands whole in the sire column, and gives the same key.
-            "sire || coalesce('x' || dam, '') AS pedigree",
-            "array(foaled, foaled + 1) AS years",
-            f"{spellings} AS spellings",
-            "flatten(transform(years, year -> transform(spellings, s -> s || '|' || year))) AS spellings_by_year",
-        ).selectExpr("profile", "complete", "count", f"inline(concat({', '.join(lists)}))")
-
-    profiles = offered(described.groupBy(*facts).count(), from_records=False)
-    careers = offered(described.withColumn("count", F.lit(1).cast("bigint")), from_records=True)
-    return profiles.union(careers).where("clue IS NOT NULL")
-
-
-def _links(clues: DataFrame) -> DataFrame:
+    letters = f"if(length({text}) BETWEEN {shortest} AND {longest}, length({text}), 0)"
+    return f"transform(sequence(0, {letters}), i -> left({text}, i - 1) || substring({text}, i + 1))"
+
+
+def _clues_of(profiles: DataFrame, clues: list[_Clue]) -> DataFrame:
+    """One row per profile and clue that it offers, and whether it has also ``sought`` a match by that clue."""
+    lists = [
+        f"""transform({clue.any_of}, value -> struct(
+                {-_CLUES.index(clue)} AS strength,
+                concat({clue.facts.replace(",", ", '|',")}, '|', value) AS clue,
+                if(complete, {clue.binding}, {clue.sought_if}) AS sought))"""
+        for clue in clues
+    ]
+    return profiles.selectExpr(
+        "*",
+        "name IS NOT NULL AND sire IS NOT NULL AND dam IS NOT NULL AND foaled IS NOT NULL AS complete",
+        # A pedigree whose " x " was lost stands whole in the sire column, and gives the same key.
+        "sire || coalesce('x' || dam, '') AS pedigree",
+        "array(foaled, foaled + 1) AS years",
+        f"{_spellings('name')} AS name_spellings",
+        f"{_spellings('pedigree')} AS pedigree_spellings",
+        *[
+            f"flatten(transform(years, year -> transform({forms}, form -> form || '|' || year))) AS dated_{forms}"
+            for forms in ("name_spellings", "pedigree_spellings")
+        ],
+    ).selectExpr("profile", "complete", "count", "name IS NOT NULL AS named", f"inline(concat({', '.join(lists)}))")
+
+
+def _links(described: DataFrame) -> DataFrame:
+    """Edges between profiles that are the same horse."""
+    by_record = [clue for clue in _CLUES if clue.any_of == "records"]
+    profiles = described.groupBy("profile", "name", "sire", "dam", "foaled").count()
+    clues = (
+        _clues_of(profiles, [clue for clue in _CLUES if clue not in by_record])
+        .union(_clues_of(described.withColumn("count", F.lit(1)), by_record))
+        .where("clue IS NOT NULL")
+    )
     best_known = clues.groupBy("strength", "clue").agg(F.expr("max(struct(complete, count, profile)) AS holder"))
-    matches = attach(clues.where("sought"), best_known, ["strength", "clue"]).where("profile != holder.profile")
+    matches = attach(clues.where("sought"), best_known, ["strength", "clue"]).where(
+        "profile != holder.profile AND (named OR holder.complete)"
+    )
     # Grouping by the holder as well keeps every link of a complete profile, and only one of any other.
     return matches.groupBy(F.expr("profile AS a"), F.expr("if(complete, holder.profile, NULL)")).agg(
         F.expr("max(struct(holder.complete, strength, holder.count, holder.profile)).profile AS b")
@@ -138,7 +152,7 @@ def resolve_identities(horse_results: DataFrame, meetings: DataFrame) -> DataFra
     The id derives from the horse's first start, so it stays the same as later races are loaded.
     """
     described = stage(_described_starts(horse_results, meetings))
-    components = connected_components(_links(_clues(described))).withColumnRenamed("node", "profile")
+    components = connected_components(_links(described)).withColumnRenamed("node", "profile")
     assigned = checkpoint(
         attach(described, components, "profile", "left").selectExpr(
             "race_id", "raw_number", "horse", "day", "coalesce(component, profile) AS component"

@@ -16,17 +16,14 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def pivot_cells(
-    rows: DataFrame, cells: Column | str, columns: Mapping[str, str], missing: str | None = None
-) -> DataFrame:
+def pivot_cells(rows: DataFrame, cells: Column | str, columns: Mapping[str, str]) -> DataFrame:
     """Add a column for each label of ``columns`` from an array of ``(label, value)`` cells.
 
     Cells without a value are skipped, the last cell of a label wins, and a label without a cell gives
-    ``missing``. The pivot stays inside the row, so it needs no shuffle.
+    null. The pivot stays inside the row, so it needs no shuffle.
     """
-    default = "NULL" if missing is None else _quoted(missing)
     picks = [
-        f"coalesce(get(_values, int(array_position(_labels, {_quoted(label)})) - 1), {default}) AS `{name}`"
+        f"get(_values, int(array_position(_labels, {_quoted(label)})) - 1) AS `{name}`"
         for label, name in columns.items()
     ]
     return (

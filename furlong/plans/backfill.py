@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.cleaning.meetings import CLEAN_MEETINGS, clean_meetings
+from furlong.cleaning.price_gate import check_prices
 from furlong.cleaning.races import CLEAN_RACES, race_writes
 from furlong.cleaning.runners import CLEAN_RUNNERS, clean_runners
 from furlong.ingest.feed import load_feed
@@ -15,8 +16,13 @@ from furlong.sources.raw_tables import create_if_absent
 from furlong.sources.store import Store, replace
 
 
-def publish_clean_tables(raw: Store, clean: Store) -> None:
-    """Rebuild the clean meetings, races and runners, and publish them together."""
+def publish_clean_tables(raw: Store, clean: Store, strict: bool = False) -> None:
+    """Rebuild the clean meetings, races and runners, and publish them together.
+
+    If ``strict``, an unreadable starting price fails the job before any of them is written.
+    """
+    if strict:
+        check_prices(raw, clean)
     clean.commit(
         replace(CLEAN_MEETINGS, clean_meetings(raw.read(MEETINGS))),
         *race_writes(raw),
