@@ -94,10 +94,12 @@ def sire_going_record(horse_results: DataFrame, races: DataFrame) -> DataFrame:
     by_ground = []
     for ground, states in _GOINGS.items():
         on_it = F.col("going").isin(states)
-        by_ground += [F.count_if(on_it).alias(f"{ground}_starts"), F.count_if(on_it & F.col("won")).alias(f"{ground}_wins")]
+        by_ground.append(F.count_if(on_it).alias(f"{ground}_starts"))
+        by_ground.append(F.count_if(on_it & F.col("won")).alias(f"{ground}_wins"))
+    wet_rate, dry_rate = F.try_divide("wet_wins", "wet_starts"), F.try_divide("dry_wins", "dry_starts")
     return (
         attach(starts(horse_results).where("sire IS NOT NULL"), goings, "race_id", "left")
         .groupBy("sire")
         .agg(F.count_distinct("horse").alias("progeny"), *starts_and_wins(), *by_ground)
-        .withColumn("wet_index", F.try_divide(F.try_divide("wet_wins", "wet_starts"), F.try_divide("dry_wins", "dry_starts")))
+        .withColumn("wet_index", F.try_divide(wet_rate, dry_rate))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.analytics.facts import located, race_facts, starts
-from furlong.cleaning.runners import RUNNER_KEY, clean_runners
+from furlong.cleaning.runners import RUNNER_KEY, numeric_form
 from furlong.operators.balance import attach
 from furlong.schemas import HORSE_RESULTS, MEETINGS, RACE_DETAILS, RACES, Table, schema_of
 from furlong.sources.store import Store
@@ -99,4 +99,4 @@ def correlations(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def feature_correlations(horse_results: DataFrame) -> DataFrame:
     """How the ``CORRELATED_FEATURES`` of the runner cleaner relate to each other."""
-    return correlations(clean_runners(horse_results, records=["career"]), CORRELATED_FEATURES)
+    return correlations(numeric_form(horse_results, records=["career"]), CORRELATED_FEATURES)

@@ -110,7 +110,8 @@ def earnings(horse_results: DataFrame, race_details: DataFrame, meetings: DataFr
         F.zeroifnull(F.when(F.expr(f"{place} BETWEEN place AND place + count - 1"), dollars(prize)))
         for place, prize in _PRIZE_OF_PLACE.items()
     )
-    shares = paid_places.join(race_details, "race_id").select("race_id", "place", (pool / F.col("count")).alias("share"))
+    share = (pool / F.col("count")).alias("share")
+    shares = paid_places.join(race_details, "race_id").select("race_id", "place", share)
     paid = attach(runners.where("horse IS NOT NULL"), shares, ["race_id", "place"], "left")
     return (
         dated(paid, meetings)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.analytics.facts import dated, starts, starts_and_wins
-from furlong.cleaning.runners import with_form_flags
+from furlong.cleaning.runners import apply_rules, form_flag_rules
 from furlong.functions.runner import FORM_FLAGS
 
 # The lower ends of the price bands.
@@ -24,7 +24,7 @@ def form_flag_returns(horse_results: DataFrame) -> DataFrame:
         .agg(*starts_and_wins(), F.expr("count(price) AS priced"), F.expr("sum(price * int(won)) AS returned"))
     )
     return (
-        with_form_flags(by_letters)
+        apply_rules(by_letters, form_flag_rules())
         .unpivot(["starts", "wins", "priced", "returned"], FORM_FLAGS, "flag", "value")
         .groupBy("flag", "value")
         .agg(

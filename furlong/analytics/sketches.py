@@ -15,11 +15,12 @@ STABLE_SKETCHES = Table(
 
 # 2^13 HyperLogLog registers: at most 8 KB a sketch, with a standard error of 1.2%.
 _REGISTER_BITS = 13
-# A quantile's rank is off by at most 1/2000 of the group.
-_QUANTILE_ACCURACY = 2_000
+# A quantile's rank is off by at most 1/1000 of the group.
+_QUANTILE_ACCURACY = 1_000
 _PERCENTILES = (10, 50, 90, 99)
 # A frequent-items sketch overcounts by at most 3.5 / counters of the total, here a tenth of the share sought.
 _COUNTERS_PER_SHARE = 35
+_MERGE_BRANCHES = 1_000
 
 
 def publish_stable_sketches(store: Store) -> DataFrame:
@@ -57,14 +58,18 @@ def price_quantiles(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
 
 def frequent_connections(horse_results: DataFrame, share: float = 0.005) -> DataFrame:
     """Every trainer, jockey and sire with at least ``share`` of the starts, and none with under half of it."""
-    threshold = 0.75 * share
-    leaders = f"approx_top_k(name, {math.ceil(2 / share)}, {math.ceil(_COUNTERS_PER_SHARE / share)})"
+    sketch = f"approx_top_k_accumulate(name, {math.ceil(_COUNTERS_PER_SHARE / share)})"
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(2 / share)})"
     return (
         starts(horse_results)
         .unpivot([], ["trainer", "jockey", "sire"], "role", "name")
         .where("name IS NOT NULL")
+        # Merging in two levels keeps one task from receiving a sketch from every task of the scan.
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("role", "branch")
+        .agg(F.expr(f"{sketch} AS sketch"), F.expr("count(*) AS starts"))
         .groupBy("role")
-        .agg(F.expr(f"{leaders} AS leaders"), F.expr("count(*) AS role_starts"))
+        .agg(F.expr(f"{leaders} AS leaders"), F.expr("sum(starts) AS role_starts"))
         .selectExpr("role", "inline(leaders) AS (name, estimated_starts)", "role_starts")
-        .where(F.col("estimated_starts") >= threshold * F.col("role_starts"))
+        .where(F.col("estimated_starts") >= 0.75 * share * F.col("role_starts"))
     )

@@ -82,7 +82,8 @@ def page_label_census(landed_pages: DataFrame) -> DataFrame:
         "grid": label.isin(*GRID_LABELS),
     }
     # A label's first appearance on its page stands for the page, which spares a distinct count.
-    appearances = "inline(transform(labels, (label, i) -> struct(label, array_position(labels, label) = i + 1 AS first)))"
+    appearances = """inline(transform(labels, (label, i) ->
+        struct(label, array_position(labels, label) = i + 1 AS first)))"""
     return (
         parse_pages(landed_pages, "results", "form")
         .select(*LANDED_PAGES.key, *[labels.alias(section) for section, labels in sections.items()])

@@ -21,7 +21,7 @@ def orphan_audit(meetings: DataFrame, races: DataFrame, race_details: DataFrame,
 
     Children are counted per id before any join, so a much-used id weighs no more than another.
     """
-    frames = dict(zip((table.name for table in RAW_TABLES), (meetings, races, race_details, horse_results), strict=True))
+    frames = {"meetings": meetings, "races": races, "race_details": race_details, "horse_results": horse_results}
     findings = [
         frames[table.name]
         .groupBy(column)

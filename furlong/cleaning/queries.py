@@ -1,11 +1,8 @@
 """The cleaners as queries over a folder of tables. Jobs that write do so in a sandbox of that folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.cleaning import meetings, price_gate, races, runners
-from furlong.functions.runner import FORM_FLAGS
 from furlong.schemas import HORSE_RESULTS, RACE_DETAILS, RACES
 from furlong.sources.store import Store, read_tables
 
@@ -50,33 +47,31 @@ def strict_price_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_gate.offence_report(offenders, raw.read(HORSE_RESULTS))
 
 
-def _one_step(
-    spark: SparkSession, data_dir: str, step: Callable[[DataFrame], DataFrame], features: list[str]
-) -> DataFrame:
-    raw = Store(spark, data_dir).read(HORSE_RESULTS, spread=True)
-    return step(runners.with_raw_number(raw)).selectExpr(*runners.RUNNER_KEY, *features)
+def _features(spark: SparkSession, data_dir: str, rules: runners.Rules) -> DataFrame:
+    raw = runners.with_raw_number(Store(spark, data_dir).read(HORSE_RESULTS, spread=True))
+    return runners.apply_rules(raw, rules).selectExpr(*runners.RUNNER_KEY, *rules.features)
 
 
 def parse_runner_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runner's place, number, barrier, age, weights, positions, margin, prices and rating."""
-    return _one_step(spark, data_dir, runners.with_results, runners.RESULT_FEATURES)
+    return _features(spark, data_dir, runners.result_rules())
 
 
 def parse_form_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runner's form letters as ten 0/1 flags."""
-    return _one_step(spark, data_dir, runners.with_form_flags, FORM_FLAGS)
+    return _features(spark, data_dir, runners.form_flag_rules())
 
 
 def parse_form_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runner's 25 records as starts, wins, seconds and thirds."""
-    return _one_step(spark, data_dir, runners.with_records, runners.RECORD_FEATURES)
+    return _features(spark, data_dir, runners.record_rules())
 
 
 def parse_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each runner's recent finishes."""
-    return _one_step(spark, data_dir, runners.with_recent_form, runners.RECENT_FORM_FEATURES)
+    return _features(spark, data_dir, runners.recent_form_rules())
 
 
 def parse_earnings_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runner's earnings in dollars and its percentages as fractions."""
-    return _one_step(spark, data_dir, runners.with_earnings, runners.MONEY_COLUMNS + runners.RATE_COLUMNS)
+    return _features(spark, data_dir, runners.earnings_rules())

@@ -1,47 +1,44 @@
 """The runner cleaner: 59 text columns to 151 typed features, without a shuffle or any Python per row.
 
-Each ``with_...`` step handles one group of columns and can be used alone. ``5`` and ``5e`` both clean
+Each set of ``Rules`` handles one group of columns and can be used alone. ``5`` and ``5e`` both clean
 to number 5, so clean rows stay keyed by ``raw_number``, the untouched running number.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from furlong.cleaning.price_gate import check_prices
 from furlong.functions import runner
 from furlong.functions.numbers import abbreviated_dollars, fraction, integer, number, ordinal
+from furlong.functions.text import blank_to_null, folded
 from furlong.operators.ordered import Ordered
-from furlong.schemas import HORSE_RESULTS, RECORD_COLUMNS, Table, retyped, schema_of
+from furlong.schemas import EXTRA_COLUMNS, HORSE_RESULTS, RECORD_COLUMNS, Table, schema_of
 from furlong.sources.store import Store
 
 RUNNER_KEY = ["race_id", "raw_number"]
 
 MONEY_COLUMNS = ["prize", "avg_earn"]
 RATE_COLUMNS = ["win_percent", "place_percent", "tj_win_percent", "roi"]
-RESULT_FEATURES = """finish_position running_number is_emergency_runner barrier age original_weight
-    adjusted_weight pos_400 pos_800 margin sp rating best_win""".split()
-RECORD_FEATURES = [f"{record}_{part}" for record in RECORD_COLUMNS for part in runner.RECORD_PARTS]
-RECENT_FORM_FEATURES = [
-    f"last10_{name}" for name in ("wavg_pos", "last_pos", "best_pos", "top5", "runs_since_spell")
-]
-
-_LOWER_CASED = ["name", "sex", "trainer", "jockey", "sire", "dam"]
-_SPLIT_UP = ["position_400m", "position_800m", "last_10", *RECORD_COLUMNS]
+_NAMES = ["name", "sex", "trainer", "jockey", "sire", "dam"]
+_FREE_TEXT = ["meeting_id", "weight", *EXTRA_COLUMNS, "form_letters", "last_race", "last_win"]
 
 CLEAN_RUNNERS = Table(
     "clean_horse_results",
     schema_of(
-        retyped(
-            StructType([field for field in HORSE_RESULTS.schema if field.name not in _SPLIT_UP]),
-            "finish_position int, running_number int, barrier int, age int",
-            "margin double, sp double, rating double, best_win double",
-            *[f"{name} double" for name in MONEY_COLUMNS + RATE_COLUMNS],
-        ),
-        "is_emergency_runner boolean, original_weight double, adjusted_weight double, pos_400 int, pos_800 int",
-        *[f"{name} int" for name in runner.FORM_FLAGS + RECORD_FEATURES],
-        retyped(schema_of(*[f"{name} int" for name in RECENT_FORM_FEATURES]), "last10_wavg_pos double"),
-        "raw_number",
+        """meeting_id, race_id, finish_position int, running_number int, name, barrier int, age int, sex,
+        trainer, jockey, weight, sire, dam, margin double, sp double""",
+        *EXTRA_COLUMNS,
+        """form_letters, rating double, last_race, best_win double, prize double, avg_earn double, last_win,
+        win_percent double, place_percent double, tj_win_percent double, roi double,
+        is_emergency_runner boolean, original_weight double, adjusted_weight double, pos_400 int,
+        pos_800 int""",
+        *[f"{flag} int" for flag in runner.FORM_FLAGS],
+        *[f"{record}_{part} int" for record in RECORD_COLUMNS for part in runner.RECORD_PARTS],
+        """last10_wavg_pos double, last10_last_pos int, last10_best_pos int, last10_top5 int,
+        last10_runs_since_spell int, raw_number""",
     ),
     RUNNER_KEY,
 )
@@ -52,82 +49,91 @@ def with_raw_number(horse_results: DataFrame) -> DataFrame:
     return horse_results.withColumn("raw_number", F.col("running_number"))
 
 
-def with_results(runners: DataFrame) -> DataFrame:
-    """Type the ``RESULT_FEATURES``. A winner's margin is 0 whatever is printed; so is a missing rating."""
-    return runners.withColumn("finish_position", ordinal("finish_position")).withColumns(
-        {
-            "running_number": runner.running_number("running_number"),
-            "is_emergency_runner": runner.is_emergency("running_number"),
-            "barrier": integer("barrier"),
-            "age": runner.age_in_years("age"),
-            "original_weight": runner.allotted_weight("weight"),
-            "adjusted_weight": runner.carried_weight("weight"),
-            "pos_400": ordinal("position_400m"),
-            "pos_800": ordinal("position_800m"),
-            "margin": F.when(F.col("finish_position") == 1, 0.0).otherwise(runner.lengths("margin")),
-            "sp": number("sp"),
-            "rating": F.zeroifnull(number("rating")),
-            "best_win": runner.quoted_odds("best_win"),
-        }
-    )
+class Rules(NamedTuple):
+    """How to compute a group of ``features``, and the ``shared`` values that several of them need."""
+
+    features: dict[str, Column]
+    shared: dict[str, Column] = {}
+
 
+def result_rules() -> Rules:
+    """The result line. A winner's margin is 0 whatever is printed, and so is a missing rating."""
+    features = {
+        "finish_position": F.col("_place"),
+        "running_number": runner.running_number("running_number"),
+        "is_emergency_runner": runner.is_emergency("running_number"),
+        "barrier": integer("barrier"),
+        "age": runner.age_in_years("age"),
+        "original_weight": runner.allotted_weight("weight"),
+        "adjusted_weight": runner.carried_weight("weight"),
+        "pos_400": ordinal("position_400m"),
+        "pos_800": ordinal("position_800m"),
+        "margin": F.when(F.col("_place") == 1, 0.0).otherwise(runner.lengths("margin")),
+        "sp": number("sp"),
+        "rating": F.zeroifnull(number("rating")),
+        "best_win": runner.quoted_odds("best_win"),
+    }
+    return Rules(features, {"_place": ordinal("finish_position")})
 
-def with_form_flags(runners: DataFrame) -> DataFrame:
-    """Add one 0/1 column for each code that ``form_letters`` can hold."""
-    coded = runners.withColumn("_codes", runner.form_codes("form_letters"))
-    return coded.withColumns(runner.form_flags("_codes")).drop("_codes")
 
+def form_flag_rules() -> Rules:
+    """One 0/1 feature for each code that ``form_letters`` can hold."""
+    return Rules(runner.form_flags("_codes"), {"_codes": runner.form_codes("form_letters")})
 
-def with_records(runners: DataFrame, records: list[str] = RECORD_COLUMNS) -> DataFrame:
-    """Replace each record by its starts, wins, seconds and thirds; an unreadable one gives zeros."""
-    counts = [
-        f"coalesce({record}[{index}], 0) AS {record}_{part}"
+
+def record_rules(records: Sequence[str] = RECORD_COLUMNS) -> Rules:
+    """Each record's starts, wins, seconds and thirds; an unreadable record gives zeros."""
+    features = {
+        f"{record}_{part}": F.expr(f"coalesce(_{record}[{index}], 0)")
         for record in records
         for index, part in enumerate(runner.RECORD_PARTS)
-    ]
-    parsed = runners.withColumns({record: runner.record_counts(record) for record in records})
-    return parsed.selectExpr("*", *counts).drop(*records)
+    }
+    return Rules(features, {f"_{record}": runner.record_counts(record) for record in records})
 
 
-def with_recent_form(runners: DataFrame) -> DataFrame:
-    """Summarise ``last_10`` as the ``RECENT_FORM_FEATURES``; later runs weigh more. No runs give zeros."""
+def recent_form_rules() -> Rules:
+    """A summary of ``last_10`` in which later runs weigh more. No runs give zeros."""
     weighted_sum = "aggregate(transform(_scores, (score, i) -> score * (i + 1L)), 0L, (sum, x) -> sum + x)"
     total_weight = "size(_scores) * (size(_scores) + 1L) / 2"
-    features = [
-        F.expr(f"coalesce(try_divide({weighted_sum}, {total_weight}), 0D)"),
-        F.expr("coalesce(try_element_at(_scores, -1), 0)"),
-        F.expr("coalesce(array_min(_scores), 0)"),
-        F.expr("size(filter(_scores, score -> score <= 5))"),
-        runner.runs_since_spell("last_10"),
-    ]
-    scored = runners.withColumn("_scores", runner.finish_scores("last_10"))
-    return scored.withColumns(dict(zip(RECENT_FORM_FEATURES, features, strict=True))).drop("_scores")
-
-
-def with_earnings(runners: DataFrame) -> DataFrame:
-    """Turn the ``MONEY_COLUMNS`` into dollars and the ``RATE_COLUMNS`` into fractions."""
-    money: dict[str, Column] = {name: abbreviated_dollars(name) for name in MONEY_COLUMNS}
-    return runners.withColumns(money | {name: fraction(name) for name in RATE_COLUMNS})
-
-
-def clean_runners(horse_results: DataFrame, records: list[str] = RECORD_COLUMNS) -> DataFrame:
-    """Apply every step. Columns that are not a raw runner's pass through, behind the clean ones.
-
-    Naming fewer ``records`` leaves the other records out. The key columns are never altered.
-    """
-    cleaned = (
-        with_raw_number(horse_results)
-        .replace("", None, subset=[name for name in HORSE_RESULTS.columns if name != "race_id"])
-        .withColumns({name: F.lower(name) for name in _LOWER_CASED})
-        .transform(with_results)
-        .transform(with_form_flags)
-        .transform(with_recent_form)
-        .transform(with_earnings)
-        .transform(with_records, records)
-    )
-    present = set(cleaned.columns)
-    extra = [field for field in horse_results.schema if field.name not in HORSE_RESULTS.columns]
-    return cleaned.to(StructType([field for field in CLEAN_RUNNERS.schema if field.name in present] + extra))
+    features = {
+        "last10_wavg_pos": F.expr(f"coalesce(try_divide({weighted_sum}, {total_weight}), 0D)"),
+        "last10_last_pos": F.expr("coalesce(try_element_at(_scores, -1), 0)"),
+        "last10_best_pos": F.expr("coalesce(array_min(_scores), 0)"),
+        "last10_top5": F.expr("size(filter(_scores, score -> score <= 5))"),
+        "last10_runs_since_spell": runner.runs_since_spell("last_10"),
+    }
+    return Rules(features, {"_scores": runner.finish_scores("last_10")})
+
+
+def earnings_rules() -> Rules:
+    """Earnings in dollars and percentages as fractions."""
+    money = {name: abbreviated_dollars(name) for name in MONEY_COLUMNS}
+    return Rules(money | {name: fraction(name) for name in RATE_COLUMNS})
+
+
+def text_rules() -> Rules:
+    """The columns that stay text: blanks become null, and names are lower-cased."""
+    return Rules({name: folded(name) for name in _NAMES} | {name: blank_to_null(name) for name in _FREE_TEXT})
+
+
+def apply_rules(runners: DataFrame, *groups: Rules) -> DataFrame:
+    """Add or replace the features of all groups in two projections, so a wide row is copied only twice."""
+    shared = {name: value for rules in groups for name, value in rules.shared.items()}
+    features = {name: value for rules in groups for name, value in rules.features.items()}
+    return runners.withColumns(shared).withColumns(features).drop(*shared)
+
+
+def clean_runners(horse_results: DataFrame) -> DataFrame:
+    """Apply every rule. Columns that are not a raw runner's pass through, behind the clean ones."""
+    rules = result_rules(), form_flag_rules(), record_rules(), recent_form_rules(), earnings_rules(), text_rules()
+    extra = horse_results.drop(*HORSE_RESULTS.columns).schema
+    return apply_rules(with_raw_number(horse_results), *rules).to(schema_of(CLEAN_RUNNERS.schema, extra))
+
+
+def numeric_form(horse_results: DataFrame, records: Sequence[str]) -> DataFrame:
+    """The cleaner's results, recent form and earnings, and only the named ``records``."""
+    rules = result_rules(), record_rules(records), recent_form_rules(), earnings_rules()
+    return apply_rules(with_raw_number(horse_results), *rules)
 
 
 def publish_runners(raw: Store, clean: Store, strict: bool = False) -> DataFrame:

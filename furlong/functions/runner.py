@@ -4,11 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from furlong.functions.numbers import captured, integer, number
-from furlong.functions.text import Text, fully_matches, or_empty, remove, squeeze, strip, strip_end
+from furlong.functions.text import Text, or_empty, remove, squeeze, strip, strip_end
 
 _RUNNING_NUMBER = r"(?U)\A\s*([+-]?[0-9]+)[eE]?\s*\z"
 _WEIGHT = r"\(([0-9]+(?:\.[0-9]+)?)kg(?: cd ([0-9]+(?:\.[0-9]+)?)kg)?\)"
 _RECORD = r"\s*+[0-9]++\s*+:\s*+[0-9]++\s*+-\s*+[0-9]++\s*+-\s*+[0-9]++\s*+"
+_USUAL_RECORD = r"[0-9]+: [0-9]+-[0-9]+-[0-9]+"
 
 RECORD_PARTS = ("starts", "wins", "seconds", "thirds")
 
@@ -60,10 +61,23 @@ def price(starting_price: Text) -> Column:
     return F.nullif(F.greatest(number(starting_price), F.lit(1.0)), F.lit(1.0))
 
 
-def record_counts(text: Text) -> Column:
-    """``12: 3-2-1`` as an array of the four ``RECORD_PARTS``; null for any other shape."""
-    counts = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
-    return F.when(fully_matches(text, _RECORD), counts).try_cast("array<int>")
+def record_counts(column: str) -> Column:
+    """``12: 3-2-1`` as an array of the four ``RECORD_PARTS``; null for any other shape.
+
+    Every runner has 25 records, so the usual spacing is cut at its separators, which costs half as much
+    as extracting the numbers by pattern.
+    """
+    return F.expr(
+        rf"""try_cast(CASE
+            WHEN `{column}` = '0: 0-0-0' THEN array('0', '0', '0', '0')
+            WHEN `{column}` RLIKE r'\A{_USUAL_RECORD}\z' THEN array(
+                substring_index(`{column}`, ':', 1),
+                substring_index(substring_index(`{column}`, '-', 1), ' ', -1),
+                substring_index(substring_index(`{column}`, '-', 2), '-', -1),
+                substring_index(`{column}`, '-', -1))
+            WHEN `{column}` RLIKE r'(?U)\A{_RECORD}\z' THEN regexp_extract_all(`{column}`, '[0-9]+', 0)
+        END AS array<int>)"""
+    )
 
 
 def form_codes(form_letters: Text) -> Column:

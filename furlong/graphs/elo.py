@@ -23,7 +23,7 @@ _K_FACTOR = 32
 _POINTS_PER_TENFOLD_ODDS = 400
 
 # Sweeps end once no rating moves by more than this many points.
-_SETTLED = 1e-8
+_SETTLED = 1e-7
 _BLOCK_ENTRIES_PER_CORE = 25_000
 
 # In an oversized field each rating is spread over these neighbouring points of a grid.
@@ -51,7 +51,8 @@ def _with_gridded_field(entries: DataFrame) -> DataFrame:
 
     def weight(point: int) -> str:
         others = [other for other in _GRID_NEIGHBOURS if other != point]
-        return " * ".join(f"(offset - {other})" for other in others) + f" / {math.prod(point - other for other in others)}"
+        numerator = " * ".join(f"(offset - {other})" for other in others)
+        return f"{numerator} / {math.prod(point - other for other in others)}"
 
     points = ", ".join(f"(cell + {point}) * {_GRID_STEP}D, {weight(point)}" for point in _GRID_NEIGHBOURS)
     fields = (
@@ -65,13 +66,15 @@ def _with_gridded_field(entries: DataFrame) -> DataFrame:
     return attach(entries, fields, _RACE)
 
 
-def _sweep(entries: DataFrame, guess: DataFrame, oversized: str | None) -> DataFrame:
-    """A better ``rating`` at the start of each horse's months, how far it ``moved``, and each month's ``change``."""
+def _with_any_field(entries: DataFrame) -> DataFrame:
+    ordinary, oversized = entries.where("NOT oversized"), entries.where("oversized")
+    return _with_listed_field(ordinary).unionByName(_with_gridded_field(oversized))
+
+
+def _sweep(entries: DataFrame, guess: DataFrame, any_oversized: bool) -> DataFrame:
+    """A better ``rating`` at the start of each horse's months, how far it ``moved``, and the month's ``change``."""
     rated = attach(entries, guess.select("horse", "month", "opening", "rating"), ["horse", "month"])
-    if oversized:
-        fields = _with_listed_field(rated.where(f"NOT {oversized}")).unionByName(_with_gridded_field(rated.where(oversized)))
-    else:
-        fields = _with_listed_field(rated)
+    fields = _with_any_field(rated) if any_oversized else _with_listed_field(rated)
     earlier_months = "PARTITION BY horse ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         fields.groupBy("horse", "month", "opening", F.expr("rating AS guessed"))
@@ -81,8 +84,10 @@ def _sweep(entries: DataFrame, guess: DataFrame, oversized: str | None) -> DataF
     )
 
 
-def _rate_block(ratings: DataFrame, entries: DataFrame, months: int, oversized: str | None) -> DataFrame:
-    """The ``ratings`` after the races of one block."""
+def _rate_block(ratings: DataFrame, entries: DataFrame, months: list[Row]) -> DataFrame:
+    """The ``ratings`` after the races of some consecutive months."""
+    entries = entries.where(F.col("month").between(months[0].month, months[-1].month))
+    any_oversized = any(month.oversized for month in months)
     guess = (
         entries.select("horse", "month")
         .distinct()
@@ -90,8 +95,8 @@ def _rate_block(ratings: DataFrame, entries: DataFrame, months: int, oversized:
         .fillna(_INITIAL_RATING, subset=["opening"])
         .withColumn("rating", F.col("opening"))
     )
-    for _ in range(months):
-        guess, observed = measured(_sweep(entries, guess, oversized), moved=F.max("moved"))
+    for _ in months:
+        guess, observed = measured(_sweep(entries, guess, any_oversized), moved=F.max("moved"))
         guess = checkpoint(guess)
         if observed.get["moved"] <= _SETTLED:
             break
@@ -121,26 +126,36 @@ def _blocks(calendar: list[Row], block_entries: int) -> Iterator[list[Row]]:
         yield block
 
 
+def _entries(horse_results: DataFrame, meetings: DataFrame, ordinary_field: int) -> DataFrame:
+    """Each horse's ``score`` against its ``rivals`` in each race: 1 for each beaten, a half for each tied."""
+    contested = placings(dated(starts(horse_results), meetings), _RACE).where("field_size > 1")
+    return contested.selectExpr(
+        *_RACE,
+        "horse",
+        "trunc(day, 'month') AS month",
+        "behind + (tied - 1) / 2 AS score",
+        "field_size - 1 AS rivals",
+        f"field_size > {ordinary_field} AS oversized",
+    )
+
+
 def elo_ratings(
-    horse_results: DataFrame, meetings: DataFrame, block_entries: int | None = None, ordinary_field: int = ORDINARY_FIELD
+    horse_results: DataFrame,
+    meetings: DataFrame,
+    block_entries: int | None = None,
+    ordinary_field: int = ORDINARY_FIELD,
 ) -> DataFrame:
-    """Each horse's final ``rating``, its ``peak_rating`` after any month that it raced in, and its ``races_rated``.
+    """Each horse's final ``rating``, its ``peak_rating`` after any month it raced in, and its ``races_rated``.
 
     A race changes a rating by the K factor times the mean, over the rivals, of score minus expectation.
-    All races of a month use the ratings at its beginning. The two sizes only affect how the work is divided.
+    All races of a month use the ratings at its beginning. The two sizes only affect how work is divided.
     """
-    spark = horse_results.sparkSession
-    entries = stage(
-        placings(dated(starts(horse_results), meetings), _RACE)
-        .where("field_size > 1")
-        .selectExpr(*_RACE, "horse", "trunc(day, 'month') AS month", "behind + (tied - 1) / 2 AS score", "field_size - 1 AS rivals")
-        # Sorted files let each block skip the row groups of all other months.
-        .sort("month", "race_id", "horse")
-    )
-    calendar = entries.groupBy("month").agg(F.expr("count(*) AS entries"), F.expr("max(rivals) AS rivals")).collect()
-    ratings = entries.selectExpr("horse", "month", "0D AS rating", "0D AS peak_rating", "0L AS races_rated").where("false")
-    for block in _blocks(sorted(calendar), block_entries or _BLOCK_ENTRIES_PER_CORE * spark.sparkContext.defaultParallelism):
-        in_block = entries.where(F.col("month").between(block[0].month, block[-1].month))
-        oversized = f"rivals >= {ordinary_field}" if any(month.rivals >= ordinary_field for month in block) else None
-        ratings = stage(_rate_block(ratings, in_block, len(block), oversized))
+    # Sorted files let each block skip the row groups of all other months.
+    entries = stage(_entries(horse_results, meetings, ordinary_field).sort("month", "race_id", "horse"))
+    months = entries.groupBy("month").agg(F.expr("count(*) AS entries"), F.expr("any(oversized) AS oversized"))
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    nobody = entries.where("false")
+    ratings = nobody.selectExpr("horse", "month", "0D AS rating", "0D AS peak_rating", "0L AS races_rated")
+    for block in _blocks(sorted(months.collect()), block_entries or _BLOCK_ENTRIES_PER_CORE * cores):
+        ratings = stage(_rate_block(ratings, entries, block))
     return ratings.drop("month")

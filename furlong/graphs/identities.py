@@ -24,8 +24,10 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 _COUNTRY_SUFFIX = r"\(\p{L}{2,3}\)\s*\z"
 
-# Only text of a plausible length is respelt; in a shorter name, one letter changes the word.
-_RESPELT_LENGTHS = (6, 80)
+# A name and its forms with one letter dropped; names within one slip of each other share a form. Only names
+# of a plausible length are respelt, since in a shorter one a single letter changes the word.
+_SPELLINGS = """transform(sequence(0, if(length(name) BETWEEN 6 AND 40, length(name), 0)),
+    i -> left(name, i - 1) || substring(name, i + 1))"""
 
 
 class _Clue(NamedTuple):
@@ -37,30 +39,36 @@ class _Clue(NamedTuple):
     sought_if: str = "true"
 
 
-# From the strongest down. Printed ages step on the birthday, so ``years`` holds two neighbouring years.
+# From the strongest down. A dam has one foal a year but a sire has many, so only she binds on her own.
 _CLUES = [
     _Clue("name, pedigree", binding=True),
-    _Clue("pedigree", "dated_name_spellings", binding=True),
-    _Clue("name", "dated_pedigree_spellings", binding=True),
-    _Clue("name, dam", "years"),
-    _Clue("name, sire", "years"),
-    _Clue("pedigree", "name_spellings", sought_if="foaled IS NULL"),
-    _Clue("dam", "dated_name_spellings", sought_if="sire IS NULL"),
-    _Clue("sire", "dated_name_spellings", sought_if="dam IS NULL"),
-    _Clue("name, dam", sought_if="sire IS NULL"),
-    _Clue("name, sire", sought_if="dam IS NULL"),
+    _Clue("name, dam, foaled", binding=True),
+    _Clue("dam", "spellings", binding=True),
+    _Clue("name, sire, foaled"),
+    _Clue("name, sire"),
+    _Clue("name", "records"),
     _Clue("name, foaled"),
     _Clue("name", "years"),
-    _Clue("foaled", "name_spellings", sought_if="sire IS NULL AND dam IS NULL"),
-    _Clue("name", "records", sought_if="pedigree IS NULL AND foaled IS NULL"),
-    _Clue("name", sought_if="sire IS NULL AND dam IS NULL AND foaled IS NULL"),
-    _Clue("pedigree, foaled", "records", sought_if="name IS NULL"),
-    _Clue("pedigree", "years", sought_if="name IS NULL"),
-    _Clue("dam", "years", sought_if="name IS NULL AND sire IS NULL"),
-    _Clue("pedigree", "records", sought_if="name IS NULL AND foaled IS NULL"),
-    _Clue("pedigree", sought_if="name IS NULL AND foaled IS NULL"),
+    _Clue("foaled", "spellings", sought_if="dam IS NULL"),
+    _Clue("name", sought_if="foaled IS NULL"),
+    _Clue("pedigree", "records", sought_if="name IS NULL OR dam IS NULL"),
+    _Clue("pedigree", "years", sought_if="name IS NULL OR dam IS NULL"),
+    _Clue("dam, foaled", sought_if="name IS NULL"),
+    _Clue("pedigree", sought_if="name IS NULL"),
 ]
 
+# What is kept of the best-known holder of a clue: a complete profile if there is one, with the most starts.
+_HOLDER = ["complete", "count", "profile", "sire", "dam", "foaled"]
+
+# Any clue but the strongest counts only if foals of different dams do not share it, and if nothing else that
+# both profiles print speaks against it. Printed ages step on the birthday, so foaling years may differ by one.
+_CONSISTENT = """strength = 0 OR (
+    (abs(foaled - holder.foaled) > 1) IS NOT TRUE
+    AND (dam != holder.dam) IS NOT TRUE
+    AND (startswith(sire, holder.sire) OR complete AND foaled = holder.foaled) IS NOT FALSE
+    AND (by_name OR holder.complete)
+    AND ambiguous IS NOT TRUE)"""
+
 
 def name_key(folded_name: str) -> Column:
     """A lower-case name reduced to unaccented letters and digits, without a country suffix such as (nz)."""
@@ -90,41 +98,31 @@ def _described_starts(horse_results: DataFrame, meetings: DataFrame) -> DataFram
         "dam",
         "foaled",
         f"array(to_json(career), to_json({after})) AS records",
-        # A start without a name may be any of several siblings, so it is a profile of its own.
-        """md5(to_json(struct(name, sire, dam, foaled, if(name IS NULL, array(race_id, raw_number), NULL))))
+        # Without a name or a dam a start may be any of several siblings or namesakes, so it stands alone.
+        """md5(to_json(struct(name, sire, dam, foaled, if(name || dam IS NULL, array(race_id, raw_number), NULL))))
            AS profile""",
     )
 
 
-def _spellings(text: str) -> str:
-    """The text and its forms with one letter dropped. Texts within one slip of each other share a form."""
-    shortest, longest = _RESPELT_LENGTHS
-    letters = f"if(length({text}) BETWEEN {shortest} AND {longest}, length({text}), 0)"
-    return f"transform(sequence(0, {letters}), i -> left({text}, i - 1) || substring({text}, i + 1))"
-
-
 def _clues_of(profiles: DataFrame, clues: list[_Clue]) -> DataFrame:
     """One row per profile and clue that it offers, and whether it has also ``sought`` a match by that clue."""
     lists = [
         f"""transform({clue.any_of}, value -> struct(
                 {-_CLUES.index(clue)} AS strength,
                 concat({clue.facts.replace(",", ", '|',")}, '|', value) AS clue,
+                {"name" in clue.facts or clue.any_of == "spellings"} AS by_name,
                 if(complete, {clue.binding}, {clue.sought_if}) AS sought))"""
         for clue in clues
     ]
-    return profiles.selectExpr(
+    described = profiles.selectExpr(
         "*",
         "name IS NOT NULL AND sire IS NOT NULL AND dam IS NOT NULL AND foaled IS NOT NULL AS complete",
         # A pedigree whose " x " was lost stands whole in the sire column, and gives the same key.
         "sire || coalesce('x' || dam, '') AS pedigree",
         "array(foaled, foaled + 1) AS years",
-        f"{_spellings('name')} AS name_spellings",
-        f"{_spellings('pedigree')} AS pedigree_spellings",
-        *[
-            f"flatten(transform(years, year -> transform({forms}, form -> form || '|' || year))) AS dated_{forms}"
-            for forms in ("name_spellings", "pedigree_spellings")
-        ],
-    ).selectExpr("profile", "complete", "count", "name IS NOT NULL AS named", f"inline(concat({', '.join(lists)}))")
+        f"{_SPELLINGS} AS spellings",
+    )
+    return described.selectExpr(*_HOLDER, f"inline(concat({', '.join(lists)}))")
 
 
 def _links(described: DataFrame) -> DataFrame:
@@ -136,13 +134,16 @@ def _links(described: DataFrame) -> DataFrame:
         .union(_clues_of(described.withColumn("count", F.lit(1)), by_record))
         .where("clue IS NOT NULL")
     )
-    best_known = clues.groupBy("strength", "clue").agg(F.expr("max(struct(complete, count, profile)) AS holder"))
-    matches = attach(clues.where("sought"), best_known, ["strength", "clue"]).where(
-        "profile != holder.profile AND (named OR holder.complete)"
+    best_known = clues.groupBy("strength", "clue").agg(
+        F.max(F.struct(*_HOLDER)).alias("holder"),
+        F.expr("min(dam) FILTER (WHERE complete) != max(dam) FILTER (WHERE complete) AS ambiguous"),
     )
-    # Grouping by the holder as well keeps every link of a complete profile, and only one of any other.
-    return matches.groupBy(F.expr("profile AS a"), F.expr("if(complete, holder.profile, NULL)")).agg(
-        F.expr("max(struct(holder.complete, strength, holder.count, holder.profile)).profile AS b")
+    matches = attach(clues.where("sought"), best_known, ["strength", "clue"])
+    return (
+        matches.where(f"profile != holder.profile AND ({_CONSISTENT})")
+        # Grouping by the holder as well keeps every link of a complete profile, and only one of any other.
+        .groupBy(F.expr("profile AS a"), F.expr("if(complete, holder.profile, NULL)"))
+        .agg(F.expr("max(struct(holder.complete, strength, holder.count, holder.profile)).profile AS b"))
     )
 
 

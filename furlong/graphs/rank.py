@@ -51,7 +51,9 @@ def _horses_beaten(placed: DataFrame) -> DataFrame:
     return beaten.groupBy("horse").agg(F.sum("behind").alias("horses_beaten"))
 
 
-def beaten_graph_rank(horse_results: DataFrame, iterations: int = 20, ordinary_field: int = ORDINARY_FIELD) -> DataFrame:
+def beaten_graph_rank(
+    horse_results: DataFrame, iterations: int = 20, ordinary_field: int = ORDINARY_FIELD
+) -> DataFrame:
     """Each placed horse's ``score``, higher for beating horses that score highly, and its ``horses_beaten``.
 
     Unbeaten horses spread their score over everyone, so the scores add up to 1.

@@ -23,7 +23,8 @@ def rematches(placed: DataFrame, block_size: int = ORDINARY_FIELD) -> DataFrame:
     prefix = (
         attach(entries, largest, "horse")
         .where("race != largest.race")
-        .selectExpr("race.race_id", f"ceil(race.field_size / {block_size}) AS blocks", "struct(horse, place, largest) AS entry")
+        .withColumn("blocks", F.ceil(F.col("race.field_size") / block_size))
+        .selectExpr("race.race_id", "blocks", "struct(horse, place, largest) AS entry")
     )
     one_block = prefix.selectExpr("race_id", "pmod(xxhash64(entry.horse), blocks) AS block", "entry AS a")
     all_blocks = prefix.selectExpr("race_id", "explode(sequence(0L, blocks - 1)) AS block", "entry AS b")

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -62,9 +63,7 @@ _BLOCKS = T.ArrayType(
 )
 _DETAILS = T.ArrayType(schema_of("label, own_text, next_text"))
 
-PARSED_PAGE_SCHEMA = schema_of(
-    "race_id, page_kind, landed_at timestamp, attempt int", details=_DETAILS, blocks=_BLOCKS
-)
+PAGE_CONTENT = schema_of(details=_DETAILS, blocks=_BLOCKS)
 
 _PAGES_PER_BATCH = 256
 
@@ -145,7 +144,9 @@ _RUNNER_BLOCKS = {
 
 
 def _read_page(kind: str, html: str | None) -> tuple[list[tuple], list[_Block]]:
-    page = Page(html or "")
+    if not html or kind not in _RUNNER_BLOCKS:
+        return [], []
+    page = Page(html)
     rows = page.each(DOCUMENT, ".event-header__expand-column-row") if kind == "results" else []
     details = [
         (page.text(label), page.own_text(row), page.text(page.next_sibling(label)))
@@ -156,24 +157,29 @@ def _read_page(kind: str, html: str | None) -> tuple[list[tuple], list[_Block]]:
     return details, [read_block(page, block) for block in page.each(DOCUMENT, selector)]
 
 
-def parse_pages(landed_pages: DataFrame, *kinds: str) -> DataFrame:
-    """One row of ``PARSED_PAGE_SCHEMA`` per landed page with status 200, of ``kinds`` or of any kind."""
+def parse_html(pages: DataFrame) -> DataFrame:
+    """Replace the ``html`` of rows that have a ``page_kind`` by the columns of ``PAGE_CONTENT``."""
     details_type, blocks_type = to_arrow_type(_DETAILS), to_arrow_type(_BLOCKS)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for offset in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                pages = batch.slice(offset, _PAGES_PER_BATCH)
-                contents = map(_read_page, pages["page_kind"].to_pylist(), pages["html"].to_pylist())
+                part = batch.slice(offset, _PAGES_PER_BATCH)
+                contents = map(_read_page, part["page_kind"].to_pylist(), part["html"].to_pylist())
                 details, blocks = zip(*contents, strict=True)
                 yield (
-                    pages.drop_columns("html")
+                    part.drop_columns("html")
                     .append_column("details", pa.array(details, details_type))
                     .append_column("blocks", pa.array(blocks, blocks_type))
                 )
 
-    fetched = landed_pages.where("status = 200").where(landed_pages.page_kind.isin(*(kinds or PAGE_KINDS)))
-    return fetched.select(*LANDED_PAGES.key, "html").mapInArrow(parse, PARSED_PAGE_SCHEMA)
+    return pages.mapInArrow(parse, schema_of(pages.drop("html").schema, PAGE_CONTENT))
+
+
+def parse_pages(landed_pages: DataFrame, *kinds: str) -> DataFrame:
+    """The key and ``PAGE_CONTENT`` of each landed page with status 200, of ``kinds`` or of any kind."""
+    fetched = landed_pages.where("status = 200").where(F.col("page_kind").isin(*(kinds or PAGE_KINDS)))
+    return parse_html(fetched.select(*LANDED_PAGES.key, "html"))
 
 
 def distinct_pages(landed_pages: DataFrame, *kinds: str) -> DataFrame:

@@ -47,9 +47,14 @@ def _with_product(unknowns: DataFrame, teams: DataFrame, penalty: float) -> Data
     for role in ROLES:
         directions = unknowns.where(f"role = '{role}'").selectExpr(f"name AS {role}", f"direction AS of_{role}")
         teams = attach(teams, directions, role)
-    fitted = teams.selectExpr(*ROLES, "starts * (of_horse + of_jockey + of_trainer) AS fitted")
-    totals = fitted.unpivot("fitted", ROLES, "role", "name").groupBy("role", "name").agg(F.expr("sum(fitted) AS fitted"))
-    return unknowns.join(totals, ["role", "name"]).selectExpr("* EXCEPT (fitted)", f"fitted + {penalty!r}D * direction AS product")
+    totals = (
+        teams.selectExpr(*ROLES, "starts * (of_horse + of_jockey + of_trainer) AS fitted")
+        .unpivot("fitted", ROLES, "role", "name")
+        .groupBy("role", "name")
+        .agg(F.sum("fitted").alias("product"))
+    )
+    penalised = F.col("product") + penalty * F.col("direction")
+    return unknowns.join(totals, ["role", "name"]).withColumn("product", penalised)
 
 
 def connection_effects(horse_results: DataFrame, penalty: float = 20.0, tolerance: float = 5e-4) -> DataFrame:

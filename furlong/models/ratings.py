@@ -31,12 +31,14 @@ _FEATURES = {**FORM_FEATURES, "market": "ln(coalesce(sp, best_win))"}
 
 def _examples(store: Store) -> DataFrame:
     keys = ["race_id", "raw_number", "day"]
-    form = runner_form(store.read(HORSE_RESULTS, spread=True), store.read(MEETINGS))
+    cleaned = runner_form(store.read(HORSE_RESULTS, spread=True), store.read(MEETINGS))
     known = "if(rating > 0, rating, NULL)"
-    runners = stage(form.selectExpr(*keys, f"{known} AS known_rating", *plausible({"label": known, **_FEATURES})))
+    runners = stage(cleaned.selectExpr(*keys, f"{known} AS known_rating", *plausible({"label": known, **_FEATURES})))
     # A missing value is taken as its field's mean; a field without any gets a level of its own.
-    terms = [term for name in _FEATURES for term in (f"{name} - field_{name}", f"field_{name}", f"field_{name} IS NULL")]
-    return with_vector(with_field_means(runners, ["race_id"], list(_FEATURES)), terms).select(*keys, "known_rating", "label", "features")
+    forms = ("{0} - field_{0}", "field_{0}", "field_{0} IS NULL")
+    terms = [form.format(name) for name in _FEATURES for form in forms]
+    in_fields = with_field_means(runners, ["race_id"], list(_FEATURES))
+    return with_vector(in_fields, terms).select(*keys, "known_rating", "label", "features")
 
 
 def impute_ratings(store: Store, cutoff: date = CUTOFF) -> DataFrame:

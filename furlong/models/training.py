@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.analytics.facts import located
-from furlong.cleaning.runners import clean_runners
+from furlong.cleaning.runners import numeric_form
 from furlong.operators.balance import attach
 from furlong.sources.store import Store
 
@@ -41,12 +41,13 @@ _LARGEST_FEATURE = 500
 
 def runner_form(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
     """Every runner, cleaned as far as ``FORM_FEATURES`` need, with its day."""
-    return located(clean_runners(horse_results, records=_RECORDS), meetings)
+    return located(numeric_form(horse_results, records=_RECORDS), meetings)
 
 
 def plausible(features: Mapping[str, str]) -> list[str]:
     """SQL for each feature as a double under its name, with misprints as null."""
-    return [f"if(abs(double({sql})) <= {_LARGEST_FEATURE}, double({sql}), NULL) AS {name}" for name, sql in features.items()]
+    guarded = f"if(abs(double({{0}})) <= {_LARGEST_FEATURE}, double({{0}}), NULL)"
+    return [f"{guarded.format(sql)} AS {name}" for name, sql in features.items()]
 
 
 def with_field_means(rows: DataFrame, field: Sequence[str], features: Sequence[str]) -> DataFrame:

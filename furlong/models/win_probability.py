@@ -37,10 +37,11 @@ _MAX_LOG_ODDS = 30.0
 def race_cards(store: Store, cutoff: date = CUTOFF) -> DataFrame:
     """Every dated start with its model ``features``, whether it ``won``, and ``is_training`` before the cutoff."""
     form = runner_form(store.read(HORSE_RESULTS, spread=True), store.read(MEETINGS)).where("day IS NOT NULL")
-    keys = ["race_id", "raw_number", "day"]
-    cards = stage(form.selectExpr(*keys, "finish_position <=> 1 AS won", f"day < DATE '{cutoff}' AS is_training", *plausible(_FEATURES)))
-    relative = with_field_means(cards, ["race_id", "is_training"], list(_FEATURES))
-    return with_vector(relative, [f"{name} - field_{name}" for name in _FEATURES]).select(*keys, "won", "is_training", "features")
+    labelled = form.withColumns({"won": F.expr("finish_position <=> 1"), "is_training": F.col("day") < cutoff})
+    kept = ["race_id", "raw_number", "day", "won", "is_training"]
+    cards = stage(labelled.selectExpr(*kept, *plausible(_FEATURES)))
+    in_fields = with_field_means(cards, ["race_id", "is_training"], list(_FEATURES))
+    return with_vector(in_fields, [f"{name} - field_{name}" for name in _FEATURES]).select(*kept, "features")
 
 
 def train(store: Store, cards: DataFrame) -> None:

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furlong.sources.scratch import checkpoint, measured
+
+# The most that a set of keys may weigh to be broadcast, counting each key's text and a fixed overhead.
+_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_KEY = 48
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``rows`` in a shape that lets Spark split a hot key. Null keys match each other.
@@ -12,20 +18,38 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     Adaptive execution broadcasts ``lookup`` if its measured size allows, and otherwise cuts oversized
     partitions of ``rows`` into pieces. But it only cuts a join whose two inputs come straight from a
     shuffle and whose partitioning no later step relies on. Joining rows to their own totals, or twice
-    on one key, fails that test and would leave the hot key in one task. A join key of its own gives
-    the join shuffles of its own.
+    on one key, fails that test and would leave the hot key in one task. Joining on the key's hash as
+    well gives the join shuffles of its own, and a number to sort by, which is faster than text.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    hashed = {"_key_hash": F.xxhash64(*key)}
+    theirs = {name: f"_lookup_{name}" for name in [*hashed, *key]}
+    condition = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in theirs.items()))
+    renamed = lookup.withColumns(hashed).withColumnsRenamed(theirs)
+    return rows.withColumns(hashed).join(renamed, condition, how).drop(*hashed, *theirs.values())
+
+
+def key_set(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows``, computed now, and marked for broadcast if they measure small enough.
+
+    A small batch can then pick its rows out of a large table with ``among``, without shuffling that table.
     """
-    names = [on] if isinstance(on, str) else list(on)
-    key = F.struct(*names)
-    keyed_lookup = lookup.withColumn("_join_key", key).drop(*names)
-    return rows.withColumn("_join_key", key).join(keyed_lookup, "_join_key", how).drop("_join_key")
+    weight = F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_KEY)
+    keys, size = measured(rows.select(*key).distinct(), bytes=F.zeroifnull(weight))
+    keys = checkpoint(keys)
+    return F.broadcast(keys) if size.get["bytes"] <= _BROADCAST_BYTES else keys
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all of its columns."""
+    return rows.join(keys, keys.columns, "left_semi")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:
     """Deal out a file scan that is too small to occupy every core, ahead of costly per-row work.
 
     A scan with enough splits is returned as it is, so large inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.select().rdd.getNumPartitions()
-    return scan.repartition(cores) if 2 * splits <= cores else scan
+    return scan.repartition(cores, *key) if splits < cores else scan

@@ -2,44 +2,70 @@
 
 In each step every node merges into the neighbour, or itself, with the lowest hash. The graph shrinks by
 a constant factor each time, so the number of steps is logarithmic in its size whatever its diameter.
+Before each step, every task shortens the paths among its own edges, much as a map-side combine would.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.operators.balance import attach
 from furlong.sources.scratch import checkpoint, checkpoint_counted
 
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_AT_ONCE = 100
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
+def _as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """Equivalent edges that tie each node straight to the lowest-hashed node that ``edges`` connect it to."""
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
+    by_hash = np.argsort(np.concatenate([edges["hash_a"], edges["hash_b"]]))
+    encoded = ends.take(by_hash).dictionary_encode()
+    numbered = np.empty(len(ends), dtype=np.int64)
+    numbered[by_hash] = encoded.indices
+    a, b = np.split(numbered, 2)
+    root = np.arange(len(encoded.dictionary))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.record_batch({"a": encoded.dictionary, "b": encoded.dictionary.take(root)})
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component"))
+
+def _towards_lower_hashes(edges: DataFrame, seed: int) -> DataFrame:
+    """The same connections as edges whose end ``b`` has the lower hash."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in batched(batches, _BATCHES_AT_ONCE):
+            yield _as_stars(pa.Table.from_batches(held))
+
+    simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    hashed = simple.selectExpr("*", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    return hashed.mapInArrow(shorten, simple.schema).where("a != b")
 
 
 def _relabel(edges: DataFrame, merges: DataFrame, end: str) -> DataFrame:
-    joined = attach(edges, merges.withColumnRenamed("node", end), end)
-    return joined.drop(end).withColumnRenamed("component", end)
+    joined = attach(edges, merges.toDF(end, "merged_into"), end, "left")
+    return joined.withColumn(end, F.coalesce("merged_into", end)).drop("merged_into")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges ``(a, b)``, each ``node`` that has a neighbour with its ``component``, one of the members."""
+    """From edges ``(a, b)``, each ``node`` that has a neighbour, and its ``component``: one of the members."""
     steps = []
     for seed in count():
-        edges, remaining = checkpoint_counted(_undirected(edges))
+        edges, remaining = checkpoint_counted(_towards_lower_hashes(edges, seed))
         if not remaining:
             break
-        steps.append(checkpoint(_lowest_neighbours(edges, seed)))
-        edges = _relabel(_relabel(edges, steps[-1], "a"), steps[-1], "b")
+        offers = edges.selectExpr("explode(array(a, b)) AS node", "b")
+        merges = checkpoint(offers.groupBy("node").agg(F.expr(f"min_by(b, xxhash64({seed}, b)) AS component")))
+        edges = _relabel(_relabel(edges, merges, "a"), merges, "b")
+        steps.append(merges)
 
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for merges in reversed(steps):
-        followed = attach(merges, labels.toDF("component", "final"), "component", "left")
-        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
+        labels = _relabel(merges, labels, "component")
     return labels

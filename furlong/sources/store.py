@@ -38,6 +38,7 @@ class Write:
     table: Table
     rows: DataFrame
     partitions: Sequence[str] = ()
+    skips_stored_keys: bool = False
 
 
 def replace(table: Table, rows: DataFrame) -> Write:
@@ -50,9 +51,14 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Sequence[str])
     return Write("partitions", table, rows.to(table.schema), partitions)
 
 
+def append(table: Table, rows: DataFrame) -> Write:
+    """Add rows whose keys the caller knows to be new."""
+    return Write("insert", table, rows.to(table.schema))
+
+
 def insert_if_absent(table: Table, rows: DataFrame) -> Write:
     """Add the rows whose key is not stored yet. Stored rows never change."""
-    return Write("insert", table, rows.to(table.schema))
+    return Write("insert", table, rows.to(table.schema), skips_stored_keys=True)
 
 
 def upsert(table: Table, rows: DataFrame, withdrawn: str | None = None) -> Write:
@@ -69,6 +75,9 @@ class _Part(NamedTuple):
 class Store:
     """The tables under one location."""
 
+    # A table that has collected more folders than this is compacted after its next commit.
+    max_folders = 200
+
     def __init__(self, spark: SparkSession, location: str, base: Self | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -99,7 +108,7 @@ class Store:
         first_upsert = kinds.index("upsert") if "upsert" in kinds else len(parts)
         settled = self._scan(table.schema, [part.folder for part in parts[:first_upsert]])
         if spread:
-            settled = balance.spread(settled)
+            settled = balance.spread(settled, table.key)
         return self._apply_changes(table, settled, parts[first_upsert:])
 
     def commit(self, *writes: Write) -> None:
@@ -116,15 +125,18 @@ class Store:
             for running in [pool.submit(in_this_job_group(self._write), write, number) for write in writes]:
                 running.result()
         log.create_marker(f"{number}.done")
+        for write in writes:
+            if write.kind in ("insert", "upsert") and int(number) > self.max_folders:
+                self.compact(write.table, beyond=self.max_folders)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
         self.commit(replace(table, rows))
         return self.read(table)
 
-    def compact(self, table: Table) -> None:
-        """Fold a table's accumulated writes into one folder, which makes reading it a plain scan again."""
-        if len(self._live_parts(table)) > 1:
+    def compact(self, table: Table, beyond: int = 1) -> None:
+        """Fold a table with more than ``beyond`` folders into one, which makes reading it a plain scan."""
+        if len(self._live_parts(table)) > beyond:
             self.commit(replace(table, self.read(table)))
 
     def superseded(self, table: Table) -> list[str]:
@@ -134,7 +146,7 @@ class Store:
 
     def _write(self, write: Write, number: str) -> None:
         table, rows, kind = write.table, write.rows, write.kind
-        if kind == "insert" and self.has(table):
+        if write.skips_stored_keys and self.has(table):
             rows = rows.join(self.read(table), table.key, "left_anti").to(table.schema)
         if kind == "upsert" and not self.has(table):
             rows, kind = rows.where("NOT _withdrawn").drop("_withdrawn"), "insert"

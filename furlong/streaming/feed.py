@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.ingest import feed
-from furlong.ingest.rejects import REJECTS
-from furlong.operators.balance import attach, spread
+from furlong.operators.balance import among, attach, key_set, spread
 from furlong.period import FULL_HISTORY, Period
 from furlong.schemas import LANDED_FEED, MEETINGS, RACES, Table
 from furlong.sources.scratch import stage
-from furlong.sources.store import Store, insert_if_absent
+from furlong.sources.store import Store, append
 from furlong.streaming.runner import start
 from furlong.streaming.supply import SuppliedTable, revised_rejects
 
@@ -25,21 +24,23 @@ STREAMED_RACES = SuppliedTable(RACES, _ORIGIN)
 
 def apply_responses(store: Store, period: Period, group: str, landed: DataFrame) -> None:
     """Decide the batch's runs again, and with them every key that any of their attempts lists."""
-    arrived = stage(feed.decode_responses(spread(landed), period, group).dropDuplicates(LANDED_FEED.key))
-    responses = store.read(RESPONSES, missing_ok=True).unionByName(arrived)
-    reopened = responses.join(arrived.select(*feed.RUN), feed.RUN, "left_semi")
-    deciding = feed.choose_attempts(responses.select(*LANDED_FEED.key, "outcome"))
-
-    writes = [insert_if_absent(RESPONSES, arrived)]
+    decoded = feed.decode_responses(spread(landed, LANDED_FEED.key), period, group)
+    arrived = stage(decoded.dropDuplicates(LANDED_FEED.key))
+    runs = key_set(arrived, feed.RUN)
+    logged = store.read(RESPONSES, missing_ok=True)
+    responses = logged.unionByName(arrived)
+    reopened = among(responses, runs)
+    deciding = feed.choose_attempts(responses.drop("groups_seen", "meetings")).drop("outcome")
+
+    writes = [append(RESPONSES, arrived.join(among(logged, runs), LANDED_FEED.key, "left_anti"))]
     for target, rows_of in ((STREAMED_MEETINGS, feed.meeting_rows), (STREAMED_RACES, feed.race_rows)):
-        key = target.table.key
-        touched = rows_of(reopened).select(*key).distinct()
-        rivals = rows_of(responses).join(touched, key, "left_semi").join(deciding, LANDED_FEED.key, "left_semi")
+        touched = key_set(rows_of(reopened), target.table.key)
+        rivals = among(among(rows_of(responses), touched), deciding)
         writes += target.writes(store, touched, feed.first_writes(rivals, target.table))
 
-    units = arrived.selectExpr("'feed' AS stage", "string(feed_date) AS unit", "landed_at")
-    earlier = store.read(REJECTS, missing_ok=True).join(units, units.columns, "left_semi")
-    store.commit(*writes, revised_rejects(earlier, feed.feed_rejects(feed.choose_attempts(reopened))))
+    units = runs.selectExpr("'feed' AS stage", "string(feed_date) AS unit", "landed_at")
+    rejects = feed.feed_rejects(feed.choose_attempts(reopened))
+    store.commit(*writes, revised_rejects(store, units, rejects))
 
 
 def stream_feed(

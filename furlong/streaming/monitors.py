@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furlong.operators.balance import attach
+from furlong.operators.balance import attach, key_set
 from furlong.schemas import LANDED_PAGES, Table, schema_of
 from furlong.sources.scratch import checkpoint
-from furlong.sources.store import Store, insert_if_absent, upsert
+from furlong.sources.store import Store, append, upsert
 from furlong.streaming.runner import start
 
 FETCH_HEALTH = Table(
@@ -99,18 +99,23 @@ def apply_failures(store: Store, batch: DataFrame) -> None:
     arrived = checkpoint(batch.distinct())
     spans = checkpoint(_merge_spans(store.read(FETCH_OUTAGES, missing_ok=True), arrived))
     bounds = ["page_kind", "first_at", "last_at"]
-    slots = spans.select(*bounds).distinct().withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))))
-    failures = store.read(FAILED_FETCHES, missing_ok=True).unionByName(arrived).withColumn("slot", _slot("landed_at"))
+    every_slot = F.explode(F.sequence(_slot("first_at"), _slot("last_at")))
+    slots = key_set(spans.select(*bounds).distinct().withColumn("slot", every_slot), [*bounds, "slot"])
+    logged, arrived = (
+        attach(failures.withColumn("slot", _slot("landed_at")), slots, ["page_kind", "slot"])
+        for failures in (store.read(FAILED_FETCHES, missing_ok=True), arrived)
+    )
+    new = arrived.join(logged, FAILED_FETCHES.key, "left_anti")
     recounted = (
-        attach(failures, slots, ["page_kind", "slot"])
-        .distinct()
+        logged.unionByName(new)
         .groupBy(*bounds)
-        .agg(F.expr("count(*) AS failures"), F.expr("count(DISTINCT race_id) AS races_hit"), F.expr("false AS absorbed"))
+        .agg(F.expr("count(*) AS failures"), F.expr("count(DISTINCT race_id) AS races_hit"))
     )
-    absorbed = spans.where("NOT is_new AND since != first_at").selectExpr("page_kind", "since AS first_at", "true AS absorbed")
+    absorbed = spans.where("NOT is_new AND since != first_at").selectExpr("page_kind", "since AS first_at")
+    outages = recounted.unionByName(absorbed, allowMissingColumns=True)
     store.commit(
-        insert_if_absent(FAILED_FETCHES, arrived),
-        upsert(FETCH_OUTAGES, recounted.unionByName(absorbed, allowMissingColumns=True), withdrawn="absorbed"),
+        append(FAILED_FETCHES, new),
+        upsert(FETCH_OUTAGES, outages.withColumn("absorbed", F.isnull("last_at")), withdrawn="absorbed"),
     )
 
 

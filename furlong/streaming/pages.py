@@ -3,52 +3,52 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.ingest import pages
 from furlong.ingest.manifests import race_worklist
-from furlong.ingest.page_layouts import PAGE_KINDS, PARSED_PAGE_SCHEMA, parse_pages
-from furlong.ingest.rejects import REJECTS
-from furlong.operators.balance import spread
+from furlong.ingest.page_layouts import PAGE_CONTENT, parse_html
+from furlong.operators.balance import among, key_set, spread
 from furlong.period import FULL_HISTORY, Period
 from furlong.schemas import HORSE_RESULTS, LANDED_PAGES, MEETINGS, RACE_DETAILS, RACES, Table, schema_of
 from furlong.sources.scratch import stage
-from furlong.sources.store import Store, insert_if_absent
+from furlong.sources.store import Store, append
 from furlong.streaming.runner import start
 from furlong.streaming.supply import SuppliedTable, revised_rejects
 
 # Every attempt seen so far, with the parsed content of the good ones. Incomplete runs wait here.
-ATTEMPTS = Table("page_attempts", schema_of(PARSED_PAGE_SCHEMA, "status int"), LANDED_PAGES.key)
+ATTEMPTS = Table(
+    "page_attempts",
+    schema_of("race_id, page_kind, landed_at timestamp, attempt int, status int", PAGE_CONTENT),
+    LANDED_PAGES.key,
+)
 
 STREAMED_DETAILS = SuppliedTable(RACE_DETAILS, "landed_at timestamp")
 STREAMED_RUNNERS = SuppliedTable(HORSE_RESULTS, "landed_at timestamp", overwrites_stored_rows=True)
 
 
 def _read_attempts(landed: DataFrame) -> DataFrame:
-    counted = spread(landed).where(pages.within_attempts())
-    parsed = parse_pages(counted).withColumn("status", F.lit(200))
-    unparsed = counted.where(~(F.col("status").eqNullSafe(200) & F.col("page_kind").isin(*PAGE_KINDS)))
-    attempts = parsed.unionByName(unparsed.select(*LANDED_PAGES.key, "status"), allowMissingColumns=True)
-    return attempts.dropDuplicates(LANDED_PAGES.key)
+    counted = spread(landed, LANDED_PAGES.key).where(pages.within_attempts())
+    readable = counted.selectExpr(*LANDED_PAGES.key, "status", "if(status = 200, html, NULL) AS html")
+    return parse_html(readable).dropDuplicates(LANDED_PAGES.key)
 
 
 def apply_pages(store: Store, period: Period, landed: DataFrame) -> None:
     """Load the batch's races again from all their attempts so far. Only the new HTML is parsed."""
     arrived = stage(_read_attempts(landed))
-    touched = arrived.select("race_id").distinct()
-    attempts = store.read(ATTEMPTS, missing_ok=True).join(touched, "race_id", "left_semi").unionByName(arrived)
-    worklist = race_worklist(store.read(RACES).join(touched, "race_id", "left_semi"), store.read(MEETINGS), period)
+    touched = key_set(arrived, ["race_id"])
+    logged = among(store.read(ATTEMPTS, missing_ok=True), touched)
+    attempts = logged.unionByName(arrived)
+    worklist = race_worklist(among(store.read(RACES), touched), store.read(MEETINGS), period)
     runs = stage(pages.judge_runs(attempts, worklist))
     loaded = stage(pages.loaded_pages(attempts.drop("status"), runs), partitioned_by="page_kind")
 
     items = touched.selectExpr("'pages' AS stage", "race_id AS item")
-    earlier = store.read(REJECTS, missing_ok=True).join(items, items.columns, "left_semi")
     store.commit(
-        insert_if_absent(ATTEMPTS, arrived),
+        append(ATTEMPTS, arrived.join(logged, LANDED_PAGES.key, "left_anti")),
         *STREAMED_DETAILS.writes(store, touched, pages.detail_rows(loaded)),
         *STREAMED_RUNNERS.writes(store, touched, pages.runner_rows(loaded)),
-        revised_rejects(earlier, pages.page_rejects(runs)),
+        revised_rejects(store, items, pages.page_rejects(runs)),
     )
 
 

@@ -10,6 +10,7 @@ from furlong.cleaning.runners import CLEAN_RUNNERS, RUNNER_KEY, clean_runners, w
 from furlong.functions.numbers import ordinal
 from furlong.functions.text import folded
 from furlong.ingest.loads import latest_runner_loads
+from furlong.operators.balance import among, key_set
 from furlong.schemas import HORSE_RESULTS, LOAD_STAMP, RUNNER_LOADS, WRITE_ORDER, Table, schema_of
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import Store, replace, upsert
@@ -30,8 +31,10 @@ def _unstamped(store: Store, spread: bool = False) -> DataFrame:
 
 def _newer_loads(loads: DataFrame, current: DataFrame, *carried: str) -> DataFrame:
     """Each runner's latest load, if it beats the ``current`` row, whose ``carried`` columns are in ``old``."""
-    stamps = current.select(*RUNNER_KEY, F.struct(*WRITE_ORDER, *carried).alias("old"))
-    compared = with_raw_number(latest_runner_loads(loads)).join(stamps, RUNNER_KEY, "left")
+    latest = checkpoint(with_raw_number(latest_runner_loads(loads)))
+    replaced = among(current, key_set(latest, RUNNER_KEY))
+    stamps = replaced.select(*RUNNER_KEY, F.struct(*WRITE_ORDER, *carried).alias("old"))
+    compared = latest.join(stamps, RUNNER_KEY, "left")
     return compared.where("(landed_at, load_id) > (old.landed_at, old.load_id)")
 
 
@@ -67,10 +70,10 @@ def _totals(signed_starts: DataFrame) -> DataFrame:
 def apply_to_trainer_totals(store: Store, loads: DataFrame) -> None:
     """Add what the newer loads give and take back what they replace; only those trainers are rewritten."""
     changes = checkpoint(_counted(_newer_loads(loads, store.read(COUNTED_STARTS), "trainer", "place")))
-    deltas = _totals(changes.selectExpr("stack(2, trainer, place, 1, old.trainer, old.place, -1) AS (trainer, place, sign)"))
+    given_and_taken = "stack(2, trainer, place, 1, old.trainer, old.place, -1) AS (trainer, place, sign)"
+    deltas = _totals(changes.selectExpr(given_and_taken))
     totals = (
-        store.read(TRAINER_TOTALS)
-        .join(deltas, "trainer", "left_semi")
+        among(store.read(TRAINER_TOTALS), key_set(deltas, ["trainer"]))
         .unionByName(deltas)
         .groupBy("trainer")
         .agg(*[F.sum(name).alias(name) for name in TRAINER_TOTALS.value_columns])
@@ -83,6 +86,7 @@ def stream_trainer_totals(store: Store, runner_loads: DataFrame, every: str | No
     """Keep ``trainer_totals`` current, starting it from the stored runners the first time."""
     if not store.has(TRAINER_TOTALS):
         stored = _counted(with_raw_number(_unstamped(store)))
-        store.commit(replace(COUNTED_STARTS, stored), replace(TRAINER_TOTALS, _totals(stored.withColumn("sign", F.lit(1)))))
+        totals = _totals(stored.withColumn("sign", F.lit(1)))
+        store.commit(replace(COUNTED_STARTS, stored), replace(TRAINER_TOTALS, totals))
     needed = runner_loads.select(*HORSE_RESULTS.key, *WRITE_ORDER, "trainer", "finish_position")
     return start(needed, store, "trainer_totals", partial(apply_to_trainer_totals, store), every)

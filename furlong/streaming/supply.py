@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.ingest.rejects import REJECTS
+from furlong.operators.balance import among
 from furlong.schemas import Table, schema_of
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import Store, Write, insert_if_absent, upsert
@@ -48,8 +49,8 @@ class SuppliedTable:
     def writes(self, store: Store, touched: DataFrame, winners: DataFrame) -> list[Write]:
         """The writes that make ``winners`` the stream's whole contribution to the ``touched`` keys."""
         key = self.table.key
-        supplied = store.read(self.origins, missing_ok=True).join(touched, touched.columns, "left_semi")
-        stored = store.read(self.table, missing_ok=True).join(touched, touched.columns, "left_semi")
+        supplied = among(store.read(self.origins, missing_ok=True), touched)
+        stored = among(store.read(self.table, missing_ok=True), touched)
         not_ours = stored.join(supplied, key, "left_anti")
         if not self.overwrites_stored_rows:
             changes = checkpoint(_with_lapsed(winners.join(not_ours, key, "left_anti"), supplied, key))
@@ -67,6 +68,7 @@ class SuppliedTable:
         ]
 
 
-def revised_rejects(earlier: DataFrame, current: DataFrame) -> Write:
-    """Replace the ``earlier`` rejects of some runs by their ``current`` ones, which may be none."""
+def revised_rejects(store: Store, scope: DataFrame, current: DataFrame) -> Write:
+    """Replace the stored rejects that are ``among`` the scope by the ``current`` ones, which may be none."""
+    earlier = among(store.read(REJECTS, missing_ok=True), scope)
     return upsert(REJECTS, _with_lapsed(current, earlier, REJECTS.key), withdrawn="lapsed")

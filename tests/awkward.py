@@ -19,6 +19,8 @@ _MONEY = ["$31,000", "$1,250,000", "900.50", "$5,000 + bonus", "TBA", "\xa0$700
 _NUMBERS = ["1", "2", " 3 ", "4.0", "4.5", "-2", "1e1", "5f", "NaN", "1,001", "$4.60", "-", " ", "99999999999"]
 _POSITIONS = ["1st", "1st", "2nd", "3rd", "4th", "7th", "12th", "0th", "01", " 1st", "=2nd", "FF", "99999999999th"]
 _RATES = ["25%", " 25 ", "-40%", "12.5%", "—", "-", "None", "n/a", "1,200%", "%"]
+_RECORDS = ["0: 0-0-0", "1: 0-0-0", "2: 1-0-0", "12: 3 - 2-1 ", "3:\xa01-1-0", "8%", "4: 1–0–0", "5: 1-1"]
+_CLASSES = ["3YO+ Fillies & Mares, BM70, Handicap", "Open 2YO Restricted Maiden", "50-64 SW"]
 
 _RUNNER_VALUES = {
     "finish_position": _POSITIONS,
@@ -42,7 +44,7 @@ _RUNNER_VALUES = {
     "last_10": ["12x30", "f1L6", "x", "12X", "1234567890123", "- ?"],
     **dict.fromkeys(["prize", "avg_earn"], ["$3,440", "$45K", "$1.25m", "$ 45 K", " 9k ", "-$5", "NZ$4K"]),
     **dict.fromkeys(["win_percent", "place_percent", "tj_win_percent", "roi"], _RATES),
-    **dict.fromkeys(RECORD_COLUMNS, ["1: 0-0-0", "2: 1-0-0", "12: 3 - 2-1 ", "3:\xa01-1-0", "8%", "4: 1–0–0", "5: 1-1"]),
+    **dict.fromkeys(RECORD_COLUMNS, _RECORDS),
 }
 
 
@@ -73,7 +75,7 @@ class _Generator(Random):
             "slug": self.pick(["plate", "cup"]),
             "name": self.pick(["Summer Plate"]),
             "distance": self.choice([None, 0, 1200, 1200, 1200, 1600]),
-            "event_class": self.pick(["3YO+ Fillies & Mares, BM70, Handicap", "Open 2YO Restricted Maiden", "50-64 SW"]),
+            "event_class": self.pick(_CLASSES),
             "track_type": self.pick(["Turf"]),
             "start_time": self.pick(_TIMES),
             "track_condition_overall": self.pick(["Good", "good", "Soft", "Heavy", "Synthetic", "N/A", "n/a"]),
@@ -124,7 +126,8 @@ class _Generator(Random):
         )
 
     def listed_meeting(self) -> dict:
-        venue = {"address": " 1 Course Rd ", "state": "other", "country": self.choice([{"name": "Australia"}] * 30 + [None])}
+        country = self.choice([{"name": "Australia"}] * 30 + [None])
+        venue = {"address": " 1 Course Rd ", "state": "other", "country": country}
         return self.some(
             {
                 "id": self.pick([self.randrange(35, 60), str(self.randrange(35, 60))]),
@@ -138,7 +141,8 @@ class _Generator(Random):
 
     def body(self) -> str | None:
         meetings = [self.listed_meeting() for _ in range(self.randrange(4))]
-        good = documents.feed_body(*meetings, group=self.choice(["Australia", "AUSTRALIA"]), errors=self.choice([None, []]))
+        group, errors = self.choice(["Australia", "AUSTRALIA"]), self.choice([None, []])
+        good = documents.feed_body(*meetings, group=group, errors=errors)
         failing = [
             documents.feed_body(*meetings, errors=[{"message": "busy"}]),
             documents.feed_body(*meetings, group=self.choice([None, "Australia "])),
@@ -149,13 +153,15 @@ class _Generator(Random):
     def html(self, kind: str) -> str | None:
         headings = ["1. Ash", "2. Elm", "2. ELM", "3.St. Fir", "Oak", "Yew", "", "4e. Caf&eacute; <b>Noir</b>"]
         blocks = [getattr(self, f"{kind}_block")(self.choice(headings)) for _ in range(self.randrange(7))]
-        labels, values = ["Prize:", "1st", "Time::", "Going:"], [" $9,000 <i>*</i>", " <b>1:10.25</b><b>2</b>", "", "a<br> b"]
+        labels = ["Prize:", "1st", "Time::", "Going:"]
+        values = [" $9,000 <i>*</i>", " <b>1:10.25</b><b>2</b>", "", "a<br> b"]
         details = [documents.detail_row(self.choice(labels), self.choice(values)) for _ in range(self.randrange(5))]
         decoys = f"<!-- {self.results_block('9. Hidden')} --><script>x = '{self.form_block('9. Hidden')}'</script>"
         return self.pick([f"<html><body>{decoys}{''.join(details + blocks)}"])
 
     def results_block(self, heading: str) -> str:
-        margins = self.sample([("400m", "5th"), ("800m / 400m", "6th"), ("800m", "7th"), ("Margin", "2L"), ("Margin",)], 3)
+        columns = [("400m", "5th"), ("800m / 400m", "6th"), ("800m", "7th"), ("Margin", "2L"), ("Margin",)]
+        margins = self.sample(columns, 3)
         odds = self.sample([("SP", "4.60", "1.90"), ("SP",), ("Tote SP", "9.00"), ("SP", "5.00")], 2)
         info = {"barrier": "((3))", "trainer": "<b>T:</b> Ann T: Oak ", "jockey": "J: Ed&nbsp;", "age": "4yo"}
         pedigree = self.choice(["North x South x East", "<a>North</a> x <a>South</a>"])
@@ -167,8 +173,10 @@ class _Generator(Random):
         return documents.overview_block(heading, str(self.randrange(99)), self.random() < 0.2, content)
 
     def form_block(self, heading: str) -> str:
-        extras = [("FLUCS (fixed):", "$2, <b>$3</b>"), ("All:", "6%"), ("All:", ""), ("Wet:", "9%"), ("Dry", "7%"), ("Sire:", "North")]
-        grid = [("Career", f"{self.randrange(30)}: 1-0-0"), ("Career", None), ("Wet", "2: 0-1-0"), ("wet", "0"), ("ROI $", "-5%")]
+        extras = [("FLUCS (fixed):", "$2, <b>$3</b>"), ("Sire:", "North")]
+        extras += [("All:", "6%"), ("All:", ""), ("Wet:", "9%"), ("Dry", "7%")]
+        career = f"{self.randrange(30)}: 1-0-0"
+        grid = [("Career", career), ("Career", None), ("Wet", "2: 0-1-0"), ("wet", "0"), ("ROI $", "-5%")]
         return documents.form_block(heading, self.sample(extras, 2), self.sample(grid, 4), self.random() < 0.2)
 
 
@@ -206,7 +214,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         for attempt in make.sample(range(1, 7), make.randrange(1, 4))
     ]
     units = [*_DAYS[:3], "2016-05-05", "2017-13-40", "river/plate", "erin/cup", "a/b/c", "no such"]
-    lines = [f"Error on {unit}{tries}: {message}" for unit in units for tries in ("", " after 5 tries") for message in ("", "a: b\nc")]
+    endings = [f"{tries}: {message}" for tries in ("", " after 5 tries") for message in ("", "a: b\nc")]
+    lines = [f"Error on {unit}{ending}" for unit in units for ending in endings] * 2 + ["Heading", *_BLANKS]
     return {
         "meetings": [make.meeting(number) for number in range(40)],
         "races": races,
@@ -214,7 +223,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "horse_results": runners,
         "runner_loads": make.loads(corrections),
         "race_loads": make.loads([make.race(make.pick([str(make.randrange(100, 140))])) for _ in range(90)]),
-        "error_log": [{"line_id": index, "line_text": text} for index, text in enumerate([*lines * 2, "Heading", *_BLANKS])],
+        "error_log": [{"line_id": index, "line_text": text} for index, text in enumerate(lines)],
         "landed_feed": make.delivered(feed),
         "landed_pages": make.delivered(pages),
     }

@@ -47,13 +47,16 @@ def overview_block(heading: str, rating: str = "70", scratched: bool = False, co
 
 def form_block(heading: str, extras=(), grid=(), scratched: bool = False) -> str:
     """``extras`` and ``grid`` are pairs of label and value; a grid value of None leaves its element out."""
+    box = "form-grid-box"
     boxes = [
-        tag("form-grid-box", tag("form-grid-box__header", label), "" if value is None else tag("form-grid-box__details", value))
+        tag(box, tag(f"{box}__header", label), "" if value is None else tag(f"{box}__details", value))
         for label, value in grid
     ]
+    name = tag("selection-details__name", f"<strong>{heading}</strong>")
+    spans = [f"<span><strong>{label}</strong> {value}</span>" for label, value in extras]
     return tag(
         "form-guide-full-form__selection",
-        tag("selection-details" + "--scratched" * scratched, tag("selection-details__name", f"<strong>{heading}</strong>")),
-        tag("racing-full-form-text", *[f"<span><strong>{label}</strong> {value}</span>" for label, value in extras]),
+        tag("selection-details" + "--scratched" * scratched, name),
+        tag("racing-full-form-text", *spans),
         *boxes,
     )

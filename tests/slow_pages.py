@@ -90,7 +90,8 @@ def _result(block: Node) -> dict:
         boxes = [box for found in block.below(".selection-result__table", kind) for box in found.below(column)]
         return [cell for cell in _labelled(boxes, f"{column}-header", f"{column}-details") if cell[1] is not None]
 
-    margins = {next((key for key in ("400", "800", "Margin") if key in head), ""): text for head, text in table(".margin")}
+    keys = ("400", "800", "Margin")
+    margins = {next((key for key in keys if key in head), ""): text for head, text in table(".margin")}
     return {
         **_number_and_name(block.text(".selection-result__info-competitor-name", "a")),
         "finish_position": block.text(".selection-result__competitor-place") or "",
@@ -184,7 +185,10 @@ def fetched_pages(data_dir: str) -> list[FetchedPage]:
                 {name: row[name] for name in ("race_id", "landed_at", "attempt")},
                 row["page_kind"],
                 [_detail(found) for found in detail_rows if found.below(".header")],
-                [Runner(i, block, bool(is_scratched(block)), read(block)) for i, block in enumerate(root.below(mark), 1)],
+                [
+                    Runner(position, block, bool(is_scratched(block)), read(block))
+                    for position, block in enumerate(root.below(mark), start=1)
+                ],
             )
     return [pages[key] for key in sorted(pages)]
 

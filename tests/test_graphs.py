@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
-from furlong.expected import expected_sql
 from furlong.analytics.facts import starts
+from furlong.expected import expected_sql
 from furlong.graphs import elo, pedigree, queries, rank, rivalries
 from furlong.graphs.fields import placings
 from furlong.schemas import HORSE_RESULTS, MEETINGS
@@ -90,12 +90,16 @@ def test_elo_in_small_blocks_with_an_oversized_field(spark, awkward_dir):
 
 def test_rematches_in_blocks(spark, awkward_dir):
     placed = checkpoint(placings(starts(*read_tables(spark, awkward_dir, HORSE_RESULTS))))
-    assert_same_rows(rivalries.rematches(placed, block_size=3), run_sql(awkward_dir, expected_sql(queries.head_to_head)))
+    assert_same_rows(
+        rivalries.rematches(placed, block_size=3), run_sql(awkward_dir, expected_sql(queries.head_to_head))
+    )
 
 
 def test_a_huge_field_is_never_paired_up(spark):
     """Pairing these 300,000 runners would take 45 billion rows."""
-    crowd = spark.range(300_000).selectExpr("'crowd' AS race_id", "string(id) AS name", "string(id % 9 + 1) AS finish_position")
+    crowd = spark.range(300_000).selectExpr(
+        "'crowd' AS race_id", "string(id) AS name", "string(id % 9 + 1) AS finish_position"
+    )
     duel = spark.range(2).selectExpr("'duel' AS race_id", "string(id) AS name", "string(2 - id) AS finish_position")
     records = rivalries.head_to_head(crowd.union(duel).to(HORSE_RESULTS.schema))
     assert [tuple(row) for row in records.collect()] == [("0", "1", 2, 1, 1, 0)]

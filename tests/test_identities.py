@@ -73,13 +73,18 @@ def test_accuracy_on_corrupted_careers(spark):
     names = ["".join(dice.choices("abcdefghijklmnop", k=10)) for _ in range(260)]
     starts = []
     for horse in range(300):
-        name, sire, dam, foaled = dice.choice(names), f"sire {horse % 7}", f"dam {horse % 130}", dice.randrange(2008, 2022)
+        name, foaled = dice.choice(names), dice.randrange(2008, 2022)
+        sire, dam = f"sire {horse % 7}", f"dam {horse % 130}"
+        record = [dice.randrange(10), 0, 0, 0]
         for run in range(8):
-            slip = dice.randrange(10)
-            printed = dice.choice([name] * 12 + [name.upper(), f"{name} (NZ)", name[:slip] + name[slip + 1 :], ""])
+            slip, place = dice.randrange(10), dice.randrange(1, 9)
+            respelt = [name.upper(), f"{name} (NZ)", name[:slip] + name[slip + 1 :], ""]
+            printed = dice.choice([name] * 12 + respelt)
             parents = dice.choice([(sire, dam)] * 12 + [(f"{sire}x{dam}", ""), (sire, None), (None, dam), ("", "")])
             age = dice.choice([2 + run // 2] * 12 + [None])
-            starts.append(start(f"{horse} {run}", printed, *parents, foaled + 2 + run // 2, age))
+            form = {"career": "{}: {}-{}-{}".format(*record), "finish_position": str(place)}
+            starts.append(start(f"{horse} {run}", printed, *parents, foaled + 2 + run // 2, age, **form))
+            record = [count + (index in (0, place)) for index, count in enumerate(record)]
     labels = [(label.split()[0], row["horse_id"]) for label, row in resolve(spark, starts).items()]
     together, truly, found = (
         sum(size * (size - 1) for size in Counter(keys).values()) for keys in (labels, *zip(*labels, strict=True))

@@ -53,7 +53,8 @@ def test_run_verdict(verdicts, name):
 
 def test_a_verdict_counts_what_was_listed_or_names_the_groups_seen(verdicts):
     assert (verdicts["good"]["meeting_count"], verdicts["good"]["race_count"]) == (2, 2)
-    assert [verdicts[name]["groups_seen"] for name in ("good", "no body", "padded group")] == [None, [], ["International", " Australia"]]
+    seen = [verdicts[name]["groups_seen"] for name in ("good", "no body", "padded group")]
+    assert seen == [None, [], ["International", " Australia"]]
 
 
 def test_replaying_the_feed_changes_nothing_and_rejects_read_back_as_log_lines(spark, awkward_dir):
@@ -65,7 +66,10 @@ def test_replaying_the_feed_changes_nothing_and_rejects_read_back_as_log_lines(s
         assert_same_rows(store.read(table), first[table.name])
 
     log = store.read(REJECTS).selectExpr("0L AS line_id", "message AS line_text")
-    assert_same_rows(error_log.parse_failures(log).select("stage", "unit", "tries"), store.read(REJECTS).select("stage", "unit", "tries"))
+    assert_same_rows(
+        error_log.parse_failures(log).select("stage", "unit", "tries"),
+        store.read(REJECTS).select("stage", "unit", "tries"),
+    )
 
 
 def test_a_load_keeps_to_its_period(spark, awkward_dir):

@@ -13,7 +13,17 @@ from furlong.models import queries, ratings, running_styles, win_probability, wi
 from furlong.models.effects import ROLES
 from furlong.models.training import CUTOFF
 from furlong.schemas import HORSE_RESULTS, RAW_TABLES
-from tests.support import all_starts, assert_same_rows, frame, grouped, read_rows, rows_of, run_sql, without, write_tables
+from tests.support import (
+    all_starts,
+    assert_same_rows,
+    frame,
+    grouped,
+    read_rows,
+    rows_of,
+    run_sql,
+    without,
+    write_tables,
+)
 
 
 def tampered(data_dir: str, folder, **changes) -> str:
@@ -57,7 +67,10 @@ def chances(spark, sample_dir) -> list[dict]:
 
 def assert_are_probabilities(rows: list[dict], data_dir: str) -> None:
     scored = all_starts(data_dir, f"day >= '{CUTOFF}'")
-    assert_same_rows(without(rows, "win_probability"), [{name: row[name] for name in ("race_id", "raw_number", "day", "won")} for row in scored])
+    assert_same_rows(
+        without(rows, "win_probability"),
+        [{name: row[name] for name in ("race_id", "raw_number", "day", "won")} for row in scored],
+    )
     assert all(row["win_probability"] > 0 for row in rows)
     for field in grouped(rows, "race_id").values():
         assert sum(row["win_probability"] for row in field) == pytest.approx(1, abs=1e-9)
@@ -73,7 +86,9 @@ def test_chances_add_up_and_beat_equal_ones(chances, sample_dir):
 def test_chances_ignore_prices_and_later_results(spark, sample_dir, chances, tmp_path):
     prices = {"sp": "3.00", "best_win": "$3.00", "flucs": "$3.00"}
     results = dict.fromkeys(["finish_position", "margin", "position_400m", "position_800m"], "1")
-    folder = tampered(sample_dir, tmp_path, horse_results=lambda row, is_scored: prices | (results if is_scored else {}))
+    folder = tampered(
+        sample_dir, tmp_path, horse_results=lambda row, is_scored: prices | (results if is_scored else {})
+    )
     again = rows_of(queries.win_probability_model(spark, folder))
     assert_same_rows(without(again, "won"), without(chances, "won"), tolerance=1e-6)
 
@@ -101,7 +116,9 @@ def test_winning_times_beat_a_constant_pace_and_ignore_later_times(spark, sample
     error = fmean(abs(row["predicted_time"] - row["actual_time"]) for row in timed)
     assert error <= 0.6 * fmean(abs(training["pace"] * row["distance"] - row["actual_time"]) for row in timed)
 
-    folder = tampered(sample_dir, tmp_path, race_details=lambda row, is_scored: {"winning_time": "9:00.00"} if is_scored else {})
+    folder = tampered(
+        sample_dir, tmp_path, race_details=lambda row, is_scored: {"winning_time": "9:00.00"} if is_scored else {}
+    )
     again = rows_of(queries.winning_time_model(spark, folder))
     assert_same_rows(without(again, "actual_time"), without(predicted, "actual_time"), tolerance=1e-6)
 
@@ -125,11 +142,18 @@ def test_ratings_beat_the_training_mean_and_report_their_error(spark, sample_dir
     error = fmean(abs(row["estimated_rating"] - row["known_rating"]) for row in held_out)
     baseline = fmean(abs(mean - row["known_rating"]) for row in held_out)
     assert error <= 0.8 * baseline
-    report = {"cutoff": CUTOFF, "rated_starts": len(held_out), "mean_absolute_error": error, "error_of_training_mean": baseline}
+    report = {
+        "cutoff": CUTOFF,
+        "rated_starts": len(held_out),
+        "mean_absolute_error": error,
+        "error_of_training_mean": baseline,
+    }
     assert_same_rows(store.read(ratings.RATING_ERRORS), [report])
 
     results = dict.fromkeys(["finish_position", "margin", "position_400m", "position_800m"], "1")
-    folder = tampered(sample_dir, tmp_path, horse_results=lambda row, is_scored: results | ({"rating": "1"} if is_scored else {}))
+    folder = tampered(
+        sample_dir, tmp_path, horse_results=lambda row, is_scored: results | ({"rating": "1"} if is_scored else {})
+    )
     again = rows_of(queries.impute_ratings(spark, folder))
     assert_same_rows(*[without(rows, "known_rating", "filled_rating") for rows in (again, imputed)], tolerance=1e-6)
 
@@ -151,7 +175,11 @@ def test_running_styles_are_tight_and_ordered(spark, sample_dir):
                 runs.append({"horse": row["horse"], "shares": np.array(positions) / len(field)})
     stages = ("early", "turn", "finish")
     expected = [
-        {"horse": horse, "starts": len(own), **dict(zip(stages, np.mean([run["shares"] for run in own], axis=0).tolist(), strict=True))}
+        {
+            "horse": horse,
+            "starts": len(own),
+            **dict(zip(stages, np.mean([run["shares"] for run in own], axis=0).tolist(), strict=True)),
+        }
         for (horse,), own in grouped(runs, "horse").items()
         if len(own) >= 3
     ]
@@ -169,7 +197,11 @@ def test_running_styles_are_tight_and_ordered(spark, sample_dir):
 
 def test_fewer_distinct_horses_give_fewer_styles(spark):
     runners = [
-        {"race_id": str(race), "name": name, **dict.fromkeys(["finish_position", "position_400m", "position_800m"], place)}
+        {
+            "race_id": str(race),
+            "name": name,
+            **dict.fromkeys(["finish_position", "position_400m", "position_800m"], place),
+        }
         for race in range(3)
         for name, place in (("A", "3rd"), ("B", "1st"), ("C", "3rd"))
     ]

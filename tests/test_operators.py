@@ -33,7 +33,8 @@ def test_attach_lets_spark_split_the_hot_key_where_a_plain_join_does_not(skewed,
     )
     totals = skewed.groupBy("key").agg(F.sum("value").alias("total"))
     plain, balanced = (
-        joined.groupBy("key").agg(F.sum(F.expr("id * total"))) for joined in (skewed.join(totals, "key"), attach(skewed, totals, "key"))
+        joined.groupBy("key").agg(F.sum(F.expr("id * total")))
+        for joined in (skewed.join(totals, "key"), attach(skewed, totals, "key"))
     )
     assert "skew=true" not in executed_plan(plain)
     assert "skew=true" in executed_plan(balanced)
@@ -46,8 +47,8 @@ def test_attach_matches_null_keys(skewed):
 def test_spread_shuffles_only_a_scan_that_leaves_cores_idle(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 100, 1, cores)
-    assert spread(wide) is wide
-    assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+    assert spread(wide, ["id"]) is wide
+    assert spread(spark.range(0, 100, 1, 1), ["id"]).rdd.getNumPartitions() == cores
 
 
 def test_ordered_equals_a_plain_window_although_the_hot_key_is_split(skewed, many_slices):
@@ -82,7 +83,9 @@ def test_one_row_per_key_is_chosen_before_the_shuffle_too(skewed):
 def test_components_of_long_chains(spark):
     nodes = Random(1).sample(range(10_000), 600)
     chains = [nodes[:500], nodes[500:598], nodes[598:]]
-    edges = spark.createDataFrame([edge for chain in chains for edge in zip(chain, chain[1:], strict=False)], "a int, b int")
+    edges = spark.createDataFrame(
+        [edge for chain in chains for edge in zip(chain, chain[1:], strict=False)], "a int, b int"
+    )
     components = grouped(rows_of(connected_components(edges)), "component")
     assert sorted(sorted(row["node"] for row in rows) for rows in components.values()) == sorted(map(sorted, chains))
 

@@ -74,7 +74,11 @@ def test_unmatched_names_are_explained(spark, data_dir):
             name = finisher.values["name"]
             for kind in ("overview", "form"):
                 names = [runner.values["name"] for runner in run[kind].runners]
-                reasons = {"scratched": name in names, "case": name.lower() in map(str.lower, names), "empty_page": not names}
+                reasons = {
+                    "scratched": name in names,
+                    "case": name.lower() in map(str.lower, names),
+                    "empty_page": not names,
+                }
                 if name not in [runner.values["name"] for runner in run[kind].active]:
                     reason = next((reason for reason, applies in reasons.items() if applies), "absent")
                     where = {"race_id": race_id, "landed_at": landed_at, "position": finisher.position}
@@ -138,14 +142,20 @@ def runners(loaded) -> dict[str, dict]:
 @pytest.mark.parametrize(
     ("number", "expected"),
     [
-        pytest.param("7", {"name": "St. Elmo", "sire": "A", "dam": "B x C", "sp": "4.60"}, id="splits at the first separator"),
-        pytest.param("7", {"position_400m": "6th", "position_800m": "7th", "margin": "2.5L"}, id="routes margin columns"),
+        pytest.param(
+            "7", {"name": "St. Elmo", "sire": "A", "dam": "B x C", "sp": "4.60"}, id="splits at the first separator"
+        ),
+        pytest.param(
+            "7", {"position_400m": "6th", "position_800m": "7th", "margin": "2.5L"}, id="routes margin columns"
+        ),
         pytest.param("7", {"sire_all": "6%", "sire_starts": "486"}, id="keeps both sire totals"),
         pytest.param("7", {"sire_wet": "9%", "wet": "2: 1-0-0"}, id="keeps the two wet figures apart"),
         pytest.param("7", {"rating": "61"}, id="takes the last unscratched block"),
         pytest.param("8", {"sire_all": "", "sire_wet": ""}, id="inherits no extras"),
         pytest.param("8", {"rating": ""}, id="matches names by case"),
-        pytest.param("8", {"sire": "AxB", "dam": "", "trainer": "Ann Oak", "barrier": "12"}, id="joins stripped text nodes"),
+        pytest.param(
+            "8", {"sire": "AxB", "dam": "", "trainer": "Ann Oak", "barrier": "12"}, id="joins stripped text nodes"
+        ),
         pytest.param("", {"name": "Second Unnumbered"}, id="keeps the last unnumbered runner"),
     ],
 )
@@ -155,7 +165,8 @@ def test_loaded_runner(runners, number, expected):
 
 def test_absent_details_are_null_and_empty_ones_blank(loaded):
     (row,) = rows_of(loaded.read(RACE_DETAILS))
-    assert [row[name] for name in ("total_prize", "winning_time", "first_prize", "second_prize")] == ["$9,000", "1:10.25", "", None]
+    assert (row["total_prize"], row["winning_time"]) == ("$9,000", "1:10.25")
+    assert (row["first_prize"], row["second_prize"]) == ("", None)
 
 
 def test_an_incomplete_run_writes_only_a_reject(loaded, runners):

@@ -75,15 +75,19 @@ def test_refresh_rewrites_only_changed_months_and_equals_a_rebuild(spark, tmp_pa
 
     assert monthly_refresh.refresh_monthly_runners(store) == ["2020-02", "2020-03", "2020-04"]
     refreshed = store.read(MONTHLY_RUNNERS)
-    assert sorted(Path(file).parent.name for file in before & set(refreshed.inputFiles())) == ["part=2020-01", "part=unknown"]
+    untouched = before & set(refreshed.inputFiles())
+    assert sorted(Path(file).parent.name for file in untouched) == ["part=2020-01", "part=unknown"]
     assert monthly_refresh.refresh_monthly_runners(store) == []
     monthly_refresh.build_monthly_runners(store)
     assert_same_rows(refreshed, store.read(MONTHLY_RUNNERS))
 
 
 def test_strict_cleaning_quarantines_offenders_and_publishes_nothing(spark, tmp_path):
-    runners = [{"race_id": "1", "running_number": str(n), "sp": sp} for n, sp in enumerate(["$4.60", "-", " 0.5 ", None])]
-    raw, clean = Store(spark, write_tables(tmp_path / "raw", horse_results=runners)), Store(spark, str(tmp_path / "clean"))
+    runners = [
+        {"race_id": "1", "running_number": str(n), "sp": sp} for n, sp in enumerate(["$4.60", "-", " 0.5 ", None])
+    ]
+    raw = Store(spark, write_tables(tmp_path / "raw", horse_results=runners))
+    clean = Store(spark, str(tmp_path / "clean"))
     with pytest.raises(UnreadablePricesError):
         main([str(tmp_path / "raw"), "clean", "--strict", "--to", str(tmp_path / "clean")])
     assert not clean.has(CLEAN_RUNNERS) and not clean.has(CLEAN_MEETINGS)

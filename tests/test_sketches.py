@@ -10,7 +10,9 @@ from tests.support import all_starts, frame, grouped, rows_of
 
 def test_distinct_horses(spark, data_dir):
     runs = all_starts(data_dir, "day IS NOT NULL AND trainer IS NOT NULL AND horse IS NOT NULL")
-    exact = grouped([run | {"period": period} for run in runs for period in (str(run["season"]), "all")], "trainer", "period")
+    exact = grouped(
+        [run | {"period": period} for run in runs for period in (str(run["season"]), "all")], "trainer", "period"
+    )
     estimates = rows_of(queries.approx_distinct_horses(spark, data_dir))
     assert len(estimates) == len(exact)
     for row in estimates:
@@ -21,7 +23,9 @@ def test_distinct_horses(spark, data_dir):
 
 
 def test_a_large_stable_has_a_small_sketch(spark, store):
-    runners = spark.range(200_000).selectExpr("string(id % 2) AS meeting_id", "'yard' AS trainer", "string(id div 2) AS name")
+    runners = spark.range(200_000).selectExpr(
+        "string(id % 2) AS meeting_id", "'yard' AS trainer", "string(id div 2) AS name"
+    )
     meetings = frame(spark, MEETINGS, [{"meeting_id": str(n), "date_utc": f"202{n}-01-01"} for n in range(2)])
     store.commit(replace(HORSE_RESULTS, runners), replace(MEETINGS, meetings))
     stored = sketches.publish_stable_sketches(store)
@@ -31,7 +35,11 @@ def test_a_large_stable_has_a_small_sketch(spark, store):
 
 def test_price_quantiles(spark, data_dir):
     priced = all_starts(data_dir, "day IS NOT NULL AND price IS NOT NULL")
-    members = [run | {"state": run["state"] or "unknown", "cohort": cohort} for run in priced for cohort in ["all"] + ["winners"] * run["won"]]
+    members = [
+        run | {"state": run["state"] or "unknown", "cohort": cohort}
+        for run in priced
+        for cohort in ["all"] + ["winners"] * run["won"]
+    ]
     exact = grouped(members, "state", "season", "cohort")
     estimates = rows_of(queries.approx_price_quantiles(spark, data_dir))
     assert len(estimates) == len(exact)
@@ -60,7 +68,9 @@ def test_frequent_connections(spark, data_dir):
 
 
 def test_frequent_names_stand_out_among_more_names_than_counters(spark):
-    runners = spark.range(400_000).selectExpr("if(id % 200 = 0, 'busy', if(id % 500 = 1, 'quiet', string(id))) AS trainer")
+    runners = spark.range(400_000).selectExpr(
+        "if(id % 200 = 0, 'busy', if(id % 500 = 1, 'quiet', string(id))) AS trainer"
+    )
     (found,) = sketches.frequent_connections(runners.to(HORSE_RESULTS.schema)).collect()
     assert found.name == "busy"
     assert abs(found.estimated_starts - 2_000) <= 200

@@ -10,7 +10,12 @@ from tests.support import at, rows_of
 
 
 def test_every_landed_file_becomes_a_row_or_is_listed_as_skipped(store, tmp_path):
-    bodies = [b"", '{\r\n "data": {"meetingsGrouped": [{"group": "é"}, null]}\n}\n'.encode(), b'{"data": nu', b"\xff\xfe"]
+    bodies = [
+        b"",
+        '{\r\n "data": {"meetingsGrouped": [{"group": "é"}, null]}\n}\n'.encode(),
+        b'{"data": nu',
+        b"\xff\xfe",
+    ]
     folder = tmp_path / "landing area"
     (folder / "2020" / "01").mkdir(parents=True)
     for attempt, body in enumerate(bodies, start=1):

@@ -69,6 +69,14 @@ def test_no_write_touches_an_existing_file_or_an_earlier_reader(store, pairs):
     assert [Path(folder).name for folder in store.superseded(PAIRS)] == ["0000000001-replace", "0000000002-upsert"]
 
 
+def test_a_table_with_many_folders_is_compacted(store, pairs):
+    store.max_folders = 2
+    for value in range(3):
+        store.commit(upsert(PAIRS, pairs(a=value)))
+    assert len(store.superseded(PAIRS)) == 3
+    assert contents(store) == {"a": 2}
+
+
 def test_replaced_partitions_can_become_empty(store, pairs):
     store.commit(replace(BY_KEY, pairs(a=1, b=1, c=1)))
     store.commit(replace_partitions(BY_KEY, pairs(a=2, d=2), ["a", "b", "d"]))

@@ -16,7 +16,17 @@ from furlong.streaming import feed, monitors, pages, queries, runners
 from furlong.streaming.runner import landed_files
 from tests import slow_pages
 from tests.documents import feed_body, result_block
-from tests.support import as_arrow, assert_same_rows, at, listed_races, read_rows, rows_of, run_sql, without, write_tables
+from tests.support import (
+    as_arrow,
+    assert_same_rows,
+    at,
+    listed_races,
+    read_rows,
+    rows_of,
+    run_sql,
+    without,
+    write_tables,
+)
 
 
 class Landing:
@@ -142,7 +152,9 @@ def test_a_late_failure_joins_two_outages(store, tmp_path):
         return [{"race_id": "11", "page_kind": "form", "attempt": 1, "landed_at": at(minute)} for minute in minutes]
 
     def outages() -> list[tuple]:
-        return sorted((row["first_at"], row["last_at"], row["failures"]) for row in rows_of(store.read(monitors.FETCH_OUTAGES)))
+        return sorted(
+            (row["first_at"], row["last_at"], row["failures"]) for row in rows_of(store.read(monitors.FETCH_OUTAGES))
+        )
 
     landing = Landing(store, tmp_path, LANDED_PAGES, monitors.stream_fetch_outages)
     landing.land(failures(5, 25, 35.001))
