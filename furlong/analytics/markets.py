@@ -67,11 +67,12 @@ def price_calibration(horse_results: DataFrame) -> DataFrame:
 def price_moves(horse_results: DataFrame) -> DataFrame:
     """Opening, closing and extreme quotes of each start that has any, its drift, and its changes of direction."""
     amounts = "transform(texts, text -> try_cast(replace(text, ',') AS double))"
+    prices = f"filter({amounts}, price -> price > 1 AND price < double('inf'))"
     directions = "zip_with(slice(prices, 2, size(prices)), prices, (later, earlier) -> sign(later - earlier))"
     return (
         horse_results.withColumn("texts", F.regexp_extract_all("flucs", F.lit(_QUOTE), 1))
-        .withColumn("prices", F.expr(f"filter({amounts}, price -> price > 1 AND price < double('inf'))"))
-        .where("size(prices) > 0")
+        # Spark would push a plain filter below the parsing, and so parse every list twice.
+        .withColumn("prices", F.expr(f"explode(filter(array({prices}), quoted -> size(quoted) > 0))"))
         .withColumn("moves", F.expr(f"filter({directions}, direction -> direction != 0)"))
         .selectExpr(
             "race_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furlong.operators.balance import among, key_set
 from furlong.operators.ordered import Ordered
 from furlong.operators.reshape import as_texts, differences
 from furlong.schemas import HORSE_RESULTS, RACES, WRITE_ORDER
@@ -34,7 +35,7 @@ def runner_revisions(horse_results: DataFrame, runner_loads: DataFrame) -> DataF
     """Each value that a load changes against the runner's version before it, the stored row being the first."""
     key, values = HORSE_RESULTS.key, as_texts(HORSE_RESULTS.value_columns).alias("new_value")
     loads = runner_loads.select(*key, *WRITE_ORDER, values).dropDuplicates(["load_id"])
-    reloaded = horse_results.join(runner_loads.select(*key).distinct(), key, "left_semi").select(*key, values)
+    reloaded = among(horse_results, key_set(runner_loads, key)).select(*key, values)
     versions = (
         Ordered.by(loads.unionByName(reloaded, allowMissingColumns=True), key, WRITE_ORDER)
         .with_running_total("version", F.lit(1))

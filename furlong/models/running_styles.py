@@ -11,6 +11,7 @@ from furlong.sources.scratch import checkpoint_counted
 _STAGES = {"early": "pos_800", "turn": "pos_400", "finish": "place"}
 
 _MIN_STARTS = 3
+_MAX_RESTARTS = 20
 
 
 def mean_positions(horse_results: DataFrame) -> DataFrame:
@@ -26,14 +27,23 @@ def mean_positions(horse_results: DataFrame) -> DataFrame:
     )
 
 
-def running_styles(horse_results: DataFrame, styles: int = 4, seed: int = 1) -> DataFrame:
+def _clustered(points: DataFrame, styles: int, seed: int) -> tuple[DataFrame, list[int]]:
+    """The points with their cluster's ``prediction``, and the clusters in use from the front runners back."""
+    clustered = KMeans(k=styles, seed=seed, maxIter=200, tol=1e-3).fit(points).transform(points)
+    in_use = clustered.groupBy("prediction").agg(F.avg("early").alias("early")).collect()
+    return clustered, [cluster.prediction for cluster in sorted(in_use, key=lambda cluster: cluster.early)]
+
+
+def running_styles(horse_results: DataFrame, styles: int = 4) -> DataFrame:
     """The ``mean_positions`` with a k-means ``style``, numbered from the front runners back."""
     horses, count = checkpoint_counted(mean_positions(horse_results))
     if not count:
         return horses.withColumn("style", F.lit(None).cast("int"))
     points = horses.withColumn("features", array_to_vector(F.array(*_STAGES)))
-    clustered = KMeans(k=styles, seed=seed, maxIter=200, tol=1e-3).fit(points).transform(points)
-    front_to_back = clustered.groupBy("prediction").agg(F.avg("early").alias("early")).collect()
-    order = [cluster.prediction for cluster in sorted(front_to_back, key=lambda cluster: cluster.early)]
+    # An unlucky start can leave a cluster empty although there are enough distinct points.
+    for seed in range(_MAX_RESTARTS):
+        clustered, order = _clustered(points, styles, seed)
+        if len(order) == styles or len(order) == horses.select(*_STAGES).distinct().count():
+            break
     style = F.array_position(F.lit(order), F.col("prediction")).cast("int")
     return clustered.select(*horses.columns, style.alias("style"))

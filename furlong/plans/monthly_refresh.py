@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from furlong.cleaning.runners import CLEAN_RUNNERS, clean_runners
 from furlong.functions.dates import UNKNOWN_MONTH, iso_date, month_of
 from furlong.ingest.loads import latest_runner_loads
-from furlong.operators.balance import attach
+from furlong.operators.balance import among, attach, key_set
 from furlong.operators.reshape import as_texts
 from furlong.schemas import HORSE_RESULTS, MEETINGS, RUNNER_LOADS, Table, schema_of
 from furlong.sources.scratch import stage
@@ -39,11 +39,21 @@ def build_monthly_runners(store: Store) -> None:
 def _effective_loads(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """The winning loads that differ from the stored row, with that row's meeting as ``left_meeting_id``."""
     values = as_texts(HORSE_RESULTS.value_columns)
-    before = stored.select(*HORSE_RESULTS.key, F.col("meeting_id").alias("left_meeting_id"), values.alias("before"))
+    before = among(stored, key_set(loads, HORSE_RESULTS.key)).select(
+        *HORSE_RESULTS.key, F.col("meeting_id").alias("left_meeting_id"), values.alias("before")
+    )
     compared = latest_runner_loads(loads).join(before, HORSE_RESULTS.key, "left")
     return compared.where(~values.eqNullSafe(F.col("before"))).drop("before")
 
 
+def _rows_of_months(stored: DataFrame, changes: DataFrame, meetings: DataFrame, months: list[str]) -> DataFrame:
+    """The raw rows of some months after the changes. They are picked by meeting, before any wide shuffle."""
+    in_use = _with_month(stored.select("meeting_id").distinct(), meetings)
+    picked = among(stored, key_set(in_use.where(F.col("month").isin(months)), ["meeting_id"]))
+    kept = picked.join(changes, HORSE_RESULTS.key, "left_anti")
+    return _with_month(kept.unionByName(changes.to(HORSE_RESULTS.schema)), meetings)
+
+
 def refresh_monthly_runners(store: Store, loads: DataFrame | None = None) -> list[str]:
     """Apply runner loads and rewrite the months whose raw rows change. Returns those months.
 
@@ -56,8 +66,7 @@ def refresh_monthly_runners(store: Store, loads: DataFrame | None = None) -> lis
     # At most one row for each month of the calendar.
     months = sorted(row.month for row in _with_month(affected, meetings).select("month").distinct().collect())
     if months:
-        after = stored.join(changes, HORSE_RESULTS.key, "left_anti").unionByName(changes.to(HORSE_RESULTS.schema))
-        rewritten = _with_month(after, meetings).where(F.col("month").isin(months))
+        rewritten = _rows_of_months(stored, changes, meetings, months)
         store.commit(
             upsert(HORSE_RESULTS, changes),
             replace_partitions(MONTHLY_RUNNERS, _cleaned_by_month(rewritten), months),

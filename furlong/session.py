@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs checkpoint every step; let Spark drop the steps that are no longer reachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative jobs repeat their plans; keep the compiled code of all of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM's own Unicode case mapping spares every executor the seconds that ICU takes to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a wide projection.

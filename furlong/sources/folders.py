@@ -1,6 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
-from typing import Self
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +12,8 @@ class Folder:
         self.spark = spark
         self.location = str(location).rstrip("/")
 
-    def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.location}/{name}")
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.location}/{name}")
 
     def uri(self) -> str:
         """The absolute, escaped address of the folder, with its scheme."""
@@ -43,19 +43,24 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
-    def create_temporary(self, name: str) -> Self:
-        """Create a new subfolder that is removed when the application ends."""
-        child = self / name
-        file_system, path = child._resolve()
-        if file_system.exists(path):
-            raise FileExistsError(child.location)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return child
-
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name, removed when the application ends. Nothing else is ever removed."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{parent.location}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)

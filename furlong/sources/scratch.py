@@ -1,15 +1,19 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.sources.folders import Folder
+from furlong.sources.folders import Folder, TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -23,12 +27,27 @@ def _shared_folder(spark: SparkSession) -> str:
 def _local_fallback(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-    return Folder(spark, tempfile.gettempdir()).create_temporary(f"furlong-{uuid.uuid4().hex}").location
+    return TemporaryFolder(Folder(spark, tempfile.gettempdir()), "furlong").location
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(f"{purpose}-{uuid.uuid4().hex}").location
+    """A new, empty shared folder that lasts until the end of the ``scratch_scope``, or of the application."""
+    folder = TemporaryFolder(Folder(spark, _shared_folder(spark)), purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that a long-running job does not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.schemas import Table
+from furlong.sources.scratch import scratch_scope
 from furlong.sources.store import Store
 
 
@@ -24,9 +25,14 @@ def start(
 
     With an interval such as ``"1 minute"`` it keeps running; without, it takes what has landed and ends.
     """
+
+    def apply_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch)
+
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(apply_and_tidy)
         .option("checkpointLocation", store.path(f"_streams/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

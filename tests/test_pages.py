@@ -6,10 +6,10 @@ import pytest
 
 from furlong import Store
 from furlong.audits import queries as audits
-from furlong.ingest import pages, queries
-from furlong.ingest.page_layouts import DETAIL_LABELS, EXTRA_LABELS, GRID_LABELS
+from furlong.ingest import extract, pages, queries
+from furlong.ingest.page_layouts import DETAIL_LABELS, EXTRA_LABELS, GRID_LABELS, distinct_pages
 from furlong.ingest.rejects import REJECTS
-from furlong.schemas import HORSE_RESULTS, RACE_DETAILS
+from furlong.schemas import HORSE_RESULTS, LANDED_PAGES, RACE_DETAILS
 from tests import slow_pages
 from tests.documents import detail_row, form_block, overview_block, result_block, result_table
 from tests.support import assert_same_rows, at, listed_races, rows_of, without, write_tables
@@ -43,6 +43,10 @@ def test_extras_are_carried_down_the_page(spark, data_dir):
             expected.append(page.key | carried | named)
     assert_same_rows(queries.carry_forward_form_extras(spark, data_dir), expected)
 
+    parsed = distinct_pages(Store(spark, data_dir).read(LANDED_PAGES), "form")
+    as_loaded = without(expected, "inherited")
+    assert_same_rows(extract.form_runners(parsed, carry_forward=True).select(*as_loaded[0]), as_loaded)
+
 
 def test_labels_are_counted(spark, data_dir):
     occurrences, page_counts = Counter(), Counter()

@@ -110,6 +110,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(shared in file for file in scratch.stage(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    outside = scratch.scratch_folder(spark, "outside")
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark, "inside")
+        assert Path(inside).is_dir()
+    assert Path(outside).is_dir() and not Path(inside).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     cluster = SimpleNamespace(sparkContext=context, conf={})

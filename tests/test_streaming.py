@@ -13,7 +13,7 @@ from furlong.ingest import queries as ingest
 from furlong.ingest.rejects import REJECTS
 from furlong.schemas import HORSE_RESULTS, LANDED_FEED, LANDED_PAGES, MEETINGS, RACE_DETAILS, RACES, RUNNER_LOADS, Table
 from furlong.streaming import feed, monitors, pages, queries, runners
-from furlong.streaming.runner import landed_files
+from furlong.streaming.runner import landed_files, start
 from tests import slow_pages
 from tests.documents import feed_body, result_block
 from tests.support import (
@@ -110,6 +110,16 @@ def test_maintained_table(streamed, awkward_dir, source, job, target):
     assert_same_rows(streamed(source, job).read(target).select(*expected[0]), expected)
 
 
+def test_batches_are_planned_adaptively_so_that_hot_keys_get_split(store, tmp_path):
+    plans = []
+
+    def job(store: Store, stream):
+        return start(stream, store, "trial", lambda batch: plans.append(executed_plan(batch.distinct())), every=None)
+
+    Landing(store, tmp_path, LANDED_PAGES, job).land([{"race_id": "11"}])
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_late_lower_attempt_takes_back_what_the_higher_one_loaded(spark, tmp_path):
     store = Store(spark, write_tables(tmp_path / "tables"))
     landing = Landing(store, tmp_path, LANDED_FEED, feed.stream_feed)
