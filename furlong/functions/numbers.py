@@ -53,7 +53,7 @@ def dollars(text: Text) -> Column:
 def abbreviated_dollars(text: Text) -> Column:
     """An amount that may be abbreviated, such as ``$3,440``, ``$45K`` or ``$1.25m``; never negative."""
     plain = F.upper(remove(strip(text), ","))
-    factors = [F.when(plain.endswith(suffix), factor) for suffix, factor in _SUFFIX_FACTORS.items()]
+    factors = [F.when(plain.contains(suffix), factor) for suffix, factor in _SUFFIX_FACTORS.items()]
     amount = captured(plain, _ABBREVIATED_MONEY, 1) * F.coalesce(*factors, F.lit(1.0))
     return F.nullif(amount, F.lit(math.inf))
 

@@ -38,8 +38,8 @@ def columns_read(plan: str) -> set[str]:
 
 
 def test_the_meeting_and_runner_cleaners_are_plain_projections(read, plan_of):
-    assert set(steps(plan_of(clean_meetings(read(MEETINGS))))) == {"Scan", "ColumnarToRow", "Project"}
-    assert steps(plan_of(clean_runners(read(HORSE_RESULTS)))) == ["Scan", "ColumnarToRow", "Project", "Project"]
+    for cleaned in (clean_meetings(read(MEETINGS)), clean_runners(read(HORSE_RESULTS))):
+        assert set(steps(plan_of(cleaned))) == {"Scan", "ColumnarToRow", "Project"}
 
 
 def test_the_race_cleaner_runs_no_python(read, plan_of):

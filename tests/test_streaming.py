@@ -20,6 +20,7 @@ from tests.support import (
     as_arrow,
     assert_same_rows,
     at,
+    executed_plan,
     listed_races,
     read_rows,
     rows_of,
