@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from furlong.analytics.facts import START_ORDER, dated, located, starts
 from furlong.functions.dates import iso_date, month_of
 from furlong.functions.runner import record_counts
+from furlong.ingest.page_layouts import PAGE_KINDS
+from furlong.ingest.pages import fetched_kinds
 from furlong.operators.ordered import Ordered
 from furlong.period import FULL_HISTORY, Period
 
@@ -53,6 +55,22 @@ def load_coverage(
     )
 
 
+def legacy_loader_races(horse_results: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """The races with rows from an earlier loader, and when a complete run of their pages last landed, if ever.
+
+    That loader never stored ``sire_all``, which is how its rows are known, and it overwrote a runner's wet
+    record with the sire's wet strike rate. Neither can be repaired except by loading the pages again.
+    """
+    damaged = horse_results.groupBy("race_id").agg(
+        F.expr("count(*) AS runners"),
+        F.expr("count_if(sire_all IS NULL) AS legacy_runners"),
+        F.expr("count_if(sire_all IS NULL AND contains(wet, '%')) AS wet_records_lost"),
+    )
+    complete = fetched_kinds(landed_pages).dropna(subset=[f"{kind}_attempt" for kind in PAGE_KINDS])
+    reloadable = complete.groupBy("race_id").agg(F.max("landed_at").alias("pages_landed_at"))
+    return damaged.where("legacy_runners > 0").join(reloadable, "race_id", "left")
+
+
 def career_record_gaps(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
     """The starts at which a horse's printed number of starts did not rise by exactly one.
 

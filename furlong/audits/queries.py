@@ -28,6 +28,11 @@ def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.load_coverage(*tables)
 
 
+def legacy_loader_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The races that an earlier loader damaged, as a work list for loading or fetching them again."""
+    return coverage.legacy_loader_races(*read_tables(spark, data_dir, HORSE_RESULTS, LANDED_PAGES))
+
+
 def career_record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps in the printed career record that point to missing races or shared names."""
     return coverage.career_record_gaps(*read_tables(spark, data_dir, HORSE_RESULTS, MEETINGS))

@@ -75,3 +75,8 @@ def parse_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_earnings_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runner's earnings in dollars and its percentages as fractions."""
     return _features(spark, data_dir, runners.earnings_rules())
+
+
+def parse_runner_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each runner's sire figures and last race as numbers."""
+    return _features(spark, data_dir, runners.extra_rules())

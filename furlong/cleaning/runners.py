@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from furlong.cleaning.price_gate import check_prices
 from furlong.functions import runner
 from furlong.functions.numbers import abbreviated_dollars, fraction, integer, number, ordinal
-from furlong.functions.text import blank_to_null, folded
+from furlong.functions.text import blank_to_null, folded, remove
 from furlong.operators.ordered import Ordered
 from furlong.schemas import EXTRA_COLUMNS, HORSE_RESULTS, RECORD_COLUMNS, Table, schema_of
 from furlong.sources.store import Store
@@ -111,6 +111,16 @@ def earnings_rules() -> Rules:
     return Rules(money | {name: fraction(name) for name in RATE_COLUMNS})
 
 
+def extra_rules() -> Rules:
+    """Numbers from the sire figures and the last race, which the clean table keeps as printed.
+
+    A missing sire rate is null here, not 0, since rows of an earlier loader lack ``sire_all`` altogether.
+    """
+    rates = {f"{name}_rate": number(remove(name, "%")) / 100 for name in ("sire_all", "sire_dry", "sire_wet")}
+    last_race = {f"last_race_{part}": value for part, value in runner.last_race_parts("last_race").items()}
+    return Rules(rates | {"sire_start_count": integer(remove("sire_starts", ","))} | last_race)
+
+
 def text_rules() -> Rules:
     """The columns that stay text: blanks become null, and names are lower-cased."""
     return Rules({name: folded(name) for name in _NAMES} | {name: blank_to_null(name) for name in _FREE_TEXT})
@@ -124,7 +134,7 @@ def apply_rules(runners: DataFrame, *groups: Rules) -> DataFrame:
 
 
 def clean_runners(horse_results: DataFrame) -> DataFrame:
-    """Apply every rule. Columns that are not a raw runner's pass through, behind the clean ones."""
+    """The whole clean table. Columns that are not a raw runner's pass through, behind the clean ones."""
     rules = result_rules(), form_flag_rules(), record_rules(), recent_form_rules(), earnings_rules(), text_rules()
     extra = horse_results.drop(*HORSE_RESULTS.columns).schema
     return apply_rules(with_raw_number(horse_results), *rules).to(schema_of(CLEAN_RUNNERS.schema, extra))

@@ -10,6 +10,7 @@ _RUNNING_NUMBER = r"(?U)\A\s*([+-]?[0-9]+)[eE]?\s*\z"
 _WEIGHT = r"\(([0-9]+(?:\.[0-9]+)?)kg(?: cd ([0-9]+(?:\.[0-9]+)?)kg)?\)"
 _RECORD = r"\s*+[0-9]++\s*+:\s*+[0-9]++\s*+-\s*+[0-9]++\s*+-\s*+[0-9]++\s*+"
 _USUAL_RECORD = r"[0-9]+: [0-9]+-[0-9]+-[0-9]+"
+_LAST_RACE = r"(?U)\A\s*(?:([0-9]+)|[A-Z]+)/([0-9]+)\s+([0-9]+)m,\s*([0-9]+)d\s*\z"
 
 RECORD_PARTS = ("starts", "wins", "seconds", "thirds")
 
@@ -80,6 +81,12 @@ def record_counts(column: str) -> Column:
     )
 
 
+def last_race_parts(text: Text) -> dict[str, Column]:
+    """``3/9 1400m, 21d``: third in a field of nine over 1400 metres, 21 days ago. A letter is no place."""
+    parts = ("place", "field_size", "distance", "days_ago")
+    return {part: captured(text, _LAST_RACE, group, "int") for group, part in enumerate(parts, start=1)}
+
+
 def form_codes(form_letters: Text) -> Column:
     """Form letters as ``form_flags`` expects them: lower case, without white space, never null."""
     return F.lower(squeeze(or_empty(F.nullif(form_letters, F.lit("None")))))

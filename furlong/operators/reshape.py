@@ -12,24 +12,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _text_array(texts: Iterable[str]) -> str:
+    escaped = [text.replace("\\", "\\\\").replace("'", "\\'") for text in texts]
+    return "array({})".format(", ".join(f"'{text}'" for text in escaped))
 
 
 def pivot_cells(rows: DataFrame, cells: Column | str, columns: Mapping[str, str]) -> DataFrame:
     """Add a column for each label of ``columns`` from an array of ``(label, value)`` cells.
 
     Cells without a value are skipped, the last cell of a label wins, and a label without a cell gives
-    null. The pivot stays inside the row, so it needs no shuffle.
+    null. The pivot stays inside the row, so it needs no shuffle. All labels are looked up in a single
+    expression: a search per column would generate a method too large for the JVM to compile.
     """
-    picks = [
-        f"get(_values, int(array_position(_labels, {_quoted(label)})) - 1) AS `{name}`"
-        for label, name in columns.items()
-    ]
+    picked = f"""transform(array(_cells.label), labels ->
+        transform({_text_array(columns)}, wanted -> get(_cells, int(array_position(labels, wanted)) - 1).value))[0]"""
+    named = [f"_picked[{index}] AS `{name}`" for index, name in enumerate(columns.values())]
     return (
         rows.withColumn("_cells", F.reverse(F.filter(cells, lambda cell: cell["value"].isNotNull())))
-        .selectExpr("*", "_cells.label AS _labels", "_cells.value AS _values")
-        .selectExpr("* EXCEPT (_cells, _labels, _values)", *picks)
+        .withColumn("_picked", F.expr(picked))
+        .selectExpr("* EXCEPT (_cells, _picked)", *named)
     )
 
 
@@ -38,10 +39,6 @@ def as_texts(columns: Sequence[str]) -> Column:
     return F.expr("array({})".format(", ".join(f"string(`{name}`)" for name in columns)))
 
 
-def _names(columns: Sequence[str]) -> str:
-    return "array({})".format(", ".join(map(_quoted, columns)))
-
-
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of each distinct ``text`` in each ``column_name``, from a single scan.
 
@@ -51,7 +48,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     long = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (index, text)", "1 AS weight")
     nulls = rows.sparkSession.range(0, len(columns), 1, numPartitions=1).selectExpr("int(id)", "NULL", "0")
     counts = long.union(nulls).groupBy("index", "text").agg(F.sum("weight").alias("count"))
-    return counts.selectExpr(f"{_names(columns)}[index] AS column_name", "text", "count")
+    return counts.selectExpr(f"{_text_array(columns)}[index] AS column_name", "text", "count")
 
 
 def differences(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
@@ -61,7 +58,7 @@ def differences(rows: DataFrame, columns: Sequence[str], old: str, new: str) ->
     """
     changed = f"""
         filter(
-            transform({_names(columns)}, (name, i) -> struct(name, {old}[i] AS old, {new}[i] AS new)),
+            transform({_text_array(columns)}, (name, i) -> struct(name, {old}[i] AS old, {new}[i] AS new)),
             change -> NOT change.old <=> change.new
         )"""
     return rows.selectExpr(f"* EXCEPT ({old}, {new})", f"inline({changed}) AS (column_name, {old}, {new})")

@@ -41,6 +41,9 @@ _RUNNER_VALUES = {
     "form_letters": ["t d (HT)", "HT", "t HT", "(g)(D/A)", "None", "none", "éHT", "b\xa0o", "s h n"],
     "rating": ["55", "61.5", "72", "90", "0", "-3", "N/A"],
     "best_win": ["$4.80", "4.8$", "$1,001", "SP"],
+    "last_race": ["3/9 1400m, 21d", " FF/12\xa03200m,7d ", "3/9 1400m", "trial"],
+    "sire_all": ["7%", " 12.5 %", "-"],
+    "sire_starts": ["486", "1,204", "7%"],
     "last_10": ["12x30", "f1L6", "x", "12X", "1234567890123", "- ?"],
     **dict.fromkeys(["prize", "avg_earn"], ["$3,440", "$45K", "$1.25m", "$ 45 K", " 9k ", "-$5", "NZ$4K"]),
     **dict.fromkeys(["win_percent", "place_percent", "tj_win_percent", "roi"], _RATES),
