@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from furlong.analytics.facts import dated, starts
 from furlong.graphs.fields import ORDINARY_FIELD, placings
 from furlong.operators.balance import attach
-from furlong.sources.scratch import checkpoint, measured, stage
+from furlong.sources.scratch import stage, stage_with_totals
 
 _INITIAL_RATING = 1500.0
 _K_FACTOR = 32
@@ -26,6 +26,9 @@ _POINTS_PER_TENFOLD_ODDS = 400
 _SETTLED = 1e-7
 _BLOCK_ENTRIES_PER_CORE = 25_000
 
+# A name that races very often keeps the guess moving until the last sweep, so its blocks are kept short.
+_BLOCK_RACES_OF_ONE_HORSE = 500
+
 # In an oversized field each rating is spread over these neighbouring points of a grid.
 _GRID_STEP = 10
 _GRID_NEIGHBOURS = range(-3, 5)
@@ -95,11 +98,12 @@ def _rate_block(ratings: DataFrame, entries: DataFrame, months: list[Row]) -> Da
         .fillna(_INITIAL_RATING, subset=["opening"])
         .withColumn("rating", F.col("opening"))
     )
-    for _ in months:
-        guess, observed = measured(_sweep(entries, guess, any_oversized), moved=F.max("moved"))
-        guess = checkpoint(guess)
-        if observed.get["moved"] <= _SETTLED:
+    for _ in months[1:]:
+        guess, totals = stage_with_totals(_sweep(entries, guess, any_oversized), moved=F.max("moved"))
+        if totals["moved"] <= _SETTLED:
             break
+    else:
+        guess = _sweep(entries, guess, any_oversized)
     month_ends = guess.selectExpr(
         "horse", "month", "rating + change AS rating", "rating + change AS peak_rating", "races AS races_rated"
     )
@@ -119,7 +123,8 @@ def _blocks(calendar: list[Row], block_entries: int) -> Iterator[list[Row]]:
     block = []
     for month in calendar:
         block.append(month)
-        if sum(member.entries for member in block) >= block_entries:
+        entries, busiest = sum(member.entries for member in block), sum(member.busiest for member in block)
+        if entries >= block_entries or busiest >= _BLOCK_RACES_OF_ONE_HORSE:
             yield block
             block = []
     if block:
@@ -152,7 +157,12 @@ def elo_ratings(
     """
     # Sorted files let each block skip the row groups of all other months.
     entries = stage(_entries(horse_results, meetings, ordinary_field).sort("month", "race_id", "horse"))
-    months = entries.groupBy("month").agg(F.expr("count(*) AS entries"), F.expr("any(oversized) AS oversized"))
+    months = (
+        entries.groupBy("month", "horse")
+        .agg(F.count("*").alias("races"), F.bool_or("oversized").alias("oversized"))
+        .groupBy("month")
+        .agg(F.sum("races").alias("entries"), F.max("races").alias("busiest"), F.expr("any(oversized) AS oversized"))
+    )
     cores = entries.sparkSession.sparkContext.defaultParallelism
     nobody = entries.where("false")
     ratings = nobody.selectExpr("horse", "month", "0D AS rating", "0D AS peak_rating", "0L AS races_rated")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from furlong.analytics.facts import starts
 from furlong.operators.balance import attach
 from furlong.operators.reshape import union_all
-from furlong.sources.scratch import checkpoint, checkpoint_counted
+from furlong.sources.scratch import stage, stage_with_totals
 
-# Generations are folded into one checkpoint this often, which keeps the plan of a deep pedigree small.
+# Generations are folded into one table this often, which keeps the plan of a deep pedigree small.
 _GENERATIONS_PER_FOLD = 8
 
 
@@ -40,16 +40,16 @@ def ancestors(horse_results: DataFrame) -> DataFrame:
     The search is breadth first and extends only paths to newly found ancestors, so it needs no depth
     limit and ends even where reused names form a loop.
     """
-    frontier = checkpoint(parents(horse_results))
+    frontier = stage(parents(horse_results))
     next_step = frontier.selectExpr("horse AS ancestor", "ancestor AS parent")
     found = [frontier]
     for generation in count(2):
         paths = attach(frontier, next_step, "ancestor").selectExpr("horse", "parent AS ancestor", "side")
-        reached = _one_row_per_ancestor(paths, generation)
-        frontier, new = checkpoint_counted(reached.join(union_all(found), ["horse", "ancestor"], "left_anti"))
-        if not new:
+        unseen = _one_row_per_ancestor(paths, generation).join(union_all(found), ["horse", "ancestor"], "left_anti")
+        frontier, totals = stage_with_totals(unseen, new=F.count("*"))
+        if not totals["new"]:
             break
         found.append(frontier)
         if len(found) > _GENERATIONS_PER_FOLD:
-            found = [checkpoint(union_all(found).hint("rebalance"))]
+            found = [stage(union_all(found).hint("rebalance"))]
     return union_all(found)

@@ -11,7 +11,7 @@ from furlong.analytics.facts import starts
 from furlong.graphs.fields import ORDINARY_FIELD, placings
 from furlong.graphs.rivalries import rematches
 from furlong.operators.balance import attach
-from furlong.sources.scratch import checkpoint, measured
+from furlong.sources.scratch import stage_with_totals
 
 _DAMPING = 0.85
 
@@ -30,14 +30,14 @@ def _scores(placed: DataFrame, iterations: int, pre_aggregate: bool) -> DataFram
     """Scores are kept at N times their value, so that they start at 1 before N is known."""
     entries = placed.select("race_id", "horse", "place", "ahead")
     defeats = F.sum("ahead").alias("defeats")
-    totals = {"horses": F.count("*"), "unspent": F.expr("avg(if(defeats = 0, score, 0))")}
+    aggregates = {"horses": F.count("*"), "unspent": F.expr("avg(if(defeats = 0, score, 0))")}
     scores = entries.groupBy("horse").agg(defeats, F.lit(1.0).alias("score"))
     horses = 0
     for _ in range(iterations):
-        scores, observed = measured(scores, **totals)
-        shares = checkpoint(scores).selectExpr("horse", "try_divide(score, defeats) AS share")
-        horses = observed.get["horses"]
-        base = 1 - _DAMPING + _DAMPING * (observed.get["unspent"] or 0)
+        scores, totals = stage_with_totals(scores, **aggregates)
+        shares = scores.selectExpr("horse", "try_divide(score, defeats) AS share")
+        horses = totals["horses"]
+        base = 1 - _DAMPING + _DAMPING * (totals["unspent"] or 0)
         credited = _with_receipts(attach(entries, shares, "horse"), pre_aggregate)
         score = F.expr(f"{base!r}D + {_DAMPING}D * coalesce(sum(received), 0) AS score")
         scores = credited.groupBy("horse").agg(defeats, score)
@@ -60,7 +60,6 @@ def beaten_graph_rank(
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
-    placed, sizes = measured(placings(starts(horse_results)), largest=F.max("field_size"))
-    placed = checkpoint(placed)
-    scores = _scores(placed, iterations, pre_aggregate=(sizes.get["largest"] or 0) > ordinary_field)
+    placed, sizes = stage_with_totals(placings(starts(horse_results)), largest=F.max("field_size"))
+    scores = _scores(placed, iterations, pre_aggregate=(sizes["largest"] or 0) > ordinary_field)
     return scores.join(_horses_beaten(placed), "horse")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from furlong.analytics.facts import place_tiers, starts
 from furlong.operators.balance import attach
-from furlong.sources.scratch import checkpoint, measured, stage
+from furlong.sources.scratch import checkpoint, stage_with_totals
 
 ROLES = ["horse", "jockey", "trainer"]
 
@@ -72,8 +72,7 @@ def connection_effects(horse_results: DataFrame, penalty: float = 20.0, toleranc
     )
     dot_products = {name: F.expr(f"coalesce({total}, 0D)") for name, total in _DOT_PRODUCTS.items()}
     for _ in range(_MAX_ITERATIONS):
-        unknowns, observed = measured(_with_product(unknowns, teams, penalty), **dot_products)
-        unknowns, dot = stage(unknowns), observed.get
+        unknowns, dot = stage_with_totals(_with_product(unknowns, teams, penalty), **dot_products)
         if math.sqrt(dot["rr"]) <= penalty * tolerance:
             return unknowns.selectExpr("role", "name", "starts", "1 + effect AS merit")
         step = dot["rz"] / dot["pq"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.analytics.facts import starts, with_field_size
-from furlong.sources.scratch import checkpoint_counted
+from furlong.sources.scratch import stage_with_totals
 
 _STAGES = {"early": "pos_800", "turn": "pos_400", "finish": "place"}
 
@@ -36,8 +36,8 @@ def _clustered(points: DataFrame, styles: int, seed: int) -> tuple[DataFrame, li
 
 def running_styles(horse_results: DataFrame, styles: int = 4) -> DataFrame:
     """The ``mean_positions`` with a k-means ``style``, numbered from the front runners back."""
-    horses, count = checkpoint_counted(mean_positions(horse_results))
-    if not count:
+    horses, totals = stage_with_totals(mean_positions(horse_results), horses=F.count("*"))
+    if not totals["horses"]:
         return horses.withColumn("style", F.lit(None).cast("int"))
     points = horses.withColumn("features", array_to_vector(F.array(*_STAGES)))
     # An unlucky start can leave a cluster empty although there are enough distinct points.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.operators.balance import attach
-from furlong.sources.scratch import checkpoint, checkpoint_counted
+from furlong.sources.scratch import stage, stage_with_totals
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 _BATCHES_AT_ONCE = 100
@@ -57,11 +57,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``(a, b)``, each ``node`` that has a neighbour, and its ``component``: one of the members."""
     steps = []
     for seed in count():
-        edges, remaining = checkpoint_counted(_towards_lower_hashes(edges, seed))
-        if not remaining:
+        edges, totals = stage_with_totals(_towards_lower_hashes(edges, seed), remaining=F.count("*"))
+        if not totals["remaining"]:
             break
         offers = edges.selectExpr("explode(array(a, b)) AS node", "b")
-        merges = checkpoint(offers.groupBy("node").agg(F.expr(f"min_by(b, xxhash64({seed}, b)) AS component")))
+        merges = stage(offers.groupBy("node").agg(F.expr(f"min_by(b, xxhash64({seed}, b)) AS component")))
         edges = _relabel(_relabel(edges, merges, "a"), merges, "b")
         steps.append(merges)
 

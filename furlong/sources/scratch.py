@@ -4,9 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from furlong.sources.folders import Folder, TemporaryFolder
 
@@ -51,7 +51,11 @@ def scratch_scope() -> Iterator[None]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage. The cheaper choice for narrow rows."""
+    """Compute ``rows`` now and cut their lineage. Cheaper than ``stage``, but not for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate. A loop that joins its state to itself would square that
+    number in every step, until Spark spent all its time multiplying.
+    """
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -71,7 +75,7 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observat
     return rows.observe(observation, *named), observation
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """A ``checkpoint`` and its number of rows."""
-    observed, totals = measured(rows, rows_seen=F.count("*"))
-    return checkpoint(observed), totals.get["rows_seen"]
+def stage_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage`` the rows, and compute ``aggregates`` over them in the same pass."""
+    observed, totals = measured(rows, **aggregates)
+    return stage(observed), totals.get

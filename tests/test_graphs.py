@@ -48,8 +48,9 @@ def test_rank(spark, sample_dir):
 
 
 def test_rank_with_an_oversized_field(spark, awkward_dir):
-    ranked = rank.beaten_graph_rank(*read_tables(spark, awkward_dir, HORSE_RESULTS), iterations=3, ordinary_field=8)
-    assert_same_rows(ranked, slow_rank(awkward_dir, 3))
+    """Enough iterations that planning would stall if size estimates compounded."""
+    ranked = rank.beaten_graph_rank(*read_tables(spark, awkward_dir, HORSE_RESULTS), iterations=24, ordinary_field=8)
+    assert_same_rows(ranked, slow_rank(awkward_dir, 24))
 
 
 def test_unbeaten_horses_spread_their_score(spark):
