@@ -138,7 +138,8 @@ def _links(described: DataFrame) -> DataFrame:
         F.max(F.struct(*_HOLDER)).alias("holder"),
         F.expr("min(dam) FILTER (WHERE complete) != max(dam) FILTER (WHERE complete) AS ambiguous"),
     )
-    matches = attach(clues.where("sought"), best_known, ["strength", "clue"])
+    # Spark's estimate ignores how many clues a start unfolds into, and could take them for small enough to broadcast.
+    matches = attach(clues.where("sought"), best_known.hint("merge"), ["strength", "clue"])
     return (
         matches.where(f"profile != holder.profile AND ({_CONSISTENT})")
         # Grouping by the holder as well keeps every link of a complete profile, and only one of any other.

@@ -51,7 +51,7 @@ def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> D
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: the columns of ``landed_feed``, its ``path``, and the ``problem`` if it has one."""
-    file_system, root = fs.FileSystem.from_uri(Folder(spark, folder).uri())
+    file_system, root = Folder(spark, folder).for_tasks()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"path": pa.string(), "content": pa.binary(), "problem": pa.string()})

@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -15,10 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.location}/{name}")
 
-    def uri(self) -> str:
-        """The absolute, escaped address of the folder, with its scheme."""
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """The folder as an Arrow file system and a path on it, which Python tasks can use."""
         file_system, path = self._resolve()
-        return file_system.makeQualified(path).toUri().toASCIIString()
+        uri = file_system.makeQualified(path).toUri().toASCIIString()
+        return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
@@ -30,9 +32,11 @@ class Folder:
         if not file_system.exists(path):
             return []
         entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        if not len(entries):
+            return []
         # Fetched as one text, "{folder/a,folder/b}", because each element would be a JVM call of its own.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
-        return sorted(f",{listing[1:-1]}".split(f",{file_system.makeQualified(path).toString()}/")[1:])
+        return sorted(f",{listing[1:-1]}".split(f",{entries[0].getParent().toString()}/")[1:])
 
     def create(self) -> None:
         file_system, path = self._resolve()

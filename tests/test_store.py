@@ -98,8 +98,9 @@ def test_a_missing_table_is_an_error_unless_allowed(store):
     assert store.read(PAIRS, missing_ok=True).collect() == []
 
 
-def test_a_location_may_hold_spaces_and_commas(spark, tmp_path, pairs):
-    store = Store(spark, str(tmp_path / "a b,c"))
+@pytest.mark.parametrize("location", ["{}/a b,c", "file://{}/store/", "file:{}//store"])
+def test_any_spelling_of_a_location_works(spark, tmp_path, pairs, location):
+    store = Store(spark, location.format(tmp_path))
     store.commit(replace(PAIRS, pairs(a=1)))
     assert contents(store) == {"a": 1}
 
