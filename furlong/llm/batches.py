@@ -68,6 +68,11 @@ def by_row(function: Callable[..., tuple], fields: str, *inputs: Column) -> Colu
     return by_chunk(each, fields, *inputs)
 
 
+def as_objects(values: pa.Array) -> np.ndarray:
+    """Python's own strings or bytes, several times faster than ``to_pylist`` makes them."""
+    return values.to_numpy(zero_copy_only=False)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from furlong.llm.batches import bounds_of, by_chunk, flat_bytes, ranges, split_words
+from furlong.llm.batches import as_objects, bounds_of, by_chunk, flat_bytes, ranges, split_words
 from furlong.llm.frames import text_bytes, with_fields
 
 # One index covers this much text. More text shares more pieces, and takes more memory.
@@ -31,7 +31,11 @@ _INDEX_BYTES = 6 << 20
 # Words of printable Latin characters, whose case, class and composition are the same in every Unicode version.
 _SETTLED = re.compile("[!-~¡-ɏ]+")
 
-_NORMALISER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALISER = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 def _byte_spellings() -> list[str]:
@@ -153,7 +157,7 @@ class _PairIndex:
             self.positions[rank].append(at[start:end])
 
 
-def _pieces(words: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
+def _pieces(words: np.ndarray, vocabulary: Vocabulary) -> pa.ListArray:
     """Normalise each word and split it into the pieces that merges stay within."""
     find_pieces = regex.compile(vocabulary.piece_pattern).findall
     # Other scripts go through the Unicode tables that the vocabulary was made with, which differ from Python's.
@@ -167,7 +171,7 @@ def _pieces(words: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
             return find_pieces(word.lower())
         return [piece for piece, _ in splitter.pre_tokenize_str(normaliser.normalize_str(word))]
 
-    return pa.array((split(word.decode(errors="replace")) for word in words), pa.list_(pa.string()), size=len(words))
+    return pa.array([split(word.decode(errors="replace")) for word in words], pa.list_(pa.string()))
 
 
 def _expand(picks: np.ndarray, groups: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple:
@@ -196,7 +200,7 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
         texts = pc.replace_substring(texts, token, f" {token} ")
     words, text_bounds = split_words(texts)
     words = words.dictionary_encode()
-    by_word = _pieces(words.dictionary.to_pylist(), vocabulary)
+    by_word = _pieces(as_objects(words.dictionary), vocabulary)
     pieces = by_word.flatten().dictionary_encode()
     encoded = _encode_pieces(pieces.dictionary, vocabulary)
     encoded = _expand(pieces.indices.to_numpy(), by_word.offsets.to_numpy(), *encoded)

@@ -6,6 +6,7 @@ a band of frequency ranks, and a token within it (Baltescu and Blunsom, 2015). T
 exactly normalised probabilities, while training never normalises at all.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,14 +15,13 @@ from furlong.llm.batches import bounds_of, ranges
 
 DIMENSIONS = 16
 
-_CONTEXT = 3
-_CLASS_SIZE = 256
+_CONTEXT = 2
 
 # Examples of one class are trained in groups that share their noise samples.
 _NOISE, _GROUP, _GROUPS_PER_STEP = 8, 32, 64
 
 _RATE, _MIXING_RATE, _DAMPING = 0.15, 0.01, 0.1
-_ROWS_AT_ONCE = 512
+_SCORES_AT_ONCE = 1 << 16
 
 
 def _contexts(ids: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
@@ -35,9 +35,9 @@ def _contexts(ids: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
 
 def _log_softmax_at(predicted: np.ndarray, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The log-probability of each row's target among all ``outputs``."""
-    result = np.empty(len(targets))
-    for first in range(0, len(targets), _ROWS_AT_ONCE):
-        rows = slice(first, first + _ROWS_AT_ONCE)
+    result, step = np.empty(len(targets)), _SCORES_AT_ONCE // len(outputs)
+    for first in range(0, len(targets), step):
+        rows = slice(first, first + step)
         scores = outputs @ predicted[rows].T
         scores -= scores.max(axis=0)
         own = scores[targets[rows], np.arange(scores.shape[1])]
@@ -45,9 +45,26 @@ def _log_softmax_at(predicted: np.ndarray, outputs: np.ndarray, targets: np.ndar
     return result
 
 
+def _belief(scores: np.ndarray) -> np.ndarray:
+    """The probability that a sample is data rather than noise. The unigram is in both and cancels."""
+    return 0.5 + 0.5 * np.tanh(0.5 * (scores - math.log(_NOISE)))
+
+
+def _sum_by_row(rows: np.ndarray, gradients: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, which are below ``size``, and the sum of the gradients of each."""
+    used = np.zeros(size, dtype=bool)
+    used[rows] = True
+    distinct, slots = np.flatnonzero(used), np.empty(size, dtype=np.intp)
+    slots[distinct] = np.arange(len(distinct))
+    sums = np.zeros((len(distinct), DIMENSIONS), dtype=np.float32)
+    cells = np.arange(sums.size).reshape(sums.shape).take(slots[rows], axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), gradients)
+    return distinct, sums
+
+
 @dataclass(frozen=True)
 class LogBilinear:
-    """``unigram`` holds the probability of each id, and ``table`` all learned vectors, one per row.
+    """``unigram`` holds the probability of each id, likeliest first, and ``table`` one learned vector per row.
 
     The rows are the context embeddings of the ids and of the start of a text, the output vectors of the ids, those
     of the classes, and a mixing matrix for each context position. The first component of a predicted vector is
@@ -55,52 +72,47 @@ class LogBilinear:
     """
 
     unigram: np.ndarray
+    class_of: np.ndarray
     table: np.ndarray
 
     @classmethod
     def untrained(cls, unigram: np.ndarray) -> "LogBilinear":
         """A model that predicts ``unigram`` in every context."""
         size = len(unigram)
+        # Frequent tokens get small classes, which makes them cheap to normalise.
+        class_of = (np.sqrt(np.arange(size)) // 2).astype(np.uint8)
         embeddings = np.random.default_rng(0).normal(scale=0.05, size=(size + 1, DIMENSIONS))
-        outputs = np.zeros((size - size // -_CLASS_SIZE, DIMENSIONS))
+        outputs = np.zeros((size + int(class_of[-1]) + 1, DIMENSIONS))
         mixing = np.tile(np.eye(DIMENSIONS), (_CONTEXT, 1)) / np.sqrt(_CONTEXT)
-        return cls(unigram, np.vstack([embeddings, outputs, mixing]).astype(np.float32))
+        return cls(unigram, class_of, np.vstack([embeddings, outputs, mixing]).astype(np.float32))
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log-probability of each token of the non-empty texts that lie between ``bounds``."""
-        size, masses = len(self.unigram), self._class_masses()
+        size, firsts = len(self.unigram), bounds_of(np.bincount(self.class_of))
         outputs = self.table[size + 1 : -_CONTEXT * DIMENSIONS].copy()
-        outputs[:, 0] += np.log(np.concatenate([self.unigram, masses]))
-        contexts = _contexts(ids, bounds, size)
-        result = np.empty(len(ids))
-        classes = (ids // _CLASS_SIZE).astype(np.uint16)
+        outputs[:, 0] += np.log(np.concatenate([self.unigram, np.bincount(self.class_of, self.unigram)]))
+        contexts, classes, result = _contexts(ids, bounds, size), self.class_of[ids], np.empty(len(ids))
         by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])
         for number, members in enumerate(by_class):
-            _, predicted = self._predict(contexts[members])
-            own = outputs[number * _CLASS_SIZE : min((number + 1) * _CLASS_SIZE, size)]
+            _, predicted = self._predict(contexts.take(members, axis=0))
             of_class = _log_softmax_at(predicted, outputs[size:], classes[members])
-            result[members] = of_class + _log_softmax_at(predicted, own, ids[members] % _CLASS_SIZE)
+            own = outputs[firsts[number] : firsts[number + 1]]
+            result[members] = of_class + _log_softmax_at(predicted, own, ids[members] - firsts[number])
         return result
 
     def trained(self, ids: np.ndarray, bounds: np.ndarray, seed: int) -> "LogBilinear":
         """A copy after one pass of AdaGrad over the tokens, each told apart from noise drawn from the unigram."""
         model, random = replace(self, table=self.table.copy()), np.random.default_rng(seed)
-        contexts = _contexts(ids, bounds, len(self.unigram))
+        size = len(self.unigram)
         groups = self._groups(ids, random)
-        noise = self._noise(ids[groups[:, 0]] // _CLASS_SIZE, random)
-        squares = np.full(len(self.table), _DAMPING)
+        contexts, targets = _contexts(ids, bounds, size).take(groups, axis=0), ids[groups].astype(np.int32)
+        shared_rows = self._shared_rows(self.class_of[targets[:, 0]], random)
+        squares = np.full(len(self.table), _DAMPING, dtype=np.float32)
         for first in range(0, len(groups), _GROUPS_PER_STEP):
             step = slice(first, first + _GROUPS_PER_STEP)
-            model._learn(contexts[groups[step]], ids[groups[step]], groups[step] >= 0, noise[:, step], squares)
+            model._learn(contexts[step], size + 1 + targets[step], shared_rows[step], groups[step] >= 0, squares)
         return model
 
-    def _class_masses(self) -> np.ndarray:
-        return np.add.reduceat(self.unigram, np.arange(0, len(self.unigram), _CLASS_SIZE))
-
-    def _output_rows(self, ids: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        size = len(self.unigram)
-        return np.stack([size + 1 + ids.astype(np.int32), 2 * size + 1 + classes.astype(np.int32)])
-
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embedded = self.table.take(contexts, axis=0).reshape(-1, _CONTEXT * DIMENSIONS)
         predicted = embedded @ self.table[-_CONTEXT * DIMENSIONS :]
@@ -109,46 +121,43 @@ class LogBilinear:
 
     def _groups(self, ids: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """All positions in shuffled groups of one class each; -1 fills up the last group of a class."""
-        shuffled = random.permutation(len(ids)).astype(np.int32)
-        classes = (ids[shuffled] // _CLASS_SIZE).astype(np.uint16)
+        shuffled = random.permutation(np.arange(len(ids), dtype=np.int32))
+        classes = self.class_of[ids][shuffled]
         counts = np.bincount(classes)
         slots = bounds_of(-(counts // -_GROUP) * _GROUP)
         groups = np.full(slots[-1], -1, dtype=np.int32)
         groups[ranges(slots[:-1], counts)] = shuffled[np.argsort(classes, kind="stable")]
-        return groups.reshape(-1, _GROUP)[random.permutation(slots[-1] // _GROUP)]
+        return random.permutation(groups.reshape(-1, _GROUP))
 
-    def _noise(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """For each group, the output rows of noise tokens from its class and of noise classes."""
-        masses, cumulative = self._class_masses(), np.cumsum(self.unigram)
+    def _shared_rows(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """For each group, the output rows of its class, of noise classes, and of noise tokens from its class."""
+        size, cumulative = len(self.unigram), np.cumsum(self.unigram)
+        masses = np.bincount(self.class_of, self.unigram)
         within, anywhere = random.random((2, len(classes), _NOISE))
         points = np.cumsum(masses)[classes, None] - within * masses[classes, None]
-        tokens, others = np.minimum(np.searchsorted(cumulative, [points, anywhere]), len(cumulative) - 1)
-        return self._output_rows(tokens, others // _CLASS_SIZE)
+        tokens, others = np.minimum(np.searchsorted(cumulative, [points, anywhere]), size - 1)
+        class_rows = np.column_stack([classes, self.class_of[others]]).astype(np.int32) + 2 * size + 1
+        return np.hstack([class_rows, size + 1 + tokens])
 
-    def _learn(self, contexts, ids, is_real, noise_rows, squares) -> None:
-        """One step on groups of examples. The leading axis of the output arrays is token, then class."""
+    def _learn(self, contexts, target_rows, shared_rows, is_real, squares) -> None:
+        """One step on groups of examples: raise the belief in their tokens and classes, and lower that in noise."""
         embedded, predicted = self._predict(contexts)
-        predicted = predicted.reshape(*ids.shape, DIMENSIONS)
-        true_rows = self._output_rows(ids, ids // _CLASS_SIZE)
-        true, noise = self.table.take(true_rows, axis=0), self.table.take(noise_rows, axis=0)
-
-        def belief(scores: np.ndarray) -> np.ndarray:
-            """The probability of being data rather than noise. The unigram is in both and cancels."""
-            return 0.5 + 0.5 * np.tanh(0.5 * (scores - np.float32(np.log(_NOISE))))
-
-        pull = ((1 - belief(np.einsum("lged,ged->lge", true, predicted))) * is_real)[..., None]
-        push = -belief(predicted @ noise.swapaxes(2, 3)) * is_real[..., None]
-        d_predicted = (pull * true + push @ noise).sum(axis=0).reshape(-1, DIMENSIONS)
+        predicted = predicted.reshape(-1, _GROUP, DIMENSIONS)
+        targets, shared = self.table.take(target_rows, axis=0), self.table.take(shared_rows, axis=0)
+        d_target = ((1 - _belief(np.einsum("ged,ged->ge", targets, predicted))) * is_real)[..., None]
+        d_shared = -_belief(shared @ predicted.swapaxes(1, 2))
+        d_shared[:, 0] += 1
+        d_shared *= is_real[:, None].astype(np.float32)
+        d_predicted = (d_target * targets + d_shared.swapaxes(1, 2) @ shared).reshape(-1, DIMENSIONS)
         d_predicted[:, 0] = 0
-        mixing = self.table[-_CONTEXT * DIMENSIONS :]
-        parts = (d_predicted @ mixing.T, pull * predicted, push.swapaxes(2, 3) @ predicted)
 
-        rows, slots = np.unique(np.concatenate([contexts, true_rows, noise_rows], axis=None), return_inverse=True)
-        cells = (slots[:, None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel()
-        gradient = np.bincount(cells, np.concatenate(parts, axis=None)).reshape(-1, DIMENSIONS)
-        self._ascend(rows, gradient, squares, _RATE)
-        self._ascend(slice(-len(mixing), None), embedded.T @ d_predicted, squares, _MIXING_RATE)
+        mixing = np.arange(len(self.table) - _CONTEXT * DIMENSIONS, len(self.table))
+        rows = np.concatenate([contexts, target_rows, shared_rows], axis=None)
+        gradients = (d_predicted @ self.table[mixing].T, d_target * predicted, d_shared @ predicted)
+        self._ascend(*_sum_by_row(rows, np.concatenate(gradients, axis=None), len(self.table)), squares, _RATE)
+        self._ascend(mixing, embedded.T @ d_predicted, squares, _MIXING_RATE)
 
-    def _ascend(self, rows: np.ndarray | slice, gradient: np.ndarray, squares: np.ndarray, rate: float) -> None:
+    def _ascend(self, rows: np.ndarray, gradient: np.ndarray, squares: np.ndarray, rate: float) -> None:
         squares[rows] += np.einsum("rd,rd->r", gradient, gradient) / DIMENSIONS
-        self.table[rows] += (gradient * (rate / np.sqrt(squares[rows]))[:, None]).astype(np.float32)
+        gradient *= (rate / np.sqrt(squares[rows]))[:, None]
+        self.table[rows] = self.table.take(rows, axis=0) + gradient

@@ -13,7 +13,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.batches import by_row, split_words, text_chunks, window_hashes, window_minima, window_starts
+from furlong.llm.batches import (
+    as_objects,
+    by_row,
+    split_words,
+    text_chunks,
+    window_hashes,
+    window_minima,
+    window_starts,
+)
 from furlong.llm.frames import numbered, settle, settle_steps, text_bytes, with_fields
 from furlong.llm.repeats import (
     BUCKET_WINDOWS,
@@ -31,7 +39,7 @@ from furlong.llm.repeats import (
 def _super_kmers(chunk: pa.RecordBatch, window: int, minimiser: int) -> pa.RecordBatch:
     words, bounds = split_words(chunk["text"])
     encoded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_objects(encoded.dictionary)), np.uint64)
     sequences = window_hashes(hashes[encoded.indices.to_numpy()], minimiser)
     starts = window_starts(bounds, window)
     runs = runs_of(starts, window_minima(sequences, window - minimiser + 1)[starts], bounds, chunk["row"])
