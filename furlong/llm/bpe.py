@@ -10,6 +10,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -214,21 +215,23 @@ def decode_ids(ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> p
     return pc.binary_join(tokens, " ")
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. Nothing is shuffled, truncated or padded, and no special token is added.
 
     The ids are a list, or with ``packed`` a string of little-endian 32-bit integers, as training loaders map them.
-    A special token's spelling in a text becomes that token. A null or blank text has no tokens.
+    With ``decoded`` the same pass also adds what ``decode`` would. A special token's spelling in a text becomes
+    that token. A null or blank text has no tokens.
     """
 
-    def tokenize(texts: pa.Array) -> tuple:
-        ids = encode_texts(texts, vocabulary)
-        if not packed:
-            return ids, ids.value_lengths()
-        parts = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
-        return [part.tobytes() for part in parts], ids.value_lengths()
+    def tokenize(texts: pa.Array) -> Iterator:
+        lists = encode_texts(texts, vocabulary)
+        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+        yield [own.tobytes() for own in np.split(ids.astype("<u4"), bounds[1:-1])] if packed else lists
+        yield np.diff(bounds)
+        if decoded:
+            yield decode_ids(ids, bounds, vocabulary)
 
-    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long" + ", decoded string" * decoded
     return with_fields(documents, by_chunk(tokenize, fields, text_bytes(), limit=_INDEX_BYTES))
 
 

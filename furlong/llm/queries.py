@@ -76,8 +76,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens, and digests of their ids and of the text that those decode to."""
-    vocabulary = word_vocabulary()
-    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary, packed=True), vocabulary)
+    decoded = bpe.encode(_texts(spark, data_dir), word_vocabulary(), packed=True, decoded=True)
     digests = (F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
     return decoded.select("doc_id", "n_tokens", *digests)
 
@@ -95,7 +94,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ","
+        )
 
     *counts, n_random = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS)
     digest = F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256")
