@@ -55,8 +55,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``decoded``, the text as the model will see it."""
-    vocabulary = word_vocabulary()
-    return bpe.decode(bpe.encode(on_every_core(docs), vocabulary), vocabulary)
+    return bpe.encode(on_every_core(docs), word_vocabulary(), decoded=True)
 
 
 STAGES = [
