@@ -10,6 +10,9 @@ from furlong.sources.scratch import scratch_folder, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Texts, hashes and positions hardly repeat, so dictionaries would be built in vain.
+_QUICK_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -49,7 +52,7 @@ def settle_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFra
         rows = steps()
         spark.conf.set(_FREE_SHUFFLES, "true")
         try:
-            rows.write.parquet(location, compression="zstd")
+            rows.write.options(**_QUICK_PARQUET).parquet(location)
         finally:
             spark.conf.set(_FREE_SHUFFLES, original)
     return spark.read.schema(rows.schema).parquet(location)

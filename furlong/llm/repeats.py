@@ -7,6 +7,8 @@ which travels to the key's bucket as a single string, so overlapping windows are
 import hashlib
 from collections.abc import Iterable, Iterator
 from enum import Enum, auto
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +18,16 @@ from pyspark.sql import functions as F
 
 from furlong.llm.batches import (
     CHUNK_BYTES,
+    as_objects,
+    bounds_of,
+    by_chunk,
     flat_bytes,
     spaced,
     split_words,
     text_chunks,
-    window_hashes,
     window_starts,
 )
-from furlong.llm.frames import settle, unused_name
+from furlong.llm.frames import settle, text_bytes, unused_name, with_fields
 from furlong.operators.balance import attach
 
 # ``recurs`` is false where two windows of the same run are known to differ.
@@ -33,7 +37,8 @@ RUN_FIELDS = "key long, row long, first int, windows int, recurs boolean"
 BUCKET_WINDOWS = 20_000
 
 _LONGEST_RUN = 1024
-_COMPARED_AT_ONCE = 4096
+_COMPARED_AT_ONCE = 512
+_HASH_BASE = 0xD1342543DE82EF95
 
 
 class Unit(Enum):
@@ -102,7 +107,7 @@ def _pack(chunk: pa.RecordBatch, width: int, unit: Unit) -> pa.RecordBatch:
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by bucket into chunks that do not cut through a bucket."""
     held: list[pa.RecordBatch] = []
-    for chunk in text_chunks(batches, CHUNK_BYTES // 4):
+    for chunk in text_chunks(batches, CHUNK_BYTES // 8):
         buckets = chunk["bucket"].to_numpy()
         if last := int(np.searchsorted(buckets, buckets[-1])):
             yield pa.concat_batches([*held, chunk[:last]])
@@ -115,36 +120,55 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
+def _rolling_hashes(symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash, modulo 2**64, of the window at each start. Its cost does not depend on the width."""
+    powers = np.cumprod(np.full(len(symbols), _HASH_BASE, dtype=np.uint64))
+    sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum(powers * symbols, out=sums[1:])
+    return (sums[starts + width] - sums[starts]) * powers[::-1][starts]
+
+
 def _count(runs: pa.RecordBatch, width: int, unit: Unit) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat within these runs, and a digest of each distinct window of a shared key."""
+    """The spans that repeat within these runs, and a digest of each distinct window of a shared key.
+
+    Runs that are equal as a whole repeat as a whole, and only one of them is taken apart into windows.
+    """
+    packed = runs["text"].dictionary_encode()
     if unit is Unit.WORDS:
-        words, bounds = split_words(runs["text"])
-        symbols = words.dictionary_encode().indices.to_numpy()
+        words, bounds = split_words(packed.dictionary)
+        symbols = words.dictionary_encode().indices.to_numpy().view(np.uint32)
     else:
-        data, bounds = flat_bytes(runs["text"])
+        data, bounds = flat_bytes(packed.dictionary)
         symbols = np.frombuffer(data, np.uint8)
-    starts = window_starts(bounds, width)
-    owners = np.repeat(np.arange(len(runs)), np.diff(bounds) - width + 1)
-    leaders = equal_leaders(sliding_window_view(symbols, width), starts, window_hashes(symbols, width)[starts])
-    places = (starts + (runs["first"].to_numpy() - bounds[:-1])[owners]).astype(np.int32)
+    origins, kinds, lengths = runs["first"].to_numpy(), packed.indices.to_numpy(), np.diff(bounds)
+
+    def spans(which: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: list | None = None) -> pa.RecordBatch:
+        columns = [runs["row"].take(which), *((origins[which] + edges).astype(np.int32) for edges in (starts, ends))]
+        columns.append(pa.array(digests) if digests else pa.nulls(len(which), pa.binary()))
+        return pa.record_batch(columns, names=["row", "start", "end", "digest"])
 
-    def spans(firsts: np.ndarray, lasts: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
-        row = runs["row"].take(owners[firsts])
-        return pa.record_batch({"row": row, "start": places[firsts], "end": places[lasts] + width, "digest": digests})
+    _, examples, copies = np.unique(kinds, return_index=True, return_counts=True)
+    twins = np.flatnonzero(copies[kinds] > 1)
+    yield spans(twins, np.zeros_like(twins), lengths[kinds[twins]])
 
-    repeated = np.bincount(leaders)[leaders] > 1
-    joined = repeated[1:] & repeated[:-1] & (owners[1:] == owners[:-1])
+    starts = window_starts(bounds, width)
+    owners = np.repeat(np.arange(len(lengths)), lengths - width + 1)
+    places = starts - bounds[owners]
+    leaders = equal_leaders(sliding_window_view(symbols, width), starts, _rolling_hashes(symbols, starts, width))
+    repeated = (np.bincount(leaders)[leaders] > 1) & (copies == 1)[owners]
+    joined = repeated[1:] & repeated[:-1] & (places[1:] > 0)
     firsts = np.flatnonzero(repeated & ~np.concatenate([[False], joined]))
     lasts = np.flatnonzero(repeated & ~np.concatenate([joined, [False]]))
-    yield spans(firsts, lasts, pa.nulls(len(firsts), pa.binary()))
+    yield spans(examples[owners[firsts]], places[firsts], places[lasts] + width)
 
-    distinct = np.unique(leaders[runs["shared"].to_numpy(zero_copy_only=False)[owners]])
+    distinct = np.unique(leaders[runs["shared"].to_numpy(zero_copy_only=False)[examples][owners]])
     if len(distinct):
         edges = np.stack([starts[distinct], starts[distinct] + width], axis=1)
         if unit is Unit.WORDS:
             data, offsets = spaced(words)
             edges = offsets[edges]
-        yield spans(distinct, distinct, pa.array([hashlib.sha256(data[a:b]).digest() for a, b in edges.tolist()]))
+        digests = [hashlib.sha256(data[start:end]).digest() for start, end in edges.tolist()]
+        yield spans(examples[owners[distinct]], places[distinct], places[distinct] + width, digests)
 
 
 def assign_buckets(runs: DataFrame, bucket_windows: int) -> DataFrame:
@@ -186,24 +210,34 @@ def repeated_spans(texts: DataFrame, assigned: DataFrame, width: int, unit: Unit
     return counted.where("digest IS NULL").unionByName(attach(sent_on, met, "digest")).drop("digest")
 
 
-def with_spans(documents: DataFrame, row: str, spans: DataFrame) -> tuple[DataFrame, str]:
-    """Numbered ``documents`` without their number and with a list of their ``spans``, and that column's name."""
-    name = unused_name(documents, "spans")
-    listed = spans.repartition("row").groupBy("row").agg(F.collect_list(F.array("start", "end")))
-    return documents.join(listed.toDF(row, name), row, "left").drop(row), name
+def _merged(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that each list of spans covers, and the bounds of each list's runs."""
+    # The number of the list goes in the high half of a position, so that all lists are merged in one pass.
+    owners = np.repeat(np.arange(len(spans)) << 32, spans.value_lengths().fill_null(0))
+    starts, ends = np.sort(spans.flatten().flatten().to_numpy().reshape(-1, 2).T + owners)
+    apart = np.ones(len(starts) + 1, dtype=bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    starts, ends = starts[apart[:-1]], ends[apart[1:]]
+    return starts.astype(np.int32), ends.astype(np.int32), np.searchsorted(starts >> 32, np.arange(len(spans) + 1))
 
 
-def merge_spans(spans: list[list[int]] | None) -> list[list[int]]:
-    """The maximal runs that ``spans`` cover, in order."""
-    merged: list[list[int]] = []
-    for start, end in sorted(spans or ()):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
+def _cut(texts: pa.Array, spans: pa.ListArray, unit: Unit) -> tuple:
+    starts, ends, bounds = _merged(spans)
+    kept, sizes = [], []
+    for text, own in zip(as_objects(texts), map(slice, bounds[:-1], bounds[1:]), strict=True):
+        units = text.split() if unit is Unit.WORDS else text
+        parts = map(units.__getitem__, map(slice, [0, *ends[own].tolist()], [*starts[own].tolist(), None]))
+        kept.append(b" ".join(chain(*parts)).decode(errors="replace") if unit is Unit.WORDS else b"".join(parts))
+        sizes.append(len(units))
+    removed = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+    return kept, sizes, np.diff(bounds_of(ends - starts)[bounds]), removed
 
 
-def outside(merged: list[list[int]]) -> Iterator[slice]:
-    """The slices before, between and after merged spans."""
-    return map(slice, [0, *(end for _, end in merged)], [*(start for start, _ in merged), None])
+def remove_spans(documents: DataFrame, row: str, spans: DataFrame, unit: Unit) -> DataFrame:
+    """Replace the number ``row`` of ``documents`` by what is left of their text without ``spans``, and its counts."""
+    name = unused_name(documents, "spans")
+    listed = spans.repartition("row").groupBy("row").agg(F.collect_list(F.array("start", "end")))
+    marked = documents.join(listed.toDF(row, name), row, "left")
+    kept = "kept_text string, n_words long" if unit is Unit.WORDS else "kept_bytes binary, n_bytes long"
+    fields = f"{kept}, n_removed long, removed array<struct<start int, end int>>"
+    return with_fields(marked, by_chunk(partial(_cut, unit=unit), fields, text_bytes(), F.col(name))).drop(row, name)

@@ -13,27 +13,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.batches import (
-    as_objects,
-    by_row,
-    split_words,
-    text_chunks,
-    window_hashes,
-    window_minima,
-    window_starts,
-)
-from furlong.llm.frames import numbered, settle, settle_steps, text_bytes, with_fields
-from furlong.llm.repeats import (
-    BUCKET_WINDOWS,
-    RUN_FIELDS,
-    Unit,
-    assign_buckets,
-    merge_spans,
-    outside,
-    repeated_spans,
-    runs_of,
-    with_spans,
-)
+from furlong.llm.batches import as_objects, split_words, text_chunks, window_hashes, window_minima, window_starts
+from furlong.llm.frames import numbered, settle, settle_steps, text_bytes
+from furlong.llm.repeats import BUCKET_WINDOWS, RUN_FIELDS, Unit, assign_buckets, remove_spans, repeated_spans, runs_of
 
 
 def _super_kmers(chunk: pa.RecordBatch, window: int, minimiser: int) -> pa.RecordBatch:
@@ -49,12 +31,6 @@ def _super_kmers(chunk: pa.RecordBatch, window: int, minimiser: int) -> pa.Recor
     return runs.append_column("recurs", pa.array(recurs))
 
 
-def _without(text: bytes, spans: list[list[int]] | None) -> tuple:
-    words, removed = text.split(), merge_spans(spans)
-    kept = [word for part in outside(removed) for word in words[part]]
-    return b" ".join(kept).decode(errors="replace"), len(words), len(words) - len(kept), list(map(tuple, removed))
-
-
 def remove_repeated_words(
     documents: DataFrame, window: int = 35, minimiser: int = 8, bucket_windows: int = BUCKET_WINDOWS
 ) -> DataFrame:
@@ -80,6 +56,4 @@ def remove_repeated_words(
     documents, row = numbered(documents)
     texts = documents.select(F.col(row).alias("row"), text_bytes().alias("text"))
     spans = repeated_spans(texts, settle_steps(spark, assigned), window, Unit.WORDS)
-    marked, listed = with_spans(documents, row, spans)
-    fields = "kept_text string, n_words long, n_removed long, removed array<struct<start int, end int>>"
-    return with_fields(marked, by_row(_without, fields, text_bytes(), F.col(listed))).drop(listed)
+    return remove_spans(documents, row, spans, Unit.WORDS)

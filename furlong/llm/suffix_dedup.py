@@ -18,26 +18,16 @@ from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.llm.batches import by_row, flat_bytes, ranges, text_chunks, window_hashes, window_minima
-from furlong.llm.frames import numbered, settle, settle_steps, text_bytes, with_fields
-from furlong.llm.repeats import (
-    BUCKET_WINDOWS,
-    RUN_FIELDS,
-    Unit,
-    assign_buckets,
-    merge_spans,
-    outside,
-    repeated_spans,
-    runs_of,
-    with_spans,
-)
+from furlong.llm.batches import flat_bytes, ranges, text_chunks, window_minima
+from furlong.llm.frames import numbered, settle, settle_steps, text_bytes
+from furlong.llm.repeats import BUCKET_WINDOWS, RUN_FIELDS, Unit, assign_buckets, remove_spans, repeated_spans, runs_of
 from furlong.operators.balance import attach
-from furlong.sources.scratch import measured
 
 # A suffix is ranked by its bytes from ``start`` to ``end``. It holds the core of ``windows`` windows from
 # ``first`` on, once it has been doubled ``core_level`` times.
@@ -48,21 +38,32 @@ _CHUNK_BYTES = 128 << 10
 
 _SHORTEST = 16
 
+# Two arbitrary odd numbers with well-mixed bits.
+_GRAM_FACTORS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+
 
 def _spacing(length: int) -> int:
     """The widest gap between anchors outside periodic text."""
     return length // 4
 
 
+def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
+    """A 32-bit hash of the 8 to 16 bytes from each position, which are read as two overlapping numbers."""
+    count = max(len(data) - gram + 1, 0)
+    head, tail = (np.ndarray(count, "<u8", data[offset:], strides=1) for offset in (0, gram - 8))
+    hashes = head * _GRAM_FACTORS[0]
+    hashes += tail * _GRAM_FACTORS[1]
+    return hashes.view("<u4")[1::2].copy()
+
+
 class _Anchors:
     """The anchors of a chunk of texts, and the windows whose core starts at each."""
 
     def __init__(self, chunk: pa.RecordBatch, length: int):
-        spacing, gram = _spacing(length), min(16, length // 8)
+        spacing, gram = _spacing(length), min(16, length // 2)
         self.rows, self.length = chunk["row"], length
         self.data, self.bounds = flat_bytes(chunk["text"])
-        hashes = (window_hashes(np.frombuffer(self.data, np.uint8), gram) >> np.uint64(32)).astype(np.uint32)
-        self.minima = window_minima(hashes, spacing)
+        self.minima = window_minima(_gram_hashes(self.data, gram), spacing)
 
         # An anchor starts ``spacing + 1`` hashes whose only minimum is the first or the last.
         found = np.flatnonzero(self.minima[1:] != self.minima[:-1])
@@ -126,32 +127,29 @@ def _number_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         seam[-1] |= following is None
         ranks = rank + np.cumsum(opens)
         rank, before = ranks[-1], pair(batch, -1)
-        names = [*batch.column_names, "rank", "alone", "seam"]
-        yield pa.record_batch([*batch.columns, ranks, alone, seam], names=names).filter(seam | ~alone)
+        kept = seam | ~alone
+        ranked = batch.append_column("rank", pa.array(ranks)).append_column("alone", pa.array(alone)).filter(kept)
+        # Only a seam still needs its pair.
+        halves = [pc.if_else(seam[kept], half, None) for half in ranked.columns[:2]]
+        yield pa.record_batch([*halves, *ranked.columns[2:]], names=ranked.column_names)
 
 
-def _rerank(pairs: DataFrame, finished: int) -> tuple[DataFrame, int]:
-    """The suffixes whose pair is not unique, with its rank, and at most how many are shorter than ``finished``.
+def _rerank(pairs: DataFrame) -> DataFrame:
+    """The suffixes whose pair is not unique, with its rank.
 
     The position is part of the sort key, so a very frequent pair spreads over many ranges. Their ranks are
     then united through the seams, of which each range has two.
     """
     ordered = pairs.repartitionByRange("left", "right", "row", "start").sortWithinPartitions("left", "right")
-    ranked, totals = measured(
-        ordered.mapInArrow(_number_sorted, f"{_PAIR_FIELDS}, rank long, alone boolean, seam boolean"),
-        seams=F.collect_list(F.when(F.col("seam"), F.concat_ws(" ", "left", "right", "rank"))),
-        growing=F.count_if(~F.col("alone") & (F.col("end") - F.col("start") < finished)),
-    )
-    ranked = settle(ranked.drop("left", "right", "seam"))
+    ranked = settle(ordered.mapInArrow(_number_sorted, f"{_PAIR_FIELDS}, rank long, alone boolean"))
     by_pair = defaultdict(set)
-    for seam in totals.get["seams"]:
-        left, right, rank = map(int, seam.split())
+    for left, right, rank in ranked.where("left IS NOT NULL").select("left", "right", "rank").collect():
         by_pair[left, right].add(rank)
     united = {rank: min(ranks) for ranks in by_pair.values() if len(ranks) > 1 for rank in ranks}
     table = pa.table({"rank": pa.array(united, pa.int64()), "united": pa.array(united.values(), pa.int64())})
     joined = ranked.join(F.broadcast(pairs.sparkSession.createDataFrame(table)), "rank", "left")
     repeated = joined.where("NOT alone OR united IS NOT NULL").withColumn("rank", F.coalesce("united", "rank"))
-    return repeated.drop("alone", "united"), totals.get["growing"] + len(united)
+    return repeated.drop("left", "right", "alone", "united")
 
 
 def _doubled(ranked: DataFrame, offset: int, finished: int) -> DataFrame:
@@ -174,13 +172,13 @@ def _double_prefixes(texts: DataFrame, length: int) -> DataFrame:
     finished = length + _spacing(length)
     pairs, found = texts.mapInArrow(first_pairs, _PAIR_FIELDS), []
     for level in count():
-        ranked, growing = _rerank(pairs, finished)
+        ranked = _rerank(pairs)
         is_core = F.expr(f"core_level = {level} AND windows > 0")
         core = F.expr(f"struct(rank AS key, first AS start, first + windows - 1 + {length} AS end)")
         span = F.when(is_core, core).otherwise(F.expr("struct(bigint(NULL) AS key, start, end)"))
         useful = ranked.where(is_core | F.expr(f"end - start >= {length}"))
         found.append(useful.select("row", span.alias("span")).select("row", "span.*"))
-        if not growing:
+        if ranked.where(f"end - start < {finished}").isEmpty():
             break
         pairs = _doubled(ranked, 1 << level, finished)
 
@@ -203,12 +201,6 @@ def _undecided_runs(texts: DataFrame, found: DataFrame, length: int) -> DataFram
     return runs.withColumn("recurs", F.lit(False)).unionByName(texts.mapInArrow(coreless, RUN_FIELDS))
 
 
-def _without(text: bytes, spans: list[list[int]] | None) -> tuple:
-    removed = merge_spans(spans)
-    kept = b"".join(text[part] for part in outside(removed))
-    return kept, len(text), len(text) - len(kept), list(map(tuple, removed))
-
-
 def remove_repeated_bytes(documents: DataFrame, length: int = 400, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
     """Remove every byte in a string of ``length`` UTF-8 bytes that also starts elsewhere, in any document.
 
@@ -225,8 +217,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, bucket_window
     documents, row = numbered(documents)
     texts = documents.select(F.col(row).alias("row"), text_bytes().alias("text"))
     found = settle_steps(spark, lambda: _double_prefixes(texts, length))
-    assigned = settle_steps(spark, lambda: assign_buckets(settle(_undecided_runs(texts, found, length)), bucket_windows))
+    runs = settle(_undecided_runs(texts, found, length))
+    compared = repeated_spans(texts, settle(assign_buckets(runs, bucket_windows)), length, Unit.BYTES)
     proven = found.where("key IS NULL").select("row", "start", "end")
-    marked, listed = with_spans(documents, row, proven.unionByName(repeated_spans(texts, assigned, length, Unit.BYTES)))
-    fields = "kept_bytes binary, n_bytes long, n_removed long, removed array<struct<start int, end int>>"
-    return with_fields(marked, by_row(_without, fields, text_bytes(), F.col(listed))).drop(listed)
+    return remove_spans(documents, row, proven.unionByName(compared), Unit.BYTES)
