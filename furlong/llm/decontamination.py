@@ -173,7 +173,9 @@ def _windows(passages: DataFrame, sizes: list[int], threshold: float) -> DataFra
         known = sums[last][_BITS] - sums[first][_BITS]
         weight = known + (F.least(size, "room") - (last - first)) * _FULL_WEIGHT
         fingerprint = let(sums[first], lambda before: let(sums[last], lambda after: _fingerprint(before, after)))
-        found = F.struct(size.alias("size"), last.alias("last"), weight.alias("weight"), fingerprint.alias("fingerprint"))
+        found = F.struct(
+            size.alias("size"), last.alias("last"), weight.alias("weight"), fingerprint.alias("fingerprint")
+        )
         return F.when(known / weight >= threshold, found)
 
     every_size = F.array_compact(F.transform(F.expr(f"array({', '.join(map(str, sizes))})"), window))
@@ -185,7 +187,9 @@ def _verified(candidates: DataFrame, passages: DataFrame, items: DataFrame, thre
     pair = ["passage", "start", "item", "window_weight"]
     inside = F.explode(F.slice("hits.shingle", F.col("first") + 1, F.col("last") - F.col("first")))
     held = candidates.join(passages, "passage").select(*pair, inside.alias("shingle")).groupBy(*pair, "shingle").count()
-    shared = held.join(items, ["item", "shingle"]).groupBy(*pair).agg(F.expr("sum(least(count, repeats) * weight) AS both"))
+    shared = held.join(items, ["item", "shingle"]).groupBy(*pair).agg(
+        F.expr("sum(least(count, repeats) * weight) AS both")
+    )
     whole = items.groupBy("item").agg(F.expr("sum(repeats * weight) AS item_weight"))
     scored = shared.join(whole, "item").withColumn("similarity", F.expr("both / (item_weight + window_weight - both)"))
     return scored.where(F.col("similarity") >= threshold).select("passage", "start", "item", "similarity")

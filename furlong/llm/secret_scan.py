@@ -59,7 +59,9 @@ def _running_totals(values: Column) -> Column:
     """Cumulative sums of a non-empty array. Appending copies an array, so long ones are summed in blocks."""
 
     def scan(part: Column, origin: Column) -> Column:
-        return F.aggregate(part, F.array(origin), lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more))
+        return F.aggregate(
+            part, F.array(origin), lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more)
+        )
 
     def stitched(blocks: Column) -> Column:
         origins = scan(F.transform(blocks, lambda block: _sum(block).cast("int")), F.lit(0))
@@ -170,7 +172,9 @@ def _grade(token: Column) -> Column:
     def graded(report: Column) -> Column:
         floor = F.lit(10.0 ** (-_MOST_SURPRISE / _STEPS_PER_DECADE))
         surprise = F.floor(-_STEPS_PER_DECADE * F.log10(F.greatest(report["p"], floor)))
-        return F.struct(F.concat_ws(":", report["encoding"], report["band"]).alias("stratum"), surprise.alias("surprise"))
+        return F.struct(
+            F.concat_ws(":", report["encoding"], report["band"]).alias("stratum"), surprise.alias("surprise")
+        )
 
     return let(examine(token), graded)
 

@@ -111,7 +111,9 @@ def best_similarities(texts: list[str | None], items: list[str]) -> list[list[fl
     holders = Counter(shingle for item in set(items) for shingle in set(shingles(item)))
 
     def weight(bag: Counter) -> int:
-        shares = (math.log1p(len(set(items)) / max(holders[own], 1)) / math.log1p(len(set(items))) for own in bag.elements())
+        shares = (
+            math.log1p(len(set(items)) / max(holders[own], 1)) / math.log1p(len(set(items))) for own in bag.elements()
+        )
         return sum(math.ceil(round(64 * share, 6)) for share in shares)
 
     def best(own: list[tuple], wanted: Counter) -> float:

@@ -22,7 +22,9 @@ def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     weights = {name: values.astype(np.float64) for name, values in ByteNetwork.untrained(random).weights.items()}
     weights["output"] = random.normal(size=weights["output"].shape)
-    network, texts, wanted = ByteNetwork(weights), [prose(1, 90).encode(), b"", spam(2, 9).encode()], np.array([1, 0, 0])
+    network, texts, wanted = ByteNetwork(weights), [
+        prose(1, 90).encode(), b"", spam(2, 9).encode()
+    ], np.array([1, 0, 0])
 
     def loss(name: str, change: np.ndarray) -> float:
         chances = ByteNetwork(weights | {name: weights[name] + change}).probabilities(texts)
@@ -105,7 +107,9 @@ def test_the_threshold_lies_midway_between_the_classes(spark):
 
 
 def test_a_flood_of_one_odd_text_is_still_rejected(spark):
-    texts = [prose(seed, 60 + seed) for seed in range(200)] + [spam(seed, 80) for seed in range(6)] + [spam(7, 80)] * 150
+    texts = [
+        prose(seed, 60 + seed) for seed in range(200)
+    ] + [spam(seed, 80) for seed in range(6)] + [spam(7, 80)] * 150
     marks = labels(spark, [(number, int(number < 200)) for number in range(0, 206, 2)])
     verdicts = [row["kept"] for row in in_order(apply_quality_rules(documents(spark, texts), marks))]
     assert sum(verdicts[:200]) >= 197

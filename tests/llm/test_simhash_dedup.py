@@ -42,7 +42,9 @@ def test_groups_follow_chains_and_take_odd_ids(spark):
     assert [row["fingerprint"] % 2**64 for row in rows] == [slow.simhash(text) for text in texts]
     assert [row["component_id"] for row in rows] == least_ids(texts, ids)
     pairs = combinations(rows[: len(chain)], 2)
-    grouped = [(a["fingerprint"] ^ b["fingerprint"]) % 2**64 for a, b in pairs if a["component_id"] == b["component_id"]]
+    grouped = [
+        (a["fingerprint"] ^ b["fingerprint"]) % 2**64 for a, b in pairs if a["component_id"] == b["component_id"]
+    ]
     assert max(map(int.bit_count, grouped)) > 2
 
 
