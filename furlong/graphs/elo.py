@@ -1,171 +1,102 @@
 """Elo ratings, updated month by month from each horse's result against every rival.
 
-A month depends on all months before it, but one month alone may be far too small to occupy a cluster.
-So consecutive months are taken in blocks that are just large enough. A *sweep* rates all races of a block
-at once from the current guess at every horse's rating in every month, and accumulates the changes into a
-better guess. Sweep n makes the block's first n months exact, and in practice the guess stops moving long
-before the last. When single months are large, each is a block of its own and takes one sweep.
+Each month is rated once, from the ratings that its horses bring, and writes only those horses. A field is not
+paired up: its ratings are spread over the neighbouring points of a grid with the weights of Lagrange interpolation,
+and each horse is compared with those points. The expected score is so smooth in the rival's rating that this
+reproduces the sum over all rivals to about twelve digits, at a cost linear in the field, whatever its size.
 """
 
 import math
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.analytics.facts import dated, starts
-from furlong.graphs.fields import ORDINARY_FIELD, placings
+from furlong.graphs.fields import placings
 from furlong.operators.balance import attach
-from furlong.sources.scratch import stage, stage_with_totals
+from furlong.sources.folders import Folder
+from furlong.sources.scratch import scratch_folder
 
 _INITIAL_RATING = 1500.0
 _K_FACTOR = 32
 _POINTS_PER_TENFOLD_ODDS = 400
 
-# Sweeps end once no rating moves by more than this many points.
-_SETTLED = 1e-7
-_BLOCK_ENTRIES_PER_CORE = 25_000
-
-# A name that races very often keeps the guess moving until the last sweep, so its blocks are kept short.
-_BLOCK_RACES_OF_ONE_HORSE = 500
-
-# In an oversized field each rating is spread over these neighbouring points of a grid.
 _GRID_STEP = 10
 _GRID_NEIGHBOURS = range(-3, 5)
 
 _RACE = ["race_id", "day"]
 
-# A horse is in its own field and expects one half against itself, which the start value takes back.
-_EXPECTED_SCORE = f"""aggregate(field, -0.5D, (total, rival) ->
-    total + rival.weight / (1 + exp((rival.rating - rating) * ln(10) / {_POINTS_PER_TENFOLD_ODDS})))"""
-
-
-def _with_listed_field(entries: DataFrame) -> DataFrame:
-    rivals = F.collect_list(F.expr("struct(rating, 1D AS weight)")).over(Window.partitionBy(*_RACE))
-    return entries.withColumn("field", rivals)
-
+# A horse's rating at the end of a month, addressed to the next month in which it races.
+_MONTH_END = "horse string, next_month string, rating double, races bigint"
 
-def _with_gridded_field(entries: DataFrame) -> DataFrame:
-    """Describe each field by weights on a grid of ratings, whose length does not depend on the field's size.
 
-    The weights are those of Lagrange interpolation, and the expectation is so smooth in the rival's rating
-    that they reproduce it to about twelve digits.
-    """
+def _grid_points() -> str:
+    """SQL for the grid points around a ``rating``, which lies at ``offset`` steps from ``cell``, with their weights."""
 
     def weight(point: int) -> str:
         others = [other for other in _GRID_NEIGHBOURS if other != point]
         numerator = " * ".join(f"(offset - {other})" for other in others)
         return f"{numerator} / {math.prod(point - other for other in others)}"
 
-    points = ", ".join(f"(cell + {point}) * {_GRID_STEP}D, {weight(point)}" for point in _GRID_NEIGHBOURS)
-    fields = (
-        entries.selectExpr(*_RACE, f"floor(rating / {_GRID_STEP}) AS cell", f"rating / {_GRID_STEP} - cell AS offset")
-        .selectExpr(*_RACE, f"stack({len(_GRID_NEIGHBOURS)}, {points}) AS (rating, weight)")
-        .groupBy(*_RACE, "rating")
-        .agg(F.expr("sum(weight) AS weight"))
-        .groupBy(*_RACE)
-        .agg(F.expr("collect_list(struct(rating, weight)) AS field"))
-    )
-    return attach(entries, fields, _RACE)
-
-
-def _with_any_field(entries: DataFrame) -> DataFrame:
-    ordinary, oversized = entries.where("NOT oversized"), entries.where("oversized")
-    return _with_listed_field(ordinary).unionByName(_with_gridded_field(oversized))
-
-
-def _sweep(entries: DataFrame, guess: DataFrame, any_oversized: bool) -> DataFrame:
-    """A better ``rating`` at the start of each horse's months, how far it ``moved``, and the month's ``change``."""
-    rated = attach(entries, guess.select("horse", "month", "opening", "rating"), ["horse", "month"])
-    fields = _with_any_field(rated) if any_oversized else _with_listed_field(rated)
-    earlier_months = "PARTITION BY horse ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        fields.groupBy("horse", "month", "opening", F.expr("rating AS guessed"))
-        .agg(F.expr(f"sum({_K_FACTOR} * (score - {_EXPECTED_SCORE}) / rivals) AS change"), F.expr("count(*) AS races"))
-        .selectExpr("*", f"opening + coalesce(sum(change) OVER ({earlier_months}), 0) AS rating")
-        .selectExpr("* EXCEPT (guessed)", "abs(rating - guessed) AS moved")
-    )
-
-
-def _rate_block(ratings: DataFrame, entries: DataFrame, months: list[Row]) -> DataFrame:
-    """The ``ratings`` after the races of some consecutive months."""
-    entries = entries.where(F.col("month").between(months[0].month, months[-1].month))
-    any_oversized = any(month.oversized for month in months)
-    guess = (
-        entries.select("horse", "month")
-        .distinct()
-        .join(ratings.selectExpr("horse", "rating AS opening"), "horse", "left")
-        .fillna(_INITIAL_RATING, subset=["opening"])
-        .withColumn("rating", F.col("opening"))
-    )
-    for _ in months[1:]:
-        guess, totals = stage_with_totals(_sweep(entries, guess, any_oversized), moved=F.max("moved"))
-        if totals["moved"] <= _SETTLED:
-            break
-    else:
-        guess = _sweep(entries, guess, any_oversized)
-    month_ends = guess.selectExpr(
-        "horse", "month", "rating + change AS rating", "rating + change AS peak_rating", "races AS races_rated"
+    points = ", ".join(f"(cell + {point}) * {_GRID_STEP}, {weight(point)}" for point in _GRID_NEIGHBOURS)
+    return f"stack({len(_GRID_NEIGHBOURS)}, {points}) AS (point, weight)"
+
+
+# One statement, since it is planned anew for every month. A horse is in its own field, where it ties with itself,
+# and the weights of a field add up to its size.
+_RATE_MONTH = f"""
+    WITH rated AS (
+        SELECT entries.*, coalesce(openings.rating, {_INITIAL_RATING}D) AS rating
+        FROM {{entries}} AS entries LEFT JOIN {{openings}} AS openings USING (horse)
+    ), cells AS (
+        SELECT race_id, day, floor(rating / {_GRID_STEP}) AS cell, rating / {_GRID_STEP} - cell AS offset FROM rated
+    ), fields AS (
+        SELECT race_id, day, point, sum(weight) AS weight
+        FROM (SELECT race_id, day, {_grid_points()} FROM cells)
+        GROUP BY race_id, day, point
     )
-    return (
-        month_ends.unionByName(ratings)
-        .groupBy("horse")
-        .agg(
-            F.expr("max(month) AS month"),
-            F.expr("max_by(rating, month) AS rating"),
-            F.expr("max(peak_rating) AS peak_rating"),
-            F.expr("sum(races_rated) AS races_rated"),
-        )
-    )
-
+    SELECT horse, next_month, rating + {_K_FACTOR} * sum(
+               (score / field_size - 1 / (1 + exp((point - rating) * ln(10) / {_POINTS_PER_TENFOLD_ODDS})))
+               * weight / (field_size - 1)) AS rating, races
+    FROM rated JOIN fields USING (race_id, day)
+    GROUP BY horse, next_month, rated.rating, races"""
 
-def _blocks(calendar: list[Row], block_entries: int) -> Iterator[list[Row]]:
-    block = []
-    for month in calendar:
-        block.append(month)
-        entries, busiest = sum(member.entries for member in block), sum(member.busiest for member in block)
-        if entries >= block_entries or busiest >= _BLOCK_RACES_OF_ONE_HORSE:
-            yield block
-            block = []
-    if block:
-        yield block
 
-
-def _entries(horse_results: DataFrame, meetings: DataFrame, ordinary_field: int) -> DataFrame:
-    """Each horse's ``score`` against its ``rivals`` in each race: 1 for each beaten, a half for each tied."""
+def _entries(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each horse's ``score`` in each race: 1 for each horse beaten, and a half for each on its own place."""
     contested = placings(dated(starts(horse_results), meetings), _RACE).where("field_size > 1")
-    return contested.selectExpr(
-        *_RACE,
-        "horse",
-        "trunc(day, 'month') AS month",
-        "behind + (tied - 1) / 2 AS score",
-        "field_size - 1 AS rivals",
-        f"field_size > {ordinary_field} AS oversized",
+    entries = contested.selectExpr(
+        *_RACE, "horse", "date_format(day, 'yyyy-MM') AS month", "behind + tied / 2 AS score", "field_size"
     )
+    months = entries.groupBy("horse", "month").agg(F.count("*").alias("races"))
+    careers = months.withColumn("next_month", F.lead("month").over(Window.partitionBy("horse").orderBy("month")))
+    return attach(entries, careers, ["horse", "month"])
 
 
-def elo_ratings(
-    horse_results: DataFrame,
-    meetings: DataFrame,
-    block_entries: int | None = None,
-    ordinary_field: int = ORDINARY_FIELD,
-) -> DataFrame:
+def elo_ratings(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
     """Each horse's final ``rating``, its ``peak_rating`` after any month it raced in, and its ``races_rated``.
 
     A race changes a rating by the K factor times the mean, over the rivals, of score minus expectation.
-    All races of a month use the ratings at its beginning. The two sizes only affect how work is divided.
+    All races of a month use the ratings at its beginning.
     """
-    # Sorted files let each block skip the row groups of all other months.
-    entries = stage(_entries(horse_results, meetings, ordinary_field).sort("month", "race_id", "horse"))
-    months = (
-        entries.groupBy("month", "horse")
-        .agg(F.count("*").alias("races"), F.bool_or("oversized").alias("oversized"))
-        .groupBy("month")
-        .agg(F.sum("races").alias("entries"), F.max("races").alias("busiest"), F.expr("any(oversized) AS oversized"))
+    spark = horse_results.sparkSession
+    by_month, month_ends = (Folder(spark, scratch_folder(spark, purpose)) for purpose in ("entries", "ratings"))
+    entries = _entries(horse_results, meetings)
+    entries.hint("rebalance", "month").write.parquet(by_month.location, "append", partitionBy="month")
+
+    def written() -> DataFrame:
+        return spark.read.schema(_MONTH_END).parquet(month_ends.location)
+
+    for name in filter(lambda name: name.startswith("month="), by_month.names()):
+        rated = spark.sql(
+            _RATE_MONTH,
+            entries=spark.read.schema(entries.schema).parquet((by_month / name).location),
+            openings=written().where(F.col("next_month") == name.removeprefix("month=")),
+        )
+        # Sorted files let a later month skip the row groups that are addressed to others.
+        rated.sortWithinPartitions("next_month").write.parquet(month_ends.location, "append")
+    return written().groupBy("horse").agg(
+        F.expr("max(rating) FILTER (WHERE next_month IS NULL) AS rating"),
+        F.expr("max(rating) AS peak_rating"),
+        F.expr("sum(races) AS races_rated"),
     )
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    nobody = entries.where("false")
-    ratings = nobody.selectExpr("horse", "month", "0D AS rating", "0D AS peak_rating", "0L AS races_rated")
-    for block in _blocks(sorted(months.collect()), block_entries or _BLOCK_ENTRIES_PER_CORE * cores):
-        ratings = stage(_rate_block(ratings, entries, block))
-    return ratings.drop("month")

@@ -24,10 +24,12 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 _COUNTRY_SUFFIX = r"\(\p{L}{2,3}\)\s*\z"
 
-# A name and its forms with one letter dropped; names within one slip of each other share a form. Only names
-# of a plausible length are respelt, since in a shorter one a single letter changes the word.
-_SPELLINGS = """transform(sequence(0, if(length(name) BETWEEN 6 AND 40, length(name), 0)),
-    i -> left(name, i - 1) || substring(name, i + 1))"""
+# The hashes of a name and of its forms with one letter dropped; names within one slip of each other share one.
+_SLIPS = """if(name IS NULL, array(), transform(sequence(0, length(name)),
+    i -> string(xxhash64(left(name, i - 1) || substring(name, i + 1)))))"""
+
+# In a short name a single letter makes another word, so its slips count only if sire, dam and year all agree.
+_SPELLINGS = "if(length(name) >= 6, slips, slice(slips, 1, 1))"
 
 
 class _Clue(NamedTuple):
@@ -44,6 +46,7 @@ _CLUES = [
     _Clue("name, pedigree", binding=True),
     _Clue("name, dam, foaled", binding=True),
     _Clue("dam", "spellings", binding=True),
+    _Clue("sire, dam, foaled", "slips", binding=True),
     _Clue("name, sire, foaled"),
     _Clue("name, sire"),
     _Clue("name", "records"),
@@ -110,7 +113,7 @@ def _clues_of(profiles: DataFrame, clues: list[_Clue]) -> DataFrame:
         f"""transform({clue.any_of}, value -> struct(
                 {-_CLUES.index(clue)} AS strength,
                 concat({clue.facts.replace(",", ", '|',")}, '|', value) AS clue,
-                {"name" in clue.facts or clue.any_of == "spellings"} AS by_name,
+                {"name" in clue.facts or clue.any_of in ("spellings", "slips")} AS by_name,
                 if(complete, {clue.binding}, {clue.sought_if}) AS sought))"""
         for clue in clues
     ]
@@ -120,6 +123,7 @@ def _clues_of(profiles: DataFrame, clues: list[_Clue]) -> DataFrame:
         # A pedigree whose " x " was lost stands whole in the sire column, and gives the same key.
         "sire || coalesce('x' || dam, '') AS pedigree",
         "array(foaled, foaled + 1) AS years",
+        f"{_SLIPS} AS slips",
         f"{_SPELLINGS} AS spellings",
     )
     return described.selectExpr(*_HOLDER, f"inline(concat({', '.join(lists)}))")

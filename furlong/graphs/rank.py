@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.analytics.facts import starts
+from furlong.graphs.beaten import horses_beaten
 from furlong.graphs.fields import ORDINARY_FIELD, placings
-from furlong.graphs.rivalries import rematches
 from furlong.operators.balance import attach
 from furlong.sources.scratch import stage_with_totals
 
@@ -44,13 +44,6 @@ def _scores(placed: DataFrame, iterations: int, pre_aggregate: bool) -> DataFram
     return scores.select("horse", (F.col("score") / horses).alias("score"))
 
 
-def _horses_beaten(placed: DataFrame) -> DataFrame:
-    """Everyone a horse finished ahead of, less the times that it beat the same horse again."""
-    repeats = rematches(placed).selectExpr("stack(2, horse_a, a_ahead, horse_b, b_ahead) AS (horse, times)")
-    beaten = placed.select("horse", "behind").union(repeats.where("times > 1").selectExpr("horse", "1 - times"))
-    return beaten.groupBy("horse").agg(F.sum("behind").alias("horses_beaten"))
-
-
 def beaten_graph_rank(
     horse_results: DataFrame, iterations: int = 20, ordinary_field: int = ORDINARY_FIELD
 ) -> DataFrame:
@@ -62,4 +55,4 @@ def beaten_graph_rank(
         raise ValueError("At least one iteration is needed")
     placed, sizes = stage_with_totals(placings(starts(horse_results)), largest=F.max("field_size"))
     scores = _scores(placed, iterations, pre_aggregate=(sizes["largest"] or 0) > ordinary_field)
-    return scores.join(_horses_beaten(placed), "horse")
+    return scores.join(horses_beaten(placed), "horse")

@@ -7,12 +7,13 @@ import pytest
 
 from furlong.analytics.facts import starts
 from furlong.expected import expected_sql
-from furlong.graphs import elo, pedigree, queries, rank, rivalries
+from furlong.graphs import pedigree, queries, rank, rivalries
+from furlong.graphs.beaten import horses_beaten
 from furlong.graphs.fields import placings
-from furlong.schemas import HORSE_RESULTS, MEETINGS
+from furlong.schemas import HORSE_RESULTS
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import read_tables
-from tests.support import all_starts, assert_same_rows, frame, grouped, rows_of, run_sql
+from tests.support import all_starts, assert_same_rows, frame, grouped, rows_of, run_sql, without
 
 PLACED = "horse IS NOT NULL AND place IS NOT NULL"
 
@@ -79,14 +80,22 @@ def slow_elo(data_dir: str) -> list[dict]:
     return [{"horse": h, "rating": ratings[h], "peak_rating": peaks[h], "races_rated": races[h]} for h in races]
 
 
-def test_elo(spark, sample_dir):
-    assert_same_rows(queries.horse_elo_ratings(spark, sample_dir), slow_elo(sample_dir), tolerance=1e-10)
+def test_elo(spark, data_dir):
+    assert_same_rows(queries.horse_elo_ratings(spark, data_dir), slow_elo(data_dir), tolerance=1e-10)
 
 
-def test_elo_in_small_blocks_with_an_oversized_field(spark, awkward_dir):
-    tables = read_tables(spark, awkward_dir, HORSE_RESULTS, MEETINGS)
-    ratings = elo.elo_ratings(*tables, block_entries=60, ordinary_field=6)
-    assert_same_rows(ratings, slow_elo(awkward_dir), tolerance=1e-10)
+def test_horses_beaten_in_blocks(spark, awkward_dir):
+    placed = checkpoint(placings(starts(*read_tables(spark, awkward_dir, HORSE_RESULTS))))
+    assert_same_rows(horses_beaten(placed, block_size=3), without(slow_rank(awkward_dir, 1), "score"))
+
+
+def test_two_huge_fields_of_the_same_horses_are_not_paired_up(spark):
+    """The second race reverses each thousand of the first, so a horse beats its own thousand and all later ones."""
+    places = "stack(2, 'a', id, 'b', id - id % 1000 + 999 - id % 1000) AS (race_id, index)"
+    runners = spark.range(50_000).selectExpr("string(id) AS name", places)
+    results = runners.selectExpr("*", "string(index + 1) AS finish_position").to(HORSE_RESULTS.schema)
+    counts = dict(horses_beaten(checkpoint(placings(starts(results)))).collect())
+    assert counts == {str(number): 49_999 - number // 1000 * 1000 for number in range(50_000)}
 
 
 def test_rematches_in_blocks(spark, awkward_dir):

@@ -43,6 +43,11 @@ CASES = [
     start("lookalike debut", "Blue Gum's Lady", "West Wind", "Mocha", 2012, 2),
     start("orphan debut", "Lone Pine", None, None, 2012, 2),
     start("orphan again", "Lone Pine", None, None, 2013, 4),
+    start("short debut", "Zorro", "Hill Top", "Fair Maid", 2012, 2),
+    start("short slip", "Zoro", "Hill Top", "Fair Maid", 2013, 3),
+    start("younger debut", "Zorra", "Hill Top", "Fair Maid", 2013, 2),
+    start("long debut", "abc" * 17, "Hill Top", "Tall Story", 2012, 2),
+    start("long slip", "abc" * 8 + "axc" + "abc" * 8, "Hill Top", "Tall Story", 2013, 3),
     start("blank one", None, None, None, 2012, None),
     start("void one", "", "", "", 2012, None),
 ]
