@@ -7,6 +7,7 @@ from furlong.analytics.facts import START_ORDER, dated, starts, starts_and_wins
 from furlong.analytics.history import DailyHistory
 from furlong.functions.race import going
 from furlong.operators.balance import attach
+from furlong.sources.scratch import checkpoint
 
 _GOINGS = {"dry": ["firm", "good"], "wet": ["soft", "heavy"]}
 
@@ -35,7 +36,8 @@ def _wins_in_last_starts(runs: DataFrame) -> DataFrame:
 
 def trainer_form(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
     """Each dated start with its trainer's results over the 30 days, 365 days and 100 starts before that day."""
-    runs = dated(starts(horse_results).where("trainer IS NOT NULL"), meetings)
+    trained = dated(starts(horse_results).where("trainer IS NOT NULL"), meetings)
+    runs = checkpoint(trained.select(*START_ORDER, "trainer", "won"))
     history = DailyHistory("trainer")
     recent = [history.recent(name, days).alias(f"{name}_{days}") for days in (30, 365) for name in ("starts", "wins")]
     form = (

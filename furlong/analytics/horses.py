@@ -8,6 +8,7 @@ from furlong.analytics.history import DailyHistory
 from furlong.functions.numbers import dollars
 from furlong.operators.balance import attach
 from furlong.operators.ordered import Ordered
+from furlong.sources.scratch import checkpoint
 
 # A break of twelve weeks or more is a spell, and the next start is "first up".
 SPELL_DAYS = 84
@@ -21,7 +22,7 @@ def _careers(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
 
 def form_history(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
     """Each dated start with its horse's record from strictly earlier days, so no later result leaks in."""
-    runs = _careers(horse_results, meetings)
+    runs = checkpoint(_careers(horse_results, meetings).select(*START_ORDER, "horse", "venue", "place", "won"))
     career, at_venue = DailyHistory("horse"), DailyHistory("horse", "venue")
     days = runs.groupBy("horse", "day").agg(
         *starts_and_wins(),

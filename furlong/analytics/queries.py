@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.analytics import connections, features, horses, markets, sketches, tracks
+from furlong.analytics import connections, features, horses, markets, places, sketches, tracks
 from furlong.schemas import HORSE_RESULTS, MEETINGS, RACE_DETAILS, RACES
 from furlong.sources.store import Store, read_tables
 
@@ -87,6 +87,11 @@ def price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.price_calibration(*read_tables(spark, data_dir, HORSE_RESULTS))
 
 
+def place_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each runner's chance of finishing in the paid places, from the starting prices."""
+    return places.place_chances(*read_tables(spark, data_dir, HORSE_RESULTS, RACES))
+
+
 def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runner's price fluctuations as opening, closing and drift features."""
     return markets.price_moves(*read_tables(spark, data_dir, HORSE_RESULTS))

@@ -1,8 +1,10 @@
 """Changes in the shape of what lands: new JSON keys, new page labels, and names that stop matching."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,16 +20,50 @@ _MEMBERS = T.ArrayType(schema_of("path, json_type, members bigint"))
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
+# A string, a stretch without strings and brackets, or one bracket.
+_JSON_PIECE = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.', re.DOTALL)
+
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _parse(text: str):
+    return json.loads(text, parse_int=float, parse_constant=_refuse_constant)
+
+
+def _parse_any_depth(text: str):
+    """Python's parser recurses. A text too deep for it is parsed one container at a time, from the inside out."""
+    with suppress(RecursionError):
+        return _parse(text)
+
+    def assemble(pieces: list[str], inner: list):
+        parsed = _parse("".join(pieces))
+        for key, value in parsed.items() if isinstance(parsed, dict) else enumerate(parsed):
+            if isinstance(value, list):
+                parsed[key] = inner[int(value[0])]
+        return parsed
+
+    # Each open container's text so far, in which "[n]" stands for its n-th inner container.
+    opened = [([], [])]
+    for piece in _JSON_PIECE.findall(text):
+        if piece in "[{":
+            opened.append(([], []))
+        opened[-1][0].append(piece)
+        if piece in "]}" and len(opened) > 1:
+            container = assemble(*opened.pop())
+            opened[-1][0].append(f"[{len(opened[-1][1])}]")
+            opened[-1][1].append(container)
+    if len(opened) > 1 or _parse("".join(opened[0][0])) != [0]:
+        raise ValueError("Not one JSON value")
+    return opened[0][1][0]
+
+
 def _count_members(body: str | None) -> list[tuple[str, str, int]]:
     """How often each path and type occurs in one response. SQL cannot descend to an unknown depth."""
     try:
-        document = json.loads(body or "{}", parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        document = _parse_any_depth(body or "{}")
+    except ValueError:
         return []
     counts = Counter()
     pending = [("", document)] if isinstance(document, dict) else []

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.audits import coverage, drift, integrity, profile, revisions
+from furlong.audits import coverage, drift, integrity, profile, retries, revisions
+from furlong.ingest.manifests import race_worklist
 from furlong.schemas import (
     HORSE_RESULTS,
     LANDED_FEED,
@@ -91,3 +92,9 @@ def runner_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw runner texts that the cleaner turns into null or zero."""
     return profile.parse_losses(Store(spark, data_dir).read(HORSE_RESULTS, spread=True))
+
+
+def retry_limit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs would load under each limit on attempts, and for how many requests."""
+    worklist = race_worklist(*read_tables(spark, data_dir, RACES, MEETINGS))
+    return retries.retry_limit_outcomes(*read_tables(spark, data_dir, LANDED_FEED, LANDED_PAGES), worklist)

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 from furlong.catalog import all_queries
 from furlong.ingest import error_log, feed, loads, manifests, pages
-from furlong.period import FULL_HISTORY, Period
-from furlong.plans import backfill, monthly_refresh
-from furlong.schemas import LANDED_FEED, LANDED_PAGES, RAW_TABLES, RUNNER_LOADS
+from furlong.models import value_bets
+from furlong.period import FULL_HISTORY, ONGOING, Period
+from furlong.plans import backfill, cards, monthly_refresh
+from furlong.schemas import LANDED_FEED, LANDED_PAGES, MAX_ATTEMPTS, RAW_TABLES, RUNNER_LOADS
 from furlong.session import build_session
-from furlong.sources import feed_files, raw_tables, sqlite
+from furlong.sources import feed_files, page_files, raw_tables, sqlite
 from furlong.sources.store import Store
 from furlong.streaming import monitors, runners
 from furlong.streaming.feed import stream_feed
@@ -35,16 +36,18 @@ def _clean(store: Store, to: str | None, strict: bool) -> None:
 
 
 def _compact(store: Store) -> None:
-    """Fold the writes of each raw table into one folder, and print the folders that can then be expired."""
+    """Fold the pending changes of each raw table in, and print the folders that can then be expired."""
     for table in RAW_TABLES:
         store.compact(table)
         print(*store.superseded(table), sep="\n")
 
 
-def _stream(store: Store, job: str, folder: str, period: Period, every: str | None, files: int | None) -> None:
+def _stream(
+    store: Store, job: str, folder: str, period: Period, attempts: int, every: str | None, files: int | None
+) -> None:
     """Run a streaming job on the Parquet files of a landing folder."""
     table, start = _STREAMS[job]
-    options = {"period": period} if job in ("feed", "pages") else {}
+    options = {"period": period, "attempts": attempts} if job in ("feed", "pages") else {}
     start(store, landed_files(store.spark, table, folder, files), every=every, **options).awaitTermination()
 
 
@@ -62,34 +65,42 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("store", help="the folder or bucket path that holds the tables")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, dated: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, run, period: Period | None = None, retried: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__.splitlines()[0].replace("`", ""))
         added.set_defaults(run=run)
-        if dated:
-            added.add_argument("--start", type=date.fromisoformat, default=FULL_HISTORY.start, help="first day")
-            added.add_argument("--end", type=date.fromisoformat, default=FULL_HISTORY.end, help="last day")
+        if period:
+            added.add_argument("--start", type=date.fromisoformat, default=period.start, help="first day")
+            added.add_argument("--end", type=date.fromisoformat, default=period.end, help="last day")
+        if retried:
+            added.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="how many attempts of a run count")
         return added
 
     command("create-tables", raw_tables.create_if_absent)
     command("import-databases", sqlite.import_databases).add_argument("folder")
     command("land-feed-files", feed_files.land_feed_files).add_argument("folder")
-    command("feed-requests", manifests.write_feed_requests, dated=True).add_argument("--query-hash", required=True)
-    command("page-requests", manifests.write_page_requests, dated=True).add_argument("--host", required=True)
-    command("load-feed", feed.load_feed, dated=True).add_argument("--group", default=feed.DEFAULT_GROUP)
-    command("load-pages", pages.load_pages, dated=True)
+    command("land-page-files", page_files.land_page_files).add_argument("folder")
+    command("feed-requests", manifests.write_feed_requests, FULL_HISTORY).add_argument("--query-hash", required=True)
+    requests = command("page-requests", manifests.write_page_requests, FULL_HISTORY)
+    requests.add_argument("--host", required=True)
+    requests.add_argument("--section", required=True, help="the second segment of every page's path")
+    command("load-feed", feed.load_feed, FULL_HISTORY, retried=True).add_argument("--group", default=feed.DEFAULT_GROUP)
+    command("load-pages", pages.load_pages, FULL_HISTORY, retried=True)
     command("load-error-log", error_log.load_error_log)
     command("apply-race-loads", loads.apply_race_loads)
     command("apply-runner-loads", loads.apply_runner_loads)
-    command("backfill", backfill.backfill, dated=True)
+    command("backfill", backfill.backfill, FULL_HISTORY, retried=True)
     command("build-months", monthly_refresh.build_monthly_runners)
     command("refresh-months", monthly_refresh.refresh_monthly_runners)
     command("compact", _compact)
+    command("build-cards", cards.publish_cards)
+    bets = command("backtest-bets", value_bets.backtest)
+    bets.add_argument("--first-season", type=int, default=value_bets.FIRST_SEASON)
 
     clean = command("clean", _clean)
     clean.add_argument("--to", help="another store for the clean tables")
     clean.add_argument("--strict", action="store_true", help="publish nothing if a starting price is unreadable")
 
-    stream = command("stream", _stream, dated=True)
+    stream = command("stream", _stream, ONGOING, retried=True)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("folder")
     stream.add_argument("--every", help='keep running with this interval, such as "1 minute"')

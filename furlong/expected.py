@@ -17,6 +17,7 @@ _TERMS = (
     "placings",
     "current_runners",
     "logged_failures",
+    "feed_responses",
     "feed_runs",
     "fed_meetings",
     "fed_races",

@@ -10,13 +10,15 @@ def json_object(body: Text) -> Column:
     """The body as a variant if it is exactly one JSON object, else null. A blank body reads as ``{}``.
 
     Spark's parser ignores whatever follows the first value, so the body is parsed inside a list, and
-    counts only if the parser got as far as the marker behind it.
+    counts only if the parser got as far as the marker behind it. The marker is the body's own digest, which
+    the body cannot contain.
     """
     text = F.coalesce(blank_to_null(body), F.lit("{}"))
-    listed = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.concat(F.lit("["), text, F.lit(',"end"]')))
+    marker = F.md5(text)
+    listed = F.when(text.rlike(r"\A[ \t\r\n]*\{"), F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
 
     def only_value(parsed: Column) -> Column:
-        reached_marker = F.try_variant_get(parsed, "$[1]", "string") == "end"
+        reached_marker = F.try_variant_get(parsed, "$[1]", "string") == marker
         return F.when(reached_marker, F.try_variant_get(parsed, "$[0]", "variant"))
 
     return F.get(F.transform(F.array(F.try_parse_json(listed)), only_value), 0)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from furlong.functions.documents import json_object
 from furlong.functions.numbers import integer, number
-from furlong.ingest.rejects import REJECTS, as_rejects
+from furlong.ingest.rejects import FEED_REJECTS, as_rejects
 from furlong.operators.precedence import keep_first
 from furlong.period import FULL_HISTORY, Period
 from furlong.schemas import LANDED_FEED, MAX_ATTEMPTS, MEETINGS, RACES, Table, schema_of
@@ -39,6 +39,7 @@ _GROUPS = "array<struct<group: string, meetings: variant>>"
 RESPONSE_SCHEMA = schema_of(
     "feed_date date, landed_at timestamp, attempt int, outcome",
     groups_seen=T.ArrayType(T.StringType()),
+    errors=T.ArrayType(T.StringType()),
     meetings=T.ArrayType(_MEETING),
 )
 
@@ -63,18 +64,31 @@ _OUTCOME = f"""
         ELSE 'loaded'
     END"""
 
+# What the feed says went wrong, such as an expired query hash: each error's message, or else the whole of it.
+_ERRORS = """
+    transform(
+        coalesce(try_variant_get(document, '$.errors', 'array<variant>'), array(try_variant_get(document, '$.errors'))),
+        error -> coalesce(try_variant_get(error, '$.message', 'string'), try_cast(error AS string)))"""
+
+# A fetcher stops at the first attempt that lists meetings, even with a null object among them.
+ENDS_RUN = "outcome IN ('loaded', 'null_object')"
+
 _WRITE_ORDER = ["landed_at", "feed_date", "meeting_position", "event_position"]
 
 
 def decode_responses(
-    landed_feed: DataFrame, period: Period = FULL_HISTORY, group: str = DEFAULT_GROUP
+    landed_feed: DataFrame,
+    period: Period | None = FULL_HISTORY,
+    group: str = DEFAULT_GROUP,
+    attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
-    """One row per response in the period: its ``outcome``, and the ``meetings`` it would load.
+    """One row per response of the period, if any, among the first ``attempts``: its ``outcome`` and ``meetings``.
 
     Only the first group called ``group``, in any case, is read. The HTTP status is not consulted,
     because the feed reports its failures in the body.
     """
-    documents = landed_feed.where(period.contains("feed_date") & F.col("attempt").between(1, MAX_ATTEMPTS))
+    counted = landed_feed.where(F.col("attempt").between(1, attempts))
+    documents = counted.where(period.contains("feed_date")) if period else counted
     listing = F.get(F.filter("groups", lambda candidate: F.lower(candidate["group"]) == group.lower()), 0)
     meetings_type = T.ArrayType(_MEETING).simpleString()
     return (
@@ -87,6 +101,7 @@ def decode_responses(
             *LANDED_FEED.key,
             "outcome",
             "if(outcome = 'group_missing', coalesce(groups.group, array()), NULL) AS groups_seen",
+            f"if(outcome = 'api_errors', {_ERRORS}, NULL) AS errors",
             "if(outcome = 'loaded', meetings, NULL) AS meetings",
         )
     )
@@ -97,8 +112,7 @@ def choose_attempts(responses: DataFrame) -> DataFrame:
 
     A fetcher stops at the first such attempt, so a null object in it is not rescued by a later one.
     """
-    preference = f"if(outcome IN ('loaded', 'null_object'), attempt, {2 * MAX_ATTEMPTS + 1} - attempt)"
-    return keep_first(responses, RUN, [F.expr(preference)])
+    return keep_first(responses, RUN, [F.expr(f"NOT {ENDS_RUN}"), F.expr(f"if({ENDS_RUN}, attempt, -attempt)")])
 
 
 def run_summary(runs: DataFrame) -> DataFrame:
@@ -184,31 +198,37 @@ def feed_rejects(runs: DataFrame) -> DataFrame:
     failures = runs.selectExpr(
         *RUN,
         "groups_seen",
+        "errors",
         "attempt AS tries",
         "if(outcome = 'loaded', 'missing_id', outcome) AS reason",
         f"explode(if(outcome = 'loaded', {unidentified}, array(''))) AS item",
     )
-    detail = F.expr("concat_ws(' ', reason, 'at ' || nullif(item, ''), 'among ' || to_json(groups_seen))")
+    particulars = "'at ' || nullif(item, ''), 'among ' || to_json(groups_seen), to_json(errors)"
+    detail = F.expr(f"concat_ws(' ', reason, {particulars})")
     unit = F.col("feed_date").cast("string")
     return as_rejects(failures, "feed", unit=unit, item=F.col("item"), detail=detail)
 
 
-def _decided_runs(store: Store, period: Period, group: str) -> DataFrame:
-    return stage(choose_attempts(decode_responses(store.read(LANDED_FEED, spread=True), period, group)))
+def _decided_runs(store: Store, period: Period, group: str, attempts: int) -> DataFrame:
+    return stage(choose_attempts(decode_responses(store.read(LANDED_FEED, spread=True), period, group, attempts)))
 
 
-def validate_feed(store: Store, period: Period = FULL_HISTORY, group: str = DEFAULT_GROUP) -> DataFrame:
+def validate_feed(
+    store: Store, period: Period = FULL_HISTORY, group: str = DEFAULT_GROUP, attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """Record the period's rejects without loading anything, and return the ``run_summary``."""
-    runs = _decided_runs(store, period, group)
-    store.commit(insert_if_absent(REJECTS, feed_rejects(runs)))
+    runs = _decided_runs(store, period, group, attempts)
+    store.commit(insert_if_absent(FEED_REJECTS, feed_rejects(runs)))
     return run_summary(runs)
 
 
-def load_feed(store: Store, period: Period = FULL_HISTORY, group: str = DEFAULT_GROUP) -> None:
+def load_feed(
+    store: Store, period: Period = FULL_HISTORY, group: str = DEFAULT_GROUP, attempts: int = MAX_ATTEMPTS
+) -> None:
     """Add the period's new meetings, races and rejects in one commit. The first write of a key wins."""
-    runs = _decided_runs(store, period, group)
+    runs = _decided_runs(store, period, group, attempts)
     store.commit(
         insert_if_absent(MEETINGS, first_writes(meeting_rows(runs), MEETINGS)),
         insert_if_absent(RACES, first_writes(race_rows(runs), RACES)),
-        insert_if_absent(REJECTS, feed_rejects(runs)),
+        insert_if_absent(FEED_REJECTS, feed_rejects(runs)),
     )

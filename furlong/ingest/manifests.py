@@ -22,9 +22,9 @@ PAGE_REQUESTS = Table(
 _OPERATION = "meetingsIndexByStartEndDate"
 _MEETINGS_PER_REQUEST = 100
 _PAGE_PATHS = {
-    "results": "/results/horse-racing/%s",
-    "overview": "/form-guide/horse-racing/%s/overview",
-    "form": "/form-guide/horse-racing/%s/full-form",
+    "results": "/results/%s/%s",
+    "overview": "/form-guide/%s/%s/overview",
+    "form": "/form-guide/%s/%s/full-form",
 }
 
 
@@ -62,11 +62,11 @@ def race_worklist(races: DataFrame, meetings: DataFrame, period: Period = FULL_H
     return listed.select("meeting_id", "race_id", "day", "meeting_slug", "race_slug")
 
 
-def page_requests(worklist: DataFrame, host: str) -> DataFrame:
-    """The three page addresses of each race of a work list; null where a slug is unknown."""
+def page_requests(worklist: DataFrame, host: str, section: str) -> DataFrame:
+    """The three page addresses of each race of a work list, in one ``section`` of a site; null without a slug."""
     slug = F.concat("meeting_slug", F.lit("/"), "race_slug")
     paths = F.create_map(*[F.lit(text) for entry in _PAGE_PATHS.items() for text in entry])
-    url = F.when(slug.isNotNull(), F.concat(F.lit(host), F.printf("path", slug)))
+    url = F.when(slug.isNotNull(), F.concat(F.lit(host), F.printf("path", F.lit(section), slug)))
     pages = worklist.select("*", F.explode(paths).alias("page_kind", "path"))
     return pages.withColumn("url", url).select(*PAGE_REQUESTS.columns)
 
@@ -77,7 +77,7 @@ def write_feed_requests(store: Store, period: Period, query_hash: str) -> DataFr
     return store.publish(FEED_REQUESTS, feed_requests(landed, period, query_hash))
 
 
-def write_page_requests(store: Store, period: Period, host: str) -> DataFrame:
+def write_page_requests(store: Store, period: Period, host: str, section: str) -> DataFrame:
     """Replace and return the store's ``page_requests`` table."""
     worklist = race_worklist(store.read(RACES), store.read(MEETINGS), period)
-    return store.publish(PAGE_REQUESTS, page_requests(worklist, host))
+    return store.publish(PAGE_REQUESTS, page_requests(worklist, host, section))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furlong.ingest import error_log, extract, feed, loads, manifests, pages
 from furlong.ingest.page_layouts import distinct_pages
-from furlong.ingest.rejects import REJECTS
+from furlong.ingest.rejects import all_rejects
 from furlong.period import FULL_HISTORY
 from furlong.schemas import ERROR_LOG, HORSE_RESULTS, LANDED_PAGES, MEETINGS, RACE_DETAILS, RACES
 from furlong.sources.store import Store, read_tables
 
-# Stand-ins for the two settings that belong to a particular data provider.
+# Stand-ins for the settings that belong to a particular data provider.
 EXAMPLE_HOST = "https://racing.example"
+EXAMPLE_SECTION = "gallops"
 EXAMPLE_QUERY_HASH = "0" * 64
 
 
@@ -26,7 +27,7 @@ def race_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three page addresses of every race of the history."""
-    return manifests.write_page_requests(Store(spark, data_dir).sandbox(), FULL_HISTORY, EXAMPLE_HOST)
+    return manifests.write_page_requests(Store(spark, data_dir).sandbox(), FULL_HISTORY, EXAMPLE_HOST, EXAMPLE_SECTION)
 
 
 def validate_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir).sandbox()
     feed.validate_feed(store)
     pages.validate_pages(store)
-    return store.read(REJECTS)
+    return all_rejects(store)
 
 
 def _pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

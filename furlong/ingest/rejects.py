@@ -1,21 +1,27 @@
-"""The table in which every load records what it could not take, before going on."""
+"""The tables in which the loads record what they could not take. Each has its own, so they can run together."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.schemas import Table, schema_of
+from furlong.schemas import Table, neighbouring, schema_of
+from furlong.sources.store import Store
 
 # ``unit`` is what a fetcher would ask for again: a date or a pair of slugs. ``item`` tells apart the
 # rejects of one unit and run: a position within a response, or the race behind a shared slug.
-REJECTS = Table(
-    "rejects",
-    schema_of("stage, unit, landed_at timestamp, item, tries int, reason, message"),
-    key=["stage", "unit", "landed_at", "item"],
-)
+_SCHEMA = schema_of("stage, unit, landed_at timestamp, item, tries int, reason, message")
+_KEY = ["stage", "unit", "landed_at", "item"]
+
+FEED_REJECTS = Table("feed_rejects", _SCHEMA, _KEY, clustered_by=neighbouring("unit"))
+PAGE_REJECTS = Table("page_rejects", _SCHEMA, _KEY, clustered_by=neighbouring("item"))
+
+
+def all_rejects(store: Store) -> DataFrame:
+    """The rejects of both loads."""
+    return store.read(FEED_REJECTS, missing_ok=True).union(store.read(PAGE_REJECTS, missing_ok=True))
 
 
 def as_rejects(failures: DataFrame, stage: str, *, unit: Column, item: Column, detail: Column) -> DataFrame:
-    """Shape rows with ``landed_at``, ``tries`` and ``reason`` as ``REJECTS``.
+    """Shape rows with ``landed_at``, ``tries`` and ``reason`` as rejects.
 
     ``message`` is a line in the format of the text failure log, which ``error_log`` reads.
     """

@@ -2,7 +2,7 @@ SELECT stage, unit, landed_at, item, tries, reason,
        printf('Error on %s after %d tries: %s', unit, tries, detail) AS message
 FROM (
     SELECT 'feed' AS stage, feed_date::VARCHAR AS unit, landed_at, '' AS item, attempt AS tries, outcome AS reason,
-           concat(outcome, ' among ' || to_json(groups_seen)) AS detail
+           concat(outcome, ' among ' || to_json(groups_seen), ' ' || to_json(errors)) AS detail
     FROM feed_runs
     WHERE outcome <> 'loaded'
     UNION ALL

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.models import effects, ratings, running_styles, win_probability, winning_time
+from furlong.models import effects, ratings, running_styles, value_bets, win_probability, winning_time
 from furlong.schemas import HORSE_RESULTS
 from furlong.sources.store import Store, read_tables
 
@@ -17,6 +17,11 @@ def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return win_probability.backtest(Store(spark, data_dir).sandbox())
 
 
+def backtest_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every start since 2020 with its chance by a model of earlier seasons, the bet on it, and the profit so far."""
+    return value_bets.backtest(Store(spark, data_dir).sandbox())
+
+
 def winning_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected winning time of every race after the cutoff, learnt from the races before it."""
     return winning_time.backtest(Store(spark, data_dir).sandbox())

@@ -1,16 +1,17 @@
 """Estimated ratings for unrated runners, to use in place of the zeros that the cleaner gives them.
 
-A linear regression learns the rating from a runner's form, weight and price, and from the means of its
-field, which stand for the class of the race. Ratings and the runner's own result are never inputs.
+A linear regression learns the rating's logarithm from a runner's form, weight and price, and from the means of
+its field, which stand for the class of the race. Ratings and the runner's own result are never inputs.
 """
 
+import sys
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.models.training import CUTOFF, FORM_FEATURES, plausible, runner_form, with_field_means, with_vector
+from furlong.models.training import CUTOFF, FORM_FEATURES, runner_form, tempered, with_field_means, with_vector
 from furlong.schemas import HORSE_RESULTS, MEETINGS, Table, schema_of
 from furlong.sources.scratch import checkpoint, measured, stage
 from furlong.sources.store import Store, replace
@@ -33,7 +34,7 @@ def _examples(store: Store) -> DataFrame:
     keys = ["race_id", "raw_number", "day"]
     cleaned = runner_form(store.read(HORSE_RESULTS, spread=True), store.read(MEETINGS))
     known = "if(rating > 0, rating, NULL)"
-    runners = stage(cleaned.selectExpr(*keys, f"{known} AS known_rating", *plausible({"label": known, **_FEATURES})))
+    runners = stage(cleaned.selectExpr(*keys, f"{known} AS known_rating", *tempered({"label": known, **_FEATURES})))
     # A missing value is taken as its field's mean; a field without any gets a level of its own.
     forms = ("{0} - field_{0}", "field_{0}", "field_{0} IS NULL")
     terms = [form.format(name) for name in _FEATURES for form in forms]
@@ -47,14 +48,15 @@ def impute_ratings(store: Store, cutoff: date = CUTOFF) -> DataFrame:
     The error on the rated starts from the cutoff on goes to ``imputed_rating_errors`` in the same commit.
     """
     is_training = (F.col("day") < cutoff) & F.isnotnull("label")
-    examples, training = measured(_examples(store), mean=F.avg(F.when(is_training, F.col("label"))))
+    examples, training = measured(_examples(store), mean=F.avg(F.when(is_training, F.col("known_rating"))))
     examples = checkpoint(examples)
     training_mean = training.get["mean"]
     if training_mean is None:
         estimated = examples.withColumn("estimated_rating", F.lit(None).cast("double"))
     else:
-        regression = LinearRegression(regParam=1e-2, solver="normal", predictionCol="estimated_rating")
-        estimated = regression.fit(examples.where(is_training)).transform(examples)
+        model = LinearRegression(regParam=1e-4, solver="normal").fit(examples.where(is_training))
+        rating = F.least(F.expm1("prediction"), F.lit(sys.float_info.max))
+        estimated = model.transform(examples).withColumn("estimated_rating", rating)
     errors = estimated.where(F.col("day") >= cutoff).agg(
         F.lit(cutoff).alias("cutoff"),
         F.count("known_rating").alias("rated_starts"),

@@ -45,5 +45,7 @@ def running_styles(horse_results: DataFrame, styles: int = 4) -> DataFrame:
         clustered, order = _clustered(points, styles, seed)
         if len(order) == styles or len(order) == horses.select(*_STAGES).distinct().count():
             break
+    else:
+        raise RuntimeError(f"K-means left a cluster empty in all of {_MAX_RESTARTS} starts")
     style = F.array_position(F.lit(order), F.col("prediction")).cast("int")
     return clustered.select(*horses.columns, style.alias("style"))

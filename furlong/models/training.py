@@ -35,19 +35,18 @@ FORM_FEATURES = {
     "stable_rider_rate": "nullif(tj_win_percent, 0)",
 }
 
-# No feature is meant to come near this size; anything larger is a misprint and counts as missing.
-_LARGEST_FEATURE = 500
-
 
 def runner_form(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Every runner, cleaned as far as ``FORM_FEATURES`` need, with its day."""
-    return located(numeric_form(horse_results, records=_RECORDS), meetings)
+    """Every runner, cleaned as far as ``FORM_FEATURES`` need, with its day. ``season`` is that of the day."""
+    return located(numeric_form(horse_results, records=_RECORDS).drop("season"), meetings)
+
 
+def tempered(features: Mapping[str, str]) -> list[str]:
+    """SQL for each feature under its name, on a scale that is linear near 0 and logarithmic further out.
 
-def plausible(features: Mapping[str, str]) -> list[str]:
-    """SQL for each feature as a double under its name, with misprints as null."""
-    guarded = f"if(abs(double({{0}})) <= {_LARGEST_FEATURE}, double({{0}}), NULL)"
-    return [f"{guarded.format(sql)} AS {name}" for name, sql in features.items()]
+    No value is dropped, none can overflow a fit, and a change of unit only shifts or stretches the scale.
+    """
+    return [f"sign(double({sql})) * log1p(abs(double({sql}))) AS {name}" for name, sql in features.items()]
 
 
 def with_field_means(rows: DataFrame, field: Sequence[str], features: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ A logistic regression learns from each feature's difference from the mean of the
 then scaled to add up to 1 over each race.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,13 +12,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furlong.functions.runner import price
 from furlong.models.training import (
     CUTOFF,
     FORM_FEATURES,
     load_model,
-    plausible,
     runner_form,
     save_model,
+    tempered,
     with_field_means,
     with_vector,
 )
@@ -33,35 +35,55 @@ _FEATURES = {**FORM_FEATURES, "official_rating": "nullif(rating, 0)", "draw": "b
 # Log odds are held within this, so that no chance comes out as exactly 0.
 _MAX_LOG_ODDS = 30.0
 
+_CARD = ["race_id", "raw_number", "day", "season", "price", "won"]
 
-def race_cards(store: Store, cutoff: date = CUTOFF) -> DataFrame:
-    """Every dated start with its model ``features``, whether it ``won``, and ``is_training`` before the cutoff."""
-    form = runner_form(store.read(HORSE_RESULTS, spread=True), store.read(MEETINGS)).where("day IS NOT NULL")
+
+def race_cards(store: Store, cutoff: date = CUTOFF, field: Sequence[str] = ("race_id", "is_training")) -> DataFrame:
+    """Every dated start with its model ``features``, whether it ``won``, and ``is_training`` before the cutoff.
+
+    Features are relative to the starts that agree in ``field``. The ``price`` is carried along and is not one.
+    """
+    form = runner_form(store.read(HORSE_RESULTS, spread=True).withColumn("price", price("sp")), store.read(MEETINGS))
     labelled = form.withColumns({"won": F.expr("finish_position <=> 1"), "is_training": F.col("day") < cutoff})
-    kept = ["race_id", "raw_number", "day", "won", "is_training"]
-    cards = stage(labelled.selectExpr(*kept, *plausible(_FEATURES)))
-    in_fields = with_field_means(cards, ["race_id", "is_training"], list(_FEATURES))
-    return with_vector(in_fields, [f"{name} - field_{name}" for name in _FEATURES]).select(*kept, "features")
+    cards = stage(labelled.where("day IS NOT NULL").selectExpr(*_CARD, "is_training", *tempered(_FEATURES)))
+    in_fields = with_field_means(cards, field, list(_FEATURES))
+    relative = with_vector(in_fields, [f"{name} - field_{name}" for name in _FEATURES])
+    return relative.select(*_CARD, "is_training", "features")
 
 
-def train(store: Store, cards: DataFrame) -> None:
-    """Fit and save the model, unless the cards lack winners or losers to learn from."""
+def fit(cards: DataFrame) -> LogisticRegressionModel | None:
+    """The model, unless the cards lack winners or losers to learn from."""
     examples = checkpoint(cards.selectExpr("features", "double(won) AS label"))
-    if examples.select("label").distinct().count() == 2:
-        save_model(store, MODEL_NAME, LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples))
+    if examples.select("label").distinct().count() < 2:
+        return None
+    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+
+
+def with_odds(cards: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Each start's ``odds`` of winning in place of its features; without a model, all are equal."""
+    if model is None:
+        return cards.select(*_CARD, F.lit(1.0).alias("odds"))
+    log_odds = F.greatest(F.least(vector_to_array("rawPrediction")[1], F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+    return model.transform(cards).select(*_CARD, F.exp(log_odds).alias("odds"))
+
+
+def as_chances(rated: DataFrame, race: Sequence[str]) -> DataFrame:
+    """Scale ``odds`` to a ``win_probability`` that adds up to 1 over each ``race``."""
+    rated = checkpoint(rated)
+    books = rated.groupBy(*race).agg(F.sum("odds").alias("book"))
+    return attach(rated, books, race).selectExpr("* EXCEPT (odds, book)", "odds / book AS win_probability")
+
+
+def train(store: Store, cards: DataFrame) -> None:
+    """Fit and save the model, if there is anything to learn."""
+    if model := fit(cards):
+        save_model(store, MODEL_NAME, model)
 
 
 def score(store: Store, cards: DataFrame) -> DataFrame:
     """Each start's ``win_probability`` by the saved model; without one, all runners of a race are equal."""
-    model = load_model(store, MODEL_NAME, LogisticRegressionModel)
-    if model is None:
-        rated = cards.withColumn("odds", F.lit(1.0))
-    else:
-        log_odds = F.greatest(F.least(vector_to_array("rawPrediction")[1], F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-        rated = model.transform(cards).withColumn("odds", F.exp(log_odds))
-    rated = checkpoint(rated.select("race_id", "raw_number", "day", "won", "odds"))
-    books = rated.groupBy("race_id").agg(F.sum("odds").alias("book"))
-    return attach(rated, books, "race_id").selectExpr("* EXCEPT (odds, book)", "odds / book AS win_probability")
+    rated = with_odds(cards, load_model(store, MODEL_NAME, LogisticRegressionModel))
+    return as_chances(rated.drop("season", "price"), ["race_id"])
 
 
 def backtest(store: Store, cutoff: date = CUTOFF) -> DataFrame:

@@ -21,11 +21,12 @@ MODEL_NAME = "winning_time"
 
 _HASHED_FEATURES = 1 << 14
 
-# Distances are measured from a middling trip, and pace is not extrapolated beyond the longest and shortest.
-_SHORTEST, _MIDDLING, _LONGEST = 400, 1_400, 8_000
+# Distances are measured from a middling trip.
+_MIDDLING = 1_400
 
-# A training pace further than this from the median, in logarithms, is a misprint and is pulled in to it.
-_PACE_SPREAD = 0.25
+# The Cauchy loss halves the weight of a race whose error is this many median errors.
+_LOSS_SCALE = 3.5
+_REWEIGHTINGS = 2
 
 
 def timed_races(store: Store) -> DataFrame:
@@ -34,7 +35,7 @@ def timed_races(store: Store) -> DataFrame:
     terms = races.where("distance > 0").selectExpr(
         "*",
         "if(winning_time > 0, winning_time, NULL) AS actual_time",
-        f"ln(least(greatest(distance, {_SHORTEST}), {_LONGEST}) / {_MIDDLING}) AS trip",
+        f"ln(distance / {_MIDDLING}) AS trip",
         "trip * trip AS trip_squared",
     )
     inputs = ["trip", "trip_squared", "venue", "going", "race_class"]
@@ -43,12 +44,21 @@ def timed_races(store: Store) -> DataFrame:
 
 
 def train(store: Store, races: DataFrame) -> None:
-    """Fit and save the model, unless none of the races has a time."""
-    paces = races.where("actual_time IS NOT NULL").selectExpr("features", "ln(actual_time / distance) AS pace")
-    for median in paces.approxQuantile("pace", [0.5], 0.001):
-        label = F.least(F.greatest("pace", F.lit(median - _PACE_SPREAD)), F.lit(median + _PACE_SPREAD))
-        regression = LinearRegression(regParam=1e-4, tol=1e-5, solver="l-bfgs")
-        save_model(store, MODEL_NAME, regression.fit(paces.withColumn("label", label)))
+    """Fit and save the model, unless none of the races has a time.
+
+    Misprinted times and distances stay in, and a robust loss gives them little weight: it is minimised by
+    reweighted least squares, starting from the median pace.
+    """
+    paces = races.where("actual_time IS NOT NULL").selectExpr("features", "ln(actual_time) - ln(distance) AS label")
+    for median in paces.approxQuantile("label", [0.5], 0.001):
+        fitted = paces.withColumn("prediction", F.lit(median))
+        for _ in range(_REWEIGHTINGS):
+            errors = fitted.selectExpr("features", "label", "abs(label - prediction) AS error")
+            scale = _LOSS_SCALE * errors.approxQuantile("error", [0.5], 0.001)[0] or 1
+            weighted = errors.withColumn("weight", 1 / (1 + (F.col("error") / scale) ** 2))
+            model = LinearRegression(regParam=1e-4, tol=1e-5, solver="l-bfgs", weightCol="weight").fit(weighted)
+            fitted = model.transform(paces)
+        save_model(store, MODEL_NAME, model)
 
 
 def score(store: Store, races: DataFrame) -> DataFrame:

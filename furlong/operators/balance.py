@@ -11,6 +11,10 @@ from furlong.sources.scratch import checkpoint, measured
 _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_KEY = 48
 
+# A Bloom filter has a 64-bit word for every few keys, and at most as many words as may be broadcast.
+_KEYS_PER_WORD = 4
+_MOST_WORDS = _BROADCAST_BYTES // 8
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``rows`` in a shape that lets Spark split a hot key. Null keys match each other.
@@ -45,6 +49,21 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows ``among`` some ``count`` keys and a few others, without shuffling ``rows`` however many keys there are.
+
+    It broadcasts a Bloom filter of bounded size that sets four bits of one word for each key. About one in 200 of
+    the other rows passes, and gradually more beyond 30 million keys.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({digest} >> 24, {min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(
+        F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi"
+    )
+
+
 def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:
     """Deal out a file scan that is too small to occupy every core, ahead of costly per-row work.
 

@@ -26,3 +26,6 @@ class Period:
 
 
 FULL_HISTORY = Period(date(2015, 1, 1), date(2025, 6, 30))
+
+# What a live job covers: the history and whatever comes after it.
+ONGOING = Period(FULL_HISTORY.start, date.max)

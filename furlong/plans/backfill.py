@@ -11,7 +11,7 @@ from furlong.ingest.feed import load_feed
 from furlong.ingest.pages import load_pages
 from furlong.operators.balance import attach
 from furlong.period import FULL_HISTORY, Period
-from furlong.schemas import HORSE_RESULTS, MEETINGS
+from furlong.schemas import HORSE_RESULTS, MAX_ATTEMPTS, MEETINGS
 from furlong.sources.raw_tables import create_if_absent
 from furlong.sources.store import Store, replace
 
@@ -30,15 +30,15 @@ def publish_clean_tables(raw: Store, clean: Store, strict: bool = False) -> None
     )
 
 
-def backfill(store: Store, period: Period = FULL_HISTORY) -> None:
+def backfill(store: Store, period: Period = FULL_HISTORY, attempts: int = MAX_ATTEMPTS) -> None:
     """Load everything that has landed for the period and rebuild the clean tables.
 
     Each stage is one commit and can be repeated, so after a stop anywhere it is enough to run this again.
     Pages are loaded after the feed, so that races which the feed has just added are on their work list.
     """
     create_if_absent(store)
-    load_feed(store, period)
-    load_pages(store, period)
+    load_feed(store, period, attempts=attempts)
+    load_pages(store, period, attempts=attempts)
     publish_clean_tables(store, store)
 
 

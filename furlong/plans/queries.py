@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furlong.plans import monthly_refresh
 from furlong.plans.backfill import backfill, race_summary
+from furlong.plans.cards import publish_cards
 from furlong.sources.store import Store
 
+_CARD_COLUMNS = """race_id position landed_at day venue field_size form_found name rating best_win form_letters
+    last_race has_t has_d has_ht flucs sire_all career_starts career_wins career_seconds career_thirds prize avg_earn
+    win_percent place_percent tj_win_percent roi last10_wavg_pos last10_last_pos last10_runs_since_spell""".split()
+
 
 def backfill_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every race after loading the feed and the pages and cleaning all tables."""
@@ -21,3 +26,8 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.read(monthly_refresh.MONTHLY_RUNNERS)
     rewritten = monthly_refresh.refresh_monthly_runners(store)
     return monthly_refresh.refresh_report(before, store.read(monthly_refresh.MONTHLY_RUNNERS), rewritten)
+
+
+def pre_race_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main form columns of every runner in a race that has no result yet."""
+    return publish_cards(Store(spark, data_dir).sandbox()).select(*_CARD_COLUMNS)

@@ -38,13 +38,22 @@ def retyped(schema: T.StructType, *columns: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``refers_to`` maps a column to its parent table; the link is audited, not enforced."""
+    """A stored table. ``refers_to`` maps a column to its parent table; the link is audited, not enforced.
+
+    It has a folder for each value of the column ``partitioned_by``, or lies in buckets by the hash of
+    ``clustered_by``, an expression over its key that is equal for rows that tend to arrive together.
+    """
 
     name: str
     schema: T.StructType
     key: list[str]
     refers_to: Mapping[str, str] = field(default_factory=dict)
     partitioned_by: str | None = None
+    clustered_by: str | None = None
+
+    @property
+    def is_partitioned(self) -> bool:
+        return bool(self.partitioned_by or self.clustered_by)
 
     @property
     def columns(self) -> list[str]:
@@ -55,6 +64,13 @@ class Table:
         return [name for name in self.columns if name not in self.key]
 
 
+def neighbouring(id_column: str) -> str:
+    """An id without its last two characters. Ids are issued in sequence, so those of one day fall in few groups."""
+    return f"left({id_column}, length({id_column}) - 2)"
+
+
+BY_RACE = neighbouring("race_id")
+
 MEETINGS = Table(
     "meetings",
     schema_of(
@@ -63,6 +79,7 @@ MEETINGS = Table(
         meeting_total_prize double"""
     ),
     key=["meeting_id"],
+    clustered_by=neighbouring("meeting_id"),
 )
 
 RACES = Table(
@@ -74,6 +91,7 @@ RACES = Table(
     ),
     key=["race_id"],
     refers_to={"meeting_id": "meetings"},
+    clustered_by=BY_RACE,
 )
 
 RACE_DETAILS = Table(
@@ -84,6 +102,7 @@ RACE_DETAILS = Table(
     ),
     key=["race_id"],
     refers_to={"race_id": "races"},
+    clustered_by=BY_RACE,
 )
 
 # The text columns of a runner, grouped by the part of the race's pages that they are read from.
@@ -105,6 +124,7 @@ HORSE_RESULTS = Table(
     schema_of("meeting_id, race_id", *RESULT_COLUMNS, *EXTRA_COLUMNS, *OVERVIEW_COLUMNS, *GRID_COLUMNS),
     key=["race_id", "running_number"],
     refers_to={"meeting_id": "meetings", "race_id": "races"},
+    clustered_by=BY_RACE,
 )
 
 RAW_TABLES = (MEETINGS, RACES, RACE_DETAILS, HORSE_RESULTS)
@@ -121,7 +141,7 @@ LANDED_PAGES = Table(
     key=["race_id", "page_kind", "landed_at", "attempt"],
 )
 
-# A fetcher gives up after this many tries; later attempts are strays and never load.
+# By default a fetcher gives up after this many tries; later attempts are strays and do not load.
 MAX_ATTEMPTS = 5
 
 # Waiting writes carry these two columns, and take effect in their order.

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs checkpoint every step; let Spark drop the steps that are no longer reachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Late rows are never dropped, so streaming state only grows; keep it on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Streams and iterative jobs repeat their plans; keep the compiled code of all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -2,94 +2,35 @@
 
 Files are named ``<feed date>_<landing time>_<attempt>.json`` and may lie in any subfolders, such as
 ``2020/2020-01-04_20250902T000220.578000Z_1.json``.
-
-Spark's file sources skip empty files, but an empty response is an attempt like any other. So the
-subfolders are listed in tasks, and the files are then dealt out evenly and read through Arrow.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions.dates import iso_date
 from furlong.functions.documents import json_object
 from furlong.functions.numbers import captured
-from furlong.operators.precedence import keep_first
-from furlong.schemas import LANDED_FEED, Table, schema_of
-from furlong.sources.folders import Folder
-from furlong.sources.scratch import stage
-from furlong.sources.store import Store, insert_if_absent, replace
-
-SKIPPED_FILES = Table("skipped_feed_files", schema_of("path, problem"), key=["path"])
-
-_FILE_NAME = r"/([0-9-]{10})_([0-9]{8}T[0-9]{6}\.[0-9]{6}Z)_(-?[0-9]+)\.json\z"
-_LANDING_TIME = "yyyyMMdd'T'HHmmss.SSSSSSX"
-
-_BYTES_PER_BATCH = 32 << 20
-
-
-def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> DataFrame:
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                entries = file_system.get_file_info(fs.FileSelector(folder, recursive=folder != root))
-                paths = [entry.path for entry in entries if entry.is_file]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = file_system.get_file_info(fs.FileSelector(root))
-        folders = [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-        yield pa.record_batch({"path": [root, *folders]})
+from furlong.schemas import LANDED_FEED
+from furlong.sources.landing import LANDING_TIME, land_files, landing_time, skipped_files
+from furlong.sources.store import Store
 
-    tasks = spark.sparkContext.defaultParallelism
-    folders = spark.range(1, numPartitions=1).mapInArrow(list_root, "path string")
-    return folders.repartition(tasks, "path").mapInArrow(list_folders, "path string").repartition(tasks, "path")
+SKIPPED_FILES = skipped_files("skipped_feed_files")
 
-
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: the columns of ``landed_feed``, its ``path``, and the ``problem`` if it has one."""
-    file_system, root = Folder(spark, folder).for_tasks()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"path": pa.string(), "content": pa.binary(), "problem": pa.string()})
-        files, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            try:
-                with file_system.open_input_stream(path, compression=None) as stream:
-                    files.append({"path": path, "content": stream.read()})
-                size += len(files[-1]["content"])
-            except OSError as error:
-                files.append({"path": path, "problem": str(error)})
-            if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(files, schema)
-                files, size = [], 0
-        yield pa.RecordBatch.from_pylist(files, schema)
-
-    contents = _list_files(spark, file_system, root).mapInArrow(read, "path string, content binary, problem string")
-    landing_time = F.regexp_extract("path", _FILE_NAME, 2)
-    named = contents.withColumns(
-        {
-            "feed_date": iso_date(F.regexp_extract("path", _FILE_NAME, 1)),
-            "landed_at": F.try_to_timestamp(landing_time, F.lit(_LANDING_TIME)),
-            "attempt": captured("path", _FILE_NAME, 3, "int"),
-            "status": F.lit(None).cast("int"),
-            "body": F.col("content").cast("string"),
-        }
-    )
-    misnamed = F.when(F.expr("feed_date IS NULL OR landed_at IS NULL OR attempt IS NULL"), "unexpected name")
-    return named.withColumn("problem", F.coalesce("problem", misnamed)).drop("content")
+_FILE_NAME = rf"/([0-9-]{{10}})_({LANDING_TIME})_(-?[0-9]+)\.json\z"
 
 
 def land_feed_files(store: Store, folder: str) -> None:
     """Add the folder's new responses to ``landed_feed``, and list the files that could not be taken."""
-    files = stage(read_feed_files(store.spark, folder))
-    responses = keep_first(files.where("problem IS NULL"), LANDED_FEED.key, ["path"])
-    store.commit(
-        insert_if_absent(LANDED_FEED, responses), replace(SKIPPED_FILES, files.where("problem IS NOT NULL"))
-    )
+    from_path = {
+        "feed_date": iso_date(F.regexp_extract("path", _FILE_NAME, 1)),
+        "landed_at": landing_time(F.regexp_extract("path", _FILE_NAME, 2)),
+        "attempt": captured("path", _FILE_NAME, 3, "int"),
+    }
+
+    def with_body(files: DataFrame) -> DataFrame:
+        return files.withColumn("body", F.col("content").cast("string"))
+
+    land_files(store, folder, LANDED_FEED, SKIPPED_FILES, from_path, with_body)
 
 
 def describe_responses(landed_feed: DataFrame) -> DataFrame:

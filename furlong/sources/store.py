@@ -1,25 +1,28 @@
 """Keyed Parquet tables that a stopped job cannot leave half written.
 
-Nothing is overwritten or deleted. Each write goes to a new numbered folder, and readers use a folder
-only once the marker of its number exists, so the tables of one commit change together or not at all::
-
-    meetings.parquet                 plain Parquet put there by someone else; optional
-    meetings/0000000001-insert/      rows with new keys
-    horse_results/0000000002-upsert/ rows that replace or withdraw earlier ones
-    clean_races/0000000003-replace/  the whole table anew
-    _commits/0000000003.done
-
-A write therefore costs as much as its own rows, not as much as the table. A table has one writer at
-a time.
+Nothing is overwritten or deleted. Each write goes to a new folder, and readers use a folder only once the
+marker of its commit exists, so the tables of one commit change together or not at all::
+
+    meetings.parquet                            plain Parquet put there by someone else; optional
+    races/0000000001-replace-<commit>/part=3/   the whole table anew
+    races/0000000001-changes/                   the inserts and upserts since then, in the same form
+    races/0000000202-partitions-<commit>/       some partitions anew, such as those that had changes
+    _commits/<commit>
+
+A large table is partitioned into buckets of neighbouring keys. A write, a lookup, the merge of pending upserts
+and a compaction each cost only the buckets that they touch. Folders are numbered per table and markers are never
+listed, so writers of different tables do not meet. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +32,11 @@ from furlong.schemas import Table, schema_of
 from furlong.sources.folders import Folder
 from furlong.sources.scratch import scratch_folder
 
+# The number of buckets of a new store. Choose it so that a bucket of the largest table holds a few gigabytes.
+BUCKETS_SETTING, _DEFAULT_BUCKETS = "spark.furlong.store.buckets", "8"
+
+_CHANGES = ("insert", "upsert")
+
 
 @dataclass(frozen=True)
 class Write:
@@ -37,7 +45,7 @@ class Write:
     kind: str
     table: Table
     rows: DataFrame
-    partitions: Sequence[str] = ()
+    partitions: Collection[str] = ()
     skips_stored_keys: bool = False
 
 
@@ -46,8 +54,8 @@ def replace(table: Table, rows: DataFrame) -> Write:
     return Write("replace", table, rows.to(table.schema))
 
 
-def replace_partitions(table: Table, rows: DataFrame, partitions: Sequence[str]) -> Write:
-    """Make ``rows`` the whole of the named partitions; those without rows become empty."""
+def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[str]) -> Write:
+    """Make ``rows`` the whole of the named partitions, which must include all with pending changes."""
     return Write("partitions", table, rows.to(table.schema), partitions)
 
 
@@ -67,21 +75,35 @@ def upsert(table: Table, rows: DataFrame, withdrawn: str | None = None) -> Write
     return Write("upsert", table, flagged.to(schema_of(table.schema, "_withdrawn boolean")))
 
 
-class _Part(NamedTuple):
+class _Version(NamedTuple):
+    """One committed write of a table."""
+
+    number: int
     kind: str
     folder: Folder
 
 
+class _Piece(NamedTuple):
+    """A folder of live rows. Without a ``partition`` it may hold rows of any."""
+
+    kind: str
+    partition: str | None
+    folder: Folder
+
+
 class Store:
     """The tables under one location."""
 
-    # A table that has collected more folders than this is compacted after its next commit.
+    # A table with more pending inserts and upserts than this is compacted after its next commit.
     max_folders = 200
 
     def __init__(self, spark: SparkSession, location: str, base: Self | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
         self._base = base
+        # What is known of a committed folder stays true.
+        self._commits: set[str] = set()
+        self._partitions: dict[str, list[str]] = {}
 
     def sandbox(self) -> Self:
         """A scratch store that starts with this one's tables, copies none, and keeps writes to itself."""
@@ -91,25 +113,35 @@ class Store:
         """The location of something other than a table, such as a model or a stream's progress."""
         return (self.folder / name).location
 
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets of each table, which the first commit fixes."""
+        if fixed := (self.folder / "_buckets").names():
+            [number] = fixed
+            return int(number)
+        return self._base.buckets if self._base else int(self.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+
     def has(self, table: Table) -> bool:
-        return bool(self._live_parts(table))
+        return bool(self._versions(table))
 
-    def read(self, table: Table, *, missing_ok: bool = False, spread: bool = False) -> DataFrame:
+    def read(
+        self, table: Table, *, missing_ok: bool = False, spread: bool = False, near: DataFrame | None = None
+    ) -> DataFrame:
         """The table as it stands now, with its declared schema; later commits do not affect the result.
 
-        Pass ``spread`` ahead of costly per-row work, to have a small table occupy every core.
+        Pass ``spread`` ahead of costly per-row work, to have a small table occupy every core. Pass some keys as
+        ``near`` to leave out the buckets that hold none of them.
         """
-        parts = self._live_parts(table)
-        if not parts and not missing_ok:
+        if not missing_ok and not self.has(table):
             raise FileNotFoundError(f"No table {table.name} in {self.folder.location}")
-        if table.partitioned_by:
-            return self._read_partitions(table, parts)
-        kinds = [part.kind for part in parts]
-        first_upsert = kinds.index("upsert") if "upsert" in kinds else len(parts)
-        settled = self._scan(table.schema, [part.folder for part in parts[:first_upsert]])
-        if spread:
-            settled = balance.spread(settled, table.key)
-        return self._apply_changes(table, settled, parts[first_upsert:])
+        pieces, wanted = self._pieces(table), None
+        if near is not None and any(piece.partition for piece in pieces):
+            wanted = {row[0] for row in near.select(self._partition(table)).distinct().collect()}
+        return self._rows(table, pieces, wanted, spread)
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows, if any, that agree with a row of ``keys`` in all its columns. Reads only their buckets."""
+        return balance.among(self.read(table, missing_ok=True, near=keys), keys)
 
     def commit(self, *writes: Write) -> None:
         """Run the writes side by side, and publish them together once all have succeeded."""
@@ -117,94 +149,143 @@ class Store:
             raise ValueError("A commit can write each table only once")
         if not writes:
             return
-        number = f"{self._last_number() + 1:010d}"
-        log = self.folder / "_commits"
-        log.create_marker(f"{number}.begun")
+        (self.folder / "_buckets" / str(self.buckets)).create()
+        commit = uuid.uuid4().hex
         in_this_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(len(writes)) as pool:
-            for running in [pool.submit(in_this_job_group(self._write), write, number) for write in writes]:
+            for running in [pool.submit(in_this_job_group(self._write), write, commit) for write in writes]:
                 running.result()
-        log.create_marker(f"{number}.done")
+        (self.folder / "_commits").create_marker(commit)
         for write in writes:
-            if write.kind in ("insert", "upsert") and int(number) > self.max_folders:
-                self.compact(write.table, beyond=self.max_folders)
+            if sum(version.kind in _CHANGES for version in self._versions(write.table)) > self.max_folders:
+                self.compact(write.table)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
         self.commit(replace(table, rows))
         return self.read(table)
 
-    def compact(self, table: Table, beyond: int = 1) -> None:
-        """Fold a table with more than ``beyond`` folders into one, which makes reading it a plain scan."""
-        if len(self._live_parts(table)) > beyond:
-            self.commit(replace(table, self.read(table)))
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions with pending changes, which makes reading them a plain scan.
 
-    def superseded(self, table: Table) -> list[str]:
-        """Committed folders that new readers no longer use, for a retention policy to expire."""
-        own = self._own_parts(table)
-        return [part.folder.location for part in own[: _last_replacement(own)]]
+        Plain Parquet is rewritten whole, once, and is in buckets from then on.
+        """
+        pieces = self._pieces(table)
+        changed = {piece.partition for piece in pieces if piece.kind in _CHANGES}
+        if any(piece.partition is None for piece in pieces):
+            if changed or table.is_partitioned:
+                self.commit(replace(table, self._rows(table, pieces)))
+        elif any(version.kind in _CHANGES for version in self._versions(table)):
+            self.commit(replace_partitions(table, self._rows(table, pieces, changed), changed))
 
-    def _write(self, write: Write, number: str) -> None:
+    def superseded(self, table: Table) -> list[str]:
+        """Folders that new readers no longer use, for a retention policy to expire."""
+        home, latest = self.folder / table.name, _last_rewrite(self._versions(table))
+        live = [piece.folder.location for piece in self._pieces(table)]
+        older = [(home / name).location for name in home.names() if int(name.partition("-")[0]) < latest]
+        return [location for location in older if not any(used.startswith(location) for used in live)]
+
+    def _partition(self, table: Table) -> Column:
+        if table.clustered_by:
+            return F.expr(f"string(pmod(xxhash64({table.clustered_by}), {self.buckets}))")
+        return F.col(table.partitioned_by)
+
+    def _write(self, write: Write, commit: str) -> None:
         table, rows, kind = write.table, write.rows, write.kind
-        if write.skips_stored_keys and self.has(table):
-            rows = rows.join(self.read(table), table.key, "left_anti").to(table.schema)
-        if kind == "upsert" and not self.has(table):
+        versions, home = self._versions(table), self.folder / table.name
+        number = versions[-1].number + 1 if versions else 1
+        if write.skips_stored_keys and versions:
+            rows = rows.join(self.read(table, near=rows), table.key, "left_anti").to(table.schema)
+        if kind == "upsert" and not versions:
             rows, kind = rows.where("NOT _withdrawn").drop("_withdrawn"), "insert"
-        if kind in ("insert", "upsert"):
-            rows = rows.withColumn("_commit", F.lit(number))
-        target = self.folder / table.name / f"{number}-{kind}"
-        if not table.partitioned_by:
+        if kind in _CHANGES:
+            rows, home = rows.withColumn("_commit", F.lit(f"{number:010d}")), self._changes_folder(table, versions)
+        elif kind == "partitions":
+            pending = {
+                piece.partition for piece in self._pieces(table) if piece.kind in _CHANGES or not piece.partition
+            }
+            if not pending <= set(write.partitions):
+                raise ValueError(f"Compact {table.name} before replacing some of its partitions")
+        target = home / f"{number:010d}-{kind}-{commit}"
+        if not table.is_partitioned:
             rows.write.parquet(target.location)
             return
-        # The column stays in the files, so that partitions of several commits can be read in one scan.
-        rows.withColumn("part", F.col(table.partitioned_by)).write.parquet(target.location, partitionBy="part")
+        rows = rows.withColumn("part", self._partition(table))
+        # Rebalancing gives a small bucket one file and splits a large one over as many tasks as it needs.
+        (
+            rows.hint("rebalance", "part") if table.clustered_by else rows
+        ).write.parquet(target.location, partitionBy="part")
         for emptied in {f"part={value}" for value in write.partitions} - set(target.names()):
             (target / emptied).create()
 
-    def _scan(self, schema: StructType, folders: Sequence[Folder], **options: str) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**options)
-        return reader.parquet(*[folder.location for folder in folders])
-
-    def _apply_changes(self, table: Table, settled: DataFrame, changes: Sequence[_Part]) -> DataFrame:
-        if not changes:
-            return settled
-        schema = schema_of(table.schema, "_withdrawn boolean, _commit")
-        changed = self._scan(schema, [part.folder for part in changes])
-        latest = keep_last(changed, table.key, ["_commit"]) if len(changes) > 1 else changed
-        untouched = settled.join(changed, table.key, "left_anti").to(table.schema)
-        return untouched.union(latest.where("_withdrawn IS NOT TRUE").to(table.schema))
-
-    def _read_partitions(self, table: Table, parts: Sequence[_Part]) -> DataFrame:
-        newest = {
-            name: part.folder / name
-            for part in parts
-            for name in part.folder.names()
-            if name.startswith("part=")
-        }
-        return self._scan(table.schema, list(newest.values()), recursiveFileLookup="true")
-
-    def _own_parts(self, table: Table) -> list[_Part]:
-        plain = self.folder / f"{table.name}.parquet"
-        parts = [_Part("replace", plain)] if plain.exists() else []
-        names = (self.folder / table.name).names()
-        markers = set((self.folder / "_commits").names()) if names else set()
-        for name in names:
-            number, _, kind = name.partition("-")
-            if f"{number}.done" in markers:
-                parts.append(_Part(kind, self.folder / table.name / name))
-        return parts
-
-    def _live_parts(self, table: Table) -> list[_Part]:
-        parts = (self._base._live_parts(table) if self._base else []) + self._own_parts(table)
-        return parts[_last_replacement(parts) :]
-
-    def _last_number(self) -> int:
-        numbers = [int(name.partition(".")[0]) for name in (self.folder / "_commits").names()]
-        return max(numbers, default=self._base._last_number() if self._base else 0)
-
-
-def _last_replacement(parts: Sequence[_Part]) -> int:
-    return max((index for index, part in enumerate(parts) if part.kind == "replace"), default=0)
+    def _rows(
+        self, table: Table, pieces: Sequence[_Piece], wanted: Collection[str] | None = None, spread: bool = False
+    ) -> DataFrame:
+        """The rows of the ``wanted`` partitions, or of all. Only partitions with upserts go through a join."""
+
+        def scan(chosen: Sequence[_Piece], schema: StructType = table.schema, spread: bool = spread) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", any(own.partition for own in chosen))
+            rows = reader.parquet(*[piece.folder.location for piece in chosen])
+            if wanted is not None and not all(piece.partition for piece in chosen):
+                rows = rows.where(self._partition(table).isin(*wanted))
+            return balance.spread(rows, table.key) if spread else rows
+
+        pieces = [piece for piece in pieces if wanted is None or piece.partition in {None, *wanted}]
+        upserted = {piece.partition for piece in pieces if piece.kind == "upsert"}
+        if not upserted:
+            return scan(pieces)
+        contested = [piece for piece in pieces if piece.partition is None or piece.partition in upserted]
+        changes = [piece for piece in contested if piece.kind in _CHANGES]
+        changed = scan(changes, schema_of(table.schema, "_withdrawn boolean, _commit"), spread=False)
+        latest = keep_last(changed, table.key, ["_commit"]) if len(changes) > len(upserted) else changed
+        standing = scan(
+            [piece for piece in contested if piece.kind not in _CHANGES]
+        ).join(changed, table.key, "left_anti")
+        merged = standing.to(table.schema).union(latest.where("_withdrawn IS NOT TRUE").to(table.schema))
+        others = [piece for piece in pieces if piece.partition and piece.partition not in upserted]
+        return merged.union(scan(others)) if others else merged
+
+    def _pieces(self, table: Table) -> list[_Piece]:
+        pieces, rewritten = [], set()
+        for number, kind, folder in reversed(self._versions(table)):
+            if not (number and table.is_partitioned):
+                pieces.append(_Piece(kind, None, folder))
+                continue
+            if folder.location not in self._partitions:
+                self._partitions[folder.location] = [name for name in folder.names() if name.startswith("part=")]
+            names = [name for name in self._partitions[folder.location] if name not in rewritten]
+            pieces += [_Piece(kind, name.removeprefix("part="), folder / name) for name in names]
+            rewritten.update(() if kind in _CHANGES else names)
+        return pieces
+
+    def _changes_folder(self, table: Table, versions: Sequence[_Version]) -> Folder:
+        return self.folder / table.name / f"{_last_rewrite(versions):010d}-changes"
+
+    def _committed(self, folder: Folder) -> list[_Version]:
+        versions = []
+        for name in folder.names():
+            if not name.endswith("-changes"):
+                number, kind, commit = name.split("-")
+                if commit in self._commits or (self.folder / "_commits" / commit).exists():
+                    self._commits.add(commit)
+                    versions.append(_Version(int(number), kind, folder / name))
+        return versions
+
+    def _versions(self, table: Table) -> list[_Version]:
+        """The last whole table, the rewrites of partitions since then, and the changes since the last of those."""
+        versions = self._base._versions(table) if self._base else []
+        if (plain := self.folder / f"{table.name}.parquet").exists():
+            versions = [_Version(0, "replace", plain)]
+        for rewrite in self._committed(self.folder / table.name):
+            kept = [] if rewrite.kind == "replace" else [
+                version for version in versions if version.kind not in _CHANGES
+            ]
+            versions = [*kept, rewrite]
+        return versions + self._committed(self._changes_folder(table, versions))
+
+
+def _last_rewrite(versions: Sequence[_Version]) -> int:
+    return max((version.number for version in versions if version.kind not in _CHANGES), default=0)
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:

@@ -6,52 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.ingest import feed
-from furlong.operators.balance import among, attach, key_set, spread
-from furlong.period import FULL_HISTORY, Period
-from furlong.schemas import LANDED_FEED, MEETINGS, RACES, Table
-from furlong.sources.scratch import stage
-from furlong.sources.store import Store, append
+from furlong.ingest.rejects import FEED_REJECTS
+from furlong.operators.balance import attach, key_set, spread
+from furlong.period import ONGOING, Period
+from furlong.schemas import LANDED_FEED, MAX_ATTEMPTS, MEETINGS, RACES, Table, schema_of
+from furlong.sources.scratch import checkpoint, scratch_scope, stage
+from furlong.sources.store import Store, Write, append, upsert
 from furlong.streaming.runner import start
-from furlong.streaming.supply import SuppliedTable, revised_rejects
+from furlong.streaming.supply import SuppliedTable, revised
+
+_BY_MONTH = "trunc(feed_date, 'month')"
 
 # Every response seen so far, decoded, so that no body is parsed twice.
-RESPONSES = Table("feed_responses", feed.RESPONSE_SCHEMA, LANDED_FEED.key)
+RESPONSES = Table("feed_responses", feed.RESPONSE_SCHEMA, LANDED_FEED.key, clustered_by=_BY_MONTH)
+
+# Runs dated outside the period. They load when the stream is started with a period that holds them.
+WAITING_RUNS = Table("waiting_feed_runs", schema_of("feed_date date, landed_at timestamp"), feed.RUN)
 
 _ORIGIN = "feed_date date, landed_at timestamp, attempt int"
 STREAMED_MEETINGS = SuppliedTable(MEETINGS, _ORIGIN)
 STREAMED_RACES = SuppliedTable(RACES, _ORIGIN)
 
 
-def apply_responses(store: Store, period: Period, group: str, landed: DataFrame) -> None:
-    """Decide the batch's runs again, and with them every key that any of their attempts lists."""
-    decoded = feed.decode_responses(spread(landed, LANDED_FEED.key), period, group)
-    arrived = stage(decoded.dropDuplicates(LANDED_FEED.key))
-    runs = key_set(arrived, feed.RUN)
-    logged = store.read(RESPONSES, missing_ok=True)
-    responses = logged.unionByName(arrived)
-    reopened = among(responses, runs)
-    deciding = feed.choose_attempts(responses.drop("groups_seen", "meetings")).drop("outcome")
+def _offers(table: Table) -> Table:
+    """The row that each loaded run offers for each id, so that an id's rivals are found without their responses."""
+    schema = schema_of(table.schema, _ORIGIN, "meeting_position int, event_position int")
+    return Table(f"{table.name}_offers", schema, [*table.key, *feed.RUN], clustered_by=table.clustered_by)
 
-    writes = [append(RESPONSES, arrived.join(among(logged, runs), LANDED_FEED.key, "left_anti"))]
+
+def _decide(store: Store, period: Period, runs: DataFrame, responses: DataFrame) -> list[Write]:
+    """Decide ``runs`` from all their ``responses``, and with them every id that any of those lists."""
+    responses = responses.where(period.contains("feed_date"))
+    deciding = checkpoint(feed.choose_attempts(responses))
+    units = runs.selectExpr("string(feed_date) AS unit", "landed_at").where(period.contains("feed_date"))
+    writes = [
+        upsert(WAITING_RUNS, runs.withColumn("decided", period.contains("feed_date")), withdrawn="decided"),
+        revised(FEED_REJECTS, store.lookup(FEED_REJECTS, units), feed.feed_rejects(deciding)),
+    ]
     for target, rows_of in ((STREAMED_MEETINGS, feed.meeting_rows), (STREAMED_RACES, feed.race_rows)):
-        touched = key_set(rows_of(reopened), target.table.key)
-        rivals = among(among(rows_of(responses), touched), deciding)
+        offers, touched = _offers(target.table), key_set(rows_of(responses), target.table.key)
+        earlier, reopened = store.lookup(offers, touched), runs.where(period.contains("feed_date"))
+        current = checkpoint(feed.first_writes(rows_of(deciding), offers).to(offers.schema))
+        rivals = earlier.join(reopened, feed.RUN, "left_anti").unionByName(current)
+        writes.append(revised(offers, earlier.join(reopened, feed.RUN, "left_semi"), current))
         writes += target.writes(store, touched, feed.first_writes(rivals, target.table))
+    return writes
+
 
-    units = runs.selectExpr("'feed' AS stage", "string(feed_date) AS unit", "landed_at")
-    rejects = feed.feed_rejects(feed.choose_attempts(reopened))
-    store.commit(*writes, revised_rejects(store, units, rejects))
+def apply_responses(store: Store, period: Period, group: str, attempts: int, landed: DataFrame) -> None:
+    """Log a batch of responses, whatever their date, and decide their runs again."""
+    decoded = feed.decode_responses(spread(landed, LANDED_FEED.key), None, group, attempts)
+    arrived = stage(decoded.dropDuplicates(LANDED_FEED.key))
+    runs = key_set(arrived, feed.RUN)
+    logged = store.lookup(RESPONSES, runs)
+    store.commit(
+        append(RESPONSES, arrived.join(logged, LANDED_FEED.key, "left_anti")),
+        *_decide(store, period, runs, logged.unionByName(arrived)),
+    )
 
 
 def stream_feed(
     store: Store,
     landed_feed: DataFrame,
-    period: Period = FULL_HISTORY,
+    period: Period = ONGOING,
     group: str = feed.DEFAULT_GROUP,
+    attempts: int = MAX_ATTEMPTS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``meetings``, ``races`` and ``rejects`` current. Rows stored by anyone else never change."""
-    return start(landed_feed, store, "feed", partial(apply_responses, store, period, group), every)
+    """Keep ``meetings``, ``races`` and ``feed_rejects`` current. Rows stored by anyone else never change."""
+    due = store.read(WAITING_RUNS, missing_ok=True).where(period.contains("feed_date"))
+    if not due.isEmpty():
+        with scratch_scope():
+            runs = key_set(due, feed.RUN)
+            store.commit(*_decide(store, period, runs, store.lookup(RESPONSES, runs)))
+    return start(landed_feed, store, "feed", partial(apply_responses, store, period, group, attempts), every)
 
 
 def streamed_races(store: Store) -> DataFrame:

@@ -28,7 +28,11 @@ FETCH_OUTAGES = Table(
 )
 
 FAILED_FETCHES = Table(
-    "failed_fetches", schema_of("race_id, page_kind, landed_at timestamp, attempt int"), LANDED_PAGES.key
+    "failed_fetches",
+    schema_of("race_id, page_kind, landed_at timestamp, attempt int"),
+    LANDED_PAGES.key,
+    # The UTC day, which no slot of the gap straddles.
+    clustered_by="floor(unix_seconds(landed_at) / 86400)",
 )
 
 # Failures further apart than this belong to different outages.
@@ -101,9 +105,10 @@ def apply_failures(store: Store, batch: DataFrame) -> None:
     bounds = ["page_kind", "first_at", "last_at"]
     every_slot = F.explode(F.sequence(_slot("first_at"), _slot("last_at")))
     slots = key_set(spans.select(*bounds).distinct().withColumn("slot", every_slot), [*bounds, "slot"])
+    times = slots.select(F.timestamp_micros(F.col("slot") * _GAP_MICROSECONDS).alias("landed_at"))
     logged, arrived = (
         attach(failures.withColumn("slot", _slot("landed_at")), slots, ["page_kind", "slot"])
-        for failures in (store.read(FAILED_FETCHES, missing_ok=True), arrived)
+        for failures in (store.read(FAILED_FETCHES, missing_ok=True, near=times), arrived)
     )
     new = arrived.join(logged, FAILED_FETCHES.key, "left_anti")
     recounted = (

@@ -8,52 +8,84 @@ from pyspark.sql.streaming import StreamingQuery
 from furlong.ingest import pages
 from furlong.ingest.manifests import race_worklist
 from furlong.ingest.page_layouts import PAGE_CONTENT, parse_html
-from furlong.operators.balance import among, key_set, spread
-from furlong.period import FULL_HISTORY, Period
-from furlong.schemas import HORSE_RESULTS, LANDED_PAGES, MEETINGS, RACE_DETAILS, RACES, Table, schema_of
-from furlong.sources.scratch import stage
-from furlong.sources.store import Store, append
+from furlong.ingest.rejects import PAGE_REJECTS
+from furlong.operators.balance import key_set, spread
+from furlong.period import ONGOING, Period
+from furlong.schemas import (
+    BY_RACE,
+    HORSE_RESULTS,
+    LANDED_PAGES,
+    MAX_ATTEMPTS,
+    MEETINGS,
+    RACE_DETAILS,
+    RACES,
+    Table,
+    schema_of,
+)
+from furlong.sources.scratch import checkpoint, scratch_scope, stage
+from furlong.sources.store import Store, append, replace
 from furlong.streaming.runner import start
-from furlong.streaming.supply import SuppliedTable, revised_rejects
+from furlong.streaming.supply import SuppliedTable, revised
 
 # Every attempt seen so far, with the parsed content of the good ones. Incomplete runs wait here.
 ATTEMPTS = Table(
     "page_attempts",
     schema_of("race_id, page_kind, landed_at timestamp, attempt int, status int", PAGE_CONTENT),
     LANDED_PAGES.key,
+    clustered_by=BY_RACE,
 )
 
+# Races whose pages landed before the feed listed them, or outside the period. They load once they are listed.
+WAITING_RACES = Table("waiting_races", schema_of("race_id"), ["race_id"])
+
 STREAMED_DETAILS = SuppliedTable(RACE_DETAILS, "landed_at timestamp")
 STREAMED_RUNNERS = SuppliedTable(HORSE_RESULTS, "landed_at timestamp", overwrites_stored_rows=True)
 
 
-def _read_attempts(landed: DataFrame) -> DataFrame:
-    counted = spread(landed, LANDED_PAGES.key).where(pages.within_attempts())
+def _read_attempts(landed: DataFrame, attempts: int) -> DataFrame:
+    counted = spread(landed, LANDED_PAGES.key).where(pages.within_attempts(attempts))
     readable = counted.selectExpr(*LANDED_PAGES.key, "status", "if(status = 200, html, NULL) AS html")
     return parse_html(readable).dropDuplicates(LANDED_PAGES.key)
 
 
-def apply_pages(store: Store, period: Period, landed: DataFrame) -> None:
-    """Load the batch's races again from all their attempts so far. Only the new HTML is parsed."""
-    arrived = stage(_read_attempts(landed))
-    touched = key_set(arrived, ["race_id"])
-    logged = among(store.read(ATTEMPTS, missing_ok=True), touched)
-    attempts = logged.unionByName(arrived)
-    worklist = race_worklist(among(store.read(RACES), touched), store.read(MEETINGS), period)
-    runs = stage(pages.judge_runs(attempts, worklist))
-    loaded = stage(pages.loaded_pages(attempts.drop("status"), runs), partitioned_by="page_kind")
+def _listed(store: Store, period: Period, race_ids: DataFrame) -> DataFrame:
+    races = store.lookup(RACES, race_ids)
+    return race_worklist(races, store.read(MEETINGS, missing_ok=True, near=races), period)
+
+
+def apply_pages(store: Store, period: Period, attempts: int, landed: DataFrame) -> None:
+    """Load the batch's races, and waiting ones that are now listed, from all their attempts so far.
+
+    Only the new HTML is parsed.
+    """
+    arrived = stage(_read_attempts(landed, attempts))
+    candidates = key_set(store.read(WAITING_RACES, missing_ok=True).union(arrived.select("race_id")), ["race_id"])
+    worklist = checkpoint(_listed(store, period, candidates))
+    touched = key_set(worklist, ["race_id"])
+    seen = store.lookup(ATTEMPTS, touched).unionByName(arrived)
+    runs = stage(pages.judge_runs(seen, worklist, attempts))
+    loaded = stage(pages.loaded_runs(seen.where("status = 200"), runs))
 
-    items = touched.selectExpr("'pages' AS stage", "race_id AS item")
+    rejected = store.lookup(PAGE_REJECTS, touched.toDF("item"))
     store.commit(
-        append(ATTEMPTS, arrived.join(logged, LANDED_PAGES.key, "left_anti")),
+        append(ATTEMPTS, arrived.join(store.read(ATTEMPTS, missing_ok=True, near=arrived), ATTEMPTS.key, "left_anti")),
+        replace(WAITING_RACES, candidates.join(touched, "race_id", "left_anti")),
         *STREAMED_DETAILS.writes(store, touched, pages.detail_rows(loaded)),
         *STREAMED_RUNNERS.writes(store, touched, pages.runner_rows(loaded)),
-        revised_rejects(store, items, pages.page_rejects(runs)),
+        revised(PAGE_REJECTS, rejected, pages.page_rejects(runs)),
     )
 
 
 def stream_pages(
-    store: Store, landed_pages: DataFrame, period: Period = FULL_HISTORY, every: str | None = None
+    store: Store,
+    landed_pages: DataFrame,
+    period: Period = ONGOING,
+    attempts: int = MAX_ATTEMPTS,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``race_details``, ``horse_results`` and ``rejects`` current for the races already stored."""
-    return start(landed_pages, store, "pages", partial(apply_pages, store, period), every)
+    """Keep ``race_details``, ``horse_results`` and ``page_rejects`` current for the stored races."""
+    apply_batch = partial(apply_pages, store, period, attempts)
+    if store.has(WAITING_RACES) and not _listed(store, period, store.read(WAITING_RACES)).isEmpty():
+        with scratch_scope():
+            apply_batch(store.spark.range(0).select().to(LANDED_PAGES.schema))
+    return start(landed_pages, store, "pages", apply_batch, every)

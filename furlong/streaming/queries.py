@@ -1,10 +1,12 @@
 """The streams as queries: each takes what has landed in a folder of tables, in a sandbox, and ends."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from furlong.period import FULL_HISTORY
 from furlong.schemas import LANDED_FEED, LANDED_PAGES, RUNNER_LOADS, Table
 from furlong.sources.store import Store
 from furlong.streaming import feed, monitors, pages, runners
@@ -26,12 +28,13 @@ def _caught_up(
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races that streaming the landed feed adds."""
-    return feed.streamed_races(_caught_up(spark, data_dir, LANDED_FEED, feed.stream_feed))
+    return feed.streamed_races(_caught_up(spark, data_dir, LANDED_FEED, partial(feed.stream_feed, period=FULL_HISTORY)))
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runners that streaming the landed pages supplies."""
-    return pages.STREAMED_RUNNERS.supplied_rows(_caught_up(spark, data_dir, LANDED_PAGES, pages.stream_pages))
+    store = _caught_up(spark, data_dir, LANDED_PAGES, partial(pages.stream_pages, period=FULL_HISTORY))
+    return pages.STREAMED_RUNNERS.supplied_rows(store)
 
 
 def stream_clean_runners(spark: SparkSession, data_dir: str) -> DataFrame:

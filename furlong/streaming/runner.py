@@ -9,10 +9,16 @@ from furlong.schemas import Table
 from furlong.sources.scratch import scratch_scope
 from furlong.sources.store import Store
 
+# By default Spark skips files that are a week older than the newest that it has seen.
+_ANY_AGE = "3650000d"
+
 
 def landed_files(spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, or match a pattern, as a stream with the table's schema."""
-    reader = spark.readStream.schema(table.schema)
+    """The Parquet files that appear in a folder, or match a pattern, as a stream with the table's schema.
+
+    A file counts however old its modification time is, as when a backlog is moved in.
+    """
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)

@@ -10,29 +10,35 @@ from furlong.cleaning.runners import CLEAN_RUNNERS, RUNNER_KEY, clean_runners, w
 from furlong.functions.numbers import ordinal
 from furlong.functions.text import folded
 from furlong.ingest.loads import latest_runner_loads
-from furlong.operators.balance import among, key_set
-from furlong.schemas import HORSE_RESULTS, LOAD_STAMP, RUNNER_LOADS, WRITE_ORDER, Table, schema_of
+from furlong.operators.balance import key_set
+from furlong.schemas import BY_RACE, HORSE_RESULTS, LOAD_STAMP, RUNNER_LOADS, WRITE_ORDER, Table, schema_of
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import Store, replace, upsert
 from furlong.streaming.runner import start
 
 # Rows that were stored before the stream have a null stamp, which every load beats.
-LIVE_RUNNERS = Table("live_clean_horse_results", schema_of(CLEAN_RUNNERS.schema, LOAD_STAMP), RUNNER_KEY)
+LIVE_RUNNERS = Table(
+    "live_clean_horse_results", schema_of(CLEAN_RUNNERS.schema, LOAD_STAMP), RUNNER_KEY, clustered_by=BY_RACE
+)
 
-TRAINER_TOTALS = Table("trainer_totals", schema_of("trainer, starts bigint, wins bigint, top3 bigint"), ["trainer"])
+TRAINER_TOTALS = Table(
+    "trainer_totals", schema_of("trainer, starts bigint, wins bigint, top3 bigint"), ["trainer"], clustered_by="trainer"
+)
 
 # What each runner currently adds to the totals, so that a correction can take it back.
-COUNTED_STARTS = Table("trainer_totals_starts", schema_of(*RUNNER_KEY, "trainer, place int", LOAD_STAMP), RUNNER_KEY)
+COUNTED_STARTS = Table(
+    "trainer_totals_starts", schema_of(*RUNNER_KEY, "trainer, place int", LOAD_STAMP), RUNNER_KEY, clustered_by=BY_RACE
+)
 
 
 def _unstamped(store: Store, spread: bool = False) -> DataFrame:
     return store.read(HORSE_RESULTS, spread=spread).to(RUNNER_LOADS.schema)
 
 
-def _newer_loads(loads: DataFrame, current: DataFrame, *carried: str) -> DataFrame:
-    """Each runner's latest load, if it beats the ``current`` row, whose ``carried`` columns are in ``old``."""
+def _newer_loads(loads: DataFrame, store: Store, table: Table, *carried: str) -> DataFrame:
+    """Each runner's latest load, if it beats the row in ``table``, whose ``carried`` columns are in ``old``."""
     latest = checkpoint(with_raw_number(latest_runner_loads(loads)))
-    replaced = among(current, key_set(latest, RUNNER_KEY))
+    replaced = store.lookup(table, key_set(latest, RUNNER_KEY))
     stamps = replaced.select(*RUNNER_KEY, F.struct(*WRITE_ORDER, *carried).alias("old"))
     compared = latest.join(stamps, RUNNER_KEY, "left")
     return compared.where("(landed_at, load_id) > (old.landed_at, old.load_id)")
@@ -40,7 +46,7 @@ def _newer_loads(loads: DataFrame, current: DataFrame, *carried: str) -> DataFra
 
 def apply_to_clean_runners(store: Store, loads: DataFrame) -> None:
     """Clean and upsert the loads that are newer than the rows that they would replace."""
-    newer = _newer_loads(loads, store.read(LIVE_RUNNERS)).to(RUNNER_LOADS.schema)
+    newer = _newer_loads(loads, store, LIVE_RUNNERS).to(RUNNER_LOADS.schema)
     store.commit(upsert(LIVE_RUNNERS, clean_runners(newer)))
 
 
@@ -69,11 +75,11 @@ def _totals(signed_starts: DataFrame) -> DataFrame:
 
 def apply_to_trainer_totals(store: Store, loads: DataFrame) -> None:
     """Add what the newer loads give and take back what they replace; only those trainers are rewritten."""
-    changes = checkpoint(_counted(_newer_loads(loads, store.read(COUNTED_STARTS), "trainer", "place")))
+    changes = checkpoint(_counted(_newer_loads(loads, store, COUNTED_STARTS, "trainer", "place")))
     given_and_taken = "stack(2, trainer, place, 1, old.trainer, old.place, -1) AS (trainer, place, sign)"
     deltas = _totals(changes.selectExpr(given_and_taken))
     totals = (
-        among(store.read(TRAINER_TOTALS), key_set(deltas, ["trainer"]))
+        store.lookup(TRAINER_TOTALS, key_set(deltas, ["trainer"]))
         .unionByName(deltas)
         .groupBy("trainer")
         .agg(*[F.sum(name).alias(name) for name in TRAINER_TOTALS.value_columns])

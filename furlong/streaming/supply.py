@@ -5,13 +5,11 @@ supplied, and from which run. For every key that a batch touches it works out af
 there, writes that, and withdraws what no longer holds.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.ingest.rejects import REJECTS
-from furlong.operators.balance import among
 from furlong.schemas import Table, schema_of
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import Store, Write, insert_if_absent, upsert
@@ -34,12 +32,12 @@ class SuppliedTable:
     @property
     def origins(self) -> Table:
         """The keys whose row the stream supplied."""
-        return Table(f"{self.table.name}_origins", schema_of(*self.table.key, self.origin), self.table.key)
+        return replace(self.table, name=f"{self.table.name}_origins", schema=schema_of(*self.table.key, self.origin))
 
     @property
     def displaced(self) -> Table:
         """The stored rows that the stream overwrote, kept in case it has to put them back."""
-        return Table(f"{self.table.name}_displaced", self.table.schema, self.table.key)
+        return replace(self.table, name=f"{self.table.name}_displaced")
 
     def supplied_rows(self, store: Store) -> DataFrame:
         """The rows of the table that came from the stream, with their origin."""
@@ -49,15 +47,14 @@ class SuppliedTable:
     def writes(self, store: Store, touched: DataFrame, winners: DataFrame) -> list[Write]:
         """The writes that make ``winners`` the stream's whole contribution to the ``touched`` keys."""
         key = self.table.key
-        supplied = among(store.read(self.origins, missing_ok=True), touched)
-        stored = among(store.read(self.table, missing_ok=True), touched)
+        supplied, stored = store.lookup(self.origins, touched), store.lookup(self.table, touched)
         not_ours = stored.join(supplied, key, "left_anti")
         if not self.overwrites_stored_rows:
             changes = checkpoint(_with_lapsed(winners.join(not_ours, key, "left_anti"), supplied, key))
             return [upsert(table, changes, withdrawn="lapsed") for table in (self.table, self.origins)]
 
         changes = checkpoint(_with_lapsed(winners, supplied, key))
-        restored = store.read(self.displaced, missing_ok=True).join(changes.where("lapsed"), key, "left_semi")
+        restored = store.lookup(self.displaced, touched).join(changes.where("lapsed"), key, "left_semi")
         rows = changes.join(restored, key, "left_anti").unionByName(
             restored.withColumn("lapsed", F.lit(False)), allowMissingColumns=True
         )
@@ -68,7 +65,6 @@ class SuppliedTable:
         ]
 
 
-def revised_rejects(store: Store, scope: DataFrame, current: DataFrame) -> Write:
-    """Replace the stored rejects that are ``among`` the scope by the ``current`` ones, which may be none."""
-    earlier = among(store.read(REJECTS, missing_ok=True), scope)
-    return upsert(REJECTS, _with_lapsed(current, earlier, REJECTS.key), withdrawn="lapsed")
+def revised(table: Table, earlier: DataFrame, current: DataFrame) -> Write:
+    """Replace the ``earlier`` rows of a table by the ``current`` ones, which may be none."""
+    return upsert(table, _with_lapsed(current, earlier, table.key), withdrawn="lapsed")

@@ -7,10 +7,10 @@ import pytest
 from furlong import Period, Store
 from furlong.expected import expected_sql
 from furlong.ingest import error_log, feed, loads, manifests, queries
-from furlong.ingest.rejects import REJECTS
+from furlong.ingest.rejects import FEED_REJECTS
 from furlong.schemas import ERROR_LOG, HORSE_RESULTS, LANDED_FEED, MEETINGS, RACE_LOADS, RACES, RUNNER_LOADS
 from tests.documents import feed_body
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql, write_tables
 
 GOOD = feed_body({"id": 1, "events": [{"id": 11}, {"id": 12}]}, {"id": 2})
 EMPTY_THEN_FULL = '{"data": {"meetingsGrouped": [{"group": "australia"}, {"group": "Australia", "meetings": [{}]}]}}'
@@ -19,6 +19,8 @@ EMPTY_THEN_FULL = '{"data": {"meetingsGrouped": [{"group": "australia"}, {"group
 RUNS = {
     "good": ([GOOD], 1, "loaded"),
     "cut short": ([GOOD[:-1]], 1, "bad_json"),
+    "white space after the object": ([f"{GOOD} \r\n"], 1, "loaded"),
+    "text after the object": ([GOOD + text for text in (',"end"] junk', "]", ",1", " {}", " x")], 5, "bad_json"),
     "errors beside data": ([feed_body({"id": 1}, errors=[{}])], 1, "api_errors"),
     "an empty list of errors": ([feed_body({"id": 1}, errors=[])], 1, "loaded"),
     "no body": ([None], 1, "group_missing"),
@@ -60,18 +62,31 @@ def test_a_verdict_counts_what_was_listed_or_names_the_groups_seen(verdicts):
 def test_replaying_the_feed_changes_nothing_and_rejects_read_back_as_log_lines(spark, awkward_dir):
     store = Store(spark, awkward_dir).sandbox()
     feed.load_feed(store)
-    first = {table.name: rows_of(store.read(table)) for table in (MEETINGS, RACES, REJECTS)}
+    first = {table.name: rows_of(store.read(table)) for table in (MEETINGS, RACES, FEED_REJECTS)}
     feed.load_feed(store)
-    for table in (MEETINGS, RACES, REJECTS):
+    for table in (MEETINGS, RACES, FEED_REJECTS):
         assert_same_rows(store.read(table), first[table.name])
 
-    log = store.read(REJECTS).selectExpr("0L AS line_id", "message AS line_text")
+    log = store.read(FEED_REJECTS).selectExpr("0L AS line_id", "message AS line_text")
     assert_same_rows(
         error_log.parse_failures(log).select("stage", "unit", "tries"),
-        store.read(REJECTS).select("stage", "unit", "tries"),
+        store.read(FEED_REJECTS).select("stage", "unit", "tries"),
     )
 
 
+def test_a_reject_quotes_the_errors_of_the_feed_until_a_higher_limit_loads_the_run(spark, tmp_path):
+    refused = feed_body({"id": 1}, errors=[{"message": "PersistedQueryNotFound", "path": []}, "busy"])
+    run = {"feed_date": date(2020, 1, 4), "landed_at": at(0)}
+    landed = [run | {"attempt": 5, "body": refused}, run | {"attempt": 6, "body": GOOD}]
+    store = Store(spark, write_tables(tmp_path, landed_feed=landed))
+    feed.load_feed(store)
+    [reject] = rows_of(store.read(FEED_REJECTS))
+    assert reject["message"] == 'Error on 2020-01-04 after 5 tries: api_errors ["PersistedQueryNotFound","busy"]'
+    assert store.read(RACES).isEmpty()
+    feed.load_feed(store, attempts=6)
+    assert store.read(RACES).count() == 2
+
+
 def test_a_load_keeps_to_its_period(spark, awkward_dir):
     runs = feed.validate_feed(Store(spark, awkward_dir).sandbox(), Period(date(2019, 7, 31), date(2019, 8, 1)))
     assert {row.feed_date for row in runs.collect()} == {date(2019, 7, 31), date(2019, 8, 1)}

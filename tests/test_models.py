@@ -9,7 +9,7 @@ import pytest
 
 from furlong import Store
 from furlong.expected import with_terms
-from furlong.models import queries, ratings, running_styles, win_probability, winning_time
+from furlong.models import queries, ratings, running_styles, value_bets, win_probability, winning_time
 from furlong.models.effects import ROLES
 from furlong.models.training import CUTOFF
 from furlong.schemas import HORSE_RESULTS, RAW_TABLES
@@ -103,6 +103,40 @@ def test_chances_are_equal_with_nothing_to_learn(spark, awkward_dir):
         assert [row["win_probability"] for row in field] == pytest.approx([1 / len(field)] * len(field))
 
 
+def test_each_season_is_bet_on_from_earlier_ones_and_settled(spark, sample_dir, tmp_path):
+    ledger = rows_of(value_bets.backtest(Store(spark, sample_dir).sandbox(), first_season=2022))
+    facts = ("race_id", "raw_number", "day", "season", "price", "won")
+    assert_same_rows(
+        *(
+            [{name: row[name] for name in facts} for row in rows]
+            for rows in (ledger, all_starts(sample_dir, "season >= 2022"))
+        )
+    )
+    races = list(grouped(ledger, "race_id", "day").values())
+    for field in races:
+        assert sum(row["win_probability"] for row in field) == pytest.approx(1, abs=1e-9)
+        for row in field:
+            assert row["stake"] == ((row["price"] or 0) * row["win_probability"] > 1)
+            assert row["returned"] == (
+                row["price"] / sum(own["won"] for own in field) if row["stake"] and row["won"] else 0
+            )
+        profit = sum(row["returned"] - row["stake"] for row in ledger if row["day"] <= field[0]["day"])
+        assert field[0]["profit_to_date"] == pytest.approx(profit)
+    decided = [field for field in races if sum(row["won"] for row in field) == 1]
+    loss = fmean(-math.log(row["win_probability"]) for field in decided for row in field if row["won"])
+    assert loss <= 0.97 * fmean(math.log(len(field)) for field in decided)
+
+    folder = tampered(
+        sample_dir, tmp_path, horse_results=lambda row, late: {"sp": "3"} | ({"finish_position": "1"} if late else {})
+    )
+    again = rows_of(value_bets.backtest(Store(spark, folder).sandbox(), first_season=2023))
+    chances = ("race_id", "raw_number", "win_probability")
+    own_season = (
+        [{name: row[name] for name in chances} for row in rows if row["season"] == 2023] for rows in (again, ledger)
+    )
+    assert_same_rows(*own_season, tolerance=1e-6)
+
+
 def test_winning_times_beat_a_constant_pace_and_ignore_later_times(spark, sample_dir, tmp_path):
     predicted = rows_of(queries.winning_time_model(spark, sample_dir))
     (training,) = run_sql(
@@ -158,6 +192,17 @@ def test_ratings_beat_the_training_mean_and_report_their_error(spark, sample_dir
     assert_same_rows(*[without(rows, "known_rating", "filled_rating") for rows in (again, imputed)], tolerance=1e-6)
 
 
+def test_ratings_on_another_scale_are_learnt_as_well(spark, sample_dir, tmp_path):
+    def raised(row: dict, _is_scored: bool) -> dict:
+        rating = row["rating"] or ""
+        return {"rating": str(int(rating) + 500) if rating.isdecimal() and int(rating) else None}
+
+    store = Store(spark, tampered(sample_dir, tmp_path, horse_results=raised))
+    ratings.impute_ratings(store)
+    [report] = rows_of(store.read(ratings.RATING_ERRORS))
+    assert report["mean_absolute_error"] <= 0.8 * report["error_of_training_mean"]
+
+
 def test_every_start_gets_a_finite_rating(spark, awkward_dir):
     imputed = rows_of(queries.impute_ratings(spark, awkward_dir))
     assert len(imputed) == len(read_rows(awkward_dir, "horse_results"))

@@ -3,16 +3,17 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from furlong import Store
 from furlong.audits import queries as audits
 from furlong.ingest import extract, pages, queries
-from furlong.ingest.page_layouts import DETAIL_LABELS, EXTRA_LABELS, GRID_LABELS, distinct_pages
-from furlong.ingest.rejects import REJECTS
+from furlong.ingest.page_layouts import DETAIL_LABELS, EXTRA_LABELS, GRID_LABELS, PAGE_KINDS, distinct_pages
+from furlong.ingest.rejects import all_rejects
 from furlong.schemas import HORSE_RESULTS, LANDED_PAGES, RACE_DETAILS
 from tests import slow_pages
 from tests.documents import detail_row, form_block, overview_block, result_block, result_table
-from tests.support import assert_same_rows, at, listed_races, rows_of, without, write_tables
+from tests.support import assert_same_rows, at, grouped, listed_races, rows_of, without, write_tables
 
 
 @pytest.mark.parametrize("kind", ["results", "overview", "form"])
@@ -43,9 +44,15 @@ def test_extras_are_carried_down_the_page(spark, data_dir):
             expected.append(page.key | carried | named)
     assert_same_rows(queries.carry_forward_form_extras(spark, data_dir), expected)
 
-    parsed = distinct_pages(Store(spark, data_dir).read(LANDED_PAGES), "form")
-    as_loaded = without(expected, "inherited")
-    assert_same_rows(extract.form_runners(parsed, carry_forward=True).select(*as_loaded[0]), as_loaded)
+    # Each form page stands in for all three pages of a run of its own, so the load meets every one of its names.
+    blocks = extract.named_runners(F.col("blocks"))
+    runs = distinct_pages(Store(spark, data_dir).read(LANDED_PAGES), "form").withColumns(
+        {"meeting_id": F.col("attempt"), **dict.fromkeys(PAGE_KINDS, blocks)}
+    )
+    last_of_name = grouped(without(expected, "inherited"), "race_id", "landed_at", "attempt", "name")
+    as_loaded = [rows[-1] | {"position": row["position"]} for rows in last_of_name.values() for row in rows]
+    merged = extract.merged_runners(runs, carry_forward=True).withColumnRenamed("meeting_id", "attempt")
+    assert_same_rows(merged.select(*as_loaded[0]), as_loaded)
 
 
 def test_labels_are_counted(spark, data_dir):
@@ -90,18 +97,34 @@ def test_unmatched_names_are_explained(spark, data_dir):
     assert_same_rows(audits.unmatched_runner_names(spark, data_dir), expected)
 
 
-def test_load_matches_brute_force_and_a_replay_without_broadcast_changes_nothing(spark, data_dir):
+def test_load_matches_brute_force_and_a_replay_changes_nothing(spark, data_dir):
     details, runners = slow_pages.load(data_dir, listed_races(data_dir))
     store = Store(spark, data_dir).sandbox()
     rejects = []
-    for broadcast_runs in (1_000_000, -1):
-        pages.load_pages(store, broadcast_runs=broadcast_runs)
+    for _ in range(2):
+        pages.load_pages(store)
         assert_same_rows(store.read(RACE_DETAILS), details)
         assert_same_rows(store.read(HORSE_RESULTS), without(runners, "landed_at"))
-        rejects.append(rows_of(store.read(REJECTS)))
+        rejects.append(rows_of(all_rejects(store)))
     assert_same_rows(*rejects)
 
 
+def test_only_the_chosen_pages_reach_the_parser(spark, tmp_path):
+    landed = [
+        {"race_id": str(race), "page_kind": kind, "landed_at": at(0), "attempt": attempt, "status": 200}
+        for race in range(1000)
+        for kind in PAGE_KINDS
+        for attempt in (1, 6)
+    ]
+    store = Store(spark, write_tables(tmp_path, landed_pages=landed))
+    runs = pages.fetched_kinds(store.read(LANDED_PAGES)).where("race_id % 5 = 0")
+    wanted = Counter(
+        int(row.race_id) % 5 == 0 and row.attempt == 1 for row in pages.parse_chosen(store, runs).collect()
+    )
+    assert wanted[True] == 600
+    assert wanted[False] < 0.02 * len(landed)
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory) -> Store:
     """A store after loading one hand-made race, and another whose form page never came."""
@@ -112,6 +135,8 @@ def loaded(spark, tmp_path_factory) -> Store:
         + detail_row("1st:", "")
         + result_block("7. St. Elmo", "2nd", margins, result_table("odds", ("SP", "4.60", "1.90")), sire="A x B x C")
         + result_block("8. Blue Gum", sire="<a>A</a> x <a>B</a>", trainer="<b>T:</b> Ann Oak", barrier="(12)")
+        + result_block("9. Bare Link").replace("<a>", "<a href=/horses/bare-link/>")
+        + result_block("10. Bare Root").replace("<a>", "<a class='x' href=/>")
         + result_block("First Unnumbered")
         + result_block("Second Unnumbered"),
         "overview": overview_block("7. St. Elmo", "60")
@@ -160,6 +185,8 @@ def runners(loaded) -> dict[str, dict]:
         pytest.param(
             "8", {"sire": "AxB", "dam": "", "trainer": "Ann Oak", "barrier": "12"}, id="joins stripped text nodes"
         ),
+        pytest.param("9", {"name": "Bare Link"}, id="reads a link whose unquoted address ends in a slash"),
+        pytest.param("10", {"name": "Bare Root"}, id="reads a link whose unquoted address is a slash"),
         pytest.param("", {"name": "Second Unnumbered"}, id="keeps the last unnumbered runner"),
     ],
 )
@@ -175,5 +202,5 @@ def test_absent_details_are_null_and_empty_ones_blank(loaded):
 
 def test_an_incomplete_run_writes_only_a_reject(loaded, runners):
     assert {row["race_id"] for row in runners.values()} == {"11"}
-    (reject,) = rows_of(loaded.read(REJECTS))
+    (reject,) = rows_of(all_rejects(loaded))
     assert reject["message"] == "Error on river/race-12 after 1 tries: no form page, status 429"

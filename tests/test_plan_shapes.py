@@ -11,7 +11,9 @@ from furlong.cleaning.races import clean_races
 from furlong.cleaning.runners import clean_runners
 from furlong.ingest import extract, feed, manifests, pages
 from furlong.ingest.page_layouts import distinct_pages
+from furlong.operators import balance
 from furlong.schemas import HORSE_RESULTS, LANDED_FEED, LANDED_PAGES, MEETINGS, RACE_DETAILS, RACES
+from furlong.sources.scratch import stage
 
 
 @pytest.fixture
@@ -66,6 +68,17 @@ def test_page_runs_are_judged_without_reading_html(read, plan_of):
     assert "GreaterThanOrEqual(date_utc,2015-01-01)" in plan
 
 
+def test_the_page_load_prunes_the_archive_and_merges_in_two_exchanges(spark, awkward_dir, read, plan_of, monkeypatch):
+    # An archive of any real size is not dealt out first.
+    monkeypatch.setattr(balance, "spread", lambda scan, key: scan)
+    runs = stage(pages.judge_runs(read(LANDED_PAGES), manifests.race_worklist(read(RACES), read(MEETINGS))))
+    parsed = pages.parse_chosen(Store(spark, awkward_dir), runs)
+    [pushed] = [line for line in re.findall("PushedFilters: .*", plan_of(parsed)) if "EqualTo(status,200)" in line]
+    assert all(f"{bound}ThanOrEqual({name}," in pushed for bound in ("Less", "Greater") for name in pages.RUN)
+    assert steps(plan_of(parsed)).index("BroadcastHashJoin") < steps(plan_of(parsed)).index("MapInArrow")
+    assert steps(plan_of(pages.runner_rows(pages.loaded_runs(stage(parsed), runs)))).count("Exchange") == 2
+
+
 def test_an_analysis_reads_only_the_columns_that_it_uses(spark, awkward_dir, plan_of):
     assert columns_read(
         plan_of(analytics.price_calibration(spark, awkward_dir))

@@ -11,12 +11,12 @@ from furlong.cleaning.runners import CLEAN_RUNNERS
 from furlong.cli import main
 from furlong.expected import expected_sql, with_terms
 from furlong.ingest import queries as ingest
-from furlong.ingest.rejects import REJECTS
+from furlong.ingest.rejects import FEED_REJECTS, all_rejects
 from furlong.plans import backfill, monthly_refresh, queries
 from furlong.plans.monthly_refresh import MONTHLY_RUNNERS
 from furlong.schemas import HORSE_RESULTS, MEETINGS, RAW_TABLES
 from tests import slow_pages
-from tests.documents import feed_body
+from tests.documents import feed_body, form_block, overview_block
 from tests.support import assert_same_rows, at, listed_races, read_rows, rows_of, run_sql, without, write_tables
 
 SUMMARY = """
@@ -53,7 +53,7 @@ def test_backfill_resumes_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch
         backfill.backfill(store)
     backfill.backfill(store)
     assert_same_rows(backfill.race_summary(store), slow_backfill(awkward_dir, tmp_path))
-    rejects = store.read(REJECTS).select(*REJECTS.key).collect()
+    rejects = all_rejects(store).select(*FEED_REJECTS.key).collect()
     assert len(rejects) == len(set(rejects))
     assert {reject.stage for reject in rejects} == {"feed", "pages"}
 
@@ -109,4 +109,49 @@ def test_commands_take_a_landed_file_to_a_query_result(spark, store, tmp_path):
     main([location, "query", "page_request_manifest", "--output", str(tmp_path / "result")])
     assert store.read(MEETINGS).count() == 1
     urls = sorted(row["url"] for row in rows_of(spark.read.parquet(str(tmp_path / "result"))))
-    assert [url.partition("/river/")[2] for url in urls] == ["plate/full-form", "plate/overview", "plate"]
+    assert urls == [
+        "https://racing.example/form-guide/gallops/river/plate/full-form",
+        "https://racing.example/form-guide/gallops/river/plate/overview",
+        "https://racing.example/results/gallops/river/plate",
+    ]
+
+
+def test_cards_come_from_the_latest_run_with_both_pages_of_a_race_still_to_run(spark, tmp_path):
+    def run(race_id: str, minute: int, attempt: int = 1, **html: str) -> list[dict]:
+        fetch = {"race_id": race_id, "landed_at": at(minute), "attempt": attempt, "status": 200}
+        return [fetch | {"page_kind": kind, "html": page} for kind, page in html.items()]
+
+    overview = overview_block(
+        "1. Gone", scratched=True
+    ) + overview_block("2. Blue Gum", "71") + overview_block("3. OAK", "-")
+    careers = [
+        ("2. Blue Gum", "1: 0-0-0", False),
+        ("2. Blue Gum", "9: 3-2-1", False),
+        ("2. Blue Gum", "", True),
+        ("3. Oak", "5: 0-0-0", False),
+    ]
+    form = "".join(
+        form_block(name, grid=[("Career", career)], scratched=scratched) for name, career, scratched in careers
+    )
+    other = {"overview": overview_block("1. Other"), "form": ""}
+    landed = 2 * run("open", 1, overview=overview, form=form) + run("open", 0, **other) + run("open", 1, 2, **other)
+    landed += run(
+        "open", 2, overview="", results=""
+    ) + run("open", 3, 6, **other) + run("run", 0, **other) + run("off", 0, **other)
+    folder = write_tables(
+        tmp_path,
+        meetings=[{"meeting_id": "1", "name": "River", "date_utc": "2031-01-04"}],
+        races=[
+            {"race_id": name, "meeting_id": "1", "is_abandoned": name == "off" or None}
+            for name in ("open", "run", "off")
+        ],
+        horse_results=[{"race_id": "run", "running_number": "1"}],
+        landed_pages=landed,
+    )
+    cards = queries.pre_race_cards(spark, folder)
+    shared = {"race_id": "open", "landed_at": at(1), "venue": "river", "field_size": 2}
+    expected = [
+        shared | {"position": 2, "name": "blue gum", "rating": 71.0, "form_found": True, "career_wins": 3},
+        shared | {"position": 3, "name": "oak", "rating": 0.0, "form_found": False, "career_wins": 0},
+    ]
+    assert_same_rows(cards.select(*expected[0]), expected)

@@ -4,8 +4,8 @@ import sqlite3
 from contextlib import closing
 from datetime import date
 
-from furlong.schemas import HORSE_RESULTS, LANDED_FEED, MEETINGS, RACES
-from furlong.sources import feed_files, raw_tables, sqlite
+from furlong.schemas import HORSE_RESULTS, LANDED_FEED, LANDED_PAGES, MEETINGS, RACES
+from furlong.sources import feed_files, page_files, raw_tables, sqlite
 from tests.support import at, rows_of
 
 
@@ -35,6 +35,32 @@ def test_every_landed_file_becomes_a_row_or_is_listed_as_skipped(store, tmp_path
     assert store.read(feed_files.SKIPPED_FILES).count() == 2
 
 
+def test_a_pages_own_bytes_decide_its_encoding_and_no_file_is_read_twice(store, tmp_path):
+    files = [
+        (b"", "utf-8", ""),
+        ("<p>é\r\n".encode(), "utf-8", "<p>é\r\n"),
+        ("\ufeff\ufeffé".encode(), "utf-8", "\ufeffé"),
+        ("\ufeff🙂".encode("utf-16le"), "utf-16le", "🙂"),
+        ("\ufeffé".encode("utf-16be") + b"\x00", "utf-16be", "é\ufffd"),
+        (b"\x80\x81\xe9", "windows-1252", "€\x81é"),
+    ]
+    folder = tmp_path / "landing" / "meeting=" / "race=a%2Fb+%C3%A9"
+    folder.mkdir(parents=True)
+    for attempt, (content, _, _) in enumerate(files):
+        (folder / f"form_20250902T000100.000000Z_{attempt}_{attempt or 'none'}.html").write_bytes(content)
+    (folder / "index.html").write_text("not a fetch")
+
+    receipts = rows_of(page_files.land_page_files(store, str(tmp_path / "landing")).orderBy("attempt"))
+    assert [(row["file_bytes"], row["encoding"], row["html_length"]) for row in receipts] == [
+        (len(content), encoding, len(html)) for content, encoding, html in files
+    ]
+    assert page_files.land_page_files(store, str(tmp_path / "landing")).isEmpty()
+    assert [tuple(row.values()) for row in rows_of(store.read(LANDED_PAGES).orderBy("attempt"))] == [
+        ("", "a/b é", "form", at(1), attempt, attempt or None, html) for attempt, (_, _, html) in enumerate(files)
+    ]
+    assert store.read(page_files.SKIPPED_FILES).count() == 1
+
+
 def make_database(path, script: str) -> bytes:
     with closing(sqlite3.connect(path)) as database:
         database.executescript(script)

@@ -1,5 +1,6 @@
 """Keyed writes: their rules, replays, and what a stop leaves behind."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from furlong import Store
 from furlong.schemas import Table, schema_of
 from furlong.sources import scratch
-from furlong.sources.store import insert_if_absent, replace, replace_partitions, upsert
+from furlong.sources.folders import Folder
+from furlong.sources.store import BUCKETS_SETTING, insert_if_absent, replace, replace_partitions, upsert
 from tests.support import frame
 
 PAIRS = Table("pairs", schema_of("key, value int"), ["key"])
 OTHER = Table("other", PAIRS.schema, PAIRS.key)
 BY_KEY = Table("by_key", PAIRS.schema, PAIRS.key, partitioned_by="key")
+BUCKETED = Table("bucketed", PAIRS.schema, PAIRS.key, clustered_by="key")
 
 
 @pytest.fixture
@@ -66,14 +69,16 @@ def test_no_write_touches_an_existing_file_or_an_earlier_reader(store, pairs):
     assert contents(store) == {"a": 2, "b": 2}
     assert dict(earlier.collect()) == {"a": 1}
     assert before.items() <= files(store).items()
-    assert [Path(folder).name for folder in store.superseded(PAIRS)] == ["0000000001-replace", "0000000002-upsert"]
+    unused = [Path(folder).name[:18] for folder in store.superseded(PAIRS)]
+    assert unused == ["0000000001-changes", "0000000001-replace"]
 
 
 def test_a_table_with_many_folders_is_compacted(store, pairs):
     store.max_folders = 2
     for value in range(3):
         store.commit(upsert(PAIRS, pairs(a=value)))
-    assert len(store.superseded(PAIRS)) == 3
+    [changes] = store.superseded(PAIRS)
+    assert len(list(Path(changes).iterdir())) == 3
     assert contents(store) == {"a": 2}
 
 
@@ -83,6 +88,55 @@ def test_replaced_partitions_can_become_empty(store, pairs):
     assert contents(store, BY_KEY) == {"a": 2, "c": 1, "d": 2}
 
 
+def test_one_key_is_written_read_and_compacted_in_its_own_bucket(spark, store, pairs):
+    stored = {f"k{number}": number for number in range(100)}
+    pairs(**stored).write.parquet(store.path("bucketed.parquet"))
+    store.commit(upsert(BUCKETED, pairs(k1=-1, k2=-2)))
+    assert dict(store.lookup(BUCKETED, pairs(k1=0, k3=0).select("key")).collect()) == {"k1": -1, "k3": 3}
+    store.compact(BUCKETED)
+    before = set(store.read(BUCKETED).inputFiles())
+    assert len(before) == store.buckets
+
+    spark.conf.set(BUCKETS_SETTING, 3)
+    reopened = Store(spark, store.folder.location)
+    reopened.commit(upsert(BUCKETED, pairs(k7=-7)))
+    spark.conf.unset(BUCKETS_SETTING)
+    assert len({Path(file).parent.name for file in store.lookup(BUCKETED, pairs(k7=0).select("key")).inputFiles()}) == 1
+    store.compact(BUCKETED)
+    assert len(before ^ set(store.read(BUCKETED).inputFiles())) == 2
+    assert contents(store, BUCKETED) == stored | {"k1": -1, "k2": -2, "k7": -7}
+    assert not any(
+        folder in file for folder in store.superseded(BUCKETED) for file in store.read(BUCKETED).inputFiles()
+    )
+
+
+def test_a_bucket_that_loses_its_last_row_stays_empty(store, pairs):
+    store.commit(replace(BUCKETED, pairs(a=1)))
+    store.commit(upsert(BUCKETED, pairs(a=0).withColumn("gone", F.lit(True)), withdrawn="gone"))
+    store.compact(BUCKETED)
+    assert contents(store, BUCKETED) == {}
+
+
+def test_writers_of_different_tables_do_not_collide(spark, store, pairs):
+    def write(table: Table) -> None:
+        for value in range(4):
+            Store(spark, store.folder.location).commit(upsert(table, pairs(a=value)))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, (PAIRS, OTHER, BUCKETED)))
+    assert contents(store) == contents(store, OTHER) == contents(store, BUCKETED) == {"a": 3}
+
+
+def test_a_reader_lists_neither_the_commits_nor_compacted_changes(spark, store, pairs, monkeypatch):
+    store.max_folders = 5
+    for value in range(13):
+        store.commit(upsert(PAIRS, pairs(a=value)))
+    names, listed = Folder.names, set()
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.update(names(folder)) or names(folder))
+    assert contents(Store(spark, store.folder.location)) == {"a": 12}
+    assert len(listed) == 6
+
+
 def test_a_sandbox_sees_the_store_but_does_not_change_it(store, pairs):
     store.commit(replace(PAIRS, pairs(a=1, b=1)))
     store.commit(upsert(PAIRS, pairs(a=2, b=2)))

@@ -1,6 +1,11 @@
 """Streams end where the batch jobs do, however rows are shuffled into batches, stopped and replayed."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,9 +13,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from furlong import Store
+from furlong.cli import main
 from furlong.expected import expected_sql
 from furlong.ingest import queries as ingest
-from furlong.ingest.rejects import REJECTS
+from furlong.ingest.rejects import all_rejects
+from furlong.period import FULL_HISTORY
 from furlong.schemas import HORSE_RESULTS, LANDED_FEED, LANDED_PAGES, MEETINGS, RACE_DETAILS, RACES, RUNNER_LOADS, Table
 from furlong.streaming import feed, monitors, pages, queries, runners
 from furlong.streaming.runner import landed_files, start
@@ -31,14 +38,19 @@ from tests.support import (
 
 
 class Landing:
-    """A landing folder that receives one file at a time, and a job that is restarted after each."""
+    """A landing folder that receives one file at a time, and a job that is restarted after each.
+
+    Each file looks 30 days older than the one before, as when a backlog is moved in with its timestamps.
+    """
 
     def __init__(self, store: Store, folder, table: Table, job):
         self.store, self.folder, self.table, self.job = store, folder / "landing", table, job
         self.folder.mkdir()
 
     def land(self, rows: list[dict]) -> None:
-        pq.write_table(as_arrow(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        number = len(list(self.folder.iterdir()))
+        pq.write_table(as_arrow(self.table, rows), self.folder / f"{number}.parquet")
+        os.utime(self.folder / f"{number}.parquet", (time.time() - number * 30 * 86_400,) * 2)
         self.resume()
 
     def resume(self) -> None:
@@ -75,20 +87,20 @@ def expected_rejects(data_dir: str, stage: str) -> list[dict]:
 
 
 def test_feed(streamed, awkward_dir):
-    store = streamed(LANDED_FEED, feed.stream_feed)
+    store = streamed(LANDED_FEED, partial(feed.stream_feed, period=FULL_HISTORY))
     assert_same_rows(store.read(MEETINGS), run_sql(awkward_dir, expected_sql(ingest.ingest_feed_meetings)))
     assert_same_rows(store.read(RACES), run_sql(awkward_dir, expected_sql(ingest.ingest_feed_races)))
     assert_same_rows(feed.streamed_races(store), run_sql(awkward_dir, expected_sql(queries.stream_feed_ingest)))
-    assert_same_rows(store.read(REJECTS), expected_rejects(awkward_dir, "feed"))
+    assert_same_rows(all_rejects(store), expected_rejects(awkward_dir, "feed"))
 
 
 def test_pages(streamed, awkward_dir):
-    store = streamed(LANDED_PAGES, pages.stream_pages)
+    store = streamed(LANDED_PAGES, partial(pages.stream_pages, period=FULL_HISTORY))
     details, loaded = slow_pages.load(awkward_dir, listed_races(awkward_dir))
     assert_same_rows(store.read(RACE_DETAILS), details)
     assert_same_rows(store.read(HORSE_RESULTS), without(loaded, "landed_at"))
     assert_same_rows(pages.STREAMED_RUNNERS.supplied_rows(store), [row for row in loaded if row["landed_at"]])
-    assert_same_rows(store.read(REJECTS), expected_rejects(awkward_dir, "pages"))
+    assert_same_rows(all_rejects(store), expected_rejects(awkward_dir, "pages"))
 
 
 def test_pages_in_one_batch(spark, sample_dir):
@@ -129,7 +141,7 @@ def test_a_late_lower_attempt_takes_back_what_the_higher_one_loaded(spark, tmp_p
     assert [row.race_id for row in store.read(RACES).collect()] == ["11"]
     landing.land([run | {"attempt": 1, "body": feed_body({"id": 1, "venue": None})}])
     assert store.read(RACES).isEmpty() and store.read(MEETINGS).isEmpty()
-    assert [row.reason for row in store.read(REJECTS).collect()] == ["null_object"]
+    assert [row.reason for row in all_rejects(store).collect()] == ["null_object"]
 
 
 def test_a_late_lower_attempt_puts_back_the_stored_runner(spark, tmp_path):
@@ -149,6 +161,46 @@ def test_a_late_lower_attempt_puts_back_the_stored_runner(spark, tmp_path):
     assert {row.name for row in store.read(HORSE_RESULTS).collect()} == {"Stored", "Right"}
 
 
+def test_the_live_streams_have_no_end_date_and_catch_up_on_what_had_to_wait(store, tmp_path):
+    body = feed_body({"id": 1, "meetingDateUtc": "2025-07-05", "events": [{"id": 11}]})
+    fetch = {"race_id": "11", "landed_at": at(0), "attempt": 1, "status": 200, "html": result_block("5. Late")}
+    landed = {
+        "feed": as_arrow(
+            LANDED_FEED, [{"feed_date": date(2025, 7, 5), "landed_at": at(0), "attempt": 1, "body": body}]
+        ),
+        "pages": as_arrow(LANDED_PAGES, [fetch | {"page_kind": kind} for kind in ("results", "overview", "form")]),
+    }
+    for job, rows in landed.items():
+        pq.write_to_dataset(rows, tmp_path / job)
+
+    def stream(job: str, *options: str) -> None:
+        main([store.folder.location, "stream", job, str(tmp_path / job), *options])
+
+    with ThreadPoolExecutor() as both_at_once:
+        list(both_at_once.map(lambda job: stream(job, "--end", "2025-06-30"), landed))
+    assert store.read(RACES).isEmpty() and store.read(HORSE_RESULTS).isEmpty()
+    stream("feed")
+    stream("pages")
+    assert [
+        (row.meeting_id, row.race_id, row.name) for row in store.read(HORSE_RESULTS).collect()
+    ] == [("1", "11", "Late")]
+    assert store.read(feed.WAITING_RUNS).isEmpty() and store.read(pages.WAITING_RACES).isEmpty()
+
+
+def test_a_batch_of_one_race_reads_and_writes_one_bucket_of_each_table(spark, tmp_path, monkeypatch):
+    stored = [{"race_id": f"{number}01", "running_number": "1", "trainer": f"t{number}"} for number in range(60)]
+    store = Store(spark, write_tables(tmp_path / "tables", horse_results=stored))
+    lookup, read = store.lookup, set()
+    monkeypatch.setattr(store, "lookup", lambda *keys: read.update(lookup(*keys).inputFiles()) or lookup(*keys))
+    landing = Landing(store, tmp_path, RUNNER_LOADS, runners.stream_trainer_totals)
+    landing.land([stored[7] | {"load_id": 1, "landed_at": at(0), "finish_position": "1st"}])
+    for table in (runners.COUNTED_STARTS, runners.TRAINER_TOTALS):
+        home = Path(store.path(table.name))
+        assert len(list(home.glob("*-replace-*/part=*"))) == store.buckets
+        [written] = home.glob("*-changes/*/part=*")
+        assert [Path(file).parent.name for file in read if f"/{table.name}/" in file] == [written.name]
+
+
 def test_a_trainer_who_loses_the_only_runner_leaves_the_totals(spark, tmp_path):
     stored = {"race_id": "11", "running_number": "5", "trainer": "Ann Oak", "finish_position": "1st"}
     store = Store(spark, write_tables(tmp_path / "tables", horse_results=[stored]))
