@@ -25,13 +25,12 @@ _SYMBOLS = list(b"#*$%&|<>")
 _PUNCTUATION = list(b"!\"'(),-./:;?")
 _SPACES = list(b" \t\n\v\f\r")
 
-# What the forest sees: shares that do not depend on the length of a text.
+# What the forest sees: shares, since length alone is no anomaly. Repeated sequences have a fixed rule instead.
 _FEATURES = (
     ("word_chars", "n_words"),
     ("n_symbols", "n_words"),
     ("n_symbols", "word_chars"),
     ("n_dup_lines", "n_lines"),
-    ("n_repeat_words", "n_words"),
     ("n_distinct_words", "n_words"),
     ("n_doubled_words", "n_words"),
     ("n_capitals", "word_chars"),
@@ -138,10 +137,11 @@ class IsolationForest:
         return 2 ** (-total / len(self.splits) / self.usual_length)
 
 
-def fit_forest(statistics: DataFrame, trees: int = 200, tree_rows: int = 256) -> IsolationForest:
+def fit_forest(statistics: DataFrame, trees: int = 400, tree_rows: int = 32) -> IsolationForest:
     """Grow each tree on ``tree_rows`` of at most ``trees * tree_rows`` documents that pass the fixed rules.
 
-    Documents with the same statistics count once, so that a flood of copies cannot pass for normal.
+    Junk comes in clusters, whose members would mask each other in a large sample, so trees are small. For the same
+    reason documents with the same statistics count once.
     """
     passed = statistics.where("NOT base_failed").select(_features().alias("point")).distinct()
     drawn = passed.orderBy(F.xxhash64("point")).limit(trees * tree_rows).toArrow()["point"].combine_chunks()
@@ -174,7 +174,7 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> float:
     return math.inf if best[-1] == len(costs) else float(best[len(best) // 2] / _GRID)
 
 
-def apply_quality_rules(documents: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256) -> DataFrame:
+def apply_quality_rules(documents: DataFrame, labels: DataFrame, trees: int = 400, tree_rows: int = 32) -> DataFrame:
     """Replace ``text`` by its ``rule_statistics``, its ``anomaly`` and the verdict ``kept``. Texts are read once.
 
     ``labels (doc_id, quality)`` calibrate the threshold; null ids and labels are ignored, and conflicting ones
