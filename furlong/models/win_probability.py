@@ -63,8 +63,11 @@ def with_odds(cards: DataFrame, model: LogisticRegressionModel | None) -> DataFr
     """Each start's ``odds`` of winning in place of its features; without a model, all are equal."""
     if model is None:
         return cards.select(*_CARD, F.lit(1.0).alias("odds"))
-    log_odds = F.greatest(F.least(vector_to_array("rawPrediction")[1], F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-    return model.transform(cards).select(*_CARD, F.exp(log_odds).alias("odds"))
+    # A freshly fitted model holds on to its session, so its own ``transform`` cannot be sent to a task.
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    held = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+    return cards.select(*_CARD, F.exp(held).alias("odds"))
 
 
 def as_chances(rated: DataFrame, race: Sequence[str]) -> DataFrame:
