@@ -49,7 +49,9 @@ def _byte_spellings() -> list[str]:
 class Vocabulary:
     """A byte-level BPE vocabulary that marks word ends, lower-cases and drops white space."""
 
+    # Each id's token as the vocabulary spells it, and as the bytes that it stands for.
     tokens: pa.Array
+    token_bytes: pa.Array
     special: dict[str, int]
     piece_pattern: str
     # The symbol of each byte inside a piece (row 0) and at its end (row 1).
@@ -83,13 +85,17 @@ class Vocabulary:
             raise ValueError(f"{name} has a merge that comes before the merge of one of its parts")
         special = {token["content"]: token["id"] for token in described["added_tokens"]}
         by_id = {number: token for token, number in (ids | special).items()}
+        tokens, word_end = [by_id[number] for number in range(len(by_id))], model["end_of_word_suffix"]
+        as_latin_1 = {ord(spelling): byte for byte, spelling in enumerate(_byte_spellings())}
         return cls(
-            tokens=pa.array([by_id.get(number) for number in range(max(by_id) + 1)]),
+            tokens=pa.array(tokens),
+            token_bytes=pa.array(
+                [own.replace(word_end, " ").translate(as_latin_1).encode("latin-1") for own in tokens]
+            ),
             special=special,
             piece_pattern=steps[0]["pattern"]["Regex"],
             byte_symbols=np.array(
-                [[ids[byte + suffix] for byte in _byte_spellings()] for suffix in ("", model["end_of_word_suffix"])],
-                dtype=np.int32,
+                [[ids[byte + suffix] for byte in _byte_spellings()] for suffix in ("", word_end)], dtype=np.int32
             ),
             merges=merges,
         )
@@ -209,9 +215,12 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, ids)
 
 
-def decode_ids(ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+def decode_ids(ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, as_text: bool = False) -> pa.Array:
     known = (ids >= 0) & (ids < len(vocabulary.tokens))
-    tokens = pa.ListArray.from_arrays(bounds_of(known)[bounds], vocabulary.tokens.take(ids[known]))
+    spellings = vocabulary.token_bytes if as_text else vocabulary.tokens
+    tokens = pa.ListArray.from_arrays(bounds_of(known)[bounds], spellings.take(ids[known]))
+    if as_text:
+        return pa.array([text.decode(errors="replace").rstrip(" ") for text in as_objects(pc.binary_join(tokens, b""))])
     return pc.binary_join(tokens, " ")
 
 
@@ -235,19 +244,20 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, d
     return with_fields(documents, by_chunk(tokenize, fields, text_bytes(), limit=_INDEX_BYTES))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: Vocabulary, as_text: bool = False) -> DataFrame:
     """Add ``decoded``: the tokens of ``token_ids``, in either form, with their word-end marks and spaces between.
 
-    Null and unknown ids are skipped, and a null list decodes as empty.
+    With ``as_text`` it is the normalised text instead, with one space between pieces. Null and unknown ids are
+    skipped, and a null list decodes as empty.
     """
 
     def from_packed(packed: pa.Array) -> list[pa.Array]:
         data, bounds = flat_bytes(packed)
-        return [decode_ids(np.frombuffer(data, "<u4"), bounds // 4, vocabulary)]
+        return [decode_ids(np.frombuffer(data, "<u4"), bounds // 4, vocabulary, as_text)]
 
     def from_lists(lists: pa.Array) -> list[pa.Array]:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        return [decode_ids(ids, bounds_of(lists.value_lengths().to_numpy()), vocabulary)]
+        return [decode_ids(ids, bounds_of(lists.value_lengths().to_numpy()), vocabulary, as_text)]
 
     if encoded.select("token_ids").schema[0].dataType == BinaryType():
         decoded = by_chunk(from_packed, "decoded string", F.coalesce("token_ids", F.lit(b"")))

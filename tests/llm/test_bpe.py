@@ -59,6 +59,12 @@ def test_a_table_is_encoded_and_decoded(spark, vocabulary, library, packed):
         assert (row["n_tokens"], row["decoded"]) == (len(ids), library.decode(ids, skip_special_tokens=False))
 
 
+def test_ids_decode_back_to_the_normalised_text(spark, vocabulary):
+    encoded = bpe.encode(documents(spark, ["Don't\tSTOP,  cafe\u0301 漢字🙂 42</w>", None]), vocabulary, packed=True)
+    texts = [row["decoded"] for row in in_order(bpe.decode(encoded, vocabulary, as_text=True))]
+    assert texts == ["don 't stop , café 漢字 🙂 4 2 </ w >", ""]
+
+
 def test_null_and_unknown_ids_are_skipped(spark, vocabulary, library):
     lists = spark.sql("SELECT * FROM VALUES (0, array(320, NULL, -1, 99999, 49407)), (1, NULL) AS t(place, token_ids)")
     wanted = [library.decode([320, 99999, 49407], skip_special_tokens=False), ""]

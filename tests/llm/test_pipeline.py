@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from furlong.llm import bpe
+from furlong.llm.inputs import word_vocabulary
 from tests.llm.corpus import ODD_TEXTS, benchmark, documents, in_order, labels, prose, with_clashes
 from tests.support import read_rows
 
@@ -40,7 +42,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, keyed, corpus_dir, t
     assert "jo@" not in personal["text"] and "May 1, 1980" not in personal["text"]
     assert personal["n_chars"] == len(personal["text"])
     for row in [*clean, personal]:
-        assert row["n_tokens"] == len(row["token_ids"])
+        assert row["n_tokens"] == len(row["token_ids"]) == len(row["decoded"].split(" "))
+    for row in in_order(bpe.decode(docs, word_vocabulary(), as_text=True)):
         assert row["decoded"].replace("</w>", "").replace(" ", "") == row["text"].lower().replace(" ", "")
 
 
