@@ -54,7 +54,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``decoded``, the text as the model will see it."""
+    """Add ``token_ids``, ``n_tokens`` and ``decoded``, the tokens as the vocabulary spells them."""
     return bpe.encode(on_every_core(docs), word_vocabulary(), decoded=True)
 
 
