@@ -187,9 +187,8 @@ def _verified(candidates: DataFrame, passages: DataFrame, items: DataFrame, thre
     pair = ["passage", "start", "item", "window_weight"]
     inside = F.explode(F.slice("hits.shingle", F.col("first") + 1, F.col("last") - F.col("first")))
     held = candidates.join(passages, "passage").select(*pair, inside.alias("shingle")).groupBy(*pair, "shingle").count()
-    shared = held.join(items, ["item", "shingle"]).groupBy(*pair).agg(
-        F.expr("sum(least(count, repeats) * weight) AS both")
-    )
+    in_both = F.expr("sum(least(count, repeats) * weight) AS both")
+    shared = held.join(items, ["item", "shingle"]).groupBy(*pair).agg(in_both)
     whole = items.groupBy("item").agg(F.expr("sum(repeats * weight) AS item_weight"))
     scored = shared.join(whole, "item").withColumn("similarity", F.expr("both / (item_weight + window_weight - both)"))
     return scored.where(F.col("similarity") >= threshold).select("passage", "start", "item", "similarity")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.batches import bounds_of, by_chunk, ranges
-from furlong.llm.frames import text_bytes, with_fields, with_quality
+from furlong.llm.frames import settle, text_bytes, with_fields, with_quality
+from furlong.sources.scratch import scratch_scope
 
 # Documents that score this much are kept: losing good text costs more than keeping some poor text.
 ACCEPTED_SCORE = 0.3
@@ -143,11 +144,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     """Whole labelled texts, drawn by a hash of their id, up to ``max_rows`` rows and ``max_bytes`` in all."""
     draw = F.xxhash64("doc_id")
     ids = with_quality(documents.select("doc_id").distinct(), labels).orderBy(draw, "doc_id").limit(max_rows)
-    texts = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(ids), "doc_id").distinct()
-    # One outsized text must not use up the whole allowance.
-    drawn = texts.where(F.length("text") <= max_bytes // 8).orderBy(draw, "text").limit(max_rows)
-    used = F.sum(F.length("text")).over(Window.orderBy(draw, "text"))
-    return drawn.withColumn("used", used).where(F.col("used") <= max_bytes).select("text", "quality").toArrow()
+    drawn = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(ids), "doc_id").distinct()
+    with scratch_scope():
+        texts = settle(drawn.select("text", "quality", F.struct(draw, F.xxhash64("text")).alias("turn")))
+        # One outsized text must not use up the whole allowance.
+        sizes = texts.select("turn", F.length("text").alias("size")).where(F.col("size") <= max_bytes // 8)
+        used = sizes.orderBy("turn").limit(max_rows).withColumn("used", F.sum("size").over(Window.orderBy("turn")))
+        sample = texts.join(F.broadcast(used.where(F.col("used") <= max_bytes)), "turn")
+        return sample.select("text", "quality").toArrow().sort_by([("text", "ascending"), ("quality", "ascending")])
 
 
 def train_classifier(

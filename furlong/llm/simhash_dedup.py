@@ -99,9 +99,8 @@ def close_pairs(fingerprints: DataFrame, radius: int = 2, cell_size: int = 48) -
     crowded, links = fingerprints.select("fingerprint").distinct().withColumn("cell", F.lit(0).cast("long")), []
     for depth in count():
         pivots = _pivots(families, depth)
-        placed = crowded.withColumn("distances", _distances(pivots)).select(
-            "fingerprint", _cells(families).alias("cell")
-        )
+        measured = crowded.withColumn("distances", _distances(pivots))
+        placed = measured.select("fingerprint", _cells(families).alias("cell"))
         sizes = placed.groupBy("cell").count().where("count > 1")
         # Once the families have told every bit apart, a cell leaves only a few bits free and cannot be large.
         divisible = radius > 0 and families ** (depth + 1) < _BITS
