@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from furlong.operators.balance import attach
 from furlong.sources.scratch import stage
 
-# A ladder's entries are compared with this many horses of a large field in one go, and with the others elsewhere.
+# A large field climbs its ladders in blocks of this many horses, which spread over the tasks.
 _HORSES_PER_BLOCK = 1000
 
 
@@ -50,15 +50,11 @@ def horses_beaten(placed: DataFrame, block_size: int = _HORSES_PER_BLOCK) -> Dat
     in_blocks = entries.where("NOT is_largest").withColumn("block", F.expr("number % blocks"))
     for_blocks = ladders.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
     # Both sides are small beside their product, which only a shuffle spreads over the tasks.
-    met = in_blocks.repartition(placed.sparkSession.sparkContext.defaultParallelism, "race_id", "block").join(
-        for_blocks, ["race_id", "block"]
-    )
-    elsewhere = _with_rung(met.where("places[0] > place")).groupBy("number", "word").agg(
-        F.expr("bit_or(rung) AS beaten")
-    )
+    dealt = in_blocks.repartition(placed.sparkSession.sparkContext.defaultParallelism, "race_id", "block")
+    met = _with_rung(dealt.join(for_blocks, ["race_id", "block"]).where("places[0] > place"))
+    elsewhere = met.groupBy("number", "word").agg(F.expr("bit_or(rung) AS beaten"))
     in_largest = attach(elsewhere, horses.select("number", "largest.race_id", "largest.place"), "number")
     compared = _with_rung(attach(in_largest, ladders, ["race_id", "word"], "left"))
     further = compared.groupBy("number").agg(F.expr("sum(bit_count(beaten & ~rung)) AS further"))
-    return horses.join(further, "number", "left").selectExpr(
-        "horse", "largest.behind + nvl(further, 0) AS horses_beaten"
-    )
+    counted = horses.join(further, "number", "left")
+    return counted.selectExpr("horse", "largest.behind + coalesce(further, 0) AS horses_beaten")

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from furlong.operators import balance
 from furlong.operators.precedence import keep_last
+from furlong.operators.reshape import union_all
 from furlong.schemas import Table, schema_of
 from furlong.sources.folders import Folder
 from furlong.sources.scratch import scratch_folder
@@ -132,9 +133,9 @@ class Store:
         Pass ``spread`` ahead of costly per-row work, to have a small table occupy every core. Pass some keys as
         ``near`` to leave out the buckets that hold none of them.
         """
-        if not missing_ok and not self.has(table):
-            raise FileNotFoundError(f"No table {table.name} in {self.folder.location}")
         pieces, wanted = self._pieces(table), None
+        if not (pieces or missing_ok or self.has(table)):
+            raise FileNotFoundError(f"No table {table.name} in {self.folder.location}")
         if near is not None and any(piece.partition for piece in pieces):
             wanted = {row[0] for row in near.select(self._partition(table)).distinct().collect()}
         return self._rows(table, pieces, wanted, spread)
@@ -150,14 +151,15 @@ class Store:
         if not writes:
             return
         (self.folder / "_buckets" / str(self.buckets)).create()
-        commit = uuid.uuid4().hex
+        commit, histories = uuid.uuid4().hex, [self._versions(write.table) for write in writes]
         in_this_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(len(writes)) as pool:
-            for running in [pool.submit(in_this_job_group(self._write), write, commit) for write in writes]:
+            jobs = zip(writes, histories, strict=True)
+            for running in [pool.submit(in_this_job_group(self._write), commit, *job) for job in jobs]:
                 running.result()
         (self.folder / "_commits").create_marker(commit)
-        for write in writes:
-            if sum(version.kind in _CHANGES for version in self._versions(write.table)) > self.max_folders:
+        for write, versions in zip(writes, histories, strict=True):
+            if write.kind in _CHANGES and sum(version.kind in _CHANGES for version in versions) >= self.max_folders:
                 self.compact(write.table)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -180,9 +182,10 @@ class Store:
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to expire."""
-        home, latest = self.folder / table.name, _last_rewrite(self._versions(table))
-        live = [piece.folder.location for piece in self._pieces(table)]
-        older = [(home / name).location for name in home.names() if int(name.partition("-")[0]) < latest]
+        home, versions = self.folder / table.name, self._versions(table)
+        # The last whole table stays even if all its partitions are rewritten, since it is what hides plain Parquet.
+        live = [piece.folder.location for piece in [*versions[:1], *self._pieces(table)]]
+        older = [(home / name).location for name in _numbered(home) if int(name[:10]) < _last_rewrite(versions)]
         return [location for location in older if not any(used.startswith(location) for used in live)]
 
     def _partition(self, table: Table) -> Column:
@@ -190,9 +193,9 @@ class Store:
             return F.expr(f"string(pmod(xxhash64({table.clustered_by}), {self.buckets}))")
         return F.col(table.partitioned_by)
 
-    def _write(self, write: Write, commit: str) -> None:
+    def _write(self, commit: str, write: Write, versions: Sequence[_Version]) -> None:
         table, rows, kind = write.table, write.rows, write.kind
-        versions, home = self._versions(table), self.folder / table.name
+        home = self.folder / table.name
         number = versions[-1].number + 1 if versions else 1
         if write.skips_stored_keys and versions:
             rows = rows.join(self.read(table, near=rows), table.key, "left_anti").to(table.schema)
@@ -201,51 +204,58 @@ class Store:
         if kind in _CHANGES:
             rows, home = rows.withColumn("_commit", F.lit(f"{number:010d}")), self._changes_folder(table, versions)
         elif kind == "partitions":
-            pending = {
-                piece.partition for piece in self._pieces(table) if piece.kind in _CHANGES or not piece.partition
-            }
-            if not pending <= set(write.partitions):
+            unfolded = [piece for piece in self._pieces(table) if piece.kind in _CHANGES or not piece.partition]
+            if any(piece.partition not in write.partitions for piece in unfolded):
                 raise ValueError(f"Compact {table.name} before replacing some of its partitions")
         target = home / f"{number:010d}-{kind}-{commit}"
         if not table.is_partitioned:
             rows.write.parquet(target.location)
             return
         rows = rows.withColumn("part", self._partition(table))
-        # Rebalancing gives a small bucket one file and splits a large one over as many tasks as it needs.
-        (
-            rows.hint("rebalance", "part") if table.clustered_by else rows
-        ).write.parquet(target.location, partitionBy="part")
+        if table.clustered_by:
+            # Rebalancing gives a small bucket one file and splits a large one over as many tasks as it needs.
+            rows = rows.hint("rebalance", "part")
+        rows.write.parquet(target.location, partitionBy="part")
         for emptied in {f"part={value}" for value in write.partitions} - set(target.names()):
             (target / emptied).create()
 
+    def _scan(self, schema: StructType, pieces: Sequence[_Piece], in_wanted: Column | None = None) -> DataFrame:
+        """``in_wanted`` narrows down the folders that hold rows of any partition."""
+        whole = [piece.folder.location for piece in pieces if not piece.partition]
+        parts = [piece.folder.location for piece in pieces if piece.partition]
+        scans = [self.spark.read.schema(schema).parquet(*parts, recursiveFileLookup=True)] if parts else []
+        if whole or not parts:
+            rows = self.spark.read.schema(schema).parquet(*whole)
+            scans.append(rows if in_wanted is None else rows.where(in_wanted))
+        return union_all(scans)
+
     def _rows(
         self, table: Table, pieces: Sequence[_Piece], wanted: Collection[str] | None = None, spread: bool = False
     ) -> DataFrame:
         """The rows of the ``wanted`` partitions, or of all. Only partitions with upserts go through a join."""
-
-        def scan(chosen: Sequence[_Piece], schema: StructType = table.schema, spread: bool = spread) -> DataFrame:
-            reader = self.spark.read.schema(schema).option("recursiveFileLookup", any(own.partition for own in chosen))
-            rows = reader.parquet(*[piece.folder.location for piece in chosen])
-            if wanted is not None and not all(piece.partition for piece in chosen):
-                rows = rows.where(self._partition(table).isin(*wanted))
+        upserted, settled, changes = set(), [], []
+        for piece in reversed(pieces):
+            if wanted is None or piece.partition is None or piece.partition in wanted:
+                if piece.kind == "upsert":
+                    upserted.add(piece.partition)
+                (changes if piece.partition in upserted else settled).append(piece)
+
+        def scan(chosen: Sequence[_Piece]) -> DataFrame:
+            rows = self._scan(table.schema, chosen, None if wanted is None else self._partition(table).isin(*wanted))
             return balance.spread(rows, table.key) if spread else rows
 
-        pieces = [piece for piece in pieces if wanted is None or piece.partition in {None, *wanted}]
-        upserted = {piece.partition for piece in pieces if piece.kind == "upsert"}
-        if not upserted:
-            return scan(pieces)
-        contested = [piece for piece in pieces if piece.partition is None or piece.partition in upserted]
-        changes = [piece for piece in contested if piece.kind in _CHANGES]
-        changed = scan(changes, schema_of(table.schema, "_withdrawn boolean, _commit"), spread=False)
+        if not changes:
+            return scan(settled)
+        changed = self._scan(schema_of(table.schema, "_withdrawn boolean, _commit"), changes)
         latest = keep_last(changed, table.key, ["_commit"]) if len(changes) > len(upserted) else changed
-        standing = scan(
-            [piece for piece in contested if piece.kind not in _CHANGES]
-        ).join(changed, table.key, "left_anti")
-        merged = standing.to(table.schema).union(latest.where("_withdrawn IS NOT TRUE").to(table.schema))
-        others = [piece for piece in pieces if piece.partition and piece.partition not in upserted]
-        return merged.union(scan(others)) if others else merged
+        contested = scan([piece for piece in settled if piece.partition is None or piece.partition in upserted])
+        parts = [contested.join(changed, table.key, "left_anti"), latest.where("_withdrawn IS NOT TRUE")]
+        if others := [piece for piece in settled if piece.partition and piece.partition not in upserted]:
+            parts.append(scan(others))
+        return union_all(part.to(table.schema) for part in parts)
 
     def _pieces(self, table: Table) -> list[_Piece]:
+        """The folders that hold the table's rows, newest first."""
         pieces, rewritten = [], set()
         for number, kind, folder in reversed(self._versions(table)):
             if not (number and table.is_partitioned):
@@ -263,7 +273,7 @@ class Store:
 
     def _committed(self, folder: Folder) -> list[_Version]:
         versions = []
-        for name in folder.names():
+        for name in _numbered(folder):
             if not name.endswith("-changes"):
                 number, kind, commit = name.split("-")
                 if commit in self._commits or (self.folder / "_commits" / commit).exists():
@@ -284,6 +294,10 @@ class Store:
         return versions + self._committed(self._changes_folder(table, versions))
 
 
+def _numbered(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name[:10].isdigit()]
+
+
 def _last_rewrite(versions: Sequence[_Version]) -> int:
     return max((version.number for version in versions if version.kind not in _CHANGES), default=0)
 
