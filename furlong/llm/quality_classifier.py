@@ -23,7 +23,7 @@ ACCEPTED_SCORE = 0.3
 
 _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 8, 5, 32, 24
 
-# Chunks overlap by one byte less than a filter is wide, so every position is filtered exactly once.
+# Chunks overlap by one byte less than a filter is wide, so that no position is missed.
 _STRIDE = 192
 _CHUNK = _STRIDE + _KERNEL - 1
 
@@ -34,12 +34,16 @@ _CHUNKS_AT_ONCE = 16
 
 
 def _chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The chunks of all texts, one per row, and how many each text has. An empty text has one, of padding."""
-    counts = np.array([max(1, -(-len(text) // _STRIDE)) for text in texts])
-    sizes = counts * _STRIDE + _KERNEL - 1
-    padded = b"".join(text.ljust(size, _PADDING) for text, size in zip(texts, sizes.tolist(), strict=True))
-    starts = np.repeat(bounds_of(sizes)[:-1], counts) + _STRIDE * ranges(np.zeros_like(counts), counts)
-    return sliding_window_view(np.frombuffer(padded, np.uint8), _CHUNK)[starts], counts
+    """The chunks of all texts, one per row, and how many each text has.
+
+    The last chunk ends where its text does, since a chunk of mostly padding would look like repeated text.
+    """
+    padded = [text.ljust(_CHUNK, _PADDING) for text in texts]
+    bounds = bounds_of(np.array([len(text) for text in padded]))
+    counts = 1 - (np.diff(bounds) - _CHUNK) // -_STRIDE
+    starts = np.repeat(bounds[:-1], counts) + _STRIDE * ranges(np.zeros_like(counts), counts)
+    starts = np.minimum(starts, np.repeat(bounds[1:] - _CHUNK, counts))
+    return sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), _CHUNK)[starts], counts
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from furlong.llm.quality_classifier import ByteNetwork, fit_network, labelled_sa
 from furlong.llm.quality_rules import IsolationForest, apply_quality_rules, calibrate, rule_statistics
 from tests.llm import slow
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, labels, prose
+from tests.support import read_rows
 
 
 def spam(seed: int, words: int) -> str:
@@ -65,13 +67,16 @@ def test_without_labels_every_score_is_one_half(spark):
     assert {row["score"] for row in in_order(scored)} == {0.5}
 
 
-def test_the_classifier_is_accurate_on_held_out_labels(spark, sample_dir, sample_texts, sample_quality):
-    rows = in_order(queries.quality_classifier(spark, sample_dir), "doc_id")
-    assert len(rows) == len(sample_texts)
+def test_the_classifier_is_accurate_on_held_out_labels(spark, sample_dir):
+    """On the largest sample, since the others hold out too few poor documents to measure a share."""
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    sample_quality = {row["doc_id"]: row["quality"] for row in read_rows(data_dir, "labels")}
+    rows = in_order(queries.quality_classifier(spark, data_dir), "doc_id")
+    assert len(rows) == len(read_rows(data_dir, "documents"))
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
-    for quality, share in ((0, 0.85), (1, 0.97)):
+    for quality, share in ((0, 0.9), (1, 0.99)):
         own = [row["predicted"] for row in rows if row["held_out"] and sample_quality.get(row["doc_id"]) == quality]
         assert own.count(quality) >= share * len(own) > 0
 
