@@ -99,7 +99,7 @@ def passes_luhn(digits: str) -> bool:
 
 
 def _is_card(digits: str) -> bool:
-    return digits[0] in "23456" and passes_luhn(digits)
+    return int(digits) > 0 and passes_luhn(digits)
 
 
 def _is_iban(symbols: str) -> bool:
@@ -144,6 +144,9 @@ def _phone(value: str, cipher: Feistel) -> str | None:
     if national.startswith("+"):
         return _respell(value, cipher, "phone", kept=3)
     permuted = _respell(national, cipher, "phone", valid=_is_american_phone)
+    if not permuted and value[0] in "+(":
+        # Plainly written as a phone number, though its codes are not assigned: it maps to another such number.
+        permuted = _respell(national, cipher, "phone", valid=lambda digits: not _is_american_phone(digits))
     return permuted and value.removesuffix(national) + permuted
 
 

@@ -23,6 +23,7 @@ VALUES = {
     "078-05-1120": "ssn",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
+    "+1 (017) 555-0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.44": "ip_address",
     "Jo.Doe7@Example.com": "email",
