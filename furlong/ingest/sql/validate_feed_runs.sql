@@ -1,2 +1,2 @@
-SELECT * EXCLUDE (meetings, events), len(meetings)::INT AS meeting_count, len(events)::INT AS race_count
+SELECT * EXCLUDE (errors, meetings, events), len(meetings)::INT AS meeting_count, len(events)::INT AS race_count
 FROM feed_runs
