@@ -19,6 +19,9 @@ from furlong.sources.scratch import stage, stage_with_totals
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 _BATCHES_AT_ONCE = 100
 
+# Tasks get fewer as the graph shrinks, since a task with only a few scattered edges has no paths to shorten.
+_EDGES_PER_TASK = 100_000
+
 
 def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     """Equivalent edges that tie each node straight to the lowest-hashed node that ``edges`` connect it to."""
@@ -36,8 +39,8 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"a": encoded.dictionary, "b": encoded.dictionary.take(root)})
 
 
-def _towards_lower_hashes(edges: DataFrame, seed: int) -> DataFrame:
-    """The same connections as edges whose end ``b`` has the lower hash."""
+def _towards_lower_hashes(edges: DataFrame, seed: int, tasks: int | None) -> DataFrame:
+    """The same connections as edges whose end ``b`` has the lower hash, made by at most so many ``tasks``."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in batched(batches, _BATCHES_AT_ONCE):
@@ -45,7 +48,7 @@ def _towards_lower_hashes(edges: DataFrame, seed: int) -> DataFrame:
 
     simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     hashed = simple.selectExpr("*", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
-    return hashed.mapInArrow(shorten, simple.schema).where("a != b")
+    return (hashed.coalesce(tasks) if tasks else hashed).mapInArrow(shorten, simple.schema).where("a != b")
 
 
 def _relabel(edges: DataFrame, merges: DataFrame, end: str) -> DataFrame:
@@ -53,15 +56,16 @@ def _relabel(edges: DataFrame, merges: DataFrame, end: str) -> DataFrame:
     return joined.withColumn(end, F.coalesce("merged_into", end)).drop("merged_into")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """From edges ``(a, b)``, each ``node`` that has a neighbour, and its ``component``: one of the members."""
-    steps = []
+    steps, tasks = [], None
     for seed in count():
-        edges, totals = stage_with_totals(_towards_lower_hashes(edges, seed), remaining=F.count("*"))
+        edges, totals = stage_with_totals(_towards_lower_hashes(edges, seed, tasks), remaining=F.count("*"))
         if not totals["remaining"]:
             break
+        tasks = totals["remaining"] // edges_per_task + 1
         offers = edges.selectExpr("explode(array(a, b)) AS node", "b")
-        merges = stage(offers.groupBy("node").agg(F.expr(f"min_by(b, xxhash64({seed}, b)) AS component")))
+        merges = stage(offers.groupBy("node").agg(F.expr(f"min_by(b, xxhash64({seed}, b)) AS component")).coalesce(tasks))
         edges = _relabel(_relabel(edges, merges, "a"), merges, "b")
         steps.append(merges)
 

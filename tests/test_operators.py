@@ -80,13 +80,14 @@ def test_one_row_per_key_is_chosen_before_the_shuffle_too(skewed):
     assert "row_number(), 1, Partial" in executed_plan(first)
 
 
-def test_components_of_long_chains(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 100_000])
+def test_components_of_long_chains(spark, many_slices, edges_per_task):
     nodes = Random(1).sample(range(10_000), 600)
     chains = [nodes[:500], nodes[500:598], nodes[598:]]
     edges = spark.createDataFrame(
         [edge for chain in chains for edge in zip(chain, chain[1:], strict=False)], "a int, b int"
     )
-    components = grouped(rows_of(connected_components(edges)), "component")
+    components = grouped(rows_of(connected_components(edges, edges_per_task)), "component")
     assert sorted(sorted(row["node"] for row in rows) for rows in components.values()) == sorted(map(sorted, chains))
 
 
