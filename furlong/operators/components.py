@@ -65,7 +65,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
             break
         tasks = totals["remaining"] // edges_per_task + 1
         offers = edges.selectExpr("explode(array(a, b)) AS node", "b")
-        merges = stage(offers.groupBy("node").agg(F.expr(f"min_by(b, xxhash64({seed}, b)) AS component")).coalesce(tasks))
+        lowest = offers.groupBy("node").agg(F.expr(f"min_by(b, xxhash64({seed}, b)) AS component"))
+        merges = stage(lowest.coalesce(tasks))
         edges = _relabel(_relabel(edges, merges, "a"), merges, "b")
         steps.append(merges)
 
