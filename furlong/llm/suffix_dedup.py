@@ -13,7 +13,7 @@ repeats or in periodic text, which has no anchors. They are compared byte by byt
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, count, pairwise
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from furlong.llm.batches import flat_bytes, ranges, text_chunks, window_minima
 from furlong.llm.frames import numbered, settle, settle_steps, text_bytes
 from furlong.llm.repeats import BUCKET_WINDOWS, RUN_FIELDS, Unit, assign_buckets, remove_spans, repeated_spans, runs_of
-from furlong.operators.balance import attach
+from furlong.operators.balance import attach, key_set
 
 # A suffix is ranked by its bytes from ``start`` to ``end``. It holds the core of ``windows`` windows from
 # ``first`` on, once it has been doubled ``core_level`` times.
@@ -201,6 +201,15 @@ def _undecided_runs(texts: DataFrame, found: DataFrame, length: int) -> DataFram
     return runs.withColumn("recurs", F.lit(False)).unionByName(texts.mapInArrow(coreless, RUN_FIELDS))
 
 
+def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
+    """A span over each text that holds a window and occurs again. All but one of equal texts are ``spare``."""
+    described = texts.selectExpr("row", "0 AS start", "length(text) AS end", "unhex(sha2(text, 256)) AS digest")
+    digests = settle(described.where(F.col("end") >= length))
+    groups = digests.groupBy("digest").agg(F.min("row").alias("witness"), F.count("*").alias("copies"))
+    copies = attach(digests, groups.where("copies > 1"), "digest")
+    return copies.selectExpr("row", "start", "end", "row != witness AS spare")
+
+
 def remove_repeated_bytes(documents: DataFrame, length: int = 400, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
     """Remove every byte in a string of ``length`` UTF-8 bytes that also starts elsewhere, in any document.
 
@@ -209,15 +218,18 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, bucket_window
     documents, and all of them go, so repeated rows lose everything unless they are shorter than ``length``.
     A null text is empty. No id is needed, and other columns pass through.
 
-    Phrases with the same 128-bit hash count as equal; nothing else is approximate.
+    Phrases with the same 128-bit hash count as equal, as do texts with the same SHA-256; nothing else is approximate.
     """
     if length < _SHORTEST:
         raise ValueError(f"The length must be at least {_SHORTEST} bytes")
     spark = documents.sparkSession
     documents, row = numbered(documents)
     texts = documents.select(F.col(row).alias("row"), text_bytes().alias("text"))
-    found = settle_steps(spark, lambda: _double_prefixes(texts, length))
+    # Whole copies lose every byte anyway, and one of them is enough to show what other texts share with them.
+    copies = settle_steps(spark, partial(_whole_copies, texts, length))
+    texts = texts.join(key_set(copies.where("spare"), ["row"]), "row", "left_anti")
+    found = settle_steps(spark, partial(_double_prefixes, texts, length))
     runs = settle(_undecided_runs(texts, found, length))
     compared = repeated_spans(texts, settle(assign_buckets(runs, bucket_windows)), length, Unit.BYTES)
-    proven = found.where("key IS NULL").select("row", "start", "end")
+    proven = found.where("key IS NULL").select("row", "start", "end").unionByName(copies.drop("spare"))
     return remove_spans(documents, row, proven.unionByName(compared), Unit.BYTES)
