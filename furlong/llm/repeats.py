@@ -36,6 +36,9 @@ RUN_FIELDS = "key long, row long, first int, windows int, recurs boolean"
 # A key with more windows than this is dealt over several buckets.
 BUCKET_WINDOWS = 20_000
 
+# However few windows a run has, a whole string travels for it, so it weighs at least as much as this many.
+_LIGHTEST_RUN = 50
+
 _LONGEST_RUN = 1024
 _COMPARED_AT_ONCE = 512
 _HASH_BASE = 0xD1342543DE82EF95
@@ -177,7 +180,8 @@ def assign_buckets(runs: DataFrame, bucket_windows: int) -> DataFrame:
     The only run of a key stays at home, unless it may repeat itself. A key with over ``bucket_windows``
     windows is *shared* between as many buckets as it takes.
     """
-    totals = runs.groupBy("key").agg(F.sum("windows").alias("load"), F.expr("count(*) > 1 OR any(recurs) AS open"))
+    load = F.sum(F.greatest("windows", F.lit(_LIGHTEST_RUN))).alias("load")
+    totals = runs.groupBy("key").agg(load, F.expr("count(*) > 1 OR any(recurs) AS open"))
     loads = totals.where("open").drop("open")
     parts = F.ceil(F.col("load") / bucket_windows)
     bucket = F.xxhash64("key", F.pmod(F.xxhash64("row", "first"), parts))
