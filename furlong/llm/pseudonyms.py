@@ -10,7 +10,7 @@ import hashlib
 import math
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -29,11 +29,16 @@ _MONTHS = "January February March April May June July August September October N
 # The values of an address's octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+# A row of years looks like a card number, and one in ten passes as one.
+_NO_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
+
+_SHORTEST_IBAN = 15
+
 # The shape of each kind of value. Where two shapes start at the same place, the first one wins.
 _SHAPES = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+    "card": _NO_YEARS + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
     "ip_address": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[2-9](?:[ .-]?\d){7,14}",
@@ -158,11 +163,17 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
     return None
 
 
+def _permute_day(day: date, cipher: Feistel) -> date:
+    return _FIRST_DAY + timedelta(cipher.permute((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date"))
+
+
 def _date(value: str, cipher: Feistel, day_first: bool) -> str | None:
     parts = re.findall(r"\w+", value)
+    # A number above 12 in the month's place can only be the day.
+    swapped = "/" in value and len(parts[0]) < 4 and int(parts[1 if day_first else 0]) > 12
     if parts[0].isdigit() and len(parts[0]) == 4:
         order = ("year", "month", "day")
-    elif parts[0] in _MONTHS or ("/" in value and not day_first):
+    elif parts[0] in _MONTHS or ("/" in value and day_first == swapped):
         order = ("month", "day", "year")
     else:
         order = ("day", "month", "year")
@@ -173,7 +184,9 @@ def _date(value: str, cipher: Feistel, day_first: bool) -> str | None:
         return None
     if not _FIRST_DAY <= day <= _LAST_DAY:
         return None
-    day = _FIRST_DAY + timedelta(cipher.permute((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date"))
+    day = _permute_day(day, cipher)
+    while swapped and day.day <= 12:
+        day = _permute_day(day, cipher)
     width = 2 if all(part.isdigit() and len(part) > 1 for part in parts) else 1
     fresh = (
         _MONTHS[day.month - 1] if part in _MONTHS else str(getattr(day, field)).zfill(width)
@@ -201,14 +214,35 @@ def _pseudonym(kind: str, value: str, cipher: Feistel, day_first: bool) -> str |
             return _date(value, cipher, day_first)
 
 
+def _readings(found: re.Match) -> Iterator[str]:
+    """The match, and for an IBAN the same without its last groups, which may be words that follow it."""
+    groups = found[0].split(" ")
+    yield found[0]
+    while found.lastgroup == "iban" and len("".join(groups := groups[:-1])) >= _SHORTEST_IBAN:
+        yield " ".join(groups)
+
+
+def _replacements(text: str, cipher: Feistel, day_first: bool) -> Iterator[tuple[str, int, int, str]]:
+    """The kind, start, end and pseudonym of each value. A shape that does not validate hides no value within it."""
+    position = 0
+    while found := _VALUE.search(text, position):
+        position = found.start() + 1
+        for value in _readings(found):
+            if pseudonym := _pseudonym(found.lastgroup, value, cipher, day_first):
+                position = found.start() + len(value)
+                yield found.lastgroup, found.start(), position, pseudonym
+                break
+
+
 def _rewrite(raw: bytes, cipher: Feistel, day_first: bool) -> tuple:
     text = raw.decode(errors="replace")
+    if not any(byte in raw for byte in _TELLTALES):
+        return text, []
     parts, spans, done, growth = [], [], 0, 0
-    for found in _VALUE.finditer(text) if any(byte in raw for byte in _TELLTALES) else ():
-        if pseudonym := _pseudonym(found.lastgroup, found[0], cipher, day_first):
-            parts += [text[done : found.start()], pseudonym]
-            spans.append((found.lastgroup, found.start() + growth, found.start() + growth + len(pseudonym)))
-            done, growth = found.end(), growth + len(pseudonym) - len(found[0])
+    for kind, start, end, pseudonym in _replacements(text, cipher, day_first):
+        parts += [text[done:start], pseudonym]
+        spans.append((kind, start + growth, start + growth + len(pseudonym)))
+        done, growth = end, growth + len(pseudonym) - (end - start)
     return "".join([*parts, text[done:]]), spans
 
 
@@ -217,10 +251,13 @@ def pseudonymise(documents: DataFrame, key: bytes, day_first: bool = False, rest
 
     It finds card numbers, IBANs, US social security numbers, phone numbers, IPv4 addresses, dates from 1900 to
     2099, and the mailbox part of email addresses. A card's first digit, a country code and a mail domain stay.
-    ``day_first`` says how to read ``03/04/2021``. A value may be its own pseudonym, as rarely as chance has it.
+    ``day_first`` says how to read ``03/04/2021``. A date that exists only in the other order maps to another such
+    date, so it is sure to stay linked only with dates written that way. A value may be its own pseudonym, as rarely
+    as chance has it.
 
-    With ``restore``, the same key brings the values back; only the zero padding of a date can differ. So keep the
-    key as safe as the data. A null text becomes empty, and repeated rows are rewritten alike.
+    With ``restore``, the same key brings the values back, so keep it as safe as the data. The zero padding of a date
+    can differ, and a card or IBAN that runs on into neighbouring groups is misread if those happen to complete a
+    checksum. A null text becomes empty, and repeated rows are rewritten alike.
     """
     if not key:
         raise ValueError("The key must not be empty")

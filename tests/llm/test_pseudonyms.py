@@ -31,6 +31,7 @@ VALUES = {
     "2020-02-29": "date",
     "02/29/2020": "date",
     "29.02.2020": "date",
+    "25/12/1980": "date",
 }
 
 NOT_PERSONAL = [
@@ -44,6 +45,8 @@ NOT_PERSONAL = [
     "1.2.3.4.5",
     "2021-02-29",
     "1492-10-12",
+    "13/13/2020",
+    " ".join(map(str, range(1950, 2030))),
     "a4111111111111111f",
     "version 4.0, 12 of 345, @name",
     "9" * 100_000,
@@ -90,6 +93,29 @@ def test_one_value_stays_linked_however_it_is_written(spark):
     assert rewritten(spark, ["29/02/2020"], day_first=True) == [f"{day:%d/%m/%Y}"]
 
 
+def test_a_neighbouring_number_or_word_does_not_hide_a_value(spark):
+    settings = {
+        "4111 1111 1111 1111": "since 2021 {} was used",
+        "4111-1111-1111-1111": "order 7730 {}",
+        "BE68 5390 0754 7034": "pay {} EUR 50",
+        "ES91 2100 0418 4502 0005 1332": "{} 2021 BIC",
+    }
+    texts = [setting.format(value) for value, setting in settings.items()]
+    alone, among_others = rewritten(spark, list(settings)), rewritten(spark, texts)
+    assert not set(alone) & set(settings)
+    assert among_others == [setting.format(new) for new, setting in zip(alone, settings.values(), strict=True)]
+    assert rewritten(spark, among_others, restore=True) == texts
+
+
+@pytest.mark.parametrize(("day_first", "pattern"), [(False, "%d/%m/%Y"), (True, "%m/%d/%Y")])
+def test_a_date_that_exists_only_in_the_other_order_stays_in_it(spark, day_first, pattern):
+    texts = [datetime(1980, 12, day).strftime(pattern) for day in range(13, 32)]
+    new = rewritten(spark, texts, day_first=day_first)
+    assert len(set(new) - set(texts)) == len(texts)
+    assert min(datetime.strptime(written, pattern).day for written in new) > 12
+    assert rewritten(spark, new, day_first=day_first, restore=True) == texts
+
+
 def test_what_does_not_validate_is_left_alone(spark):
     texts = NOT_PERSONAL + ODD_TEXTS
     assert rewritten(spark, texts) == [text or "" for text in texts]
