@@ -49,19 +49,31 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
+def _filter_join(rows: DataFrame, keys: DataFrame, count: int, how: str) -> DataFrame:
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({digest} >> 24, {min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(words, (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits), how)
+
+
 def probably_among(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     """The rows ``among`` some ``count`` keys and a few others, without shuffling ``rows`` however many keys there are.
 
     It broadcasts a Bloom filter of bounded size that sets four bits of one word for each key. About one in 200 of
     the other rows passes, and gradually more beyond 30 million keys.
     """
-    digest = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"pmod({digest} >> 24, {min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12, 18)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(
-        F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi"
-    )
+    return _filter_join(rows, keys, count, "left_semi")
+
+
+def attach_sparse(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """Left-join a stored ``lookup`` that few ``rows`` have a partner in, shuffling only those that may have one.
+
+    The others pass the join by, for the price of reading ``rows`` twice. Null keys match nothing.
+    """
+    keys, count = lookup.select(on), lookup.count()
+    joined = probably_among(rows, keys, count).join(lookup, on, "left")
+    return _filter_join(rows, keys, count, "left_anti").unionByName(joined, allowMissingColumns=True)
 
 
 def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:

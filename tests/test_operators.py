@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from furlong.operators.balance import attach, spread
+from furlong.operators.balance import attach, attach_sparse, probably_among, spread
 from furlong.operators.components import connected_components
 from furlong.operators.ordered import Ordered, exact_median
 from furlong.operators.precedence import keep_first, keep_last
@@ -107,3 +107,12 @@ def test_differences_tell_null_from_blank(spark):
 def test_value_counts_list_every_column_of_an_empty_table(spark):
     counts = value_counts(spark.range(0).selectExpr("id AS a", "id AS b"), ["a", "b"])
     assert sorted(map(tuple, counts.collect())) == [("a", None, 0), ("b", None, 0)]
+
+
+def test_a_sparse_lookup_joins_like_any_other_while_most_rows_pass_it_by(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(6000).selectExpr("id", "nullif(id % 3000, 7) AS key", "'mine' AS _word", "1 AS _bits")
+    lookup = spark.range(0, 3000, 50).selectExpr("nullif(id, 50) AS key", "explode(array(1, 2)) AS value")
+    assert_same_rows(attach_sparse(rows, lookup, "key"), rows.join(lookup, "key", "left"))
+    assert attach_sparse(rows, lookup.limit(0), "key").where("value IS NULL").count() == 6000
+    assert probably_among(rows, lookup.select("key"), lookup.count()).count() < 200
