@@ -5,7 +5,7 @@ Jaccard index of their shingles, repeats included. A shingle weighs less the mor
 a shared template counts for little.
 
 1. Shingles that no item holds are set aside. They do not vote in a fingerprint, and a window with too many of
-   them cannot reach the threshold, so clean text is read once and never shuffled.
+   them cannot reach the threshold, so clean text is not shuffled.
 2. Every other window of each item size gets a weighted SimHash fingerprint (Charikar, 2002), from running sums.
 3. Fingerprints are cut into blocks. If one is within the radius of an item's, some block is within
    ``radius // blocks`` bits of the item's block, and the index lists all such values (Norouzi, Punjani and Fleet,
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.frames import let, settle, settle_steps, unused_name, whole_text, with_fields
+from furlong.operators.balance import attach_sparse
 
 _BITS = 64
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -239,6 +240,6 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Searc
     by_text = settle_steps(
         documents.sparkSession, lambda: _matches_by_text(documents, benchmark, search).toDF(digest, found)
     )
-    joined = documents.withColumn(digest, _digest()).join(by_text, digest, "left")
+    joined = attach_sparse(documents.withColumn(digest, _digest()), by_text, digest)
     verdict = F.struct(F.col(found).isNotNull().alias("contaminated"), F.coalesce(found, F.array()).alias("matches"))
     return with_fields(joined, verdict).drop(digest, found)
