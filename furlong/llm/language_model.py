@@ -119,12 +119,14 @@ def train_model(texts: DataFrame, unigram: np.ndarray, shard_tokens: int) -> Log
         distinct, totals = measured(texts.distinct(), bytes=F.zeroifnull(F.sum(F.length("ids"))))
         distinct = settle(distinct)
         shards = -(totals.get["bytes"] // -(shard_tokens * _ID_TYPE.itemsize))
-        dealt, done = distinct.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards))), 0
+        dealt, done = distinct.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int")), 0
         for wave in count():
             if done >= shards:
                 return model
-            model = _train_wave(dealt.where(F.col("shard").between(done, done + _WAVE_GROWTH**wave - 1)), model)
-            done += _WAVE_GROWTH**wave
+            size = min(_WAVE_GROWTH**wave, shards - done)
+            # Hashing would give some tasks several shards and others none.
+            taken = dealt.where(F.col("shard").between(done, done + size - 1)).repartitionById(size, "shard")
+            model, done = _train_wave(taken, model), done + size
 
 
 def _gain(packed: pa.Array, model: LogBilinear) -> list[np.ndarray]:
