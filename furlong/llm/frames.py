@@ -1,5 +1,6 @@
 """DataFrame helpers of the corpus operators. Nothing here runs Python on an executor."""
 
+import uuid
 from collections.abc import Callable
 from itertools import count
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from furlong.sources.scratch import scratch_folder, scratch_scope
 
+ASCII_WHITE_SPACE = " \t\n\v\f\r"
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Texts, hashes and positions hardly repeat, so dictionaries would be built in vain.
@@ -63,12 +66,33 @@ def settle(rows: DataFrame) -> DataFrame:
     return settle_steps(rows.sparkSession, lambda: rows)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a step that follows a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def settle_in_buckets(rows: DataFrame, column: str) -> DataFrame:
+    """``settle`` the rows where they lie, as a bucketed table: grouping or joining by ``column`` will not move them."""
+    spark, name = rows.sparkSession, f"furlong_{uuid.uuid4().hex}"
+    buckets = min(2 * task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.write.options(**_QUICK_PARQUET).bucketBy(buckets, column)
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, 'corpus')}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        # The table is external, so this only takes its name out of the catalog.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def storable(rows: DataFrame) -> DataFrame:
+    """Parquet has no type for a column of untyped nulls."""
+    return rows.withColumns({column: F.lit(None).cast("string") for column, kind in rows.dtypes if kind == "void"})
+
+
 def numbered(rows: DataFrame) -> tuple[DataFrame, str]:
     """``rows``, settled with a unique number each, and the name of that column. Ids may be null or repeated."""
     name = unused_name(rows, "row")
-    # Parquet has no type for a column of untyped nulls.
-    untyped = {column: F.lit(None).cast("string") for column, kind in rows.dtypes if kind == "void"}
-    return settle(rows.withColumns({**untyped, name: F.monotonically_increasing_id()})), name
+    return settle(storable(rows).withColumn(name, F.monotonically_increasing_id())), name
 
 
 def fold(doc_id: Column, folds: int = 5) -> Column:
