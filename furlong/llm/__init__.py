@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models: filters, deduplication, redaction and tokenization.
 
-Every operator takes a DataFrame of documents with a string column ``text``, and these rules hold for all:
+Most operators take a DataFrame of documents with a string column ``text``. These rules hold for all of them, and
+likewise for those that take chat turns or embeddings:
 
 * Each row is one document. Repeated rows are copies of each other, and each gets its own result.
 * A null text reads as an empty one. Nulls in other columns pass through, and an empty table gives an empty result.
