@@ -1,10 +1,12 @@
-"""Each corpus operator with its production settings on the table ``documents``, as one row per document."""
+"""Each corpus operator with its production settings on a folder of tables, as one row per document or vector."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm import bpe
+from furlong.llm.centroid_clustering import cluster_vectors
 from furlong.llm.decontamination import find_contamination
+from furlong.llm.exact_dedup import group_exact_duplicates
 from furlong.llm.frames import fold
 from furlong.llm.inputs import pseudonym_key, read_documents, read_table, word_vocabulary
 from furlong.llm.language_model import score_texts
@@ -102,3 +104,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256")
     found = find_secrets(_texts(spark, data_dir))
     return found.select("doc_id", *counts, digest, listed(F.col("secrets")).alias("spans"), n_random)
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the texts that are equal but for white space stays, how many they are, and their common digest."""
+    grouped = group_exact_duplicates(_texts(spark, data_dir))
+    digest = F.sha2("normalised_text", 256).alias("text_sha256")
+    return grouped.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight after ten rounds, its distance, the sums of those, and its centroid's digest."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    described = cluster_vectors(vectors, dimensions=64, clusters=8, rounds=10, scale=1024, seed=3).described()
+    digest = F.sha2("centroid", 256).alias("centroid_sha256")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
