@@ -14,6 +14,7 @@ from furlong.ingest.rejects import FEED_REJECTS, as_rejects
 from furlong.operators.precedence import keep_first
 from furlong.period import FULL_HISTORY, Period
 from furlong.schemas import LANDED_FEED, MAX_ATTEMPTS, MEETINGS, RACES, Table, schema_of
+from furlong.sources.raw_tables import raw_inserts
 from furlong.sources.scratch import stage
 from furlong.sources.store import Store, insert_if_absent
 
@@ -227,8 +228,5 @@ def load_feed(
 ) -> None:
     """Add the period's new meetings, races and rejects in one commit. The first write of a key wins."""
     runs = _decided_runs(store, period, group, attempts)
-    store.commit(
-        insert_if_absent(MEETINGS, first_writes(meeting_rows(runs), MEETINGS)),
-        insert_if_absent(RACES, first_writes(race_rows(runs), RACES)),
-        insert_if_absent(FEED_REJECTS, feed_rejects(runs)),
-    )
+    offered = {"meetings": first_writes(meeting_rows(runs), MEETINGS), "races": first_writes(race_rows(runs), RACES)}
+    store.commit(*raw_inserts(store, offered), insert_if_absent(FEED_REJECTS, feed_rejects(runs)))

@@ -10,7 +10,10 @@ QUARANTINED_RACE_LOADS = Table("quarantined_race_loads", RACE_LOADS.schema, RACE
 
 
 def apply_race_loads(store: Store, loads: DataFrame | None = None) -> None:
-    """Add each new race from its earliest load, as a whole row. Loads without an id are quarantined."""
+    """Add each new race from its earliest load, as a whole row. Loads without an id are quarantined.
+
+    These few races belong to many months, so they stay unfiled, in one file, until the table is compacted.
+    """
     loads = store.read(RACE_LOADS) if loads is None else loads
     unidentified = loads.where("race_id IS NULL OR race_id = ''").dropDuplicates(RACE_LOADS.key)
     store.commit(

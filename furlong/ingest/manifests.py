@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from furlong.functions.dates import iso_date
 from furlong.operators.balance import attach
 from furlong.period import FULL_HISTORY, Period
-from furlong.schemas import LANDED_FEED, MEETINGS, RACES, Table, schema_of
+from furlong.schemas import LANDED_FEED, MEETINGS, Table, schema_of
+from furlong.sources.months import races_around
 from furlong.sources.store import Store
 
 FEED_REQUESTS = Table(
@@ -62,6 +63,11 @@ def race_worklist(races: DataFrame, meetings: DataFrame, period: Period = FULL_H
     return listed.select("meeting_id", "race_id", "day", "meeting_slug", "race_slug")
 
 
+def stored_worklist(store: Store, period: Period = FULL_HISTORY) -> DataFrame:
+    """The ``race_worklist`` of a store, from only those partitions of ``races`` that can hold the period's."""
+    return race_worklist(races_around(store, period), store.read(MEETINGS), period)
+
+
 def page_requests(worklist: DataFrame, host: str, section: str) -> DataFrame:
     """The three page addresses of each race of a work list, in one ``section`` of a site; null without a slug."""
     slug = F.concat("meeting_slug", F.lit("/"), "race_slug")
@@ -79,5 +85,4 @@ def write_feed_requests(store: Store, period: Period, query_hash: str) -> DataFr
 
 def write_page_requests(store: Store, period: Period, host: str, section: str) -> DataFrame:
     """Replace and return the store's ``page_requests`` table."""
-    worklist = race_worklist(store.read(RACES), store.read(MEETINGS), period)
-    return store.publish(PAGE_REQUESTS, page_requests(worklist, host, section))
+    return store.publish(PAGE_REQUESTS, page_requests(stored_worklist(store, period), host, section))

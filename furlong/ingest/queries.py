@@ -22,7 +22,7 @@ def feed_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races of the history whose pages are wanted, with their day and slugs."""
-    return manifests.race_worklist(*read_tables(spark, data_dir, RACES, MEETINGS))
+    return manifests.stored_worklist(Store(spark, data_dir))
 
 
 def page_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

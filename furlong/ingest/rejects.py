@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.schemas import Table, neighbouring, schema_of
+from furlong.schemas import Table, schema_of
 from furlong.sources.store import Store
 
 # ``unit`` is what a fetcher would ask for again: a date or a pair of slugs. ``item`` tells apart the
 # rejects of one unit and run: a position within a response, or the race behind a shared slug.
 _SCHEMA = schema_of("stage, unit, landed_at timestamp, item, tries int, reason, message")
-_KEY = ["stage", "unit", "landed_at", "item"]
 
-FEED_REJECTS = Table("feed_rejects", _SCHEMA, _KEY, clustered_by=neighbouring("unit"))
-PAGE_REJECTS = Table("page_rejects", _SCHEMA, _KEY, clustered_by=neighbouring("item"))
+FEED_REJECTS = Table("feed_rejects", _SCHEMA, ["unit", "landed_at", "item"])
+PAGE_REJECTS = Table("page_rejects", _SCHEMA, ["item", "landed_at", "unit"])
 
 
 def all_rejects(store: Store) -> DataFrame:

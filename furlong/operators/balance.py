@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.sources.scratch import checkpoint, measured
 
 # The most that a set of keys may weigh to be broadcast, counting each key's text and a fixed overhead.
-_BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 64 << 20
 _BYTES_PER_KEY = 48
 
 # A Bloom filter has a 64-bit word for every few keys, and at most as many words as may be broadcast.
 _KEYS_PER_WORD = 4
-_MOST_WORDS = _BROADCAST_BYTES // 8
+_MOST_WORDS = BROADCAST_BYTES // 8
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,15 +33,19 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumns(hashed).join(renamed, condition, how).drop(*hashed, *theirs.values())
 
 
+def key_bytes(key: Sequence[str]) -> Column:
+    """The aggregate of what the rows' keys would weigh in a broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_KEY))
+
+
 def key_set(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows``, computed now, and marked for broadcast if they measure small enough.
 
     A small batch can then pick its rows out of a large table with ``among``, without shuffling that table.
     """
-    weight = F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_KEY)
-    keys, size = measured(rows.select(*key).distinct(), bytes=F.zeroifnull(weight))
+    keys, size = measured(rows.select(*key).distinct(), bytes=key_bytes(key))
     keys = checkpoint(keys)
-    return F.broadcast(keys) if size.get["bytes"] <= _BROADCAST_BYTES else keys
+    return F.broadcast(keys) if size.get["bytes"] <= BROADCAST_BYTES else keys
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from furlong.operators.balance import among, attach, key_set
 from furlong.operators.reshape import as_texts
 from furlong.schemas import HORSE_RESULTS, MEETINGS, RUNNER_LOADS, Table, schema_of
 from furlong.sources.scratch import stage
-from furlong.sources.store import Store, replace, replace_partitions, upsert
+from furlong.sources.store import Store, replace, upsert
 
 MONTHLY_RUNNERS = Table(
     "clean_horse_results_by_month",
@@ -69,7 +69,7 @@ def refresh_monthly_runners(store: Store, loads: DataFrame | None = None) -> lis
         rewritten = _rows_of_months(stored, changes, meetings, months)
         store.commit(
             upsert(HORSE_RESULTS, changes),
-            replace_partitions(MONTHLY_RUNNERS, _cleaned_by_month(rewritten), months),
+            replace(MONTHLY_RUNNERS, _cleaned_by_month(rewritten), partitions=months),
         )
     return months
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import types as T
 
@@ -40,8 +41,8 @@ def retyped(schema: T.StructType, *columns: str) -> T.StructType:
 class Table:
     """A stored table. ``refers_to`` maps a column to its parent table; the link is audited, not enforced.
 
-    It has a folder for each value of the column ``partitioned_by``, or lies in buckets by the hash of
-    ``clustered_by``, an expression over its key that is equal for rows that tend to arrive together.
+    Its files are sorted by the key, so that should begin with the column that batches are looked up by. It has a
+    folder for each value of the text column ``partitioned_by``, which readers see only if it is in the schema.
     """
 
     name: str
@@ -49,11 +50,23 @@ class Table:
     key: list[str]
     refers_to: Mapping[str, str] = field(default_factory=dict)
     partitioned_by: str | None = None
-    clustered_by: str | None = None
+
+    def layout(self) -> dict:
+        """What it takes to read the table, as JSON."""
+        return {"schema": self.schema.jsonValue(), "key": self.key, "partitioned_by": self.partitioned_by}
+
+    @classmethod
+    def from_layout(cls, name: str, layout: dict) -> Self:
+        return cls(name, **layout | {"schema": T.StructType.fromJson(layout["schema"])})
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        is_hidden = self.partitioned_by and self.partitioned_by not in self.columns
+        return schema_of(self.schema, self.partitioned_by) if is_hidden else self.schema
 
     @property
-    def is_partitioned(self) -> bool:
-        return bool(self.partitioned_by or self.clustered_by)
+    def order(self) -> list[str]:
+        return [self.partitioned_by, *self.key] if self.partitioned_by else self.key
 
     @property
     def columns(self) -> list[str]:
@@ -64,13 +77,6 @@ class Table:
         return [name for name in self.columns if name not in self.key]
 
 
-def neighbouring(id_column: str) -> str:
-    """An id without its last two characters. Ids are issued in sequence, so those of one day fall in few groups."""
-    return f"left({id_column}, length({id_column}) - 2)"
-
-
-BY_RACE = neighbouring("race_id")
-
 MEETINGS = Table(
     "meetings",
     schema_of(
@@ -79,7 +85,6 @@ MEETINGS = Table(
         meeting_total_prize double"""
     ),
     key=["meeting_id"],
-    clustered_by=neighbouring("meeting_id"),
 )
 
 RACES = Table(
@@ -91,7 +96,7 @@ RACES = Table(
     ),
     key=["race_id"],
     refers_to={"meeting_id": "meetings"},
-    clustered_by=BY_RACE,
+    partitioned_by="month",
 )
 
 RACE_DETAILS = Table(
@@ -102,7 +107,6 @@ RACE_DETAILS = Table(
     ),
     key=["race_id"],
     refers_to={"race_id": "races"},
-    clustered_by=BY_RACE,
 )
 
 # The text columns of a runner, grouped by the part of the race's pages that they are read from.
@@ -124,7 +128,6 @@ HORSE_RESULTS = Table(
     schema_of("meeting_id, race_id", *RESULT_COLUMNS, *EXTRA_COLUMNS, *OVERVIEW_COLUMNS, *GRID_COLUMNS),
     key=["race_id", "running_number"],
     refers_to={"meeting_id": "meetings", "race_id": "races"},
-    clustered_by=BY_RACE,
 )
 
 RAW_TABLES = (MEETINGS, RACES, RACE_DETAILS, HORSE_RESULTS)

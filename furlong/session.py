@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Listing a table with a partition for each month is quicker than the job that would do it in parallel.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Streams and iterative jobs repeat their plans; keep the compiled code of all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,11 +1,19 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def location_of(uri: str) -> str:
+    """A file that Spark reports as a URI, spelt as ``Folder.qualified`` spells it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist."""
 
@@ -16,6 +24,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.location}/{name}")
 
+    @cached_property
+    def qualified(self) -> str:
+        """The location in its one full spelling."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def for_tasks(self) -> tuple[fs.FileSystem, str]:
         """The folder as an Arrow file system and a path on it, which Python tasks can use."""
         file_system, path = self._resolve()
@@ -38,14 +52,34 @@ class Folder:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
         return sorted(f",{listing[1:-1]}".split(f",{entries[0].getParent().toString()}/")[1:])
 
+    def last_number(self) -> int:
+        """The highest of entries named 1, 2, 3 and so on. It is found by doubling and halving, without a listing."""
+        number, step = 0, 1
+        while step:
+            found = (self / str(number + step)).exists()
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        return number
+
+    def parquet_files(self) -> dict[str, int]:
+        """The size of each Parquet file in the folder and in its partitions. The location may be a pattern."""
+        file_system, pattern = (self / "{*.parquet,*=*/*.parquet}")._resolve()
+        return {status.getPath().toString(): status.getLen() for status in file_system.globStatus(pattern)}
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def create_marker(self, name: str) -> None:
-        """Create an empty file in the folder, failing if it is already there."""
+    def create_file(self, name: str, text: str = "") -> None:
+        """Create a file in the folder, failing if it is already there."""
         file_system, path = (self / name)._resolve()
-        file_system.create(path, False).close()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The text of the file at this location."""
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)

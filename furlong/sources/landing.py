@@ -1,29 +1,28 @@
 """Reading a landing folder with one file per response.
 
-Spark's file sources skip empty files, but an empty response is an attempt like any other. So the folder is listed
-in tasks, one level at a time, and the files that are wanted are dealt out evenly and read through Arrow.
+Spark's file sources skip empty files, but an empty response is an attempt like any other. So the files that
+``discovery`` finds and the table lacks are dealt out in the order of their keys, and read through Arrow.
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furlong.operators.keys import Keys
 from furlong.operators.precedence import keep_first
-from furlong.operators.reshape import union_all
 from furlong.schemas import Table, schema_of
-from furlong.sources.folders import Folder
-from furlong.sources.scratch import stage, stage_with_totals
+from furlong.sources.discovery import Changes
+from furlong.sources.scratch import stage
 from furlong.sources.store import Store, append, replace
 
 # A landing time in a file's name, such as 20250902T000220.578000Z.
 LANDING_TIME = r"[0-9]{8}T[0-9]{6}\.[0-9]{6}Z"
 
 _BYTES_PER_BATCH = 32 << 20
-_PATHS_PER_BATCH = 10_000
+_FILES_PER_TASK = 20_000
 
 
 def landing_time(written: Column) -> Column:
@@ -31,29 +30,10 @@ def landing_time(written: Column) -> Column:
 
 
 def skipped_files(name: str) -> Table:
-    """The table of the files that the last landing job could not take."""
+    """The table of the files that a landing job could not take, and will try again."""
     return Table(name, schema_of("path, problem"), key=["path"])
 
 
-def _list_files(spark: SparkSession, file_system: fs.FileSystem, root: str) -> DataFrame:
-    """The ``path`` of every file. A task never holds more than the entries of one folder."""
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            for entries in batched(file_system.get_file_info(fs.FileSelector(folder)), _PATHS_PER_BATCH):
-                is_folder = [entry.type == fs.FileType.Directory for entry in entries]
-                yield pa.record_batch({"path": [entry.path for entry in entries], "is_folder": is_folder})
-
-    folders, levels = spark.range(1, numPartitions=1).select(F.lit(root).alias("path")), []
-    while True:
-        listed = folders.mapInArrow(list_folders, "path string, is_folder boolean")
-        entries, found = stage_with_totals(listed, folders=F.count_if("is_folder"))
-        levels.append(entries.where("NOT is_folder").select("path"))
-        if not found["folders"]:
-            return union_all(levels)
-        folders = entries.where("is_folder").repartition(spark.sparkContext.defaultParallelism, "path")
-
-
 def _with_content(files: DataFrame, file_system: fs.FileSystem) -> DataFrame:
     """Add each file's ``content``, or the ``problem`` that kept it from being read."""
 
@@ -74,8 +54,7 @@ def _with_content(files: DataFrame, file_system: fs.FileSystem) -> DataFrame:
                     yield part.append_column("problem", pa.array(problems, pa.string()))
                     contents, problems, size = [], [], 0
 
-    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
-    return dealt.mapInArrow(read, schema_of(files.schema, "content binary, problem"))
+    return files.mapInArrow(read, schema_of(files.schema, "content binary, problem"))
 
 
 def land_files(
@@ -89,15 +68,22 @@ def land_files(
     """Add a row to ``table`` for each file whose key is new, and return those rows. No other file is opened.
 
     ``from_path`` computes the key from a file's ``path``, and ``decode`` the other columns from its ``content``.
-    Files with an unexpected name and unreadable ones replace the table ``skipped``.
+    Files with an unexpected name and unreadable ones are listed in ``skipped`` for as long as they stay so.
+    Only the subfolders that have changed since the last run are listed.
     """
-    file_system, root = Folder(store.spark, folder).for_tasks()
-    named = _list_files(store.spark, file_system, root).withColumns(from_path)
+    changes = Changes(store, table.name, folder)
+    earlier, is_inside = store.read(skipped, missing_ok=True), F.col("path").startswith(f"{changes.root}/")
+    retried = changes.unlisted(earlier.where(is_inside))
+    named = changes.files.select("path").union(retried.select("path")).withColumns(from_path)
     is_named = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in table.key))
-    new = named.where(is_named).join(store.read(table, missing_ok=True), table.key, "left_anti")
-    files = stage(decode(_with_content(keep_first(new, table.key, ["path"]), file_system)).drop("content"))
+    keys = Keys(named.where(is_named), table.key)
+    new = named.where(is_named).join(keys.near(store.read(table, missing_ok=True)), table.key, "left_anti")
+    tasks = max(keys.count // _FILES_PER_TASK, store.spark.sparkContext.defaultParallelism)
+    dealt = keep_first(new, table.key, ["path"]).repartitionByRange(tasks, *table.key)
+    files = stage(decode(_with_content(dealt, changes.file_system)).drop("content"))
     misnamed = named.where(~is_named).selectExpr("path", "'unexpected name' AS problem")
     landed = files.where("problem IS NULL")
     unreadable = files.where("problem IS NOT NULL").select("path", "problem")
-    store.commit(append(table, landed), replace(skipped, misnamed.union(unreadable)))
+    problems = earlier.where(~is_inside).union(misnamed).union(unreadable)
+    store.commit(append(table, landed), replace(skipped, problems), changes.progress())
     return landed.drop("problem")

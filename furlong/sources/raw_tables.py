@@ -1,13 +1,15 @@
-"""Creating the raw layer and describing what it holds."""
+"""Creating, filling and tidying the raw layer, and describing what it holds."""
 
 import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.operators.reshape import union_all, value_counts
-from furlong.schemas import RAW_TABLES, Table
-from furlong.sources.store import Store, insert_if_absent, replace
+from furlong.schemas import MEETINGS, RACES, RAW_TABLES, Table
+from furlong.sources.months import filed
+from furlong.sources.store import Store, Write, insert_if_absent, replace
 
 
 def create_if_absent(store: Store) -> None:
@@ -16,9 +18,25 @@ def create_if_absent(store: Store) -> None:
     store.commit(*[replace(table, store.read(table, missing_ok=True)) for table in missing])
 
 
+def raw_inserts(store: Store, rows: Mapping[str, DataFrame]) -> list[Write]:
+    """The writes that add what the named raw tables lack, with the races filed under their meeting's month."""
+    races = filed(rows[RACES.name], store.read(MEETINGS, missing_ok=True), rows[MEETINGS.name])
+    rows = {**rows, RACES.name: races}
+    return [insert_if_absent(table, rows[table.name]) for table in RAW_TABLES if table.name in rows]
+
+
 def copy_raw_tables(source: Store, target: Store) -> None:
     """Add the raw rows of ``source`` that ``target`` lacks."""
-    target.commit(*[insert_if_absent(table, source.read(table)) for table in RAW_TABLES])
+    target.commit(*raw_inserts(target, {table.name: source.read(table) for table in RAW_TABLES}))
+
+
+def compact(store: Store, tables: Sequence[Table] = RAW_TABLES) -> None:
+    """Sort tables anew into files that do not overlap, with every race filed whose meeting has a day."""
+    writes = []
+    for table in tables:
+        rows = filed(store.read(RACES), store.read(MEETINGS)) if table is RACES else store.read(table)
+        writes.append(replace(table, rows.orderBy(*table.order)))
+    store.commit(*writes)
 
 
 def data_dictionary(store: Store) -> DataFrame:

@@ -1,12 +1,15 @@
 """Import raw tables from SQLite database files.
 
-SQLite needs random access, so the folder must be mounted at the same path on every executor. Files are
-opened as immutable, and every table is cut into ranges of row ids, so one large file is read by many tasks.
+SQLite needs random access. In a folder that every executor mounts, files are opened where they lie, as immutable,
+and every table is cut into ranges of row ids, so one large file is read by many tasks. From any other file system
+that Spark can read, such as a bucket or HDFS, a task fetches one whole file and opens it in memory. Such a file
+must be under 2 GB, or the job fails.
 """
 
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,50 +19,60 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from furlong.functions.numbers import whole
 from furlong.operators.precedence import keep_first
-from furlong.schemas import RAW_TABLES, Table, schema_of
-from furlong.sources.scratch import checkpoint
-from furlong.sources.store import Store, insert_if_absent
+from furlong.schemas import RAW_TABLES, Table, retyped, schema_of
+from furlong.sources.folders import Folder
+from furlong.sources.raw_tables import raw_inserts
+from furlong.sources.scratch import checkpoint, stage
+from furlong.sources.store import Store
 
 _FILE_PATTERN = "*.{db,sqlite,sqlite3}"
 _ROWS_PER_RANGE = 200_000
 _ROWS_PER_BATCH = 10_000
 
+# Where a file's header names its kind of journal. A database in memory cannot have a write-ahead log.
+_JOURNAL_MODE, _ROLLBACK_JOURNAL = slice(18, 20), b"\x01\x01"
+
+_TABLES = {table.name: table for table in RAW_TABLES}
 _RANGES = schema_of("file, table_name, first_id bigint, last_id bigint")
 
 
-def _connect(file_uri: str) -> closing[sqlite3.Connection]:
-    if not file_uri.startswith("file:"):
-        raise ValueError(f"SQLite can only read from a mounted folder, not {file_uri}")
-    return closing(sqlite3.connect(f"{file_uri}?mode=ro&immutable=1", uri=True))
+def _opened(file: str) -> closing[sqlite3.Connection]:
+    return closing(sqlite3.connect(f"{Path(file.removeprefix('file:')).as_uri()}?mode=ro&immutable=1", uri=True))
+
 
+def _in_memory(content: pa.Buffer) -> closing[sqlite3.Connection]:
+    image, database = bytearray(content), sqlite3.connect(":memory:")
+    image[_JOURNAL_MODE] = _ROLLBACK_JOURNAL
+    database.deserialize(image)
+    return closing(database)
 
-def _ranges_of(file_uri: str, rows_per_range: int) -> Iterator[tuple[str, str, int, int]]:
-    """Cover the row ids of each raw table in a file. Each range costs one index lookup."""
-    with _connect(file_uri) as database:
-        present = {name for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
-        for name in present.intersection(table.name for table in RAW_TABLES):
-            (first,) = database.execute(f"SELECT min(rowid) FROM {name}").fetchone()
-            while first is not None:
-                last = first + rows_per_range - 1
-                yield file_uri, name, first, last
-                (first,) = database.execute(f"SELECT min(rowid) FROM {name} WHERE rowid > ?", [last]).fetchone()
 
+def _ranges_of(database: sqlite3.Connection, rows_per_range: int) -> Iterator[tuple[str, int, int]]:
+    """Cover the row ids of each raw table. Each range costs one index lookup."""
+    present = {name for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
+    for name in sorted(present & _TABLES.keys()):
+        (first,) = database.execute(f"SELECT min(rowid) FROM {name}").fetchone()
+        while first is not None:
+            last = first + rows_per_range - 1
+            yield name, first, last
+            (first,) = database.execute(f"SELECT min(rowid) FROM {name} WHERE rowid > ?", [last]).fetchone()
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
+def _database_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    return spark.read.load(list(folders), "binaryFile", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True)
 
-def find_ranges(spark: SparkSession, folder: str, rows_per_range: int = _ROWS_PER_RANGE) -> DataFrame:
-    """The pieces of work in a folder of databases: a file, a raw table and a range of row ids each."""
-    schema = to_arrow_schema(_RANGES)
+
+def find_ranges(spark: SparkSession, folders: Sequence[str], rows_per_range: int = _ROWS_PER_RANGE) -> DataFrame:
+    """The pieces of work in mounted folders of databases: a file, a raw table and a range of row ids each."""
+    layout = pa.struct(to_arrow_schema(_RANGES))
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_uri in batch["file"].to_pylist():
-                yield _batch(list(_ranges_of(file_uri, rows_per_range)), schema)
+        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+            with _opened(file) as database:
+                pieces = [(file, *piece) for piece in _ranges_of(database, rows_per_range)]
+            yield pa.RecordBatch.from_struct_array(pa.array(pieces, layout))
 
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True)
-    return checkpoint(listing.selectExpr("_metadata.file_path AS file").mapInArrow(inspect, _RANGES))
+    return checkpoint(_database_files(spark, folders).select("path").mapInArrow(inspect, _RANGES))
 
 
 def _source_value(column: T.StructField, present: set[str]) -> str:
@@ -76,30 +89,54 @@ def _declared_value(column: T.StructField) -> Column:
     return whole(value) if column.dataType == T.IntegerType() else value.cast(column.dataType)
 
 
-def read_table(ranges: DataFrame, table: Table) -> DataFrame:
-    """A raw table from all files, with each row's ``file`` and ``row_id``. Columns a file lacks are null."""
-    numeric = [column for column in table.schema if column.dataType != T.StringType()]
-    transfer = schema_of(
-        "file, row_id bigint",
-        *[f"{column.name} double" if column in numeric else column.name for column in table.schema],
-    )
-    schema = to_arrow_schema(transfer)
+def _transferred(table: Table) -> T.StructType:
+    """How a table's rows leave SQLite: behind their row id, and with whatever is not text as a double."""
+    numeric = [f"{column.name} double" for column in table.schema if column.dataType != T.StringType()]
+    return schema_of("row_id bigint", retyped(table.schema, *numeric))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            with _connect(piece["file"]) as database:
-                present = {name for _, name, *_ in database.execute(f"PRAGMA table_info({table.name})")}
-                values = ", ".join(_source_value(column, present) for column in table.schema)
-                cursor = database.execute(
-                    f"SELECT :file, rowid, {values} FROM {table.name} WHERE rowid BETWEEN :first_id AND :last_id",
-                    piece,
-                )
-                while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                    yield _batch(rows, schema)
 
-    pieces = ranges.where(ranges.table_name == table.name)
-    rows = pieces.repartition(max(pieces.count(), 1)).mapInArrow(read, transfer)
-    return rows.withColumns({column.name: _declared_value(column) for column in numeric})
+def _read_range(
+    database: sqlite3.Connection, layout: pa.Schema, file: str, table_name: str, first_id: int, last_id: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows of one range. ``layout`` has a column for each raw table, of which they fill their own."""
+    present = {name for _, name, *_ in database.execute(f"PRAGMA table_info({table_name})")}
+    values = ", ".join(_source_value(column, present) for column in _TABLES[table_name].schema)
+    cursor = database.execute(f"SELECT rowid, {values} FROM {table_name} WHERE rowid BETWEEN {first_id} AND {last_id}")
+    while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+        filled = {"file": [file] * len(rows), "table_name": [table_name] * len(rows), table_name: rows}
+        yield pa.record_batch({name: filled.get(name, [None] * len(rows)) for name in layout.names}, layout)
+
+
+def read_databases(
+    spark: SparkSession, folders: Sequence[str], rows_per_range: int = _ROWS_PER_RANGE
+) -> dict[str, DataFrame]:
+    """Each raw table from all files, with each row's ``file`` and ``row_id``. Columns that a file lacks are null."""
+    schema = schema_of("file, table_name", **{table.name: _transferred(table) for table in RAW_TABLES})
+    layout = to_arrow_schema(schema)
+
+    def read_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            with _opened(piece["file"]) as database:
+                yield from _read_range(database, layout, **piece)
+
+    def read_fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, content in (fetched for batch in batches for fetched in zip(*batch.columns, strict=True)):
+            with _in_memory(content.as_buffer()) as database:
+                for piece in _ranges_of(database, rows_per_range):
+                    yield from _read_range(database, layout, file.as_py(), *piece)
+
+    if all(Folder(spark, folder).qualified.startswith("file:") for folder in folders):
+        pieces = find_ranges(spark, folders, rows_per_range)
+        rows = pieces.repartition(max(pieces.count(), 1)).mapInArrow(read_in_place, schema)
+    else:
+        rows = _database_files(spark, folders).select("path", "content").mapInArrow(read_fetched, schema)
+    staged = stage(rows, partitioned_by="table_name")
+    return {
+        table.name: staged.where(F.col("table_name") == table.name)
+        .select("file", f"{table.name}.*")
+        .withColumns({column.name: _declared_value(column) for column in table.schema})
+        for table in RAW_TABLES
+    }
 
 
 def import_databases(store: Store, folder: str, rows_per_range: int = _ROWS_PER_RANGE) -> None:
@@ -107,10 +144,6 @@ def import_databases(store: Store, folder: str, rows_per_range: int = _ROWS_PER_
 
     Stored rows never change. A key found in several files comes from the first of them by name.
     """
-    ranges = find_ranges(store.spark, folder, rows_per_range)
-    store.commit(
-        *[
-            insert_if_absent(table, keep_first(read_table(ranges, table), table.key, ["file", "row_id"]))
-            for table in RAW_TABLES
-        ]
-    )
+    contents = read_databases(store.spark, [folder], rows_per_range)
+    firsts = {name: keep_first(rows, _TABLES[name].key, ["file", "row_id"]) for name, rows in contents.items()}
+    store.commit(*raw_inserts(store, firsts))

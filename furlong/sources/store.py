@@ -1,42 +1,42 @@
 """Keyed Parquet tables that a stopped job cannot leave half written.
 
-Nothing is overwritten or deleted. Each write goes to a new folder, and readers use a folder only once the
-marker of its commit exists, so the tables of one commit change together or not at all::
+A table is a list of Parquet files, and reading it is a plain scan. A write adds files and a new list, which counts
+once the marker of its commit exists. So the tables of one commit change together, and nothing is ever deleted::
 
-    meetings.parquet                            plain Parquet put there by someone else; optional
-    races/0000000001-replace-<commit>/part=3/   the whole table anew
-    races/0000000001-changes/                   the inserts and upserts since then, in the same form
-    races/0000000202-partitions-<commit>/       some partitions anew, such as those that had changes
+    meetings.parquet                       plain Parquet put there by someone else, as a table's starting point
+    races/write=<commit>/month=2020-01/    the files of one write
+    races/_files/7                         the table's files after its seventh write
     _commits/<commit>
 
-A large table is partitioned into buckets of neighbouring keys. A write, a lookup, the merge of pending upserts
-and a compaction each cost only the buckets that they touch. Folders are numbered per table and markers are never
-listed, so writers of different tables do not meet. A table has one writer at a time.
+Keyed writes sort their rows, which lets Parquet's statistics find a key. An upsert overwrites dynamically, as Spark
+would partitions: the files that hold its keys give way to new ones, and no other is touched. Writers of different
+tables do not meet. A table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple, Self
+from itertools import groupby
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from furlong.operators import balance
-from furlong.operators.precedence import keep_last
+from furlong.operators.keys import Keys
 from furlong.operators.reshape import union_all
 from furlong.schemas import Table, schema_of
-from furlong.sources.folders import Folder
-from furlong.sources.scratch import scratch_folder
+from furlong.sources.folders import Folder, location_of
+from furlong.sources.scratch import checkpoint, scratch_folder
 
-# The number of buckets of a new store. Choose it so that a bucket of the largest table holds a few gigabytes.
-BUCKETS_SETTING, _DEFAULT_BUCKETS = "spark.furlong.store.buckets", "8"
+# Parquet keeps the least and greatest key of every page, so a lookup reads about this many rows for each range.
+_PAGES = {"parquet.page.row.count.limit": 1000}
 
-_CHANGES = ("insert", "upsert")
+_SMALL_FILE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -46,65 +46,40 @@ class Write:
     kind: str
     table: Table
     rows: DataFrame
-    partitions: Collection[str] = ()
-    skips_stored_keys: bool = False
+    partitions: Collection[str] | None = None
 
 
-def replace(table: Table, rows: DataFrame) -> Write:
-    """Make ``rows`` the whole table."""
-    return Write("replace", table, rows.to(table.schema))
-
-
-def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[str]) -> Write:
-    """Make ``rows`` the whole of the named partitions, which must include all with pending changes."""
-    return Write("partitions", table, rows.to(table.schema), partitions)
+def replace(table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> Write:
+    """Make ``rows``, in the order given, the whole table or the whole of the named ``partitions``."""
+    return Write("replace", table, rows.to(table.stored_schema), partitions)
 
 
 def append(table: Table, rows: DataFrame) -> Write:
-    """Add rows whose keys the caller knows to be new."""
-    return Write("insert", table, rows.to(table.schema))
+    """Add rows whose keys the caller knows to be new, without a shuffle."""
+    return Write("append", table, rows.to(table.stored_schema))
 
 
 def insert_if_absent(table: Table, rows: DataFrame) -> Write:
     """Add the rows whose key is not stored yet. Stored rows never change."""
-    return Write("insert", table, rows.to(table.schema), skips_stored_keys=True)
+    return Write("insert", table, rows.to(table.stored_schema))
 
 
 def upsert(table: Table, rows: DataFrame, withdrawn: str | None = None) -> Write:
     """Add rows or replace them whole. Where the boolean column ``withdrawn`` is true, remove the key."""
     flagged = rows.withColumn("_withdrawn", F.col(withdrawn) if withdrawn else F.lit(False))
-    return Write("upsert", table, flagged.to(schema_of(table.schema, "_withdrawn boolean")))
-
-
-class _Version(NamedTuple):
-    """One committed write of a table."""
-
-    number: int
-    kind: str
-    folder: Folder
-
-
-class _Piece(NamedTuple):
-    """A folder of live rows. Without a ``partition`` it may hold rows of any."""
-
-    kind: str
-    partition: str | None
-    folder: Folder
+    return Write("upsert", table, flagged.to(schema_of(table.stored_schema, "_withdrawn boolean")))
 
 
 class Store:
     """The tables under one location."""
 
-    # A table with more pending inserts and upserts than this is compacted after its next commit.
-    max_folders = 200
+    # A write that finds more small files than this in a partition merges them.
+    max_small_files = 24
 
     def __init__(self, spark: SparkSession, location: str, base: Self | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._base = base
-        # What is known of a committed folder stays true.
-        self._commits: set[str] = set()
-        self._partitions: dict[str, list[str]] = {}
+        self.base = base
 
     def sandbox(self) -> Self:
         """A scratch store that starts with this one's tables, copies none, and keeps writes to itself."""
@@ -114,35 +89,39 @@ class Store:
         """The location of something other than a table, such as a model or a stream's progress."""
         return (self.folder / name).location
 
-    @cached_property
-    def buckets(self) -> int:
-        """The number of buckets of each table, which the first commit fixes."""
-        if fixed := (self.folder / "_buckets").names():
-            [number] = fixed
-            return int(number)
-        return self._base.buckets if self._base else int(self.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+    def listing(self, name: str) -> dict | None:
+        """The ``files`` of a table with their sizes, and its ``layout``. Neither is known of plain Parquet."""
+        lists = self.folder / name / "_files"
+        for number in range(lists.last_number(), 0, -1):
+            commit, _, listing = (lists / str(number)).read_text().partition("\n")
+            if listing and (self.folder / "_commits" / commit).exists():
+                return json.loads(listing.replace('"./', self._root))
+        if (plain := self.folder / f"{name}.parquet").exists():
+            return {"files": {plain.qualified: None}, "layout": None}
+        return self.base.listing(name) if self.base else None
 
     def has(self, table: Table) -> bool:
-        return bool(self._versions(table))
+        return self.listing(table.name) is not None
 
     def read(
-        self, table: Table, *, missing_ok: bool = False, spread: bool = False, near: DataFrame | None = None
+        self, table: Table, *, missing_ok: bool = False, spread: bool = False, partitions: Column | None = None
     ) -> DataFrame:
         """The table as it stands now, with its declared schema; later commits do not affect the result.
 
-        Pass ``spread`` ahead of costly per-row work, to have a small table occupy every core. Pass some keys as
-        ``near`` to leave out the buckets that hold none of them.
+        Pass ``spread`` ahead of costly per-row work, to have a small table occupy every core. ``partitions`` is a
+        condition on the column that the table is partitioned by.
         """
-        pieces, wanted = self._pieces(table), None
-        if not (pieces or missing_ok or self.has(table)):
+        listing = self.listing(table.name)
+        if not (listing or missing_ok):
             raise FileNotFoundError(f"No table {table.name} in {self.folder.location}")
-        if near is not None and any(piece.partition for piece in pieces):
-            wanted = {row[0] for row in near.select(self._partition(table)).distinct().collect()}
-        return self._rows(table, pieces, wanted, spread)
+        rows = self._scan(table, listing["files"] if listing else [])
+        if table.partitioned_by:
+            rows = (rows if partitions is None else rows.where(partitions)).to(table.schema)
+        return balance.spread(rows, table.key) if spread else rows
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows, if any, that agree with a row of ``keys`` in all its columns. Reads only their buckets."""
-        return balance.among(self.read(table, missing_ok=True, near=keys), keys)
+    def lookup(self, table: Table, keys: Keys) -> DataFrame:
+        """The stored rows, if any, that have one of the ``keys``, which should begin as the table's key does."""
+        return keys.matching(self.read(table, missing_ok=True))
 
     def commit(self, *writes: Write) -> None:
         """Run the writes side by side, and publish them together once all have succeeded."""
@@ -150,156 +129,74 @@ class Store:
             raise ValueError("A commit can write each table only once")
         if not writes:
             return
-        (self.folder / "_buckets" / str(self.buckets)).create()
-        commit, histories = uuid.uuid4().hex, [self._versions(write.table) for write in writes]
-        in_this_job_group = inheritable_thread_target(self.spark)
+        commit, in_this_job_group = str(uuid.uuid4()), inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(len(writes)) as pool:
-            jobs = zip(writes, histories, strict=True)
-            for running in [pool.submit(in_this_job_group(self._write), commit, *job) for job in jobs]:
+            for running in [pool.submit(in_this_job_group(self._write), commit, write) for write in writes]:
                 running.result()
-        (self.folder / "_commits").create_marker(commit)
-        for write, versions in zip(writes, histories, strict=True):
-            if write.kind in _CHANGES and sum(version.kind in _CHANGES for version in versions) >= self.max_folders:
-                self.compact(write.table)
+        (self.folder / "_commits").create_file(commit)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
         self.commit(replace(table, rows))
         return self.read(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the partitions with pending changes, which makes reading them a plain scan.
-
-        Plain Parquet is rewritten whole, once, and is in buckets from then on.
-        """
-        pieces = self._pieces(table)
-        changed = {piece.partition for piece in pieces if piece.kind in _CHANGES}
-        if any(piece.partition is None for piece in pieces):
-            if changed or table.is_partitioned:
-                self.commit(replace(table, self._rows(table, pieces)))
-        elif any(version.kind in _CHANGES for version in self._versions(table)):
-            self.commit(replace_partitions(table, self._rows(table, pieces, changed), changed))
-
     def superseded(self, table: Table) -> list[str]:
-        """Folders that new readers no longer use, for a retention policy to expire."""
-        home, versions = self.folder / table.name, self._versions(table)
-        # The last whole table stays even if all its partitions are rewritten, since it is what hides plain Parquet.
-        live = [piece.folder.location for piece in [*versions[:1], *self._pieces(table)]]
-        older = [(home / name).location for name in _numbered(home) if int(name[:10]) < _last_rewrite(versions)]
-        return [location for location in older if not any(used.startswith(location) for used in live)]
-
-    def _partition(self, table: Table) -> Column:
-        if table.clustered_by:
-            return F.expr(f"string(pmod(xxhash64({table.clustered_by}), {self.buckets}))")
-        return F.col(table.partitioned_by)
-
-    def _write(self, commit: str, write: Write, versions: Sequence[_Version]) -> None:
-        table, rows, kind = write.table, write.rows, write.kind
-        home = self.folder / table.name
-        number = versions[-1].number + 1 if versions else 1
-        if write.skips_stored_keys and versions:
-            rows = rows.join(self.read(table, near=rows), table.key, "left_anti").to(table.schema)
-        if kind == "upsert" and not versions:
-            rows, kind = rows.where("NOT _withdrawn").drop("_withdrawn"), "insert"
-        if kind in _CHANGES:
-            rows, home = rows.withColumn("_commit", F.lit(f"{number:010d}")), self._changes_folder(table, versions)
-        elif kind == "partitions":
-            unfolded = [piece for piece in self._pieces(table) if piece.kind in _CHANGES or not piece.partition]
-            if any(piece.partition not in write.partitions for piece in unfolded):
-                raise ValueError(f"Compact {table.name} before replacing some of its partitions")
-        target = home / f"{number:010d}-{kind}-{commit}"
-        if not table.is_partitioned:
-            rows.write.parquet(target.location)
+        """The files that new readers no longer use, for a retention policy to expire while nothing writes."""
+        written = (self.folder / table.name / "write=*").parquet_files()
+        return sorted(written.keys() - self.listing(table.name)["files"].keys())
+
+    @property
+    def _root(self) -> str:
+        """How the store's own files begin in JSON. Lists name them relative to it, so that it can be moved."""
+        return json.dumps(f"{self.folder.qualified}/")[:-1]
+
+    def _scan(self, table: Table, files: Collection[str], *also: str) -> DataFrame:
+        scans = []
+        for home, own in groupby(sorted(files), lambda file: file.rpartition("/write=")[0]) if files else [("", [])]:
+            options = {"basePath": home} if home and table.partitioned_by else {}
+            scans.append(self.spark.read.schema(table.stored_schema).options(**options).parquet(*own))
+        return union_all(scan.select("*", *also).drop("write") for scan in scans)
+
+    def _write(self, commit: str, write: Write) -> None:
+        table, rows, survivors = write.table, write.rows, []
+        files = (self.listing(table.name) or {}).get("files", {})
+        if write.kind == "replace":
+            replaced = set(map(_partition, files)) if write.partitions is None else write.partitions
+            self._save(commit, table, rows, {file: files[file] for file in files if _partition(file) not in replaced})
             return
-        rows = rows.withColumn("part", self._partition(table))
-        if table.clustered_by:
-            # Rebalancing gives a small bucket one file and splits a large one over as many tasks as it needs.
-            rows = rows.hint("rebalance", "part")
-        rows.write.parquet(target.location, partitionBy="part")
-        for emptied in {f"part={value}" for value in write.partitions} - set(target.names()):
-            (target / emptied).create()
-
-    def _scan(self, schema: StructType, pieces: Sequence[_Piece], in_wanted: Column | None = None) -> DataFrame:
-        """``in_wanted`` narrows down the folders that hold rows of any partition."""
-        whole = [piece.folder.location for piece in pieces if not piece.partition]
-        parts = [piece.folder.location for piece in pieces if piece.partition]
-        scans = [self.spark.read.schema(schema).parquet(*parts, recursiveFileLookup=True)] if parts else []
-        if whole or not parts:
-            rows = self.spark.read.schema(schema).parquet(*whole)
-            scans.append(rows if in_wanted is None else rows.where(in_wanted))
-        return union_all(scans)
-
-    def _rows(
-        self, table: Table, pieces: Sequence[_Piece], wanted: Collection[str] | None = None, spread: bool = False
-    ) -> DataFrame:
-        """The rows of the ``wanted`` partitions, or of all. Only partitions with upserts go through a join."""
-        upserted, settled, changes = set(), [], []
-        for piece in reversed(pieces):
-            if wanted is None or piece.partition is None or piece.partition in wanted:
-                if piece.kind == "upsert":
-                    upserted.add(piece.partition)
-                (changes if piece.partition in upserted else settled).append(piece)
-
-        def scan(chosen: Sequence[_Piece]) -> DataFrame:
-            rows = self._scan(table.schema, chosen, None if wanted is None else self._partition(table).isin(*wanted))
-            return balance.spread(rows, table.key) if spread else rows
-
-        if not changes:
-            return scan(settled)
-        changed = self._scan(schema_of(table.schema, "_withdrawn boolean, _commit"), changes)
-        latest = keep_last(changed, table.key, ["_commit"]) if len(changes) > len(upserted) else changed
-        contested = scan([piece for piece in settled if piece.partition is None or piece.partition in upserted])
-        parts = [contested.join(changed, table.key, "left_anti"), latest.where("_withdrawn IS NOT TRUE")]
-        if others := [piece for piece in settled if piece.partition and piece.partition not in upserted]:
-            parts.append(scan(others))
-        return union_all(part.to(table.schema) for part in parts)
-
-    def _pieces(self, table: Table) -> list[_Piece]:
-        """The folders that hold the table's rows, newest first."""
-        pieces, rewritten = [], set()
-        for number, kind, folder in reversed(self._versions(table)):
-            if not (number and table.is_partitioned):
-                pieces.append(_Piece(kind, None, folder))
-                continue
-            if folder.location not in self._partitions:
-                self._partitions[folder.location] = [name for name in folder.names() if name.startswith("part=")]
-            names = [name for name in self._partitions[folder.location] if name not in rewritten]
-            pieces += [_Piece(kind, name.removeprefix("part="), folder / name) for name in names]
-            rewritten.update(() if kind in _CHANGES else names)
-        return pieces
-
-    def _changes_folder(self, table: Table, versions: Sequence[_Version]) -> Folder:
-        return self.folder / table.name / f"{_last_rewrite(versions):010d}-changes"
-
-    def _committed(self, folder: Folder) -> list[_Version]:
-        versions = []
-        for name in _numbered(folder):
-            if not name.endswith("-changes"):
-                number, kind, commit = name.split("-")
-                if commit in self._commits or (self.folder / "_commits" / commit).exists():
-                    self._commits.add(commit)
-                    versions.append(_Version(int(number), kind, folder / name))
-        return versions
-
-    def _versions(self, table: Table) -> list[_Version]:
-        """The last whole table, the rewrites of partitions since then, and the changes since the last of those."""
-        versions = self._base._versions(table) if self._base else []
-        if (plain := self.folder / f"{table.name}.parquet").exists():
-            versions = [_Version(0, "replace", plain)]
-        for rewrite in self._committed(self.folder / table.name):
-            kept = [] if rewrite.kind == "replace" else [
-                version for version in versions if version.kind not in _CHANGES
-            ]
-            versions = [*kept, rewrite]
-        return versions + self._committed(self._changes_folder(table, versions))
-
-
-def _numbered(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name[:10].isdigit()]
-
-
-def _last_rewrite(versions: Sequence[_Version]) -> int:
-    return max((version.number for version in versions if version.kind not in _CHANGES), default=0)
+        if write.kind == "insert" and files:
+            rows = rows.join(Keys(rows, table.key).near(self._scan(table, files)), table.key, "left_anti")
+        elif write.kind == "upsert" and files:
+            rows, stored = checkpoint(rows), self._scan(table, files, "_metadata.file_path")
+            keys = Keys(rows, table.key)
+            if touched := {location_of(uri) for uri, in keys.matching(stored).select("file_path").distinct().collect()}:
+                survivors.append(keys.others(self._scan(table, touched)))
+                files = {file: files.get(file) for file in map(location_of, stored.inputFiles()) if file not in touched}
+        if write.kind == "upsert":
+            rows = rows.where("NOT _withdrawn").drop("_withdrawn")
+        if crowded := _crowded(files, self.max_small_files):
+            survivors.append(self._scan(table, crowded).repartitionByRange(*table.order))
+        added = rows if write.kind == "append" else rows.repartitionByRange(*table.order)
+        kept = {file: size for file, size in files.items() if file not in crowded}
+        self._save(commit, table, union_all([*survivors, added]).sortWithinPartitions(*table.order), kept)
+
+    def _save(self, commit: str, table: Table, rows: DataFrame, kept: Mapping[str, int | None]) -> None:
+        target, lists = self.folder / table.name / f"write={commit}", self.folder / table.name / "_files"
+        rows.write.options(**_PAGES).parquet(target.location, partitionBy=table.partitioned_by)
+        listing = json.dumps({"files": {**kept, **target.parquet_files()}, "layout": table.layout()})
+        lists.create_file(str(lists.last_number() + 1), f"{commit}\n" + listing.replace(self._root, '"./'))
+
+
+def _partition(file: str) -> str:
+    """The value in ``write=<commit>/<column>=<value>/<file>``; empty for a table without partitions."""
+    return file.rpartition("/write=")[2].partition("=")[2].partition("/")[0]
+
+
+def _crowded(files: Mapping[str, int | None], most: int) -> set[str]:
+    """The small files of each partition that has more than ``most`` of them."""
+    small = [file for file, size in files.items() if size is not None and size < _SMALL_FILE_BYTES]
+    counts = Counter(map(_partition, small))
+    return {file for file in small if counts[_partition(file)] > most}
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:

@@ -3,22 +3,23 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.ingest import feed
 from furlong.ingest.rejects import FEED_REJECTS
 from furlong.operators.balance import attach, key_set, spread
+from furlong.operators.keys import Keys
 from furlong.period import ONGOING, Period
 from furlong.schemas import LANDED_FEED, MAX_ATTEMPTS, MEETINGS, RACES, Table, schema_of
+from furlong.sources.months import filed, unfile_moving
 from furlong.sources.scratch import checkpoint, scratch_scope, stage
 from furlong.sources.store import Store, Write, append, upsert
-from furlong.streaming.runner import start
+from furlong.streaming.runner import Source, start
 from furlong.streaming.supply import SuppliedTable, revised
 
-_BY_MONTH = "trunc(feed_date, 'month')"
-
 # Every response seen so far, decoded, so that no body is parsed twice.
-RESPONSES = Table("feed_responses", feed.RESPONSE_SCHEMA, LANDED_FEED.key, clustered_by=_BY_MONTH)
+RESPONSES = Table("feed_responses", feed.RESPONSE_SCHEMA, LANDED_FEED.key)
 
 # Runs dated outside the period. They load when the stream is started with a period that holds them.
 WAITING_RUNS = Table("waiting_feed_runs", schema_of("feed_date date, landed_at timestamp"), feed.RUN)
@@ -31,26 +32,40 @@ STREAMED_RACES = SuppliedTable(RACES, _ORIGIN)
 def _offers(table: Table) -> Table:
     """The row that each loaded run offers for each id, so that an id's rivals are found without their responses."""
     schema = schema_of(table.schema, _ORIGIN, "meeting_position int, event_position int")
-    return Table(f"{table.name}_offers", schema, [*table.key, *feed.RUN], clustered_by=table.clustered_by)
+    return Table(f"{table.name}_offers", schema, [*table.key, *feed.RUN])
+
+
+def _contest(
+    store: Store, table: Table, touched: Keys, reopened: DataFrame, offered: DataFrame
+) -> tuple[Write, DataFrame]:
+    """Replace the offers of the ``reopened`` runs, and find the row that now wins each of the ``touched`` ids."""
+    offers = _offers(table)
+    earlier = store.lookup(offers, touched)
+    current = checkpoint(feed.first_writes(offered, offers).to(offers.schema))
+    rivals = earlier.join(reopened, feed.RUN, "left_anti").unionByName(current)
+    return revised(offers, earlier.join(reopened, feed.RUN, "left_semi"), current), feed.first_writes(rivals, table)
 
 
 def _decide(store: Store, period: Period, runs: DataFrame, responses: DataFrame) -> list[Write]:
     """Decide ``runs`` from all their ``responses``, and with them every id that any of those lists."""
-    responses = responses.where(period.contains("feed_date"))
+    responses, reopened = stage(responses.where(period.contains("feed_date"))), runs.where(period.contains("feed_date"))
     deciding = checkpoint(feed.choose_attempts(responses))
-    units = runs.selectExpr("string(feed_date) AS unit", "landed_at").where(period.contains("feed_date"))
-    writes = [
+    units = Keys(reopened.withColumn("unit", F.col("feed_date").cast("string")), ["unit", "landed_at"])
+    meeting_ids, race_ids = Keys(feed.meeting_rows(responses), MEETINGS.key), Keys(feed.race_rows(responses), RACES.key)
+    meeting_offers, meetings = _contest(store, MEETINGS, meeting_ids, reopened, feed.meeting_rows(deciding))
+    race_offers, races = _contest(store, RACES, race_ids, reopened, feed.race_rows(deciding))
+
+    meetings, stored_meetings = checkpoint(meetings), store.lookup(MEETINGS, meeting_ids)
+    supplied = stored_meetings.join(store.lookup(STREAMED_MEETINGS.origins, meeting_ids), MEETINGS.key, "left_semi")
+    unfile_moving(store, supplied, meetings)
+    return [
         upsert(WAITING_RUNS, runs.withColumn("decided", period.contains("feed_date")), withdrawn="decided"),
         revised(FEED_REJECTS, store.lookup(FEED_REJECTS, units), feed.feed_rejects(deciding)),
+        meeting_offers,
+        race_offers,
+        *STREAMED_MEETINGS.writes(store, meeting_ids, meetings),
+        *STREAMED_RACES.writes(store, race_ids, filed(races, stored_meetings, meetings)),
     ]
-    for target, rows_of in ((STREAMED_MEETINGS, feed.meeting_rows), (STREAMED_RACES, feed.race_rows)):
-        offers, touched = _offers(target.table), key_set(rows_of(responses), target.table.key)
-        earlier, reopened = store.lookup(offers, touched), runs.where(period.contains("feed_date"))
-        current = checkpoint(feed.first_writes(rows_of(deciding), offers).to(offers.schema))
-        rivals = earlier.join(reopened, feed.RUN, "left_anti").unionByName(current)
-        writes.append(revised(offers, earlier.join(reopened, feed.RUN, "left_semi"), current))
-        writes += target.writes(store, touched, feed.first_writes(rivals, target.table))
-    return writes
 
 
 def apply_responses(store: Store, period: Period, group: str, attempts: int, landed: DataFrame) -> None:
@@ -58,7 +73,7 @@ def apply_responses(store: Store, period: Period, group: str, attempts: int, lan
     decoded = feed.decode_responses(spread(landed, LANDED_FEED.key), None, group, attempts)
     arrived = stage(decoded.dropDuplicates(LANDED_FEED.key))
     runs = key_set(arrived, feed.RUN)
-    logged = store.lookup(RESPONSES, runs)
+    logged = store.lookup(RESPONSES, Keys(runs, feed.RUN))
     store.commit(
         append(RESPONSES, arrived.join(logged, LANDED_FEED.key, "left_anti")),
         *_decide(store, period, runs, logged.unionByName(arrived)),
@@ -67,7 +82,7 @@ def apply_responses(store: Store, period: Period, group: str, attempts: int, lan
 
 def stream_feed(
     store: Store,
-    landed_feed: DataFrame,
+    landed_feed: Source,
     period: Period = ONGOING,
     group: str = feed.DEFAULT_GROUP,
     attempts: int = MAX_ATTEMPTS,
@@ -78,7 +93,7 @@ def stream_feed(
     if not due.isEmpty():
         with scratch_scope():
             runs = key_set(due, feed.RUN)
-            store.commit(*_decide(store, period, runs, store.lookup(RESPONSES, runs)))
+            store.commit(*_decide(store, period, runs, store.lookup(RESPONSES, Keys(runs, feed.RUN))))
     return start(landed_feed, store, "feed", partial(apply_responses, store, period, group, attempts), every)
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.operators.balance import attach, key_set
+from furlong.operators.keys import Keys
 from furlong.schemas import LANDED_PAGES, Table, schema_of
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import Store, append, upsert
-from furlong.streaming.runner import start
+from furlong.streaming.runner import Source, start
 
 FETCH_HEALTH = Table(
     "fetch_health",
@@ -29,10 +30,8 @@ FETCH_OUTAGES = Table(
 
 FAILED_FETCHES = Table(
     "failed_fetches",
-    schema_of("race_id, page_kind, landed_at timestamp, attempt int"),
-    LANDED_PAGES.key,
-    # The UTC day, which no slot of the gap straddles.
-    clustered_by="floor(unix_seconds(landed_at) / 86400)",
+    schema_of("slot bigint, race_id, page_kind, landed_at timestamp, attempt int"),
+    ["slot", *LANDED_PAGES.key],
 )
 
 # Failures further apart than this belong to different outages.
@@ -105,11 +104,9 @@ def apply_failures(store: Store, batch: DataFrame) -> None:
     bounds = ["page_kind", "first_at", "last_at"]
     every_slot = F.explode(F.sequence(_slot("first_at"), _slot("last_at")))
     slots = key_set(spans.select(*bounds).distinct().withColumn("slot", every_slot), [*bounds, "slot"])
-    times = slots.select(F.timestamp_micros(F.col("slot") * _GAP_MICROSECONDS).alias("landed_at"))
-    logged, arrived = (
-        attach(failures.withColumn("slot", _slot("landed_at")), slots, ["page_kind", "slot"])
-        for failures in (store.read(FAILED_FETCHES, missing_ok=True, near=times), arrived)
-    )
+    nearby = Keys(slots, ["slot"]).near(store.read(FAILED_FETCHES, missing_ok=True))
+    logged = attach(nearby, slots, ["page_kind", "slot"])
+    arrived = attach(arrived.withColumn("slot", _slot("landed_at")), slots, ["page_kind", "slot"])
     new = arrived.join(logged, FAILED_FETCHES.key, "left_anti")
     recounted = (
         logged.unionByName(new)
@@ -124,10 +121,13 @@ def apply_failures(store: Store, batch: DataFrame) -> None:
     )
 
 
-def stream_fetch_outages(store: Store, landed_pages: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_fetch_outages(store: Store, landed_pages: Source, every: str | None = None) -> StreamingQuery:
     """Keep ``fetch_outages`` current: per page kind, runs of failures at most ten minutes apart.
 
     Spark's session windows would need a watermark, which drops late rows, and cannot count distinct races.
     """
-    failures = landed_pages.where("NOT status <=> 200").select(*LANDED_PAGES.key)
-    return start(failures, store, "fetch_outages", partial(apply_failures, store), every)
+
+    def failures(fetches: DataFrame) -> DataFrame:
+        return fetches.where("NOT status <=> 200").select(*LANDED_PAGES.key)
+
+    return start(landed_pages, store, "fetch_outages", partial(apply_failures, store), every, failures)

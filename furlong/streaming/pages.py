@@ -9,35 +9,23 @@ from furlong.ingest import pages
 from furlong.ingest.manifests import race_worklist
 from furlong.ingest.page_layouts import PAGE_CONTENT, parse_html
 from furlong.ingest.rejects import PAGE_REJECTS
-from furlong.operators.balance import key_set, spread
+from furlong.operators.balance import spread
+from furlong.operators.keys import Keys
 from furlong.period import ONGOING, Period
-from furlong.schemas import (
-    BY_RACE,
-    HORSE_RESULTS,
-    LANDED_PAGES,
-    MAX_ATTEMPTS,
-    MEETINGS,
-    RACE_DETAILS,
-    RACES,
-    Table,
-    schema_of,
-)
+from furlong.schemas import HORSE_RESULTS, LANDED_PAGES, MAX_ATTEMPTS, MEETINGS, RACE_DETAILS, RACES, Table, schema_of
 from furlong.sources.scratch import checkpoint, scratch_scope, stage
-from furlong.sources.store import Store, append, replace
-from furlong.streaming.runner import start
+from furlong.sources.store import Store, append
+from furlong.streaming.runner import Source, start
 from furlong.streaming.supply import SuppliedTable, revised
+from furlong.streaming.waiting import WAITING_RACES, WaitingRaces
 
 # Every attempt seen so far, with the parsed content of the good ones. Incomplete runs wait here.
 ATTEMPTS = Table(
     "page_attempts",
     schema_of("race_id, page_kind, landed_at timestamp, attempt int, status int", PAGE_CONTENT),
     LANDED_PAGES.key,
-    clustered_by=BY_RACE,
 )
 
-# Races whose pages landed before the feed listed them, or outside the period. They load once they are listed.
-WAITING_RACES = Table("waiting_races", schema_of("race_id"), ["race_id"])
-
 STREAMED_DETAILS = SuppliedTable(RACE_DETAILS, "landed_at timestamp")
 STREAMED_RUNNERS = SuppliedTable(HORSE_RESULTS, "landed_at timestamp", overwrites_stored_rows=True)
 
@@ -48,28 +36,24 @@ def _read_attempts(landed: DataFrame, attempts: int) -> DataFrame:
     return parse_html(readable).dropDuplicates(LANDED_PAGES.key)
 
 
-def _listed(store: Store, period: Period, race_ids: DataFrame) -> DataFrame:
-    races = store.lookup(RACES, race_ids)
-    return race_worklist(races, store.read(MEETINGS, missing_ok=True, near=races), period)
-
-
 def apply_pages(store: Store, period: Period, attempts: int, landed: DataFrame) -> None:
     """Load the batch's races, and waiting ones that are now listed, from all their attempts so far.
 
     Only the new HTML is parsed.
     """
-    arrived = stage(_read_attempts(landed, attempts))
-    candidates = key_set(store.read(WAITING_RACES, missing_ok=True).union(arrived.select("race_id")), ["race_id"])
-    worklist = checkpoint(_listed(store, period, candidates))
-    touched = key_set(worklist, ["race_id"])
-    seen = store.lookup(ATTEMPTS, touched).unionByName(arrived)
+    arrived, waiting = stage(_read_attempts(landed, attempts)), WaitingRaces(store, period)
+    candidates = Keys(checkpoint(waiting.due.select("race_id").union(arrived.select("race_id")).distinct()), RACES.key)
+    races = checkpoint(store.lookup(RACES, candidates))
+    worklist = checkpoint(race_worklist(races, store.lookup(MEETINGS, Keys(races, MEETINGS.key)), period))
+    touched, logged = Keys(worklist, RACES.key), store.lookup(ATTEMPTS, candidates)
+    seen = logged.unionByName(arrived)
     runs = stage(pages.judge_runs(seen, worklist, attempts))
-    loaded = stage(pages.loaded_runs(seen.where("status = 200"), runs))
+    loaded = pages.loaded_runs(seen.where("status = 200"), runs)
 
-    rejected = store.lookup(PAGE_REJECTS, touched.toDF("item"))
+    rejected = store.lookup(PAGE_REJECTS, Keys(worklist.withColumnRenamed("race_id", "item"), ["item"]))
     store.commit(
-        append(ATTEMPTS, arrived.join(store.read(ATTEMPTS, missing_ok=True, near=arrived), ATTEMPTS.key, "left_anti")),
-        replace(WAITING_RACES, candidates.join(touched, "race_id", "left_anti")),
+        append(ATTEMPTS, arrived.join(logged, ATTEMPTS.key, "left_anti")),
+        *waiting.writes(candidates.rows, races, touched),
         *STREAMED_DETAILS.writes(store, touched, pages.detail_rows(loaded)),
         *STREAMED_RUNNERS.writes(store, touched, pages.runner_rows(loaded)),
         revised(PAGE_REJECTS, rejected, pages.page_rejects(runs)),
@@ -78,14 +62,14 @@ def apply_pages(store: Store, period: Period, attempts: int, landed: DataFrame)
 
 def stream_pages(
     store: Store,
-    landed_pages: DataFrame,
+    landed_pages: Source,
     period: Period = ONGOING,
     attempts: int = MAX_ATTEMPTS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``race_details``, ``horse_results`` and ``page_rejects`` current for the stored races."""
     apply_batch = partial(apply_pages, store, period, attempts)
-    if store.has(WAITING_RACES) and not _listed(store, period, store.read(WAITING_RACES)).isEmpty():
+    if store.has(WAITING_RACES) and not WaitingRaces(store, period).due.isEmpty():
         with scratch_scope():
             apply_batch(store.spark.range(0).select().to(LANDED_PAGES.schema))
     return start(landed_pages, store, "pages", apply_batch, every)

@@ -1,13 +1,22 @@
 """Reading a landing folder as a stream, and starting a job on it."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furlong.schemas import Table
-from furlong.sources.scratch import scratch_scope
-from furlong.sources.store import Store
+from furlong.operators.keys import Keys
+from furlong.schemas import Table, schema_of
+from furlong.sources.discovery import Changes
+from furlong.sources.scratch import checkpoint, scratch_scope
+from furlong.sources.store import Store, append, upsert
+
+# The paths that Spark and Hadoop give to markers and to files that are still being written.
+_UNFINISHED = r"/[_.]|\._COPYING_\z"
 
 # By default Spark skips files that are a week older than the newest that it has seen.
 _ANY_AGE = "3650000d"
@@ -16,7 +25,8 @@ _ANY_AGE = "3650000d"
 def landed_files(spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder, or match a pattern, as a stream with the table's schema.
 
-    A file counts however old its modification time is, as when a backlog is moved in.
+    A file counts however old its modification time is, as when a backlog is moved in. For that, Spark's driver
+    remembers every file, so give a job that is to run for years a ``LandingFolder`` instead.
     """
     reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
@@ -24,22 +34,68 @@ def landed_files(spark: SparkSession, table: Table, location: str, files_per_bat
     return reader.parquet(location)
 
 
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder of a table's Parquet files, to be followed for as long as files keep landing in it and below it.
+
+    Its progress lies in two sorted tables of the store, and neither on the driver nor in the checkpoint. A trigger
+    lists only the subfolders that ``Changes`` finds changed, and looks up only their files. Those of a sealed folder
+    are forgotten altogether. Files must appear whole; until then, begin their names with ``_`` or ``.``.
+    """
+
+    table: Table
+    location: str
+    files_per_batch: int = 1000
+
+    def drain(self, store: Store, name: str, apply_batch: Callable[[DataFrame], None]) -> None:
+        """Hand the new files to ``apply_batch``. A batch is recorded after it, so a stop in between repeats it."""
+        changes = Changes(store, f"{name}_stream", self.location)
+        if not changes.listed_folders:
+            return
+        taken = Table(f"{name}_stream_files", schema_of("path"), ["path"])
+        files = checkpoint(changes.files.where(~F.substr("path", F.lit(len(changes.root) + 1)).rlike(_UNFINISHED)))
+        new = files.join(Keys(files, taken.key).near(store.read(taken, missing_ok=True)), taken.key, "left_anti")
+        for paths in batched((file.path for file in new.orderBy("path").toLocalIterator()), self.files_per_batch):
+            locations = [self.location + path.removeprefix(changes.root) for path in paths]
+            apply_batch(store.spark.read.schema(self.table.schema).parquet(*locations))
+            store.commit(append(taken, store.spark.createDataFrame(pa.table({"path": paths})).coalesce(1)))
+        store.commit(changes.progress(), upsert(taken, files.where("closing"), withdrawn="closing"))
+
+
+# What a job reads: a folder to follow, or any streaming DataFrame.
+type Source = LandingFolder | DataFrame
+
+
 def start(
-    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame], None], every: str | None
+    source: Source,
+    store: Store,
+    name: str,
+    apply_batch: Callable[[DataFrame], None],
+    every: str | None,
+    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start or resume the job ``name``, whose progress is kept in the store beside the tables it writes.
 
     With an interval such as ``"1 minute"`` it keeps running; without, it takes what has landed and ends.
+    ``needed`` narrows the rows down before they are read.
     """
 
-    def apply_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+    def apply_and_tidy(batch: DataFrame, _batch_id: int | None = None) -> None:
         with scratch_scope():
             apply_batch(batch)
 
+    def follow(_tick: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            source.drain(store, name, lambda rows: apply_and_tidy(needed(rows)))
+
+    if isinstance(source, LandingFolder):
+        ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        writer, progress = ticks.writeStream.foreachBatch(follow), f"_streams/{name}_triggers"
+    else:
+        writer, progress = needed(source).writeStream.foreachBatch(apply_and_tidy), f"_streams/{name}"
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply_and_tidy)
-        .option("checkpointLocation", store.path(f"_streams/{name}"))
+        writer.outputMode("update")
+        .option("checkpointLocation", store.path(progress))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )

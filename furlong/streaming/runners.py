@@ -10,25 +10,19 @@ from furlong.cleaning.runners import CLEAN_RUNNERS, RUNNER_KEY, clean_runners, w
 from furlong.functions.numbers import ordinal
 from furlong.functions.text import folded
 from furlong.ingest.loads import latest_runner_loads
-from furlong.operators.balance import key_set
-from furlong.schemas import BY_RACE, HORSE_RESULTS, LOAD_STAMP, RUNNER_LOADS, WRITE_ORDER, Table, schema_of
+from furlong.operators.keys import Keys
+from furlong.schemas import HORSE_RESULTS, LOAD_STAMP, RUNNER_LOADS, WRITE_ORDER, Table, schema_of
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import Store, replace, upsert
-from furlong.streaming.runner import start
+from furlong.streaming.runner import Source, start
 
 # Rows that were stored before the stream have a null stamp, which every load beats.
-LIVE_RUNNERS = Table(
-    "live_clean_horse_results", schema_of(CLEAN_RUNNERS.schema, LOAD_STAMP), RUNNER_KEY, clustered_by=BY_RACE
-)
+LIVE_RUNNERS = Table("live_clean_horse_results", schema_of(CLEAN_RUNNERS.schema, LOAD_STAMP), RUNNER_KEY)
 
-TRAINER_TOTALS = Table(
-    "trainer_totals", schema_of("trainer, starts bigint, wins bigint, top3 bigint"), ["trainer"], clustered_by="trainer"
-)
+TRAINER_TOTALS = Table("trainer_totals", schema_of("trainer, starts bigint, wins bigint, top3 bigint"), ["trainer"])
 
 # What each runner currently adds to the totals, so that a correction can take it back.
-COUNTED_STARTS = Table(
-    "trainer_totals_starts", schema_of(*RUNNER_KEY, "trainer, place int", LOAD_STAMP), RUNNER_KEY, clustered_by=BY_RACE
-)
+COUNTED_STARTS = Table("trainer_totals_starts", schema_of(*RUNNER_KEY, "trainer, place int", LOAD_STAMP), RUNNER_KEY)
 
 
 def _unstamped(store: Store, spread: bool = False) -> DataFrame:
@@ -38,7 +32,7 @@ def _unstamped(store: Store, spread: bool = False) -> DataFrame:
 def _newer_loads(loads: DataFrame, store: Store, table: Table, *carried: str) -> DataFrame:
     """Each runner's latest load, if it beats the row in ``table``, whose ``carried`` columns are in ``old``."""
     latest = checkpoint(with_raw_number(latest_runner_loads(loads)))
-    replaced = store.lookup(table, key_set(latest, RUNNER_KEY))
+    replaced = store.lookup(table, Keys(latest, RUNNER_KEY))
     stamps = replaced.select(*RUNNER_KEY, F.struct(*WRITE_ORDER, *carried).alias("old"))
     compared = latest.join(stamps, RUNNER_KEY, "left")
     return compared.where("(landed_at, load_id) > (old.landed_at, old.load_id)")
@@ -50,7 +44,7 @@ def apply_to_clean_runners(store: Store, loads: DataFrame) -> None:
     store.commit(upsert(LIVE_RUNNERS, clean_runners(newer)))
 
 
-def stream_clean_runners(store: Store, runner_loads: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_clean_runners(store: Store, runner_loads: Source, every: str | None = None) -> StreamingQuery:
     """Keep ``live_clean_horse_results`` current, starting it from the stored runners the first time."""
     if not store.has(LIVE_RUNNERS):
         store.commit(replace(LIVE_RUNNERS, clean_runners(_unstamped(store, spread=True))))
@@ -79,7 +73,7 @@ def apply_to_trainer_totals(store: Store, loads: DataFrame) -> None:
     given_and_taken = "stack(2, trainer, place, 1, old.trainer, old.place, -1) AS (trainer, place, sign)"
     deltas = _totals(changes.selectExpr(given_and_taken))
     totals = (
-        store.lookup(TRAINER_TOTALS, key_set(deltas, ["trainer"]))
+        store.lookup(TRAINER_TOTALS, Keys(deltas, ["trainer"]))
         .unionByName(deltas)
         .groupBy("trainer")
         .agg(*[F.sum(name).alias(name) for name in TRAINER_TOTALS.value_columns])
@@ -88,11 +82,14 @@ def apply_to_trainer_totals(store: Store, loads: DataFrame) -> None:
     store.commit(upsert(COUNTED_STARTS, changes), upsert(TRAINER_TOTALS, totals, withdrawn="gone"))
 
 
-def stream_trainer_totals(store: Store, runner_loads: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_trainer_totals(store: Store, runner_loads: Source, every: str | None = None) -> StreamingQuery:
     """Keep ``trainer_totals`` current, starting it from the stored runners the first time."""
     if not store.has(TRAINER_TOTALS):
         stored = _counted(with_raw_number(_unstamped(store)))
         totals = _totals(stored.withColumn("sign", F.lit(1)))
         store.commit(replace(COUNTED_STARTS, stored), replace(TRAINER_TOTALS, totals))
-    needed = runner_loads.select(*HORSE_RESULTS.key, *WRITE_ORDER, "trainer", "finish_position")
-    return start(needed, store, "trainer_totals", partial(apply_to_trainer_totals, store), every)
+
+    def needed(loads: DataFrame) -> DataFrame:
+        return loads.select(*HORSE_RESULTS.key, *WRITE_ORDER, "trainer", "finish_position")
+
+    return start(runner_loads, store, "trainer_totals", partial(apply_to_trainer_totals, store), every, needed)

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furlong.operators.keys import Keys
 from furlong.schemas import Table, schema_of
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import Store, Write, insert_if_absent, upsert
@@ -32,7 +33,7 @@ class SuppliedTable:
     @property
     def origins(self) -> Table:
         """The keys whose row the stream supplied."""
-        return replace(self.table, name=f"{self.table.name}_origins", schema=schema_of(*self.table.key, self.origin))
+        return Table(f"{self.table.name}_origins", schema_of(*self.table.key, self.origin), self.table.key)
 
     @property
     def displaced(self) -> Table:
@@ -44,7 +45,7 @@ class SuppliedTable:
         origins = store.read(self.origins, missing_ok=True)
         return store.read(self.table).join(origins, self.table.key).to(schema_of(self.table.schema, self.origin))
 
-    def writes(self, store: Store, touched: DataFrame, winners: DataFrame) -> list[Write]:
+    def writes(self, store: Store, touched: Keys, winners: DataFrame) -> list[Write]:
         """The writes that make ``winners`` the stream's whole contribution to the ``touched`` keys."""
         key = self.table.key
         supplied, stored = store.lookup(self.origins, touched), store.lookup(self.table, touched)

@@ -1,9 +1,12 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -90,6 +93,26 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block: the ``rows_read`` from files and the ``rows_shuffled`` by all the stages that ran in it."""
+    context, work = spark._jsc.sc(), SimpleNamespace(rows_read=0, rows_shuffled=0)
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        work.rows_read += stage.inputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+
+
+def unmounted(spark: SparkSession, folder: Path) -> str:
+    """An address of the folder that only Hadoop's readers can open, like one on a cluster's file system."""
+    cluster = f"cluster{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{cluster}.link./data", folder.parent.as_uri())
+    return f"viewfs://{cluster}/data/{folder.name}"
+
+
 def without(rows: Iterable[dict], *columns: str) -> list[dict]:
     return [{name: value for name, value in row.items() if name not in columns} for row in rows]
 

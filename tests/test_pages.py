@@ -1,5 +1,6 @@
 """Page extraction and the page load, against a brute-force reading and on hand-made pages."""
 
+import time
 from collections import Counter
 
 import pytest
@@ -45,9 +46,8 @@ def test_extras_are_carried_down_the_page(spark, data_dir):
     assert_same_rows(queries.carry_forward_form_extras(spark, data_dir), expected)
 
     # Each form page stands in for all three pages of a run of its own, so the load meets every one of its names.
-    blocks = extract.named_runners(F.col("blocks"))
     runs = distinct_pages(Store(spark, data_dir).read(LANDED_PAGES), "form").withColumns(
-        {"meeting_id": F.col("attempt"), **dict.fromkeys(PAGE_KINDS, blocks)}
+        {"meeting_id": F.col("attempt"), **dict.fromkeys(PAGE_KINDS, F.col("blocks"))}
     )
     last_of_name = grouped(without(expected, "inherited"), "race_id", "landed_at", "attempt", "name")
     as_loaded = [rows[-1] | {"position": row["position"]} for rows in last_of_name.values() for row in rows]
@@ -204,3 +204,38 @@ def test_an_incomplete_run_writes_only_a_reject(loaded, runners):
     assert {row["race_id"] for row in runners.values()} == {"11"}
     (reject,) = rows_of(all_rejects(loaded))
     assert reject["message"] == "Error on river/race-12 after 1 tries: no form page, status 429"
+
+
+def one_large_run(folder, runners: int) -> str:
+    """The other pages list the names in reverse and twice over, and only every seventh form block has an extra."""
+    names = [f"{number}. Horse {number // 2}" for number in reversed(range(runners))]
+    html = {
+        "results": "".join(result_block(f"{number}. Horse {number}") for number in range(runners)),
+        "overview": "".join(overview_block(name, rating=str(place)) for place, name in enumerate(names)),
+        "form": "".join(form_block(name, [("All:", str(place))] * (place % 7 == 0)) for place, name in enumerate(names)),
+    }
+    fetch = {"race_id": "11", "landed_at": at(0), "attempt": 1, "status": 200}
+    return write_tables(
+        folder,
+        meetings=[{"meeting_id": "1", "date_utc": "2020-01-04"}],
+        races=[{"race_id": "11", "meeting_id": "1"}],
+        landed_pages=[fetch | {"page_kind": kind, "html": page} for kind, page in html.items()],
+    )
+
+
+def test_a_large_run_equals_the_brute_force_load(spark, tmp_path):
+    folder = one_large_run(tmp_path, 600)
+    _, expected = slow_pages.load(folder, {"11": "1"})
+    assert_same_rows(queries.ingest_page_runners(spark, folder), without(expected, "landed_at"))
+
+
+def test_a_run_of_twenty_thousand_runners_merges_and_carries_forward_in_linear_time(spark, tmp_path):
+    store, began = Store(spark, one_large_run(tmp_path, 20_000)), time.perf_counter()
+    pages.load_pages(store, carry_forward=True)
+    # Searching each page for each runner would take many minutes.
+    assert time.perf_counter() - began < 120
+    last_places = {str(number): 19_999 - 2 * number for number in range(20_000)}
+    loaded = store.read(HORSE_RESULTS).select("running_number", "rating", "sire_all")
+    assert {row[0]: row[1:] for row in loaded.collect()} == {
+        number: (str(place), str(place - place % 7)) if place > 0 else ("", "") for number, place in last_places.items()
+    }

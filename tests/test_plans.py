@@ -76,7 +76,7 @@ def test_refresh_rewrites_only_changed_months_and_equals_a_rebuild(spark, tmp_pa
     assert monthly_refresh.refresh_monthly_runners(store) == ["2020-02", "2020-03", "2020-04"]
     refreshed = store.read(MONTHLY_RUNNERS)
     untouched = before & set(refreshed.inputFiles())
-    assert sorted(Path(file).parent.name for file in untouched) == ["part=2020-01", "part=unknown"]
+    assert sorted(Path(file).parent.name for file in untouched) == ["month=2020-01", "month=unknown"]
     assert monthly_refresh.refresh_monthly_runners(store) == []
     monthly_refresh.build_monthly_runners(store)
     assert_same_rows(refreshed, store.read(MONTHLY_RUNNERS))

@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from furlong import Store
+from furlong.operators import keys as keys_module
+from furlong.operators.keys import Keys
 from furlong.schemas import Table, schema_of
 from furlong.sources import scratch
-from furlong.sources.folders import Folder
-from furlong.sources.store import BUCKETS_SETTING, insert_if_absent, replace, replace_partitions, upsert
-from tests.support import frame
+from furlong.sources.folders import Folder, location_of
+from furlong.sources.raw_tables import compact
+from furlong.sources.store import insert_if_absent, replace, upsert
+from tests.support import executed_plan, frame, work_done
 
 PAIRS = Table("pairs", schema_of("key, value int"), ["key"])
 OTHER = Table("other", PAIRS.schema, PAIRS.key)
 BY_KEY = Table("by_key", PAIRS.schema, PAIRS.key, partitioned_by="key")
-BUCKETED = Table("bucketed", PAIRS.schema, PAIRS.key, clustered_by="key")
 
 
 @pytest.fixture
@@ -65,56 +67,81 @@ def test_no_write_touches_an_existing_file_or_an_earlier_reader(store, pairs):
     store.commit(replace(PAIRS, pairs(a=1)))
     before, earlier = files(store), store.read(PAIRS)
     store.commit(upsert(PAIRS, pairs(a=2, b=2)))
-    store.compact(PAIRS)
+    compact(store, [PAIRS])
     assert contents(store) == {"a": 2, "b": 2}
     assert dict(earlier.collect()) == {"a": 1}
     assert before.items() <= files(store).items()
-    unused = [Path(folder).name[:18] for folder in store.superseded(PAIRS)]
-    assert unused == ["0000000001-changes", "0000000001-replace"]
+    written = {f"file:{path}" for path in files(store) if path.suffix == ".parquet"}
+    assert set(store.superseded(PAIRS)) == written - set(map(location_of, store.read(PAIRS).inputFiles())) != set()
 
 
-def test_a_table_with_many_folders_is_compacted(store, pairs):
-    store.max_folders = 2
-    for value in range(3):
-        store.commit(upsert(PAIRS, pairs(a=value)))
-    [changes] = store.superseded(PAIRS)
-    assert len(list(Path(changes).iterdir())) == 3
-    assert contents(store) == {"a": 2}
+def test_small_files_do_not_pile_up(store, pairs):
+    store.max_small_files = 2
+    for value in range(6):
+        store.commit((upsert if value % 2 else insert_if_absent)(PAIRS, pairs(**{"a": value, f"k{value}": value})))
+        assert len(store.read(PAIRS).inputFiles()) <= 4
+    assert contents(store) == {"a": 5} | {f"k{value}": value for value in range(6)}
 
 
 def test_replaced_partitions_can_become_empty(store, pairs):
     store.commit(replace(BY_KEY, pairs(a=1, b=1, c=1)))
-    store.commit(replace_partitions(BY_KEY, pairs(a=2, d=2), ["a", "b", "d"]))
+    store.commit(replace(BY_KEY, pairs(a=2, d=2), ["a", "b", "d"]))
     assert contents(store, BY_KEY) == {"a": 2, "c": 1, "d": 2}
 
 
-def test_one_key_is_written_read_and_compacted_in_its_own_bucket(spark, store, pairs):
-    stored = {f"k{number}": number for number in range(100)}
-    pairs(**stored).write.parquet(store.path("bucketed.parquet"))
-    store.commit(upsert(BUCKETED, pairs(k1=-1, k2=-2)))
-    assert dict(store.lookup(BUCKETED, pairs(k1=0, k3=0).select("key")).collect()) == {"k1": -1, "k3": 3}
-    store.compact(BUCKETED)
-    before = set(store.read(BUCKETED).inputFiles())
-    assert len(before) == store.buckets
+def numbered(spark, rows: int):
+    return spark.range(rows).selectExpr("string(1000000 + id) AS key", "int(id) AS value")
 
-    spark.conf.set(BUCKETS_SETTING, 3)
-    reopened = Store(spark, store.folder.location)
-    reopened.commit(upsert(BUCKETED, pairs(k7=-7)))
-    spark.conf.unset(BUCKETS_SETTING)
-    assert len({Path(file).parent.name for file in store.lookup(BUCKETED, pairs(k7=0).select("key")).inputFiles()}) == 1
-    store.compact(BUCKETED)
-    assert len(before ^ set(store.read(BUCKETED).inputFiles())) == 2
-    assert contents(store, BUCKETED) == stored | {"k1": -1, "k2": -2, "k7": -7}
-    assert not any(
-        folder in file for folder in store.superseded(BUCKETED) for file in store.read(BUCKETED).inputFiles()
-    )
 
+def test_a_small_upsert_rewrites_one_file_and_shuffles_no_stored_row(spark, store, pairs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    numbered(spark, 20_000).repartitionByRange(4, "key").write.parquet(store.path("pairs.parquet"))
+    before = set(store.read(PAIRS).inputFiles())
+    with work_done(spark) as work:
+        store.commit(upsert(PAIRS, pairs(**{"1000007": -7, "new": 0})))
+        found = contents(store)
+    assert work.rows_shuffled < 20
+    assert len(before - set(store.read(PAIRS).inputFiles())) == 1
+    assert found == dict(numbered(spark, 20_000).collect()) | {"1000007": -7, "new": 0}
 
-def test_a_bucket_that_loses_its_last_row_stays_empty(store, pairs):
-    store.commit(replace(BUCKETED, pairs(a=1)))
-    store.commit(upsert(BUCKETED, pairs(a=0).withColumn("gone", F.lit(True)), withdrawn="gone"))
-    store.compact(BUCKETED)
-    assert contents(store, BUCKETED) == {}
+
+def test_a_small_insert_reads_no_more_of_a_table_ten_times_as_large(spark, store, pairs):
+    read = []
+    for table, rows in ((PAIRS, 20_000), (OTHER, 200_000)):
+        store.commit(insert_if_absent(table, numbered(spark, rows).repartition(3)))
+        with work_done(spark) as work:
+            store.commit(insert_if_absent(table, pairs(**{"1000500": -1, "1019500": -1, "new": 0})))
+        read.append(work.rows_read)
+        assert tuple(store.read(table).selectExpr("count(*)", "min(value)").first()) == (rows + 1, 0)
+    assert 0 < read[0] == read[1] <= 2000
+    plan = executed_plan(store.lookup(OTHER, Keys(pairs(**{"1000500": 0}), ["key"])))
+    assert "GreaterThanOrEqual(key,1000500), LessThanOrEqual(key,1000500)" in plan
+
+
+def test_keys_that_are_odd_scattered_or_too_heavy_to_broadcast_find_the_same_rows(spark, store, pairs, monkeypatch):
+    stored = {key: 0 for key in ["", "'", "\\", "{}", "é🙂", "\0", *(str(number**3) for number in range(300))]}
+    changed = dict.fromkeys([*list(stored)[:6], *list(stored)[6::2], "absent"], 1)
+    store.commit(replace(PAIRS, pairs(**stored)))
+    assert store.lookup(PAIRS, Keys(pairs(**changed), ["key"])).count() == len(changed) - 1
+    monkeypatch.setattr(keys_module, "BROADCAST_BYTES", 0)
+    screened = Keys(pairs(**changed), ["key"]).screened(store.read(PAIRS))
+    assert changed.keys() - dict(screened.collect()).keys() == {"absent"}
+    store.commit(upsert(PAIRS, pairs(**changed)))
+    assert contents(store) == stored | changed
+
+
+def test_a_table_that_loses_its_last_row_stays_empty(store, pairs):
+    store.commit(replace(BY_KEY, pairs(a=1)))
+    store.commit(upsert(BY_KEY, pairs(a=0).withColumn("gone", F.lit(True)), withdrawn="gone"))
+    assert contents(store, BY_KEY) == {}
+
+
+def test_a_list_that_was_cut_off_by_a_stop_does_not_count(store, pairs):
+    store.commit(replace(PAIRS, pairs(a=1)))
+    for number, text in enumerate(["", 'unfinished\n{"files": {'], start=2):
+        Path(store.path(f"pairs/_files/{number}")).write_text(text)
+    store.commit(upsert(PAIRS, pairs(b=2)))
+    assert contents(store) == {"a": 1, "b": 2}
 
 
 def test_writers_of_different_tables_do_not_collide(spark, store, pairs):
@@ -123,18 +150,15 @@ def test_writers_of_different_tables_do_not_collide(spark, store, pairs):
             Store(spark, store.folder.location).commit(upsert(table, pairs(a=value)))
 
     with ThreadPoolExecutor() as pool:
-        list(pool.map(write, (PAIRS, OTHER, BUCKETED)))
-    assert contents(store) == contents(store, OTHER) == contents(store, BUCKETED) == {"a": 3}
+        list(pool.map(write, (PAIRS, OTHER, BY_KEY)))
+    assert contents(store) == contents(store, OTHER) == contents(store, BY_KEY) == {"a": 3}
 
 
-def test_a_reader_lists_neither_the_commits_nor_compacted_changes(spark, store, pairs, monkeypatch):
-    store.max_folders = 5
+def test_a_reader_lists_neither_the_commits_nor_earlier_writes(spark, store, pairs, monkeypatch):
     for value in range(13):
-        store.commit(upsert(PAIRS, pairs(a=value)))
-    names, listed = Folder.names, set()
-    monkeypatch.setattr(Folder, "names", lambda folder: listed.update(names(folder)) or names(folder))
+        store.commit(replace(PAIRS, pairs(a=value)))
+    monkeypatch.setattr(Folder, "names", pytest.fail)
     assert contents(Store(spark, store.folder.location)) == {"a": 12}
-    assert len(listed) == 6
 
 
 def test_a_sandbox_sees_the_store_but_does_not_change_it(store, pairs):
@@ -152,11 +176,12 @@ def test_a_missing_table_is_an_error_unless_allowed(store):
     assert store.read(PAIRS, missing_ok=True).collect() == []
 
 
-@pytest.mark.parametrize("location", ["{}/a b,c", "file://{}/store/", "file:{}//store"])
+@pytest.mark.parametrize("location", ["{}/a b,c%20é", "file://{}/store/", "file:{}//store"])
 def test_any_spelling_of_a_location_works(spark, tmp_path, pairs, location):
     store = Store(spark, location.format(tmp_path))
-    store.commit(replace(PAIRS, pairs(a=1)))
-    assert contents(store) == {"a": 1}
+    store.commit(replace(PAIRS, pairs(a=0, b=2)))
+    store.commit(upsert(PAIRS, pairs(a=1)))
+    assert contents(store) == {"a": 1, "b": 2}
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
