@@ -3,8 +3,9 @@
 import argparse
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from furlong.catalog import all_queries
 from furlong.ingest import error_log, feed, loads, manifests, pages
@@ -13,12 +14,12 @@ from furlong.period import FULL_HISTORY, ONGOING, Period
 from furlong.plans import backfill, cards, monthly_refresh
 from furlong.schemas import LANDED_FEED, LANDED_PAGES, MAX_ATTEMPTS, RAW_TABLES, RUNNER_LOADS
 from furlong.session import build_session
-from furlong.sources import feed_files, page_files, raw_tables, sqlite
+from furlong.sources import deliveries, feed_files, page_files, raw_tables, sqlite, views
 from furlong.sources.store import Store
 from furlong.streaming import monitors, runners
 from furlong.streaming.feed import stream_feed
 from furlong.streaming.pages import stream_pages
-from furlong.streaming.runner import landed_files
+from furlong.streaming.runner import LandingFolder, landed_files
 
 _STREAMS = {
     "feed": (LANDED_FEED, stream_feed),
@@ -36,30 +37,38 @@ def _clean(store: Store, to: str | None, strict: bool) -> None:
 
 
 def _compact(store: Store) -> None:
-    """Fold the pending changes of each raw table in, and print the folders that can then be expired."""
+    """Sort the raw tables anew, and print the files that can then be expired."""
+    raw_tables.compact(store)
     for table in RAW_TABLES:
-        store.compact(table)
         print(*store.superseded(table), sep="\n")
 
 
-def _stream(
-    store: Store, job: str, folder: str, period: Period, attempts: int, every: str | None, files: int | None
-) -> None:
+def _stream(store: Store, job: str, folder: str, period: Period, attempts: int, every: str | None, files: int) -> None:
     """Run a streaming job on the Parquet files of a landing folder."""
     table, start = _STREAMS[job]
     options = {"period": period, "attempts": attempts} if job in ("feed", "pages") else {}
-    start(store, landed_files(store.spark, table, folder, files), every=every, **options).awaitTermination()
+    # Spark's state store, which the health monitor uses, works only behind a source of Spark's own.
+    source = partial(landed_files, store.spark) if job == "fetch-health" else LandingFolder
+    start(store, source(table, folder, files), every=every, **options).awaitTermination()
 
 
-def _query(store: Store, name: str, output: str | None) -> None:
-    """Run a query without changing the store, and show or save its result."""
-    result = all_queries()[name](store.spark, store.folder.location)
+def _show_or_save(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
         result.show()
 
 
+def _query(store: Store, name: str, output: str | None) -> None:
+    """Run a query without changing the store, and show or save its result."""
+    _show_or_save(all_queries()[name](store.spark, store.folder.location), output)
+
+
+def _sql(store: Store, query: str, output: str | None) -> None:
+    """Answer a SQL query over the stored tables, and show or save its result."""
+    _show_or_save(views.run_sql(store, query), output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furlong", description="Load, clean, audit and analyse racing results.")
     parser.add_argument("store", help="the folder or bucket path that holds the tables")
@@ -77,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("create-tables", raw_tables.create_if_absent)
     command("import-databases", sqlite.import_databases).add_argument("folder")
+    command("merge-deliveries", deliveries.merge_deliveries).add_argument("address")
     command("land-feed-files", feed_files.land_feed_files).add_argument("folder")
     command("land-page-files", page_files.land_page_files).add_argument("folder")
     command("feed-requests", manifests.write_feed_requests, FULL_HISTORY).add_argument("--query-hash", required=True)
@@ -104,11 +114,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("folder")
     stream.add_argument("--every", help='keep running with this interval, such as "1 minute"')
-    stream.add_argument("--files", type=int, help="the most files to take in one batch")
+    stream.add_argument("--files", type=int, default=LandingFolder.files_per_batch, help="the most in one batch")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder to write the result to as Parquet")
+    sql = command("sql", _sql)
+    sql.add_argument("query")
+    for reading in (query, sql):
+        reading.add_argument("--output", help="a new folder to write the result to as Parquet")
     return parser
 
 

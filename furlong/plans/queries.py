@@ -2,15 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furlong.ingest.loads import apply_race_loads, apply_runner_loads
 from furlong.plans import monthly_refresh
 from furlong.plans.backfill import backfill, race_summary
 from furlong.plans.cards import publish_cards
+from furlong.schemas import RACE_LOADS, RUNNER_LOADS
+from furlong.sources.raw_tables import copy_raw_tables
+from furlong.sources.scratch import scratch_folder
 from furlong.sources.store import Store
+from furlong.sources.views import run_sql
 
 _CARD_COLUMNS = """race_id position landed_at day venue field_size form_found name rating best_win form_letters
     last_race has_t has_d has_ht flucs sire_all career_starts career_wins career_seconds career_thirds prize avg_earn
     win_percent place_percent tj_win_percent roi last10_wavg_pos last10_last_pos last10_runs_since_spell""".split()
 
+RACE_FIELDS_SQL = """
+    SELECT race_id, date_utc, winning_time, zeroifnull(runners) AS runners,
+           zeroifnull(with_sire_all) AS with_sire_all, zeroifnull(trainers) AS trainers, winner
+    FROM races
+    LEFT JOIN meetings USING (meeting_id)
+    LEFT JOIN race_details USING (race_id)
+    LEFT JOIN (
+        SELECT race_id, count(*) AS runners, count(sire_all) AS with_sire_all, count(DISTINCT trainer) AS trainers,
+               min(name) FILTER (WHERE finish_position = '1st') AS winner
+        FROM horse_results
+        GROUP BY race_id
+    ) USING (race_id)"""
+
 
 def backfill_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every race after loading the feed and the pages and cleaning all tables."""
@@ -31,3 +49,14 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def pre_race_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main form columns of every runner in a race that has no result yet."""
     return publish_cards(Store(spark, data_dir).sandbox()).select(*_CARD_COLUMNS)
+
+
+def sql_over_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one SQL statement says about every race of a new store, before and after the waiting loads."""
+    source, store = Store(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
+    copy_raw_tables(source, store)
+    before = run_sql(store, RACE_FIELDS_SQL)
+    apply_race_loads(store, source.read(RACE_LOADS))
+    apply_runner_loads(store, source.read(RUNNER_LOADS))
+    after = run_sql(store, RACE_FIELDS_SQL)
+    return before.selectExpr("'before' AS moment", "*").union(after.selectExpr("'after'", "*"))

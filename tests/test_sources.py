@@ -4,9 +4,11 @@ import sqlite3
 from contextlib import closing
 from datetime import date
 
+import pytest
+
 from furlong.schemas import HORSE_RESULTS, LANDED_FEED, LANDED_PAGES, MEETINGS, RACES
-from furlong.sources import feed_files, page_files, raw_tables, sqlite
-from tests.support import at, rows_of
+from furlong.sources import deliveries, feed_files, page_files, raw_tables, sqlite
+from tests.support import at, rows_of, unmounted
 
 
 def test_every_landed_file_becomes_a_row_or_is_listed_as_skipped(store, tmp_path):
@@ -67,7 +69,8 @@ def make_database(path, script: str) -> bytes:
     return path.read_bytes()
 
 
-def test_databases_are_imported_in_ranges_once_and_left_unchanged(spark, store, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_databases_are_imported_in_ranges_once_and_left_unchanged(spark, store, tmp_path, mounted):
     folder = tmp_path / "old databases"
     folder.mkdir()
     scripts = {
@@ -78,6 +81,7 @@ def test_databases_are_imported_in_ranges_once_and_left_unchanged(spark, store,
             CREATE TABLE meetings (meeting_id TEXT, penetrometer REAL);
             INSERT INTO meetings VALUES ('1', 0.1 + 0.2), ('2', '');""",
         folder / "b.sqlite": """
+            PRAGMA journal_mode = WAL;
             CREATE TABLE races (race_id TEXT, name TEXT);
             INSERT INTO races VALUES ('1', 'repeated'), ('5', 'new');
             CREATE TABLE horse_results (race_id TEXT);
@@ -85,9 +89,9 @@ def test_databases_are_imported_in_ranges_once_and_left_unchanged(spark, store,
     }
     originals = {path: make_database(path, script) for path, script in scripts.items()}
 
-    assert sqlite.find_ranges(spark, str(folder), rows_per_range=2).where("table_name = 'races'").count() == 4
+    assert sqlite.find_ranges(spark, [str(folder)], rows_per_range=2).where("table_name = 'races'").count() == 4
     for _ in range(2):
-        sqlite.import_databases(store, str(folder), rows_per_range=2)
+        sqlite.import_databases(store, str(folder) if mounted else unmounted(spark, folder), rows_per_range=2)
     races = store.read(RACES).select("race_id", "name", "event_number", "distance", "is_abandoned")
     assert sorted(map(tuple, races.collect())) == [
         ("1", "", "7", 1200, True),
@@ -105,3 +109,35 @@ def test_databases_are_imported_in_ranges_once_and_left_unchanged(spark, store,
     assert totals["races", "name"] == (5, 2, 1, 3, 4.0)
     assert totals["races", "is_abandoned"] == (5, 3, 0, 2, 1.0)
     assert totals["horse_results", "name"] == (0, 0, 0, 0, 0.0)
+
+
+def test_deliveries_merge_in_order_once_each_and_a_failed_run_leaves_nothing(spark, store, tmp_path):
+    def deliver(name: str, rows: str = "") -> None:
+        (tmp_path / "inbox" / name).mkdir(parents=True)
+        tables = "CREATE TABLE races (race_id, name); CREATE TABLE horse_results (race_id, name, running_number DEFAULT 1);"
+        inserts = [f"INSERT INTO {table} (race_id, name) VALUES {rows};" for table in ("races", "horse_results") if rows]
+        make_database(tmp_path / "inbox" / name / "racing.db", " ".join([tables, *inserts]))
+
+    deliver("base", "('1', NULL), ('2', 'b')")
+    deliver("2025-09-02", "('1', ''), ('2', 'b'), ('3', 'c')")
+    deliver("2025-09-03")
+    deliver("_uploading", "('9', 'z')")
+    address, corrupt = unmounted(spark, tmp_path / "inbox"), tmp_path / "inbox" / "2025-09-03" / "racing.db"
+    whole = corrupt.read_bytes()
+    corrupt.write_bytes(b"not a database" * 100)
+    with pytest.raises(Exception, match="not a database"):
+        deliveries.merge_deliveries(store, address)
+    assert not store.has(RACES) and not store.has(deliveries.DELIVERY_LEDGER)
+    corrupt.write_bytes(whole)
+    deliveries.merge_deliveries(store, address)
+    deliver("2025-09-04", "('1', '')")
+    for _ in range(2):
+        deliveries.merge_deliveries(store, address)
+
+    ledger = {row[:2]: row[2:] for row in store.read(deliveries.DELIVERY_LEDGER).collect()}
+    assert len(ledger) == 16
+    assert ledger["base", "meetings"] == (0, 0, 0, 0) and ledger["2025-09-03", "races"] == (0, 0, 0, 3)
+    assert ledger["2025-09-02", "races"] == ledger["2025-09-02", "horse_results"] == (3, 1, 1, 3)
+    assert (ledger["2025-09-04", "races"], ledger["2025-09-04", "horse_results"]) == ((1, 0, 1, 3), (1, 0, 0, 3))
+    assert dict(store.read(RACES).select("race_id", "name").collect()) == {"1": None, "2": "b", "3": "c"}
+    assert dict(store.read(HORSE_RESULTS).select("race_id", "name").collect()) == {"1": "", "2": "b", "3": "c"}

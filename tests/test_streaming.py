@@ -16,11 +16,17 @@ from furlong import Store
 from furlong.cli import main
 from furlong.expected import expected_sql
 from furlong.ingest import queries as ingest
+from furlong.ingest.manifests import stored_worklist
+from furlong.ingest.page_layouts import PAGE_KINDS
 from furlong.ingest.rejects import all_rejects
-from furlong.period import FULL_HISTORY
+from furlong.period import FULL_HISTORY, ONGOING, Period
 from furlong.schemas import HORSE_RESULTS, LANDED_FEED, LANDED_PAGES, MEETINGS, RACE_DETAILS, RACES, RUNNER_LOADS, Table
+from furlong.sources.discovery import SEAL
+from furlong.sources.store import insert_if_absent
+from furlong.sources.views import stored_tables
 from furlong.streaming import feed, monitors, pages, queries, runners
-from furlong.streaming.runner import landed_files, start
+from furlong.streaming.runner import LandingFolder, landed_files, start
+from furlong.streaming.waiting import WAITING_RACES
 from tests import slow_pages
 from tests.documents import feed_body, result_block
 from tests.support import (
@@ -28,11 +34,13 @@ from tests.support import (
     assert_same_rows,
     at,
     executed_plan,
+    frame,
     listed_races,
     read_rows,
     rows_of,
     run_sql,
     without,
+    work_done,
     write_tables,
 )
 
@@ -54,8 +62,8 @@ class Landing:
         self.resume()
 
     def resume(self) -> None:
-        stream = landed_files(self.store.spark, self.table, str(self.folder), files_per_batch=1)
-        self.job(self.store, stream).awaitTermination()
+        source = partial(landed_files, self.store.spark) if self.job is monitors.stream_fetch_health else LandingFolder
+        self.job(self.store, source(self.table, str(self.folder), files_per_batch=1)).awaitTermination()
 
 
 @pytest.fixture
@@ -184,21 +192,62 @@ def test_the_live_streams_have_no_end_date_and_catch_up_on_what_had_to_wait(stor
     assert [
         (row.meeting_id, row.race_id, row.name) for row in store.read(HORSE_RESULTS).collect()
     ] == [("1", "11", "Late")]
-    assert store.read(feed.WAITING_RUNS).isEmpty() and store.read(pages.WAITING_RACES).isEmpty()
+    assert store.read(feed.WAITING_RUNS).isEmpty() and store.read(WAITING_RACES).isEmpty()
 
 
-def test_a_batch_of_one_race_reads_and_writes_one_bucket_of_each_table(spark, tmp_path, monkeypatch):
-    stored = [{"race_id": f"{number}01", "running_number": "1", "trainer": f"t{number}"} for number in range(60)]
+def test_a_batch_of_one_race_shuffles_none_of_the_stored_runners(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = [{"race_id": f"{number}01", "running_number": "1", "trainer": f"t{number}"} for number in range(2000)]
     store = Store(spark, write_tables(tmp_path / "tables", horse_results=stored))
-    lookup, read = store.lookup, set()
-    monkeypatch.setattr(store, "lookup", lambda *keys: read.update(lookup(*keys).inputFiles()) or lookup(*keys))
     landing = Landing(store, tmp_path, RUNNER_LOADS, runners.stream_trainer_totals)
-    landing.land([stored[7] | {"load_id": 1, "landed_at": at(0), "finish_position": "1st"}])
-    for table in (runners.COUNTED_STARTS, runners.TRAINER_TOTALS):
-        home = Path(store.path(table.name))
-        assert len(list(home.glob("*-replace-*/part=*"))) == store.buckets
-        [written] = home.glob("*-changes/*/part=*")
-        assert [Path(file).parent.name for file in read if f"/{table.name}/" in file] == [written.name]
+    landing.resume()
+    with work_done(spark) as work:
+        landing.land([stored[7] | {"load_id": 1, "landed_at": at(0), "finish_position": "1st"}])
+    assert work.rows_shuffled < 200
+    assert store.read(runners.TRAINER_TOTALS).where("wins = 1").first().trainer == "t7"
+
+
+def test_a_batch_reads_only_the_waiting_races_that_there_is_news_of(spark, store):
+    def apply(*rows: dict) -> None:
+        pages.apply_pages(store, ONGOING, 5, frame(spark, LANDED_PAGES, rows))
+
+    fetch = {"race_id": "11", "landed_at": at(0), "attempt": 1, "status": 200, "html": result_block("5. Late")}
+    store.commit(insert_if_absent(RACES, frame(spark, RACES, [{"race_id": "11", "meeting_id": "1"}])))
+    apply(*[fetch | {"page_kind": kind} for kind in PAGE_KINDS])
+    others = spark.range(200_000, 400_000).selectExpr("'races ' || id AS awaited", "string(id) AS race_id")
+    meeting = frame(spark, MEETINGS, [{"meeting_id": "1", "date_utc": "2020-01-04"}])
+    store.commit(insert_if_absent(WAITING_RACES, others), insert_if_absent(MEETINGS, meeting))
+    with work_done(spark) as work:
+        apply()
+    assert work.rows_read < 10_000 and work.rows_shuffled < 200
+    assert store.read(HORSE_RESULTS).first().name == "Late"
+    assert store.read(WAITING_RACES).count() == 200_000
+
+
+def test_a_followed_folder_costs_nothing_for_the_files_of_the_past(spark, store, tmp_path):
+    folder, batches = tmp_path / "landing", []
+
+    def land(*paths: str) -> None:
+        for path in paths:
+            (folder / path).parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(as_arrow(LANDED_PAGES, [{"race_id": path}]), folder / path)
+
+    def note(rows) -> None:
+        batches.append({row.race_id for row in rows.collect()})
+
+    def follow() -> None:
+        start(LandingFolder(LANDED_PAGES, str(folder), 30), store, "trial", note, every=None).awaitTermination()
+
+    land(*[f"monday/{number}" for number in range(40)], "monday/_temporary/0", "monday/.half")
+    follow()
+    assert list(map(len, batches)) == [30, 10]
+    land("monday/late", "tuesday/0")
+    (folder / "monday" / SEAL).touch()
+    follow()
+    follow()
+    assert batches[2:] == [{"monday/late", "tuesday/0"}]
+    assert stored_tables(store)["trial_stream_files"].count() == 1
+    assert not any(b"day/" in file.read_bytes() for file in Path(store.path("_streams")).rglob("*") if file.is_file())
 
 
 def test_a_trainer_who_loses_the_only_runner_leaves_the_totals(spark, tmp_path):
