@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.analytics import connections, features, horses, markets, places, sketches, tracks
+from furlong.analytics import collateral, connections, features, horses, markets, places, sketches, tracks
 from furlong.schemas import HORSE_RESULTS, MEETINGS, RACE_DETAILS, RACES
 from furlong.sources.store import Store, read_tables
 
@@ -22,6 +22,11 @@ def horse_form_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return horses.form_history(*read_tables(spark, data_dir, HORSE_RESULTS, MEETINGS))
 
 
+def collateral_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every start with how the rivals from its horse's previous race had run since."""
+    return collateral.collateral_form(*read_tables(spark, data_dir, HORSE_RESULTS, MEETINGS))
+
+
 def horse_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horse's career split at its spells."""
     return horses.campaigns(*read_tables(spark, data_dir, HORSE_RESULTS, MEETINGS))
