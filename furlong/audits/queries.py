@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.audits import coverage, drift, integrity, profile, retries, revisions
+from furlong.audits import coverage, drift, integrity, profile, retries, revisions, stability
 from furlong.ingest.manifests import race_worklist
 from furlong.schemas import (
     HORSE_RESULTS,
@@ -98,3 +98,9 @@ def retry_limit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs would load under each limit on attempts, and for how many requests."""
     worklist = race_worklist(*read_tables(spark, data_dir, RACES, MEETINGS))
     return retries.retry_limit_outcomes(*read_tables(spark, data_dir, LANDED_FEED, LANDED_PAGES), worklist)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric runner feature of each season lies from the models' training period."""
+    store = Store(spark, data_dir)
+    return stability.feature_drift(store.read(HORSE_RESULTS, spread=True), store.read(MEETINGS))
