@@ -1,8 +1,10 @@
-"""Store maintenance as a query over a folder of tables."""
+"""Store maintenance as queries over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.sources.raw_tables import copy_raw_tables, create_if_absent, data_dictionary
+from furlong.schemas import RACES
+from furlong.sources.months import partition_sizes
+from furlong.sources.raw_tables import compact, copy_raw_tables, create_if_absent, data_dictionary
 from furlong.sources.scratch import scratch_folder
 from furlong.sources.store import Store
 
@@ -14,3 +16,10 @@ def create_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     copy_raw_tables(Store(spark, data_dir), store)
     create_if_absent(store)
     return data_dictionary(store)
+
+
+def race_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The races in each monthly partition after compacting the table in a sandbox."""
+    store = Store(spark, data_dir).sandbox()
+    compact(store, [RACES])
+    return partition_sizes(store)
