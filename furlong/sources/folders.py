@@ -2,7 +2,7 @@
 
 import uuid
 from contextlib import closing
-from functools import cached_property
+from functools import cache, cached_property
 from urllib.parse import unquote
 
 from pyarrow import fs
@@ -14,6 +14,12 @@ def location_of(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+@cache
+def _java_class(jvm, name: str):
+    """Looking a class up takes as many calls to the JVM as most file operations do."""
+    return getattr(jvm, name)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist."""
 
@@ -82,7 +88,7 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark._jvm, class_name)
 
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.location)

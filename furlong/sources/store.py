@@ -37,6 +37,7 @@ from furlong.sources.scratch import checkpoint, scratch_folder
 _PAGES = {"parquet.page.row.count.limit": 1000}
 
 _SMALL_FILE_BYTES = 8 << 20
+_ROWS_FOR_ONE_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -155,30 +156,35 @@ class Store:
         for home, own in groupby(sorted(files), lambda file: file.rpartition("/write=")[0]) if files else [("", [])]:
             options = {"basePath": home} if home and table.partitioned_by else {}
             scans.append(self.spark.read.schema(table.stored_schema).options(**options).parquet(*own))
-        return union_all(scan.select("*", *also).drop("write") for scan in scans)
+        if also or table.partitioned_by:
+            scans = [scan.selectExpr("*", *also).drop("write") for scan in scans]
+        return union_all(scans)
 
     def _write(self, commit: str, write: Write) -> None:
-        table, rows, survivors = write.table, write.rows, []
+        table, rows, keys, rewritten = write.table, write.rows, None, []
         files = (self.listing(table.name) or {}).get("files", {})
         if write.kind == "replace":
             replaced = set(map(_partition, files)) if write.partitions is None else write.partitions
             self._save(commit, table, rows, {file: files[file] for file in files if _partition(file) not in replaced})
             return
         if write.kind == "insert" and files:
-            rows = rows.join(Keys(rows, table.key).near(self._scan(table, files)), table.key, "left_anti")
+            keys = Keys(rows, table.key)
+            rows = rows.join(keys.near(self._scan(table, files)), table.key, "left_anti")
         elif write.kind == "upsert" and files:
             rows, stored = checkpoint(rows), self._scan(table, files, "_metadata.file_path")
             keys = Keys(rows, table.key)
-            if touched := {location_of(uri) for uri, in keys.matching(stored).select("file_path").distinct().collect()}:
-                survivors.append(keys.others(self._scan(table, touched)))
+            if touched := keys.count and keys.matching(stored).select("file_path").distinct().collect():
+                touched = {location_of(uri) for uri, in touched}
+                rewritten.append(keys.others(self._scan(table, touched)))
                 files = {file: files.get(file) for file in map(location_of, stored.inputFiles()) if file not in touched}
+        if keys and not keys.count:
+            return
         if write.kind == "upsert":
             rows = rows.where("NOT _withdrawn").drop("_withdrawn")
         if crowded := _crowded(files, self.max_small_files):
-            survivors.append(self._scan(table, crowded).repartitionByRange(*table.order))
-        added = rows if write.kind == "append" else rows.repartitionByRange(*table.order)
-        kept = {file: size for file, size in files.items() if file not in crowded}
-        self._save(commit, table, union_all([*survivors, added]).sortWithinPartitions(*table.order), kept)
+            rewritten.append(self._scan(table, crowded).orderBy(*table.order))
+        added = (rows if write.kind == "append" else _dealt(table, rows, keys)).sortWithinPartitions(*table.order)
+        self._save(commit, table, union_all([*rewritten, added]), {file: files[file] for file in files.keys() - crowded})
 
     def _save(self, commit: str, table: Table, rows: DataFrame, kept: Mapping[str, int | None]) -> None:
         target, lists = self.folder / table.name / f"write={commit}", self.folder / table.name / "_files"
@@ -187,6 +193,14 @@ class Store:
         lists.create_file(str(lists.last_number() + 1), f"{commit}\n" + listing.replace(self._root, '"./'))
 
 
+def _dealt(table: Table, rows: DataFrame, keys: Keys | None) -> DataFrame:
+    """The rows in ranges of their order. If they are known to be few, each partition simply gets one file."""
+    if not keys or keys.count > _ROWS_FOR_ONE_FILE:
+        return rows.repartitionByRange(*table.order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, table.partitioned_by) if table.partitioned_by else rows.repartition(1)
+
+
 def _partition(file: str) -> str:
     """The value in ``write=<commit>/<column>=<value>/<file>``; empty for a table without partitions."""
     return file.rpartition("/write=")[2].partition("=")[2].partition("/")[0]
