@@ -10,10 +10,12 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+import regex
 from pyspark.sql import DataFrame
 
 from furlong.llm.batches import by_row
@@ -34,17 +36,26 @@ _NO_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
 
 _SHORTEST_IBAN = 15
 
-# The shape of each kind of value. Where two shapes start at the same place, the first one wins.
+_MONTH = f"(?i:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in _MONTHS)}|Sept)"
+_DAY = r"\d\d?(?i:st|nd|rd|th)?"
+_DATE_PART = re.compile(rf"(\d+)((?i:st|nd|rd|th))?|({_MONTH})\b")
+
+# A mailbox is the whole run before the at sign, in any script. Each run is tried once, from its start.
+_LETTER = r"\p{L}\p{M}\p{N}"
+_JOINER = r"._%+'’\-"
+_DOMAIN = rf"(?:[{_LETTER}\-]++\.)+\p{{L}}[\p{{L}}\p{{M}}]+"
+_EMAIL = regex.compile(rf"(?:\G|(?<![{_LETTER}{_JOINER}]))[{_JOINER}]*+([{_LETTER}{_JOINER}]++@{_DOMAIN})")
+
+# The shape of each other kind of value. Where two shapes start at the same place, the first one wins.
 _SHAPES = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)",
     "card": _NO_YEARS + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
     "ip_address": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[2-9](?:[ .-]?\d){7,14}",
     "date": (
-        r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"
-        rf"|(?:{'|'.join(_MONTHS)}) \d\d?, \d{{4}}|\d\d? (?:{'|'.join(_MONTHS)}) \d{{4}}"
+        r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}|\d\d?-\d\d?-\d{4}"
+        rf"|{_MONTH}\.? {_DAY},? \d{{4}}|{_DAY}(?: of |[ -]){_MONTH}\.?(?:,? |-)\d{{4}}"
     ),
 }
 _ALTERNATIVES = "|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items())
@@ -55,7 +66,13 @@ _VALUE = re.compile(rf"(?<![A-Za-z0-9])(?:{_ALTERNATIVES})(?:(?![A-Za-z0-9])|(?=
 # Every shape holds one of these bytes.
 _TELLTALES = b"0123456789@"
 
-_SYMBOL = re.compile("[A-Za-z0-9]")
+_SYMBOL = regex.compile(f"[{_LETTER}]")
+
+# One digest must cover half of a value, so longer ones are permuted in pieces of this many symbols.
+_PIECE = 64
+
+# Letters outside ASCII are permuted among those of their kind within a stretch of this many code points.
+_SCRIPT_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -119,6 +136,31 @@ def _is_american_phone(digits: str) -> bool:
     return digits[0] >= "2" and digits[3] >= "2"
 
 
+def _folded(symbol: str) -> str:
+    """The small letter, if the symbol is its capital and nothing else."""
+    return symbol.lower() if len(symbol.lower()) == 1 and symbol.lower().upper() == symbol else symbol
+
+
+def _alphabet(symbol: str) -> str:
+    """The symbols that may stand for a ``_folded`` one."""
+
+    def kind(own: str) -> tuple:
+        return unicodedata.category(own), _folded(own) == own, _folded(own.upper()) == own != own.upper()
+
+    if symbol.isascii():
+        return string.digits if symbol.isdigit() else string.ascii_lowercase
+    first = ord(symbol) - ord(symbol) % _SCRIPT_BLOCK
+    return "".join(other for other in map(chr, range(first, first + _SCRIPT_BLOCK)) if kind(other) == kind(symbol))
+
+
+def _permute_symbols(symbols: str, cipher: Feistel, tweak: str) -> str:
+    alphabets, permuted = {symbol: _alphabet(symbol) for symbol in set(symbols)}, []
+    for start in range(0, len(symbols), _PIECE):
+        piece = symbols[start : start + _PIECE]
+        permuted += cipher.permute_choices(piece, [alphabets[symbol] for symbol in piece], f"{tweak}{start or ''}")
+    return "".join(permuted)
+
+
 def _respell(
     value: str, cipher: Feistel, tweak: str, kept: int = 0, valid: Callable[[str], bool] = bool
 ) -> str | None:
@@ -126,17 +168,16 @@ def _respell(
 
     Separators and case stay as written and do not affect the result. None if the value is not valid.
     """
-    symbols = "".join(_SYMBOL.findall(value)).lower()
+    symbols = "".join(map(_folded, _SYMBOL.findall(value)))
     if not valid(symbols):
         return None
     head, tail = symbols[:kept], symbols[kept:]
-    options = [string.digits if symbol.isdigit() else string.ascii_lowercase for symbol in tail]
     while True:
-        tail = "".join(cipher.permute_choices(tail, options, f"{tweak}:{head}"))
+        tail = _permute_symbols(tail, cipher, f"{tweak}:{head}")
         if valid(head + tail):
             break
     fresh = iter(head + tail)
-    return _SYMBOL.sub(lambda old: next(fresh).upper() if old[0].isupper() else next(fresh), value)
+    return _SYMBOL.sub(lambda old: next(fresh) if _folded(old[0]) == old[0] else next(fresh).upper(), value)
 
 
 def _email(value: str, cipher: Feistel) -> str:
@@ -167,17 +208,34 @@ def _permute_day(day: date, cipher: Feistel) -> date:
     return _FIRST_DAY + timedelta(cipher.permute((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date"))
 
 
+def _month_number(name: str) -> int:
+    return [month[:3] for month in _MONTHS].index(name[:3].title()) + 1
+
+
+def _written_like(part: re.Match, number: int, width: int) -> str:
+    """A part of a date in the style of the old one: a name short or long in the same case, an ordinal, or digits."""
+    _, ordinal, name = part.groups()
+    if name:
+        new = _MONTHS[number - 1] if name.title() in _MONTHS else _MONTHS[number - 1][:3]
+        return new.upper() if name.isupper() else new.lower() if name.islower() else new
+    if ordinal:
+        suffix = {1: "st", 2: "nd", 3: "rd"}.get(number % 10 * (number // 10 != 1), "th")
+        return f"{number}{suffix.upper() if ordinal.isupper() else suffix}"
+    return str(number).zfill(width)
+
+
 def _date(value: str, cipher: Feistel, day_first: bool) -> str | None:
-    parts = re.findall(r"\w+", value)
+    parts = list(_DATE_PART.finditer(value))
+    numbers = [_month_number(part[3]) if part[3] else int(part[1]) for part in parts]
+    is_ambiguous = bool(re.match(r"\d\d?[/-]\d", value))
     # A number above 12 in the month's place can only be the day.
-    swapped = "/" in value and len(parts[0]) < 4 and int(parts[1 if day_first else 0]) > 12
-    if parts[0].isdigit() and len(parts[0]) == 4:
+    swapped = is_ambiguous and numbers[1 if day_first else 0] > 12
+    if len(parts[0][1] or "") == 4:
         order = ("year", "month", "day")
-    elif parts[0] in _MONTHS or ("/" in value and day_first == swapped):
+    elif parts[0][3] or (is_ambiguous and day_first == swapped):
         order = ("month", "day", "year")
     else:
         order = ("day", "month", "year")
-    numbers = [_MONTHS.index(part) + 1 if part in _MONTHS else int(part) for part in parts]
     try:
         day = date(**dict(zip(order, numbers, strict=True)))
     except ValueError:
@@ -187,19 +245,13 @@ def _date(value: str, cipher: Feistel, day_first: bool) -> str | None:
     day = _permute_day(day, cipher)
     while swapped and day.day <= 12:
         day = _permute_day(day, cipher)
-    width = 2 if all(part.isdigit() and len(part) > 1 for part in parts) else 1
-    fresh = (
-        _MONTHS[day.month - 1] if part in _MONTHS else str(getattr(day, field)).zfill(width)
-        for part, field in zip(parts, order, strict=True)
-    )
-    return re.sub(r"\w+", lambda _: next(fresh), value)
+    width, fields = 2 if all(part[0].isdigit() and len(part[0]) > 1 for part in parts) else 1, iter(order)
+    return _DATE_PART.sub(lambda part: _written_like(part, getattr(day, next(fields)), width), value)
 
 
 def _pseudonym(kind: str, value: str, cipher: Feistel, day_first: bool) -> str | None:
     """None if the value has the shape of its kind but does not validate."""
     match kind:
-        case "email":
-            return _email(value, cipher)
         case "iban":
             return _respell(value, cipher, kind, kept=2, valid=_is_iban)
         case "card":
@@ -222,10 +274,9 @@ def _readings(found: re.Match) -> Iterator[str]:
         yield " ".join(groups)
 
 
-def _replacements(text: str, cipher: Feistel, day_first: bool) -> Iterator[tuple[str, int, int, str]]:
-    """The kind, start, end and pseudonym of each value. A shape that does not validate hides no value within it."""
-    position = 0
-    while found := _VALUE.search(text, position):
+def _values(text: str, position: int, end: int, cipher: Feistel, day_first: bool) -> Iterator[tuple]:
+    """The replacements in a stretch without addresses. A shape that does not validate hides no value within it."""
+    while found := _VALUE.search(text, position, end):
         position = found.start() + 1
         for value in _readings(found):
             if pseudonym := _pseudonym(found.lastgroup, value, cipher, day_first):
@@ -234,6 +285,16 @@ def _replacements(text: str, cipher: Feistel, day_first: bool) -> Iterator[tuple
                 break
 
 
+def _replacements(text: str, cipher: Feistel, day_first: bool) -> Iterator[tuple[str, int, int, str]]:
+    """The kind, start, end and pseudonym of each value."""
+    position = 0
+    for found in _EMAIL.finditer(text) if "@" in text else ():
+        yield from _values(text, position, found.start(1), cipher, day_first)
+        yield "email", *found.span(1), _email(found[1], cipher)
+        position = found.end()
+    yield from _values(text, position, len(text), cipher, day_first)
+
+
 def _rewrite(raw: bytes, cipher: Feistel, day_first: bool) -> tuple:
     text = raw.decode(errors="replace")
     if not any(byte in raw for byte in _TELLTALES):
@@ -250,14 +311,15 @@ def pseudonymise(documents: DataFrame, key: bytes, day_first: bool = False, rest
     """Replace personal data in ``text``, and add ``pseudonyms``: their kinds and spans in the new text's code points.
 
     It finds card numbers, IBANs, US social security numbers, phone numbers, IPv4 addresses, dates from 1900 to
-    2099, and the mailbox part of email addresses. A card's first digit, a country code and a mail domain stay.
+    2099, and the mailbox part of email addresses, of any length and script. In a script without spaces, a mailbox
+    takes in the words before it. A card's first digit, a country code and a mail domain stay.
     ``day_first`` says how to read ``03/04/2021``. A date that exists only in the other order maps to another such
     date, so it is sure to stay linked only with dates written that way. A value may be its own pseudonym, as rarely
     as chance has it.
 
-    With ``restore``, the same key brings the values back, so keep it as safe as the data. The zero padding of a date
-    can differ, and a card or IBAN that runs on into neighbouring groups is misread if those happen to complete a
-    checksum. A null text becomes empty, and repeated rows are rewritten alike.
+    With ``restore``, the same key brings the values back, so keep it as safe as the data. A date's zero padding and
+    the abbreviation of its month can differ, and a card or IBAN that runs on into neighbouring groups is misread if
+    those happen to complete a checksum. A null text becomes empty, and repeated rows are rewritten alike.
     """
     if not key:
         raise ValueError("The key must not be empty")

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import add
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _WELL_FORMED = re.compile("(s?(ua)+)?")
@@ -36,14 +37,14 @@ def _with_inserts(scripts: list[tuple]) -> list[tuple]:
 
 
 def cheapest_repair(turns: list[tuple[str, str]], try_all: bool = False) -> tuple[int, str, tuple]:
-    """The cost, the edits and the repaired turns. Unless ``try_all``, only the best script for each last role goes on."""
+    """The cost, edits and repaired turns. Unless ``try_all``, only the best script for each last role goes on."""
     scripts = [(0, "", ())]
     for (role, text), fault in zip(turns, faults(turns), strict=True):
         choices = [(3, "D", ())]
         if fault in (None, "truncated"):
             kept = [(0, "K", role), (2, "R", "user"), (2, "R", "assistant")]
             choices += [(price + bool(fault), edit, ((new_role, text),)) for price, edit, new_role in kept]
-        longer = [tuple(a + b for a, b in zip(script, choice)) for script in _with_inserts(scripts) for choice in choices]
+        longer = [tuple(map(add, script, choice)) for script in _with_inserts(scripts) for choice in choices]
         scripts = [script for script in longer if _BEGINNING.fullmatch(_initials(script[2]))]
         if not try_all:
             scripts = list({_initials(script[2][-1:]): script for script in sorted(scripts, reverse=True)}.values())

@@ -1,7 +1,9 @@
 """Pseudonyms keep formats and links, and the key undoes them. Every value here is made up or a published example."""
 
+import hashlib
+import math
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given
@@ -116,6 +118,58 @@ def test_a_date_that_exists_only_in_the_other_order_stays_in_it(spark, day_first
     assert rewritten(spark, new, day_first=day_first, restore=True) == texts
 
 
+def test_a_mailbox_is_replaced_whole_in_any_script_and_at_any_length(spark):
+    mailboxes = ["josé.garcía", "o'brien", "jo", "jose\u0301phine", "Иван.Straße", "用户名"]
+    mailboxes += ["a" * 70, "b" * 30 + "." + "c" * 5000]
+    texts = [f"write to '{own}@münchen.de' or {own.upper()}@example.com+{own}@example.com" for own in mailboxes]
+    rows = in_order(pseudonymise(documents(spark, texts), KEY))
+    for row, mailbox in zip(rows, mailboxes, strict=True):
+        first, shouted, last = (row["text"][span["start"] :].partition("@")[0] for span in row["pseudonyms"])
+        assert len(first) == len(last) == len(mailbox) and ("ß" in mailbox or shouted == last.upper())
+        for old, new in zip(re.split("[.']", mailbox), re.split("[.']", first), strict=True):
+            assert old[:3] != new[:3] and old[-3:] != new[-3:]
+    assert rewritten(spark, [row["text"] for row in rows], restore=True) == texts
+
+
+def test_a_date_keeps_its_style_of_month_and_day(spark):
+    def styles(day: date) -> list[str]:
+        ordinal = f"{day.day}{ {1: 'st', 21: 'st', 31: 'st', 2: 'nd', 22: 'nd', 3: 'rd', 23: 'rd'}.get(day.day, 'th') }"
+        named = [f"{day:%b} {day.day}, {day:%Y}", f"{day:%B} {day.day} {day:%Y}".lower(), f"{ordinal} of {day:%B %Y}"]
+        return [f"{day}", f"{day:%m-%d-%Y}", f"{day.day}-{day:%b-%Y}".upper(), f"{day:%b}. {ordinal}, {day:%Y}", *named]
+
+    new = rewritten(spark, styles(date(1980, 1, 5)))
+    assert new == styles(date.fromisoformat(new[0])) != styles(date(1980, 1, 5))
+    assert rewritten(spark, new, restore=True) == styles(date(1980, 1, 5))
+
+
+def plain_feistel(value: int, size: int, tweak: str) -> int:
+    side = math.ceil(math.sqrt(size))
+    halves = [value // side, value % side]
+    for number in range(10):
+        digest = hashlib.blake2b(f"{tweak}:{size}:{number}:{halves[-1]}".encode(), key=hashlib.blake2b(KEY).digest())
+        halves.append((halves[-2] + int(digest.hexdigest(), 16)) % side)
+    value = halves[-2] * side + halves[-1]
+    return value if value < size else plain_feistel(value, size, tweak)
+
+
+def test_cards_and_dates_equal_a_plain_reading_word_by_word(spark):
+    def is_card(digits: str) -> bool:
+        return sum(map(int, "".join(str(int(digit) * (2 - place % 2)) for place, digit in enumerate(digits)))) % 10 == 0
+
+    def pseudonym(word: str) -> str:
+        if word.count("-") == 2:
+            first = date(1900, 1, 1).toordinal()
+            days = date.fromisoformat(word).toordinal() - first
+            return str(date.fromordinal(first + plain_feistel(days, 73_049, "date")))
+        if word.isdigit() and is_card(word):
+            while not is_card(word := f"{word[0]}{plain_feistel(int(word[1:]), 10**15, f'card:{word[0]}'):015d}"):
+                pass
+        return word
+
+    words = " ".join(f"4{n * 7919**3:015d} on {date.fromordinal(700_000 + 311 * n)}" for n in range(200)).split()
+    assert rewritten(spark, [" ".join(words)]) == [" ".join(map(pseudonym, words))]
+
+
 def test_what_does_not_validate_is_left_alone(spark):
     texts = NOT_PERSONAL + ODD_TEXTS
     assert rewritten(spark, texts) == [text or "" for text in texts]
