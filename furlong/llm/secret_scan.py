@@ -1,10 +1,11 @@
 """Finding secrets by their shape and by a battery of randomness tests. No Python runs in tasks.
 
 Three patterns find assignments to telling names, access key ids and long hexadecimal numbers. Beyond them, every
-long token that is no plain word or number is read in the narrowest encoding that can spell it, and tested against
-the hypothesis that it was drawn uniformly from that alphabet:
+long token is read in the narrowest encoding that can spell it, and tested against the hypothesis that it was drawn
+uniformly from that alphabet. Only numbers, capitalised words, and words of one case with separators are not tested.
 
-* chi-squared tests of how often it uses each symbol, and each of digits, capitals and small letters;
+* chi-squared tests of how often it uses each symbol, and each of digits, capitals and small letters, or in an
+  alphabet of letters alone each of the common, the middling and the rare ones;
 * a runs test of how often it crosses the middle of the alphabet;
 * the serial correlation of neighbouring symbols.
 
@@ -29,14 +30,18 @@ _SHORTEST_ASSIGNED = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX_NUMBER = "[0-9a-f]{16,}"
 
-_SHORTEST_TOKEN = 16
-_TOKEN = f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{_SHORTEST_TOKEN},}}"
-_PLAIN = "^(?:[A-Z]?[a-z+/_-]*|[A-Z+/_-]*|[0-9+/_-]*)$"
+# Below this length the tests can hardly tell a word from a key.
+SHORTEST_TOKEN = 16
+
+_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}"
+_PLAIN = "^(?![a-z]*$|[A-Z]*$)(?:[A-Z]?[a-z+/_-]*|[A-Z+/_-]*|[0-9+/_-]*)$"
 
 # The alphabets, narrowest first. The URL-safe spelling of base64 is read as the standard one.
 _ENCODINGS = {
     "hex": string.digits + "abcdef",
     "upper_hex": string.digits + "ABCDEF",
+    "letters": string.ascii_lowercase,
+    "upper_letters": string.ascii_uppercase,
     "base32": string.ascii_uppercase + "234567",
     "base36": string.digits + string.ascii_lowercase,
     "upper_base36": string.digits + string.ascii_uppercase,
@@ -45,6 +50,9 @@ _ENCODINGS = {
 }
 _CLASSES = (string.digits + "+/", string.ascii_uppercase, string.ascii_lowercase)
 
+# The letters by how much the languages that are written in them use them.
+_LETTER_CLASSES = ("aeinorst", "cdghlmpu", "bfjkqvwxyz")
+
 # A token's *surprise* is its p-value in steps of a twentieth of a power of ten, so a histogram of them is small.
 _STEPS_PER_DECADE, _MOST_SURPRISE = 20, 400
 
@@ -114,8 +122,13 @@ def _p_values(token: Column, alphabet: Column) -> Column:
     symbols = _chi_squared_tail(squares * size / length - length, size - 1)
 
     by_class = [F.zeroifnull(F.try_divide(F.pow(held(token, own), 2), held(alphabet, own))) for own in _CLASSES]
+    by_use = [F.pow(held(token, own + own.upper()), 2) / len(own) for own in _LETTER_CLASSES]
     offered = reduce(add, (F.sign(held(alphabet, own)) for own in _CLASSES))
-    classes = _chi_squared_tail(reduce(add, by_class) * size / length - length, offered - 1)
+    is_letters = size == len(string.ascii_lowercase)
+    classes = _chi_squared_tail(
+        F.when(is_letters, reduce(add, by_use)).otherwise(reduce(add, by_class)) * size / length - length,
+        F.when(is_letters, len(_LETTER_CLASSES)).otherwise(offered) - 1,
+    )
 
     def neighbours(centred: Column) -> Column:
         pairs = F.size(centred) - 1
@@ -142,10 +155,10 @@ def _simes(tests: Column) -> Column:
     return F.array_min(F.transform(ordered, lambda p, index: 4 * p / (index + 1)))
 
 
-def examine(token: Column) -> Column:
+def examine(token: Column, shortest: int = SHORTEST_TOKEN) -> Column:
     """A token's ``encoding``, its ``band`` of lengths, the p-values of its ``tests`` and their combination ``p``.
 
-    Band 0 starts at 16 characters, and the length doubles every two bands.
+    Band 0 starts at the ``shortest`` length, and the length doubles every two bands.
     """
 
     def examined(spelt: Column) -> Column:
@@ -153,7 +166,7 @@ def examine(token: Column) -> Column:
             F.when(spelt.rlike(f"^[{symbols}]*$"), F.struct(F.lit(name).alias("name"), F.lit(symbols).alias("symbols")))
             for name, symbols in _ENCODINGS.items()
         )
-        band = F.floor(2 * F.log2((F.length(spelt) + 0.5) / _SHORTEST_TOKEN)).alias("band")
+        band = F.floor(2 * F.log2((F.length(spelt) + 0.5) / shortest)).alias("band")
 
         def report(encoding: Column) -> Column:
             return let(
@@ -168,7 +181,7 @@ def examine(token: Column) -> Column:
     return let(F.translate(token, "-_", "+/"), examined)
 
 
-def _grade(token: Column) -> Column:
+def _grade(token: Column, shortest: int) -> Column:
     def graded(report: Column) -> Column:
         floor = F.lit(10.0 ** (-_MOST_SURPRISE / _STEPS_PER_DECADE))
         surprise = F.floor(-_STEPS_PER_DECADE * F.log10(F.greatest(report["p"], floor)))
@@ -176,10 +189,10 @@ def _grade(token: Column) -> Column:
             F.concat_ws(":", report["encoding"], report["band"]).alias("stratum"), surprise.alias("surprise")
         )
 
-    return let(examine(token), graded)
+    return let(examine(token, shortest), graded)
 
 
-def dismissal_cutoffs(documents: DataFrame, rate: float = 0.02) -> dict[str, int]:
+def dismissal_cutoffs(documents: DataFrame, rate: float = 0.02, shortest: int = SHORTEST_TOKEN) -> dict[str, int]:
     """For each ``encoding:band``, the surprise from which its tokens are dismissed as not random.
 
     Two controls apply, and the stricter wins. Benjamini and Hochberg's procedure keeps the share of random tokens
@@ -187,9 +200,10 @@ def dismissal_cutoffs(documents: DataFrame, rate: float = 0.02) -> dict[str, int
     power and are likelier to be keys. And as half of all random tokens have p-values above one half, those tell how
     many there can be (Storey, 2002): the number reported may exceed that estimate by the share ``rate`` at most.
     """
-    tokens = documents.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)).alias("token"))
+    tokens = documents.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(_TOKEN % shortest), 0)).alias("token"))
     # A token is one hypothesis, however many documents repeat it.
-    graded = tokens.where(~F.col("token").rlike(_PLAIN)).distinct().select(F.inline(F.array(_grade(F.col("token")))))
+    tested = tokens.where(~F.col("token").rlike(_PLAIN)).distinct()
+    graded = tested.select(F.inline(F.array(_grade(F.col("token"), shortest))))
     histogram = graded.groupBy("stratum", "surprise").count()
 
     stratum = Window.partitionBy("stratum")
@@ -205,22 +219,22 @@ def dismissal_cutoffs(documents: DataFrame, rate: float = 0.02) -> dict[str, int
     return dict(cutoffs.collect())
 
 
-def find_secrets(documents: DataFrame, rate: float = 0.02) -> DataFrame:
+def find_secrets(documents: DataFrame, rate: float = 0.02, shortest: int = SHORTEST_TOKEN) -> DataFrame:
     """Add ``secrets``: spans ``(kind, start, end)`` in code points, end exclusive, by start and then by kind.
 
     The kinds are ``assign`` (a telling name with its value of 12 characters or more), ``access``, ``hex`` and
     ``random``, and spans of different kinds may overlap. ``rate`` is the false discovery rate of
-    ``dismissal_cutoffs``. A null or empty text has no spans, and repeated rows have the same ones. No id is needed,
-    and no text is shuffled.
+    ``dismissal_cutoffs``, and ``shortest`` the length from which tokens are tested. A null or empty text has no spans,
+    and repeated rows have the same ones. No id is needed, and no text is shuffled.
     """
-    cutoffs = dismissal_cutoffs(documents, rate)
+    cutoffs = dismissal_cutoffs(documents, rate, shortest)
     lookup = F.create_map(*(F.lit(part) for entry in cutoffs.items() for part in entry)).cast("map<string, long>")
 
     def is_random(token: Column) -> Column:
         def survives(grade: Column) -> Column:
             return F.coalesce(grade["surprise"] < F.try_element_at(lookup, grade["stratum"]), F.lit(True))
 
-        return F.when(token.rlike(_PLAIN), False).otherwise(let(_grade(token), survives))
+        return F.when(token.rlike(_PLAIN), False).otherwise(let(_grade(token, shortest), survives))
 
     def has_long_value(assignment: Column) -> Column:
         return F.length(F.regexp_extract(assignment, _ASSIGNMENT, 2)) >= _SHORTEST_ASSIGNED
@@ -236,7 +250,7 @@ def find_secrets(documents: DataFrame, rate: float = 0.02) -> DataFrame:
         spans("assign", F.filter(_matches(_ASSIGNMENT), lambda match: has_long_value(match["value"]))),
         spans("access", _matches(_ACCESS_KEY)),
         spans("hex", _matches(_HEX_NUMBER)),
-        spans("random", F.filter(_matches(_TOKEN), lambda match: is_random(match["value"]))),
+        spans("random", F.filter(_matches(_TOKEN % shortest), lambda match: is_random(match["value"]))),
     )
 
     def named(span: Column) -> Column:
