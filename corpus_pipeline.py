@@ -6,6 +6,7 @@ Null texts read as empty, repeated rows are copies, and an empty table stays emp
 """
 
 import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from furlong.llm import bpe
 from furlong.llm.decontamination import find_contamination
 from furlong.llm.frames import settle_steps
-from furlong.llm.inputs import on_every_core, pseudonym_key, read_table, word_vocabulary
+from furlong.llm.inputs import KEY_SETTING, on_every_core, pseudonym_key, read_table, word_vocabulary
 from furlong.llm.pseudonyms import pseudonymise
 from furlong.llm.quality_classifier import ACCEPTED_SCORE, score_quality, train_classifier
 from furlong.llm.simhash_dedup import drop_near_duplicates
@@ -75,9 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(command_line: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymise and tokenize a corpus.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the result")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    arguments = parser.parse_args(command_line)
+    session = build_session()
+    if not session.conf.get(KEY_SETTING, None):
+        parser.error(f"set {KEY_SETTING}: anyone could undo pseudonyms that were made with the public trial key")
+    run(session, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
