@@ -65,3 +65,15 @@ def test_the_whole_run_on_the_sample(spark, keyed, sample_dir, sample_texts, sam
     assert not any(item in (row["text"] or "") for row in rows for item in items)
     poor = [row for row in rows if sample_quality.get(row["doc_id"]) == 0]
     assert len(poor) <= 0.1 * list(sample_quality.values()).count(0)
+
+
+def test_the_command_refuses_to_run_without_a_key(spark, corpus_dir, tmp_path):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([corpus_dir, str(tmp_path / "tokens")])
+    assert not (tmp_path / "tokens").exists()
+
+
+def test_the_last_stage_replaces_columns_that_have_the_names_of_its_own(spark, corpus_dir):
+    docs = documents(spark, ["the"]).withColumns(dict.fromkeys(["n_tokens", "decoded"], F.lit("mine")))
+    [row] = in_order(corpus_pipeline.tokenize(spark, docs, corpus_dir))
+    assert (row["n_tokens"], row["decoded"]) == (1, "the</w>")
