@@ -70,7 +70,7 @@ def stability(rows: DataFrame, features: Sequence[str], period: str) -> DataFram
 
 
 def feature_drift(horse_results: DataFrame, meetings: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """The ``stability`` by season of every int and double of the clean runners, against the starts before ``cutoff``."""
+    """The ``stability`` by season of each int and double of the clean runners, against starts before ``cutoff``."""
     cleaned = clean_runners(horse_results)
     features = [name for name, data_type in cleaned.dtypes if data_type in ("int", "double")]
     return stability(dated(cleaned, meetings).withColumn("is_baseline", F.col("day") < cutoff), features, "season")

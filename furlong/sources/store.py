@@ -184,7 +184,8 @@ class Store:
         if crowded := _crowded(files, self.max_small_files):
             rewritten.append(self._scan(table, crowded).orderBy(*table.order))
         added = (rows if write.kind == "append" else _dealt(table, rows, keys)).sortWithinPartitions(*table.order)
-        self._save(commit, table, union_all([*rewritten, added]), {file: files[file] for file in files.keys() - crowded})
+        kept = {file: size for file, size in files.items() if file not in crowded}
+        self._save(commit, table, union_all([*rewritten, added]), kept)
 
     def _save(self, commit: str, table: Table, rows: DataFrame, kept: Mapping[str, int | None]) -> None:
         target, lists = self.folder / table.name / f"write={commit}", self.folder / table.name / "_files"

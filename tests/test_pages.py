@@ -212,7 +212,7 @@ def one_large_run(folder, runners: int) -> str:
     html = {
         "results": "".join(result_block(f"{number}. Horse {number}") for number in range(runners)),
         "overview": "".join(overview_block(name, rating=str(place)) for place, name in enumerate(names)),
-        "form": "".join(form_block(name, [("All:", str(place))] * (place % 7 == 0)) for place, name in enumerate(names)),
+        "form": "".join(form_block(name, [("All:", str(n))] * (n % 7 == 0)) for n, name in enumerate(names)),
     }
     fetch = {"race_id": "11", "landed_at": at(0), "attempt": 1, "status": 200}
     return write_tables(

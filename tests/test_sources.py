@@ -114,9 +114,10 @@ def test_databases_are_imported_in_ranges_once_and_left_unchanged(spark, store,
 def test_deliveries_merge_in_order_once_each_and_a_failed_run_leaves_nothing(spark, store, tmp_path):
     def deliver(name: str, rows: str = "") -> None:
         (tmp_path / "inbox" / name).mkdir(parents=True)
-        tables = "CREATE TABLE races (race_id, name); CREATE TABLE horse_results (race_id, name, running_number DEFAULT 1);"
-        inserts = [f"INSERT INTO {table} (race_id, name) VALUES {rows};" for table in ("races", "horse_results") if rows]
-        make_database(tmp_path / "inbox" / name / "racing.db", " ".join([tables, *inserts]))
+        script = "CREATE TABLE {0} (race_id, name, running_number DEFAULT 1);"
+        if rows:
+            script += f"INSERT INTO {{0}} (race_id, name) VALUES {rows};"
+        make_database(tmp_path / "inbox" / name / "racing.db", script.format("races") + script.format("horse_results"))
 
     deliver("base", "('1', NULL), ('2', 'b')")
     deliver("2025-09-02", "('1', ''), ('2', 'b'), ('3', 'c')")
