@@ -56,10 +56,13 @@ def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes lie in a repeated string of 400, in how many spans, and a digest of the rest."""
-    cleaned = remove_repeated_bytes(_texts(spark, data_dir), length=400)
-    spans = F.size("removed").cast("long").alias("n_spans")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """How many bytes lie in a repeated string of 400, in how many spans, and a digest of the rest.
+
+    ``n_repeated`` also counts the repeats from 250 bytes on, which is fifty short words. Those are not removed.
+    """
+    cleaned = remove_repeated_bytes(_texts(spark, data_dir), length=400, report_length=250)
+    spans, digest = F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans, digest, "n_repeated")
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

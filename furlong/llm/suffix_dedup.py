@@ -3,16 +3,18 @@
 Spark sorts the suffixes by the pair of their own rank and the rank 1, 2, 4, ... phrases further on, and
 ranks them anew. A suffix drops out when its rank is unique or its prefix has grown past the threshold.
 
-Only suffixes at *anchors* are sorted, about eight per threshold length. The bytes that follow a position
+Only suffixes at *anchors* are sorted, about six per threshold length. The bytes that follow a position
 decide whether it is an anchor, so equal strings have equal anchors (Kempa and Kociumaka, 2019), and a
-*phrase* runs from one anchor to the next. Each window of the threshold length holds a ranked prefix, its
-*core*, that starts at its first anchor. The ranks then settle nearly every window: one with a unique core
-is unique, and one inside a long repeated prefix is repeated. The windows that are left lie at the edges of
-repeats or in periodic text, which has no anchors. They are compared byte by byte with those of equal core.
+*phrase* runs from one anchor through the bytes that decide the next. Each window of the threshold length holds a
+ranked prefix, its *core*, that starts at its first anchor. The ranks then settle nearly every window: one with a
+unique core is unique, and one inside a long repeated prefix is repeated. The windows that are left lie at the edges
+of repeats or in periodic text, which has no anchors. They are compared byte by byte with those of equal core.
+
+One doubling serves several thresholds: the shortest sets the anchors and cores, and the longest when to stop.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import chain, count, pairwise
 
@@ -21,17 +23,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.batches import flat_bytes, ranges, text_chunks, window_minima
 from furlong.llm.frames import numbered, settle, settle_steps, text_bytes
-from furlong.llm.repeats import BUCKET_WINDOWS, RUN_FIELDS, Unit, assign_buckets, remove_spans, repeated_spans, runs_of
+from furlong.llm.repeats import BUCKET_WINDOWS, Unit, assign_buckets, remove_spans, repeated_spans, runs_of
 from furlong.operators.balance import attach, key_set
 
 # A suffix is ranked by its bytes from ``start`` to ``end``. It holds the core of ``windows`` windows from
-# ``first`` on, once it has been doubled ``core_level`` times.
-_PAIR_FIELDS = "left long, right long, row long, start int, end int, first int, windows int, core_level byte"
+# ``first`` on, once it has been doubled ``core_level`` times. The last of them could be ``slack`` bytes longer.
+_CORE_FIELDS = {"first": "int", "windows": "int", "slack": "int", "core_level": "byte"}
+_PAIR_FIELDS = f"left long, right long, row long, start int, end int, {', '.join(map(' '.join, _CORE_FIELDS.items()))}"
 
 # Small enough for a chunk's hashes to stay in the processor's cache.
 _CHUNK_BYTES = 128 << 10
@@ -42,9 +45,18 @@ _SHORTEST = 16
 _GRAM_FACTORS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def _gram(length: int) -> int:
+    return min(16, length // 2)
+
+
 def _spacing(length: int) -> int:
-    """The widest gap between anchors outside periodic text."""
-    return length // 4
+    """The widest gap between anchors outside periodic text, which still leaves every window a whole phrase."""
+    return (length - _gram(length) + 1) // 3
+
+
+def _overlap(length: int) -> int:
+    """The bytes that decide whether a position is an anchor."""
+    return _spacing(length) + _gram(length)
 
 
 def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
@@ -59,9 +71,9 @@ def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
 class _Anchors:
     """The anchors of a chunk of texts, and the windows whose core starts at each."""
 
-    def __init__(self, chunk: pa.RecordBatch, length: int):
-        spacing, gram = _spacing(length), min(16, length // 2)
-        self.rows, self.length = chunk["row"], length
+    def __init__(self, chunk: pa.RecordBatch, lengths: Sequence[int]):
+        self.rows, self.shortest, self.longest = chunk["row"], min(lengths), max(lengths)
+        length, spacing, gram = self.shortest, _spacing(self.shortest), _gram(self.shortest)
         self.data, self.bounds = flat_bytes(chunk["text"])
         self.minima = window_minima(_gram_hashes(self.data, gram), spacing)
 
@@ -81,34 +93,40 @@ class _Anchors:
         self.windows = np.maximum(np.minimum(self.at, ends - length) - self.firsts + 1, 0) * (phrases > 0)
 
     def first_pairs(self) -> pa.RecordBatch:
+        return pa.concat_batches([self._phrases(), *self._coreless_runs()])
+
+    def _phrases(self) -> pa.RecordBatch:
         """A row for each phrase. The two halves of its 128-bit hash are the pair that is sorted first."""
         own = np.flatnonzero(self.owners[1:] == self.owners[:-1])
-        starts, ends, origin = self.at[own], self.at[own + 1], self.bounds[self.owners[own]]
+        starts, ends = self.at[own], self.at[own + 1] + _overlap(self.shortest)
         phrases = map(self.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, phrases)), np.int64)
-        return pa.record_batch(
-            {
-                "left": halves[0::2],
-                "right": halves[1::2],
-                "row": self.rows.take(self.owners[own]),
-                "start": (starts - origin).astype(np.int32),
-                "end": (ends - origin).astype(np.int32),
-                "first": (self.firsts[own] - origin).astype(np.int32),
-                "windows": self.windows[own].astype(np.int32),
-                "core_level": self.core_levels[own].astype(np.int8),
-            }
-        )
-
-    def coreless_runs(self) -> pa.RecordBatch:
-        """The windows without a core, keyed by their least leading hash. These keys are negative, unlike ranks."""
-        held = self.windows > 0
-        ends = self.bounds[1:]
-        taken_from = np.concatenate([self.firsts[held], np.maximum(ends - self.length + 1, self.bounds[:-1])])
-        taken_to = np.concatenate([[0], self.firsts[held] + self.windows[held], ends])
-        gaps = np.sort(taken_to)[:-1]
+        pairs = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, phrases)), np.int64).reshape(-1, 2).T
+        places = (starts, ends, self.firsts[own])
+        return self._batch(pairs, self.owners[own], places, self.windows[own], self.core_levels[own])
+
+    def _coreless_runs(self) -> list[pa.RecordBatch]:
+        """The windows without a core, as empty phrases that are sorted by their least leading hash.
+
+        Such a run can repeat itself, so a twin without windows keeps it from dropping out as unique.
+        """
+        held, ends = self.windows > 0, self.bounds[1:]
+        taken_from = np.concatenate([self.firsts[held], np.maximum(ends - self.shortest + 1, self.bounds[:-1])])
+        gaps = np.sort(np.concatenate([[0], self.firsts[held] + self.windows[held], ends]))[:-1]
         positions = ranges(gaps, np.sort(taken_from) - gaps)
-        runs = runs_of(positions, -1 - self.minima[positions].astype(np.int64), self.bounds, self.rows)
-        return runs.append_column("recurs", pa.repeat(True, len(runs)))
+        if not len(positions):
+            return []
+        runs = runs_of(positions, self.minima[positions], self.bounds, pa.array(np.arange(len(ends))))
+        keys, owners, firsts, windows = (column.to_numpy() for column in runs.columns)
+        places, zeros = [firsts + self.bounds[owners]] * 3, np.zeros_like(keys)
+        return [self._batch((keys, zeros), owners, places, own, zeros) for own in (windows, zeros)]
+
+    def _batch(self, pairs, owners, places, windows, core_levels) -> pa.RecordBatch:
+        """Rows of ``_PAIR_FIELDS``. ``places`` are their starts, ends and first windows within the chunk."""
+        start, end, first = (place - self.bounds[owners] for place in places)
+        slack = np.minimum(np.diff(self.bounds)[owners] - (first + windows - 1), self.longest) - self.shortest
+        numbers = (column.astype(np.int32) for column in (start, end, first, windows, slack))
+        columns = [*pairs, self.rows.take(owners), *numbers, core_levels.astype(np.int8)]
+        return pa.record_batch(columns, names=["left", "right", "row", "start", "end", *_CORE_FIELDS])
 
 
 def _number_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,53 +170,59 @@ def _rerank(pairs: DataFrame) -> DataFrame:
     return repeated.drop("left", "right", "alone", "united")
 
 
-def _doubled(ranked: DataFrame, offset: int, finished: int) -> DataFrame:
+def _doubled(ranked: DataFrame, offset: int, overlap: int, finished: int) -> DataFrame:
     """Pair the rank of each unfinished suffix with that ``offset`` phrases on. Without one there, it is unique."""
     in_text = Window.partitionBy("row").orderBy("start")
     ahead = {f"next_{name}": F.lead(name, offset).over(in_text) for name in ("rank", "start", "end")}
-    paired = ranked.withColumns(ahead).where(f"next_start = end AND end - start < {finished}")
-    return paired.selectExpr(
-        "rank AS left", "next_rank AS right", "row", "start", "next_end AS end", "first", "windows", "core_level"
-    )
+    paired = ranked.where("end > start").withColumns(ahead)
+    paired = paired.where(f"next_start = end - {overlap} AND end - start < {finished}")
+    return paired.selectExpr("rank AS left", "next_rank AS right", "row", "start", "next_end AS end", *_CORE_FIELDS)
 
 
-def _double_prefixes(texts: DataFrame, length: int) -> DataFrame:
-    """Spans ``(row, start, end)``: long repeated prefixes, and with a ``key`` the windows of a repeated core."""
+def _double_prefixes(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Long repeated prefixes from ``start`` to ``end``, and with a ``key`` the windows of each repeated core."""
 
     def first_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Anchors(chunk, length).first_pairs() for chunk in text_chunks(batches, _CHUNK_BYTES))
+        return (_Anchors(chunk, lengths).first_pairs() for chunk in text_chunks(batches, _CHUNK_BYTES))
 
     # A prefix this long holds every window that starts in its first phrase.
-    finished = length + _spacing(length)
+    finished = max(lengths) + _spacing(min(lengths))
     pairs, found = texts.mapInArrow(first_pairs, _PAIR_FIELDS), []
     for level in count():
         ranked = _rerank(pairs)
-        is_core = F.expr(f"core_level = {level} AND windows > 0")
-        core = F.expr(f"struct(rank AS key, first AS start, first + windows - 1 + {length} AS end)")
-        span = F.when(is_core, core).otherwise(F.expr("struct(bigint(NULL) AS key, start, end)"))
-        useful = ranked.where(is_core | F.expr(f"end - start >= {length}"))
-        found.append(useful.select("row", span.alias("span")).select("row", "span.*"))
+        key = F.when(F.expr(f"core_level = {level} AND windows > 0"), F.col("rank"))
+        found.append(ranked.withColumn("key", key).where(f"key IS NOT NULL OR end - start >= {min(lengths)}"))
         if ranked.where(f"end - start < {finished}").isEmpty():
-            break
-        pairs = _doubled(ranked, 1 << level, finished)
+            return reduce(DataFrame.union, found).drop("rank", "core_level")
+        pairs = _doubled(ranked, 1 << level, _overlap(min(lengths)), finished)
+
 
-    so_far = Window.partitionBy("row").orderBy("start", "key", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    covered_to = F.max(F.when(F.col("key").isNull(), F.col("end"))).over(so_far)
-    spans = reduce(DataFrame.union, found).withColumn("open", F.col("end") > F.zeroifnull(covered_to))
-    return spans.where("open OR key IS NOT NULL")
+def _covered_to(end: Column, *ties: Column | str) -> Column:
+    """How far the spans reach that come before this one in its text."""
+    earlier = Window.partitionBy("row").orderBy("start", *ties).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.max(end).over(earlier))
 
 
-def _undecided_runs(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
-    """The windows that the ranks leave open, with all that could equal them."""
+def _spans(found: DataFrame, length: int, shortest: int) -> DataFrame:
+    """What was ``found``, as spans that hold a window of ``length``. A span is ``open`` unless a prefix covers it."""
+    core = f"struct(first AS start, first + windows - 1 + least({shortest} + slack, {length}) AS end)"
+    # Two windows of one core meet their first anchor at different offsets, so only those without a core can be equal.
+    spans = found.selectExpr(
+        "row", "key", "start = end AS recurs", f"inline(array(if(key IS NULL, struct(start, end), {core})))"
+    )
+    is_open = F.col("end") > _covered_to(F.when(F.isnull("key"), F.col("end")), "key", F.desc("end"))
+    return spans.where(f"end - start >= {length}").withColumn("open", is_open).where("open OR key IS NOT NULL")
 
-    def coreless(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Anchors(chunk, length).coreless_runs() for chunk in text_chunks(batches, _CHUNK_BYTES))
 
-    cores = found.where("key IS NOT NULL")
+def _repeats(texts: DataFrame, found: DataFrame, shortest: int, length: int, bucket_windows: int) -> DataFrame:
+    """Spans that cover all repeated windows of one length. Those that the ranks leave open are compared."""
+    spans = settle(_spans(found, length, shortest))
+    cores = spans.where("key IS NOT NULL")
     doubtful = attach(cores, cores.where("open").select("key").distinct(), "key")
-    runs = doubtful.selectExpr("key", "row", "start AS first", f"end - start - {length} + 1 AS windows")
-    # Two windows of one run meet their first anchor at different offsets, so they differ.
-    return runs.withColumn("recurs", F.lit(False)).unionByName(texts.mapInArrow(coreless, RUN_FIELDS))
+    windows = f"end - start - {length} + 1 AS windows"
+    runs = settle(doubtful.selectExpr("key", "row", "start AS first", windows, "recurs"))
+    compared = repeated_spans(texts, settle(assign_buckets(runs, bucket_windows)), length, Unit.BYTES)
+    return spans.where("key IS NULL").select("row", "start", "end").unionByName(compared)
 
 
 def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
@@ -210,7 +234,9 @@ def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
     return copies.selectExpr("row", "start", "end", "row != witness AS spare")
 
 
-def remove_repeated_bytes(documents: DataFrame, length: int = 400, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
+def remove_repeated_bytes(
+    documents: DataFrame, length: int = 400, bucket_windows: int = BUCKET_WINDOWS, report_length: int | None = None
+) -> DataFrame:
     """Remove every byte in a string of ``length`` UTF-8 bytes that also starts elsewhere, in any document.
 
     Adds ``kept_bytes`` (binary, since a cut may fall inside a character), ``n_bytes``, ``n_removed`` and
@@ -218,18 +244,26 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, bucket_window
     documents, and all of them go, so repeated rows lose everything unless they are shorter than ``length``.
     A null text is empty. No id is needed, and other columns pass through.
 
+    With a shorter ``report_length`` it also adds ``n_repeated``, the bytes that this length would remove. That shows
+    the passages which repeat but are too short to go.
+
     Phrases with the same 128-bit hash count as equal, as do texts with the same SHA-256; nothing else is approximate.
     """
-    if length < _SHORTEST:
-        raise ValueError(f"The length must be at least {_SHORTEST} bytes")
+    lengths = sorted({length, report_length or length})
+    if lengths[0] < _SHORTEST or lengths[-1] > length:
+        raise ValueError(f"Lengths must be at least {_SHORTEST} bytes, and the one reported must not be the longer")
     spark = documents.sparkSession
     documents, row = numbered(documents)
     texts = documents.select(F.col(row).alias("row"), text_bytes().alias("text"))
     # Whole copies lose every byte anyway, and one of them is enough to show what other texts share with them.
     copies = settle_steps(spark, partial(_whole_copies, texts, length))
     texts = texts.join(key_set(copies.where("spare"), ["row"]), "row", "left_anti")
-    found = settle_steps(spark, partial(_double_prefixes, texts, length))
-    runs = settle(_undecided_runs(texts, found, length))
-    compared = repeated_spans(texts, settle(assign_buckets(runs, bucket_windows)), length, Unit.BYTES)
-    proven = found.where("key IS NULL").select("row", "start", "end").unionByName(copies.drop("spare"))
-    return remove_spans(documents, row, proven.unionByName(compared), Unit.BYTES)
+    found = settle_steps(spark, partial(_double_prefixes, texts, lengths))
+    repeats = partial(_repeats, texts, found, lengths[0], bucket_windows=bucket_windows)
+    spans = {own: settle_steps(spark, partial(repeats, own)).union(copies.drop("spare")) for own in lengths}
+    if report_length:
+        fresh = F.greatest(F.col("end") - F.greatest("start", _covered_to(F.col("end"))), F.lit(0))
+        counted = spans[report_length].select("row", fresh.alias("fresh")).groupBy("row").sum("fresh")
+        documents = documents.drop("n_repeated").join(counted.toDF(row, "n_repeated"), row, "left")
+        documents = documents.withColumn("n_repeated", F.zeroifnull("n_repeated"))
+    return remove_spans(documents, row, spans[length], Unit.BYTES)

@@ -7,6 +7,7 @@ from itertools import compress
 import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import functions as F
 
 from furlong.llm import queries
 from furlong.llm.repeats import assign_buckets, equal_leaders
@@ -62,16 +63,24 @@ def test_words_are_removed_as_by_counting_every_window(spark, many_slices, windo
 
 
 @pytest.mark.parametrize(
-    ("length", "alphabet", "bucket_windows"), [(400, "abcdefghé漢 \n", 20_000), (64, "abcdefgh", 50), (17, "ab", 200)]
+    ("length", "alphabet", "bucket_windows", "reported"),
+    [(400, "abcdefghé漢 \n", 20_000, 250), (64, "abcdefgh", 50, 30), (17, "ab", 200, None)],
 )
-def test_bytes_are_removed_as_by_counting_every_window(spark, many_slices, configure, length, alphabet, bucket_windows):
+def test_bytes_are_removed_as_by_counting_every_window(
+    spark, many_slices, configure, length, alphabet, bucket_windows, reported
+):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     texts = repetitive(random.Random(2).choices(alphabet, k=60_000), length, "")
+    if reported:
+        texts += repetitive(random.Random(3).choices(alphabet, k=60_000), reported, "")
     encoded = [(text or "").encode() for text in texts]
-    result = in_order(remove_repeated_bytes(documents(spark, texts, [None] * len(texts)), length, bucket_windows))
+    corpus = documents(spark, texts, [None] * len(texts)).withColumn("N_REPEATED", F.lit("mine"))
+    result = in_order(remove_repeated_bytes(corpus, length, bucket_windows, reported))
     for row, own, flags in zip(result, encoded, slow.covered(encoded, length), strict=True):
         assert (row["n_bytes"], row["n_removed"], removed(row)) == (len(own), sum(flags), slow.spans(flags))
         assert row["kept_bytes"] == bytes(kept(own, flags))
+    if reported:
+        assert [row["n_repeated"] for row in result] == list(map(sum, slow.covered(encoded, reported)))
 
 
 def test_colliding_hashes_do_not_make_windows_equal():
@@ -104,3 +113,4 @@ def test_the_byte_query_on_the_sample(spark, sample_dir, sample_texts):
     for row, own, flags in zip(result, encoded, slow.covered(encoded, 400), strict=True):
         assert (row["n_bytes"], row["n_removed"], row["n_spans"]) == (len(own), sum(flags), len(slow.spans(flags)))
         assert row["kept_sha256"] == hashlib.sha256(bytes(kept(own, flags))).hexdigest()
+    assert [row["n_repeated"] for row in result] == list(map(sum, slow.covered(encoded, 250)))
