@@ -10,8 +10,8 @@ from furlong.sources.store import Store
 # rejects of one unit and run: a position within a response, or the race behind a shared slug.
 _SCHEMA = schema_of("stage, unit, landed_at timestamp, item, tries int, reason, message")
 
-FEED_REJECTS = Table("feed_rejects", _SCHEMA, ["unit", "landed_at", "item"])
-PAGE_REJECTS = Table("page_rejects", _SCHEMA, ["item", "landed_at", "unit"])
+FEED_REJECTS = Table("feed_rejects", _SCHEMA, ["unit", "landed_at", "item", "stage"])
+PAGE_REJECTS = Table("page_rejects", _SCHEMA, ["item", "landed_at", "unit", "stage"])
 
 
 def all_rejects(store: Store) -> DataFrame:

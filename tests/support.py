@@ -100,8 +100,11 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
     first = context.dagScheduler().numTotalJobs()
     yield work
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    # A long session forgets the stages that were skipped.
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    for stage in map(context.statusStore().lastStageAttempt, numbers):
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
 
