@@ -1,9 +1,10 @@
 """Elo ratings, updated month by month from each horse's result against every rival.
 
-Each month is rated once, from the ratings that its horses bring, and writes only those horses. A field is not
-paired up: its ratings are spread over the neighbouring points of a grid with the weights of Lagrange interpolation,
-and each horse is compared with those points. The expected score is so smooth in the rival's rating that this
-reproduces the sum over all rivals to about twelve digits, at a cost linear in the field, whatever its size.
+Each month is rated once, and hands on only the horses that will race again, so it reads nothing but the month before.
+
+A field is not paired up: its ratings are spread over the neighbouring points of a grid with the weights of Lagrange
+interpolation, and each horse is compared with those points. The expected score is so smooth in the rival's rating
+that this reproduces the sum over all rivals to about twelve digits, at a cost linear in the field, whatever its size.
 """
 
 import math
@@ -84,18 +85,22 @@ def elo_ratings(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
     entries = _entries(horse_results, meetings)
     entries.hint("rebalance", "month").write.parquet(by_month.location, "append", partitionBy="month")
 
-    def written() -> DataFrame:
-        return spark.read.schema(_MONTH_END).parquet(month_ends.location)
+    def read(*locations: str) -> DataFrame:
+        return spark.read.schema(_MONTH_END).parquet(*locations)
 
+    written: list[str] = []
     for name in filter(lambda name: name.startswith("month="), by_month.names()):
+        month, standing = name.removeprefix("month="), read(*written[-1:])
         rated = spark.sql(
             _RATE_MONTH,
             entries=spark.read.schema(entries.schema).parquet((by_month / name).location),
-            openings=written().where(F.col("next_month") == name.removeprefix("month=")),
+            openings=standing.where(F.col("next_month") == month),
         )
-        # Sorted files let a later month skip the row groups that are addressed to others.
-        rated.sortWithinPartitions("next_month").write.parquet(month_ends.location, "append")
-    return written().groupBy("horse").agg(
+        resting = standing.where(F.col("next_month") > month).withColumn("races", F.lit(0))
+        written.append((month_ends / month).location)
+        # Without this, the files that are handed on would grow in number with every month.
+        rated.union(resting.coalesce(max(len(standing.inputFiles()) // 2, 1))).write.parquet(written[-1])
+    return read(*written).groupBy("horse").agg(
         F.expr("max(rating) FILTER (WHERE next_month IS NULL) AS rating"),
         F.expr("max(rating) AS peak_rating"),
         F.expr("sum(races) AS races_rated"),
