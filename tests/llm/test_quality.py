@@ -20,6 +20,44 @@ def spam(seed: int, words: int) -> str:
     return prose(seed, words).replace(" ", "$$$ ")
 
 
+def test_scores_equal_a_convolution_in_plain_loops():
+    random = np.random.default_rng(2)
+    weights = {name: random.normal(0, 0.2, own.shape) for name, own in ByteNetwork.untrained(random).weights.items()}
+
+    def described(chunk: bytes) -> np.ndarray:
+        responses = [weights["filters"] @ weights["embedding"][list(five)].ravel() for five in slow.windows(chunk, 5)]
+        pooled = np.max(responses, axis=0) + weights["filter_bias"]
+        return np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
+
+    def probability(text: bytes) -> float:
+        text = text.ljust(196, b"\xff")
+        chunks = [described(text[start : start + 196]) for start in [*range(0, len(text) - 196, 192), len(text) - 196]]
+        logit = np.concatenate([np.mean(chunks, axis=0), np.max(chunks, axis=0)]) @ weights["output"]
+        return 1 / (1 + math.exp(-logit - weights["output_bias"][0]))
+
+    texts = [prose(size, 400).encode()[:size] for size in (0, 4, 196, 197, 388, 389, 1500)]
+    assert ByteNetwork(weights).probabilities(texts) == pytest.approx(list(map(probability, texts)))
+
+
+def test_anomaly_equals_walking_each_tree_with_the_fitted_points():
+    points = np.random.default_rng(3).integers(0, 4, (32, 3)).astype(float)
+    forest = IsolationForest.fit(points, trees=20, tree_rows=32)
+
+    def usual_depth(size: int) -> float:
+        return 2 * sum(1 / k for k in range(1, size)) - 2 * (size - 1) / size
+
+    def path_length(tree: int, point: np.ndarray) -> float:
+        node, depth, company = 1, 0, list(points)
+        while depth < 5 and any((other != company[0]).any() for other in company):
+            feature, split = forest.features[tree, node], forest.splits[tree, node]
+            company = [other for other in company if (other[feature] > split) == (point[feature] > split)]
+            node, depth = 2 * node + (point[feature] > split), depth + 1
+        return depth + usual_depth(len(company))
+
+    expected = [2 ** -(sum(path_length(tree, point) for tree in range(20)) / 20 / usual_depth(32)) for point in points]
+    assert forest.anomaly(points) == pytest.approx(expected)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     weights = {name: values.astype(np.float64) for name, values in ByteNetwork.untrained(random).weights.items()}
