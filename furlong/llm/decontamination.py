@@ -11,9 +11,13 @@ a shared template counts for little.
    ``radius // blocks`` bits of the item's block, and the index lists all such values (Norouzi, Punjani and Fleet,
    2012). So an equi-join finds every item within the radius.
 4. The exact similarity of window and item decides.
+
+Items are searched in *bands* of similar size, all in one pass, so that a very long item costs nothing where it does
+not occur. An item shorter than a shingle is one shingle, and texts are shingled at its width as well.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.frames import let, settle, settle_steps, unused_name, whole_text, with_fields
-from furlong.operators.balance import attach_sparse
+from furlong.operators.balance import BROADCAST_BYTES, attach_sparse, probably_among
 
 _BITS = 64
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -29,8 +33,13 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Weights are whole numbers, so sums are exact. A shingle of one item, or of none, weighs this much.
 _FULL_WEIGHT = 64
 
-# Tables of fixed-width rows are broadcast up to this many rows, and joined through a shuffle beyond.
-_BROADCAST_ROWS = 4_000_000
+# What a row of the known shingles and a row of the index weigh at most in a broadcast.
+_SHINGLE_BYTES, _INDEX_BYTES = 80, 128
+
+# The first band holds the items of up to this many shingles, and each further one those up to 16 times as long.
+_FIRST_BAND, _BAND_GROWTH = 128, 16
+
+_SUMMED_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -62,31 +71,58 @@ class Search:
         ]
 
 
-def _small(table: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(table) if rows <= _BROADCAST_ROWS else table
+# Finds an item of a dozen words or more in which a word was changed, added or left out. A window right at this
+# threshold differs in about 12 bits.
+TOLERANT = Search(shingle_words=3, threshold=0.5, radius=19)
+
+
+def _small(table: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def _by_band(values: Mapping[int, int | list[int]]) -> Column:
+    """The value of the row's ``band``."""
+    entries = ", ".join(f"{band}, {value}" for band, value in values.items())
+    return F.expr(f"map({entries.replace('[', 'array(').replace(']', ')')})")[F.col("band")]
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Each ``shingle`` of each text's ``digest``, with its ``hash``, its ``position`` and their number, ``size``."""
+def _shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each ``shingle`` of each width in each text's ``digest``: its ``hash``, its ``position``, and as ``size`` their
+    number at that width. A text of fewer ``words`` is one shingle.
+    """
     split = texts.select(_digest().alias("digest"), F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
-    sized = split.toDF("digest", "words").withColumn("size", F.greatest(F.size("words") - width + 1, F.lit(1)))
-    words = [F.get("words", F.col("position") + offset) for offset in range(width)]
+    width = F.explode(F.lit(list(widths))) if len(widths) > 1 else F.lit(widths[0])
+    sized = split.toDF("digest", "words").withColumn("width", width)
+    sized = sized.withColumn("size", F.expr("greatest(size(words) - width + 1, 1)"))
+    words = [F.expr(f"if({offset} < width, get(words, position + {offset}), NULL)") for offset in range(max(widths))]
     return sized.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("size") - 1))).select(
-        "digest", "size", "position", F.xxhash64(*words).alias("hash"), F.concat_ws(" ", *words).alias("shingle")
+        "digest",
+        "size",
+        "position",
+        F.size("words").alias("words"),
+        F.xxhash64(*words).alias("hash"),
+        F.concat_ws(" ", *words).alias("shingle"),
     )
 
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct shingles of each distinct ``item`` text, with their ``repeats`` in it and their ``weight``."""
-    shingles = _shingles(benchmark.select(whole_text().alias("text")).distinct(), width).where("shingle != ''")
-    held = shingles.groupBy(F.col("digest").alias("item"), "size", "shingle", "hash").agg(F.count("*").alias("repeats"))
+    """The distinct shingles of each distinct ``item`` text, with their ``repeats`` in it and their ``weight``.
+
+    The ``band`` of an item that is shorter than a shingle is minus its number of words.
+    """
+    shingles = _shingles(benchmark.select(whole_text().alias("text")).distinct(), [width]).where("shingle != ''")
+    by_size = f"greatest(int(ceil(log({_BAND_GROWTH}, size / {_FIRST_BAND}))), 0)"
+    band = F.expr(f"if(words < {width}, -words, {by_size}) AS band")
+    held = shingles.groupBy(F.col("digest").alias("item"), band, "size", "shingle", "hash").agg(
+        F.count("*").alias("repeats")
+    )
     items = max(shingles.where("position = 0").count(), 1)
     weight = F.ceil(F.round(_FULL_WEIGHT * F.log1p(items / F.count("*")) / math.log1p(items), 6))
-    return held.join(held.groupBy("hash").agg(weight.alias("weight")), "hash")
+    return held.join(held.groupBy("band", "hash").agg(weight.alias("weight")), ["band", "hash"])
 
 
 def _votes(shingle_hash: Column, weight: Column) -> Column:
@@ -128,13 +164,13 @@ def _item_index(items: DataFrame, search: Search) -> DataFrame:
     return near.withColumn("value", F.expr("value ^ flip")).drop("flip")
 
 
-def _passages(hits: DataFrame, longest: int, least_weight: float) -> DataFrame:
-    """Gather each text's known shingles into passages, which are equal wherever the same words recur.
+def _passages(hits: DataFrame, longest: Column, least_weight: Column) -> DataFrame:
+    """Gather each text's known shingles of a band into passages, which are equal wherever the same words recur.
 
     A passage holds the windows that start up to ``longest`` positions from its ``origin``, so it is never
     longer than two items. ``room`` is the most shingles that a window of its text can have.
     """
-    in_text = Window.partitionBy("digest").orderBy("position")
+    in_text = Window.partitionBy("digest", "band").orderBy("position")
     opens = F.coalesce(F.col("position") - F.lag("position").over(in_text) >= longest, F.lit(True))
     marked = hits.withColumn("opening", F.when(opens, F.col("position")))
     own = F.col("position") - (F.col("position") - F.col("opening")) % longest
@@ -144,76 +180,101 @@ def _passages(hits: DataFrame, longest: int, least_weight: float) -> DataFrame:
         .where("origin >= opening")
     )
     hit = F.struct((F.col("position") - F.col("origin")).alias("offset"), "shingle", "hash", "weight")
-    gathered = placed.groupBy("digest", "origin", F.least("size", F.lit(longest)).alias("room")).agg(
+    gathered = placed.groupBy("digest", "band", "origin", F.least("size", longest).alias("room")).agg(
         F.sort_array(F.collect_list(hit)).alias("hits"), F.sum("weight").alias("weight")
     )
     heavy = gathered.where(F.col("weight") >= least_weight).drop("weight")
-    return heavy.withColumn("passage", F.unhex(F.sha2(F.to_json(F.struct("room", "hits")), 256)))
+    return heavy.withColumn("passage", F.unhex(F.sha2(F.to_json(F.struct("band", "room", "hits")), 256)))
+
+
+def _running_votes(hits: Column) -> Column:
+    """The sum of the votes before each hit, and of all. Appending copies an array, so it is done in stretches."""
 
+    def one_more(sums: Column, hit: Column) -> Column:
+        return F.array_append(sums, _add(F.element_at(sums, -1), _votes(hit["hash"], hit["weight"])))
 
-def _windows(passages: DataFrame, sizes: list[int], threshold: float) -> DataFrame:
-    """The ``fingerprint`` and ``weight`` of each window that holds enough known shingles: hits ``first`` to ``last``.
+    def stretch_more(sums: Column, first: Column) -> Column:
+        stretch = F.aggregate(F.slice(hits, first, _SUMMED_AT_ONCE), F.slice(sums, -1, 1), one_more)
+        return F.concat(sums, F.slice(stretch, 2, _SUMMED_AT_ONCE))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(hits), F.lit(_SUMMED_AT_ONCE)), F.array(_no_votes()), stretch_more)
+
+
+def _windows(passages: DataFrame, sizes: Column, threshold: float) -> DataFrame:
+    """The ``start``, ``size``, ``window_weight`` and ``fingerprint`` of each window that holds enough known shingles.
 
     Windows start at a known shingle, since sliding a window up to the next one cannot make it less similar.
     """
-    longest = max(sizes)
-    running = F.aggregate(
-        "hits",
-        F.array(_no_votes()),
-        lambda sums, hit: F.array_append(sums, _add(F.element_at(sums, -1), _votes(hit["hash"], hit["weight"]))),
-    )
-    hits_before = F.transform(
-        F.sequence(F.lit(0), F.lit(2 * longest)), lambda end: F.size(F.filter("hits.offset", lambda at: at < end))
-    )
-    summed = passages.select("passage", "room", "hits.offset", running.alias("sums"), hits_before.alias("before"))
-    starts = F.posexplode(F.filter("offset", lambda at: at < longest)).alias("first", "start")
-    first, sums = F.col("first"), F.col("sums")
+    hits_before = """flatten(transform(hits, (hit, n) ->
+        array_repeat(n, hit.offset - coalesce(get(hits, n - 1).offset, -1))))"""
+
+    def windows(parts: Column) -> Column:
+        sums, before = parts["sums"], parts["before"]
 
-    def window(size: Column) -> Column:
-        last = F.col("before")[F.col("start") + size]
-        known = sums[last][_BITS] - sums[first][_BITS]
-        weight = known + (F.least(size, "room") - (last - first)) * _FULL_WEIGHT
-        fingerprint = let(sums[first], lambda before: let(sums[last], lambda after: _fingerprint(before, after)))
-        found = F.struct(
-            size.alias("size"), last.alias("last"), weight.alias("weight"), fingerprint.alias("fingerprint")
-        )
-        return F.when(known / weight >= threshold, found)
+        def window(first: Column, start: Column, size: Column) -> Column:
+            last = F.coalesce(F.get(before, start + size), F.size("hits"))
+            known = sums[last][_BITS] - sums[first][_BITS]
+            weight = (known + (F.least(size, "room") - (last - first)) * _FULL_WEIGHT).alias("window_weight")
+            fingerprint = let(sums[first], lambda early: let(sums[last], lambda late: _fingerprint(early, late)))
+            found = F.struct(start.alias("start"), size.alias("size"), weight, fingerprint.alias("fingerprint"))
+            return F.when(known / weight >= threshold, found)
 
-    every_size = F.array_compact(F.transform(F.expr(f"array({', '.join(map(str, sizes))})"), window))
-    return summed.select("*", starts).select("passage", "first", "start", F.inline(every_size))
+        def from_hit(hit: Column, first: Column) -> Column:
+            return F.array_compact(F.transform(sizes, lambda size: window(first, hit["offset"], size)))
+
+        return F.flatten(F.transform(F.filter("hits", lambda hit: hit["offset"] < F.element_at(sizes, -1)), from_hit))
+
+    parts = F.struct(_running_votes(F.col("hits")).alias("sums"), F.expr(hits_before).alias("before"))
+    return passages.select("passage", F.inline(let(parts, windows)))
 
 
 def _verified(candidates: DataFrame, passages: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """The candidates whose exact weighted ``similarity`` reaches the threshold."""
-    pair = ["passage", "start", "item", "window_weight"]
-    inside = F.explode(F.slice("hits.shingle", F.col("first") + 1, F.col("last") - F.col("first")))
-    held = candidates.join(passages, "passage").select(*pair, inside.alias("shingle")).groupBy(*pair, "shingle").count()
-    in_both = F.expr("sum(least(count, repeats) * weight) AS both")
-    shared = held.join(items, ["item", "shingle"]).groupBy(*pair).agg(in_both)
+    """The candidates whose exact weighted ``similarity`` reaches the threshold, from one sweep over each passage.
+
+    A hit counts for the windows that hold it, but not as many earlier ones of its shingle as the item does. Those
+    windows are consecutive, so its weight steps in at one start and out at another.
+    """
+    pair = ["passage", "item"]
+    hits = candidates.select(*pair).distinct().join(passages, "passage").select(*pair, F.inline("hits"))
+    places = hits.groupBy(*pair, "shingle").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    steps = places.join(items, ["item", "shingle"]).selectExpr(
+        *pair,
+        """inline(flatten(transform(offsets, (at, n) -> array(
+            struct(greatest(at - size, get(offsets, int(n - repeats))) + 1 AS start, weight AS step),
+            struct(at + 1 AS start, -weight AS step)))))""",
+    )
+    in_both = F.sum("step").over(Window.partitionBy(*pair).orderBy("start"))
+    swept = candidates.unionByName(steps, allowMissingColumns=True).withColumn("both", in_both).where("step IS NULL")
     whole = items.groupBy("item").agg(F.expr("sum(repeats * weight) AS item_weight"))
-    scored = shared.join(whole, "item").withColumn("similarity", F.expr("both / (item_weight + window_weight - both)"))
+    scored = swept.join(whole, "item").withColumn("similarity", F.expr("both / (item_weight + window_weight - both)"))
     return scored.where(F.col("similarity") >= threshold).select("passage", "start", "item", "similarity")
 
 
 def _matches_by_text(documents: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """For the ``digest`` of each contaminated text, its ``matches``."""
     items = settle(_weighted_items(benchmark, search.shingle_words))
-    each = items.groupBy("item", "size").agg(F.count("*").alias("shingles"), F.expr("sum(repeats * weight) AS weight"))
-    # Items of n different sizes hold n * n / 2 words at least, so the list of sizes is short.
-    count, shingles, lightest, sizes = each.agg(
-        F.count("*"), F.zeroifnull(F.sum("shingles")), F.zeroifnull(F.min("weight")), F.collect_set("size")
-    ).first()
-    sizes = sorted(sizes) or [1]
-
-    known = _small(items.select("hash", "weight").distinct(), shingles)
-    hits = _shingles(documents, search.shingle_words).join(known, "hash").distinct()
-    placed = settle(_passages(hits, max(sizes), math.floor(search.threshold * lightest)))
-    passages = placed.select("passage", "room", "hits").dropDuplicates(["passage"])
-
-    index = _small(_item_index(items, search), count * sum(map(len, search.flips())))
+    each = items.groupBy("band", "item", "size").agg(
+        F.expr("count(*) AS own"), F.expr("sum(repeats * weight) AS weight")
+    )
+    # Items of n different sizes hold n * n / 2 words at least, so the lists of sizes are short.
+    totals = ("count(*) AS items", "sum(own) AS shingles", "min(weight) AS lightest", "collect_set(size) AS sizes")
+    bands = each.groupBy("band").agg(*map(F.expr, totals)).collect()
+    sizes = _by_band({0: [1]} | {band.band: sorted(band.sizes) for band in bands})
+    least_weight = _by_band({0: 0} | {band.band: math.floor(search.threshold * band.lightest) for band in bands})
+
+    known, count = items.select("hash", "band", "weight").distinct(), sum(band.shingles for band in bands)
+    shingles = _shingles(documents, [search.shingle_words, *(-band.band for band in bands if band.band < 0)])
+    if count * _SHINGLE_BYTES > BROADCAST_BYTES:
+        shingles = probably_among(shingles, known.select("hash"), count)
+    hits = shingles.drop("words").join(_small(known, count * _SHINGLE_BYTES), "hash").distinct()
+    placed = settle(_passages(hits, F.element_at(sizes, -1), least_weight))
+    passages = placed.select("passage", "band", "room", "hits").dropDuplicates(["passage"])
+
+    index_rows = sum(band["items"] for band in bands) * sum(map(len, search.flips()))
+    index = _small(_item_index(items, search), index_rows * _INDEX_BYTES)
     probes = _windows(passages, sizes, search.threshold).select("*", _blocks("fingerprint", search))
     close = probes.join(index, ["size", "block", "value"]).where(f"bit_count(fingerprint ^ wanted) <= {search.radius}")
-    candidates = close.selectExpr("passage", "first", "last", "start", "item", "weight AS window_weight").distinct()
+    candidates = settle(close.select("passage", "start", "item", "window_weight").distinct())
 
     def best(matches: DataFrame, key: str) -> DataFrame:
         ranked = F.min_by(F.struct("similarity", "start"), F.struct(-F.col("similarity"), "start"))
@@ -232,7 +293,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Searc
     which it begins, the earliest on a tie. Words are runs of letters and digits in lower case, so case,
     punctuation and spacing do not hide an item. A text shorter than an item is one window.
 
-    A text or item shorter than a shingle is one shingle, and so matches only the same few words standing alone.
+    An item shorter than a shingle must stand in the text word for word. One of any greater length costs time and
+    memory in proportion to it, and only where it occurs.
     Null texts and texts without words match nothing. Repeated rows get equal results, repeated items are reported
     once, and a null ``item_id`` is reported as it is.
     """

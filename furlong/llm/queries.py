@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm import bpe
 from furlong.llm.centroid_clustering import cluster_vectors
-from furlong.llm.decontamination import find_contamination
+from furlong.llm.decontamination import TOLERANT, Search, find_contamination
 from furlong.llm.exact_dedup import group_exact_duplicates
 from furlong.llm.frames import fold
 from furlong.llm.inputs import pseudonym_key, read_documents, read_table, word_vocabulary
@@ -72,13 +72,22 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the document holds items of ``benchmark``, the best similarity, and each match."""
-    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+def _contamination(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), search)
     similarity = F.coalesce(F.array_max("matches.similarity"), F.lit(0.0))
     return found.select("doc_id", "contaminated", similarity.alias("similarity"), "matches")
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the document holds items of ``benchmark`` nearly word for word, the best similarity, and each match."""
+    return _contamination(spark, data_dir, Search(shingle_words=5, threshold=0.8))
+
+
+def edited_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``benchmark_decontamination``, but also for passages in which words were changed, added or left out."""
+    return _contamination(spark, data_dir, TOLERANT)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens, and digests of their ids and of the text that those decode to."""
     decoded = bpe.encode(_texts(spark, data_dir), word_vocabulary(), packed=True, decoded=True)
@@ -117,7 +126,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's cluster of eight after ten rounds, its distance, the sums of those, and its centroid's digest."""
+    """Each embedding's cluster of eight after ten rounds, its distance, their sums, and its centroid's digest."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     described = cluster_vectors(vectors, dimensions=64, clusters=8, rounds=10, scale=1024, seed=3).described()
     digest = F.sha2("centroid", 256).alias("centroid_sha256")

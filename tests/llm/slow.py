@@ -101,12 +101,12 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
-def best_similarities(texts: list[str | None], items: list[str]) -> list[list[float]]:
+def best_similarities(texts: list[str | None], items: list[str], width: int = 5) -> list[list[float]]:
     """The weighted Jaccard index of each item with the best window of its size in each text."""
 
     def shingles(text: str | None) -> list[tuple]:
         own = tuple(re.findall(r"[^\W_]+", (text or "").lower()))
-        return windows(own, 5) or [own]
+        return windows(own, width) or [own]
 
     holders = Counter(shingle for item in set(items) for shingle in set(shingles(item)))
 
