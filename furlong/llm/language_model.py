@@ -1,14 +1,16 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
 Tokens are the words, split at ASCII white space with A to Z in lower case, and then one end token. Spark counts
-all training tokens exactly. The most frequent get an id of their own. The others share one, whose probability is
-divided among them by their smoothed counts, so the model is a proper distribution over the whole vocabulary and
-one unseen word.
+all training tokens exactly. The most frequent get an id of their own, and the others are hashed to shared ids with
+vectors of their own. A shared id's probability is divided among its words by their smoothed counts, which makes a
+third level below class and id. So the model is a proper distribution over the whole vocabulary and one unseen word,
+which has an equal part in every shared id and is scored by the one that its spelling hashes to.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.batches import CHUNK_BYTES, bounds_of, by_chunk, flat_bytes, segment_sums, split_words, text_chunks
+from furlong.llm.batches import (
+    CHUNK_BYTES,
+    as_objects,
+    bounds_of,
+    by_chunk,
+    flat_bytes,
+    segment_sums,
+    split_words,
+    text_chunks,
+)
 from furlong.llm.frames import numbered, settle, text_bytes, unused_name, with_fields
 from furlong.llm.log_bilinear import DIMENSIONS, LogBilinear
 from furlong.sources.scratch import measured, scratch_scope
 
 # No word is empty, so that spelling is free for the end token.
 _END = b""
-_RARE_ID, _END_ID, _FIRST_WORD_ID = 0, 1, 2
-_ID_TYPE = np.dtype("<u2")
+_END_ID, _FIRST_WORD_ID = 0, 1
 
 # Added to every count.
 _SMOOTHING = 0.5
@@ -33,12 +43,21 @@ _SMOOTHING = 0.5
 _WAVE_GROWTH = 8
 
 
+def _id_type(ids: int) -> np.dtype:
+    return np.dtype("<u2" if ids <= 1 << 16 else "<u4")
+
+
 @dataclass(frozen=True)
-class _Frequent:
-    """The most frequent words, most frequent first, and the totals of the training tokens."""
+class Lexicon:
+    """The most frequent ``words``, most frequent first, of which the first ``own`` have an id to themselves.
+
+    ``shared`` holds the smoothed counts of the ids behind those. The rest are totals of the training tokens.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    own: int
+    shared: np.ndarray
     texts: int
     tokens: int
     distinct: int
@@ -47,11 +66,18 @@ class _Frequent:
         """The sum of all smoothed counts, that of an unseen word included."""
         return self.tokens + _SMOOTHING * (self.distinct + 1)
 
-    def unigram(self, vocabulary_size: int) -> np.ndarray:
-        own = np.concatenate([[self.texts], self.counts[: vocabulary_size - _FIRST_WORD_ID]]) + _SMOOTHING
-        smoothed = np.concatenate([[max(self.mass() - own.sum(), _SMOOTHING)], own])
+    def unigram(self) -> np.ndarray:
+        smoothed = np.concatenate([[self.texts + _SMOOTHING], self.counts[: self.own] + _SMOOTHING, self.shared])
         return smoothed / smoothed.sum()
 
+    def ids(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """The ids of ``words``, given their ``ranks`` among the frequent ones, or -1."""
+        is_shared, ids = (ranks < 0) | (ranks >= self.own), ranks + _FIRST_WORD_ID
+        rare = words.filter(is_shared).dictionary_encode()
+        hashes = np.fromiter(map(zlib.crc32, as_objects(rare.dictionary)), np.int64) % len(self.shared)
+        ids[is_shared] = _FIRST_WORD_ID + self.own + hashes[rare.indices.to_numpy()]
+        return ids.astype(_id_type(_FIRST_WORD_ID + self.own + len(self.shared)))
+
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
@@ -60,35 +86,49 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(counted.flatten(), names=["token", "count"])
 
 
-def _vocabulary(training: DataFrame, lookup_size: int) -> tuple[DataFrame, _Frequent]:
-    """The table of all tokens with their ``count``, and the head of it."""
+def _most_frequent(words: DataFrame, most: int) -> pa.Table:
+    """The words above the lowest count that leaves at most ``most``, which a histogram of the counts shows."""
+    histogram = words.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(most)
+    reached = accumulate(step["words"] for step in histogram)
+    fitting = [step["count"] for step, total in zip(histogram, reached, strict=True) if total <= most]
+    head = words.where(F.col("count") >= fitting[-1]) if fitting else words.limit(0)
+    return head.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+
+def count_tokens(training: DataFrame, own_ids: int, shared_ids: int, lookup_size: int) -> tuple[DataFrame, Lexicon]:
+    """The table of all tokens with their ``count``, and the part of it that travels with the tasks."""
     partial = training.select(text_bytes().alias("text")).mapInArrow(_count_tokens, "token binary, count long")
     counts = settle(partial.groupBy("token").agg(F.sum("count").alias("count")))
     is_end = F.col("token") == F.lit(_END)
     totals = counts.agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count("*")).first()
-    head = counts.where(~is_end).orderBy(F.desc("count"), "token").limit(lookup_size).toArrow()
-    words = head["token"].combine_chunks().cast(pa.binary())
-    return counts, _Frequent(words, head["count"].to_numpy(), *(total or 0 for total in totals))
+    head = _most_frequent(counts.where(~is_end), lookup_size)
+    words, frequencies = head["token"].combine_chunks().cast(pa.binary()), head["count"].to_numpy()
+
+    own, shared = min(len(head), own_ids - _FIRST_WORD_ID), np.zeros(shared_ids)
+    by_hash = counts.where(~is_end).groupBy(F.crc32("token") % shared_ids).agg(F.sum(F.col("count") + _SMOOTHING))
+    np.add.at(shared, *(column.to_numpy() for column in by_hash.toArrow().columns))
+    for word, frequency in zip(as_objects(words[:own]), frequencies):
+        shared[zlib.crc32(word) % shared_ids] -= frequency + _SMOOTHING
+    return counts, Lexicon(words, frequencies, own, shared + _SMOOTHING / shared_ids, *(total or 0 for total in totals))
 
 
-def _encode(texts: pa.Array, frequent: _Frequent, vocabulary_size: int) -> tuple:
-    """Each text's ids, the sum of the log counts that ``frequent`` holds, and the words that it does not hold."""
+def _encode(texts: pa.Array, lexicon: Lexicon) -> tuple:
+    """Each text's ids, the sum of the log counts that ``lexicon`` holds, and the words that it does not hold."""
     words, bounds = split_words(texts, lower=True)
-    ranks = pc.index_in(words, frequent.words).fill_null(-1).to_numpy()
-    missing = ranks < 0
-    log_counts = np.append(np.log10(frequent.counts + _SMOOTHING), 0)[ranks]
-    ids = np.where(missing | (ranks >= vocabulary_size - _FIRST_WORD_ID), _RARE_ID, ranks + _FIRST_WORD_ID)
-    end = np.array(_END_ID, _ID_TYPE).tobytes()
+    ranks = pc.index_in(words, lexicon.words).fill_null(-1).to_numpy()
+    missing, ids = ranks < 0, lexicon.ids(words, ranks)
+    log_counts = np.append(np.log10(lexicon.counts + _SMOOTHING), 0)[ranks]
+    end = np.array(_END_ID, ids.dtype).tobytes()
     return (
-        [own.tobytes() + end for own in np.split(ids.astype(_ID_TYPE), bounds[1:-1])],
-        segment_sums(log_counts, bounds) + np.log10(frequent.texts + _SMOOTHING),
+        [own.tobytes() + end for own in np.split(ids, bounds[1:-1])],
+        segment_sums(log_counts, bounds) + np.log10(lexicon.texts + _SMOOTHING),
         pa.ListArray.from_arrays(bounds_of(missing)[bounds], words.filter(missing)),
     )
 
 
-def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flat_bytes(packed)
-    return np.frombuffer(data, _ID_TYPE), bounds // _ID_TYPE.itemsize
+def _unpack(packed: pa.Array, model: LogBilinear) -> tuple[np.ndarray, np.ndarray]:
+    (data, bounds), id_type = flat_bytes(packed), _id_type(len(model.unigram))
+    return np.frombuffer(data, id_type), bounds // id_type.itemsize
 
 
 def _train_wave(shards: DataFrame, model: LogBilinear) -> LogBilinear:
@@ -96,7 +136,7 @@ def _train_wave(shards: DataFrame, model: LogBilinear) -> LogBilinear:
     components = [f"component_{index}" for index in range(DIMENSIONS)]
 
     def train(shard: pa.Table) -> pa.Table:
-        ids, bounds = _unpack(shard.sort_by("ids")["ids"].combine_chunks())
+        ids, bounds = _unpack(shard.sort_by("ids")["ids"].combine_chunks(), model)
         table = model.trained(ids, bounds, seed=shard["shard"][0].as_py()).table
         changed = np.flatnonzero((table != model.table).any(axis=1))
         return pa.table([changed, *table[changed].T], names=["vector", *components])
@@ -118,7 +158,7 @@ def train_model(texts: DataFrame, unigram: np.ndarray, shard_tokens: int) -> Log
     with scratch_scope():
         distinct, totals = measured(texts.distinct(), bytes=F.zeroifnull(F.sum(F.length("ids"))))
         distinct = settle(distinct)
-        shards = -(totals.get["bytes"] // -(shard_tokens * _ID_TYPE.itemsize))
+        shards = -(totals.get["bytes"] // -(shard_tokens * _id_type(len(unigram)).itemsize))
         dealt, done = distinct.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int")), 0
         for wave in count():
             if done >= shards:
@@ -131,16 +171,17 @@ def train_model(texts: DataFrame, unigram: np.ndarray, shard_tokens: int) -> Log
 
 def _gain(packed: pa.Array, model: LogBilinear) -> list[np.ndarray]:
     """By how many powers of ten the model finds each text likelier than the unigram does."""
-    ids, bounds = _unpack(packed)
+    ids, bounds = _unpack(packed, model)
     return [segment_sums(model.log_probabilities(ids, bounds) - np.log(model.unigram)[ids], bounds) / np.log(10)]
 
 
 def score_texts(
     documents: DataFrame,
     learn_from: Column,
-    vocabulary_size: int = 1 << 15,
+    own_ids: int = 1 << 15,
     lookup_size: int = 1 << 18,
     shard_tokens: int = 1 << 21,
+    shared_ids: int = 1 << 14,
 ) -> DataFrame:
     """Train on the documents for which ``learn_from`` is true, and replace every ``text`` by its scores.
 
@@ -149,23 +190,24 @@ def score_texts(
     tokens. A null or empty text is just the end token. Repeated rows all count in the unigram, and once in the
     network. With nothing to learn from, both scores are 0. No id is needed.
 
-    ``vocabulary_size`` is the number of ids, and ``shard_tokens`` what one task trains on. The counts of the
-    ``lookup_size`` most frequent words travel with the tasks, and the others are joined, to the same result.
+    ``own_ids`` and ``shared_ids`` set the size of the model, and ``shard_tokens`` what one task trains on. The counts
+    of up to ``lookup_size`` frequent words travel with the tasks, and the others are joined.
     """
-    if not _FIRST_WORD_ID <= vocabulary_size <= min(lookup_size, 1 << 16):
-        raise ValueError("The vocabulary must hold 2 to 65,536 ids, and no more than the lookup")
-    counts, frequent = _vocabulary(documents.where(learn_from), lookup_size)
+    if not (_FIRST_WORD_ID <= own_ids <= lookup_size and shared_ids > 0):
+        raise ValueError("There must be ids of both kinds, and no more own ones than the lookup holds")
+    counts, lexicon = count_tokens(documents.where(learn_from), own_ids, shared_ids, lookup_size)
+    unigram = lexicon.unigram()
 
     coded, learn = unused_name(documents, "coded"), unused_name(documents, "learn")
     encoding = by_chunk(
-        lambda texts: _encode(texts, frequent, vocabulary_size),
+        lambda texts: _encode(texts, lexicon),
         "ids binary, log_counts double, missing array<binary>",
         text_bytes(),
         limit=2 * CHUNK_BYTES,
     )
     rows, row = numbered(documents.withColumns({learn: learn_from, coded: encoding}).drop("text"))
     ids = F.col(f"{coded}.ids")
-    model = train_model(rows.where(learn).select(ids), frequent.unigram(vocabulary_size), shard_tokens)
+    model = train_model(rows.where(learn).select(ids), unigram, shard_tokens)
 
     joined, gain = unused_name(rows, "joined"), unused_name(rows, "gain")
     missing = rows.select(row, F.explode(f"{coded}.missing").alias("token")).join(counts, "token", "left")
@@ -173,22 +215,22 @@ def score_texts(
         F.count_if(F.col("count").isNull()).alias("unknown"),
         F.sum(F.log10(F.zeroifnull("count") + _SMOOTHING)).alias("log_counts"),
     )
-    looked_up = settle(missing.groupBy(row).agg(sums.alias(joined)))
+    looked_up, id_bytes = settle(missing.groupBy(row).agg(sums.alias(joined))), _id_type(len(unigram)).itemsize
     gained = rows.withColumns(
         {
             gain: by_chunk(lambda packed: _gain(packed, model), "gain double", ids, limit=CHUNK_BYTES // 4)["gain"],
-            coded: F.struct(F.expr(f"length({coded}.ids) DIV {_ID_TYPE.itemsize} AS tokens"), f"{coded}.log_counts"),
+            coded: F.struct(F.expr(f"length({coded}.ids) DIV {id_bytes} AS tokens"), f"{coded}.log_counts"),
         }
     )
 
     tokens = F.col(f"{coded}.tokens")
     log_counts = F.col(f"{coded}.log_counts") + F.zeroifnull(f"{joined}.log_counts")
-    base_score = log_counts - tokens * float(np.log10(frequent.mass()))
+    base_score = log_counts - tokens * float(np.log10(lexicon.mass()))
     scores = F.struct(
         tokens.alias("n_tokens"),
-        (tokens - F.zeroifnull(f"{joined}.unknown") - int(not frequent.texts)).alias("n_known"),
-        F.lit(frequent.tokens).cast("long").alias("train_tokens"),
+        (tokens - F.zeroifnull(f"{joined}.unknown") - int(not lexicon.texts)).alias("n_known"),
+        F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
-        (base_score + F.col(gain) if frequent.texts else base_score).alias("score"),
+        (base_score + F.col(gain) if lexicon.texts else base_score).alias("score"),
     )
     return with_fields(gained.join(looked_up, row, "left"), scores).drop(row, coded, learn, joined, gain)

@@ -80,7 +80,7 @@ class LogBilinear:
         """A model that predicts ``unigram`` in every context."""
         size = len(unigram)
         # Frequent tokens get small classes, which makes them cheap to normalise.
-        class_of = (np.sqrt(np.arange(size)) // 2).astype(np.uint8)
+        class_of = (np.sqrt(np.arange(size)) // 2).astype(np.uint16)
         embeddings = np.random.default_rng(0).normal(scale=0.05, size=(size + 1, DIMENSIONS))
         outputs = np.zeros((size + int(class_of[-1]) + 1, DIMENSIONS))
         mixing = np.tile(np.eye(DIMENSIONS), (_CONTEXT, 1)) / np.sqrt(_CONTEXT)

@@ -4,12 +4,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from furlong.llm import queries
-from furlong.llm.language_model import score_texts
-from furlong.llm.log_bilinear import LogBilinear
+from furlong.llm.language_model import count_tokens, score_texts
+from furlong.llm.log_bilinear import DIMENSIONS, LogBilinear
 from tests.llm import slow
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
@@ -33,6 +35,39 @@ def test_the_next_token_probabilities_of_a_trained_model_add_up_to_one():
     assert after[5] > before[5]
 
 
+def test_probabilities_equal_a_plain_softmax_beyond_sixteen_bit_ids():
+    size, source = 70_000, np.random.default_rng(1)
+    model = LogBilinear.untrained(source.dirichlet(np.ones(size)))
+    model.table[:] = source.normal(scale=0.3, size=model.table.shape)
+    ids, history = np.array([69_999, 3, 65_536, 0], dtype=np.uint32), [size, size]
+    for token, found in zip(ids, model.log_probabilities(ids, np.array([0, len(ids)])), strict=True):
+        predicted = model.table[history].ravel().astype(float) @ model.table[-2 * DIMENSIONS :]
+        predicted[0] = 1
+        tokens = np.exp(model.table[size + 1 : 2 * size + 1] @ predicted) * model.unigram
+        classes = np.exp(model.table[2 * size + 1 : -2 * DIMENSIONS] @ predicted)
+        classes *= np.bincount(model.class_of, model.unigram)
+        own = model.class_of[token]
+        expected = classes[own] / classes.sum() * tokens[token] / tokens[model.class_of == own].sum()
+        assert np.exp(found) == pytest.approx(expected, rel=1e-4)
+        history = [token, history[0]]
+
+
+def test_the_words_of_each_id_share_exactly_its_probability(spark):
+    counts, lexicon = count_tokens(documents(spark, [prose(1, 3000)]), own_ids=8, shared_ids=16, lookup_size=20)
+    words = counts.where("length(token) > 0").toArrow()
+    spellings = words["token"].combine_chunks().cast(pa.binary())
+    ids = lexicon.ids(spellings, pc.index_in(spellings, lexicon.words).fill_null(-1).to_numpy())
+    unseen = np.repeat([0, 0.5 / 16], [7, 16])
+    smoothed = np.bincount(ids, words["count"].to_numpy() + 0.5)[1:] + unseen
+    assert smoothed / lexicon.mass() == pytest.approx(lexicon.unigram()[1:])
+
+
+def test_words_without_an_id_of_their_own_are_still_predicted_from_their_context(spark):
+    texts = [" ".join(walk(seed)) for seed in range(600)] + [" ".join(reversed(walk(0)))]
+    rows = in_order(score_texts(documents(spark, texts), F.col("place").between(1, 599), own_ids=1, shared_ids=500))
+    assert rows[-1]["score"] < rows[0]["base_score"] < 1.5 * rows[0]["score"] < 0
+
+
 def test_word_order_is_learnt_across_shards_whatever_the_partitioning(spark):
     texts = [" ".join(walk(seed)) for seed in range(900)] + [" ".join(reversed(walk(0)))]
     corpus, learn_from = documents(spark, texts), F.col("place").between(1, 899)
