@@ -81,7 +81,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args(command_line)
-    session = build_session()
+    session = SparkSession.getActiveSession() or build_session()
     if not session.conf.get(KEY_SETTING, None):
         parser.error(f"set {KEY_SETTING}: anyone could undo pseudonyms that were made with the public trial key")
     run(session, arguments.tables).write.parquet(arguments.output)

@@ -84,8 +84,8 @@ class Changes:
             self.listed_folders += found["listed"]
             if not found["subfolders"]:
                 break
-            below = entries.where("kind = 'subfolder'")
-            folders = below.where("NOT closing").join(known, "path", "left_anti").unionByName(below.where("closing"))
+            below = entries.where("kind = 'subfolder'").join(known.select("path", "sealed"), "path", "left")
+            folders = below.where("sealed IS NULL OR (closing AND NOT sealed)")
         self._entries = union_all(levels)
         self.files = self._entries.where("kind = 'file'").groupBy("path").agg(F.bool_or("closing").alias("closing"))
 
@@ -109,7 +109,7 @@ class Changes:
         return files.join(visited, F.regexp_replace("path", r"/[^/]*\z", "") == F.col("folder"), "left_anti")
 
     def progress(self) -> Write:
-        """Record the listed folders as done. A sealed one is all that is remembered of everything below it."""
+        """Record the listed folders as done, and forget the open ones below a sealed one."""
         folders = keep_last(self._visited(), ["path"], ["closing"])
         flags = {"sealed": F.expr("kind = 'sealed'"), "forgotten": F.expr("closing OR kind = 'gone'")}
         return upsert(self._ledger, folders.withColumns(flags), withdrawn="forgotten")

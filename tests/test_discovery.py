@@ -40,6 +40,9 @@ def test_only_changed_folders_are_listed_and_sealed_ones_are_forgotten(store, tm
     assert [path for path, in remembered.collect()] == [str(folder / "2020")]
     land(folder, "2022/e")
     assert look() == (2, {"2022/e"})
+    land(folder, SEAL)
+    assert look()[1] == {"2021/01/c", "2021/02/d", "2022/e"}
+    assert look(done=False) == (0, set())
 
 
 def test_a_late_empty_file_counts_and_a_misnamed_one_is_listed_until_it_is_mended(store, tmp_path):

@@ -152,6 +152,15 @@ def test_a_late_lower_attempt_takes_back_what_the_higher_one_loaded(spark, tmp_p
     assert [row.reason for row in all_rejects(store).collect()] == ["null_object"]
 
 
+def test_a_race_stays_on_the_work_list_when_a_late_run_moves_its_meeting_to_another_month(spark, store):
+    for minute, day, race_id in ((9, "2020-01-31", "11"), (0, "2020-02-01", "12")):
+        body = feed_body({"id": 1, "meetingDateUtc": day, "events": [{"id": race_id}]})
+        response = {"feed_date": date(2020, 1, 31), "landed_at": at(minute), "attempt": 1, "body": body}
+        feed.apply_responses(store, ONGOING, "australia", 5, frame(spark, LANDED_FEED, [response]))
+    listed = stored_worklist(store, Period(date(2020, 2, 1), date(2020, 2, 1)))
+    assert {row.race_id for row in listed.collect()} == {"11", "12"}
+
+
 def test_a_late_lower_attempt_puts_back_the_stored_runner(spark, tmp_path):
     folder = write_tables(
         tmp_path / "tables",
