@@ -66,7 +66,7 @@ def save_model(store: Store, name: str, model: Model) -> None:
     versions = store.folder / "models" / name
     version = versions / f"{max(map(int, versions.names()), default=0) + 1:06d}"
     model.save(version.location)
-    version.create_marker("_SAVED")
+    version.create_file("_SAVED")
 
 
 def load_model[M: Model](store: Store, name: str, model_class: type[M]) -> M | None:
