@@ -1,7 +1,7 @@
 """Finding the rows of a batch's keys in a large sorted table, at the cost of the batch."""
 
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ class Keys:
         )
         coarsest = groups.orderBy(F.desc("_cut")).take(len(_CUTS) * _MOST_RANGES + 1)
         covers = [list(cover) for _, cover in groupby(coarsest, lambda group: group["_cut"])]
-        cover = max((cover for cover in covers if len(cover) <= _MOST_RANGES), key=len, default=[])
+        # Behind a cover with too many ranges, one may look short only because it was cut off.
+        cover = max(takewhile(lambda cover: len(cover) <= _MOST_RANGES, covers), key=len, default=[])
         self.count = sum(group["keys"] for group in cover)
         self._is_small = sum(group["bytes"] for group in cover) <= BROADCAST_BYTES
         between = f"{first} BETWEEN cast(string(X'{{}}') AS {data_type}) AND cast(string(X'{{}}') AS {data_type})"

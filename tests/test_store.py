@@ -130,6 +130,13 @@ def test_keys_that_are_odd_scattered_or_too_heavy_to_broadcast_find_the_same_row
     assert contents(store) == stored | changed
 
 
+@pytest.mark.parametrize("count", [32, 33, 39, 50, 70, 150])
+def test_the_ranges_cover_every_one_of_keys_that_share_no_beginning(pairs, count):
+    rows = pairs(**{f"{number:03d} and a long ending": 0 for number in range(count)})
+    keys = Keys(rows, ["key"])
+    assert keys.near(rows).count() == keys.count == count
+
+
 def test_a_table_that_loses_its_last_row_stays_empty(store, pairs):
     store.commit(replace(BY_KEY, pairs(a=1)))
     store.commit(upsert(BY_KEY, pairs(a=0).withColumn("gone", F.lit(True)), withdrawn="gone"))
