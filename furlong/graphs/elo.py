@@ -1,22 +1,27 @@
 """Elo ratings, updated month by month from each horse's result against every rival.
 
-Each month is rated once, and hands on only the horses that will race again, so it reads nothing but the month before.
-
-A field is not paired up: its ratings are spread over the neighbouring points of a grid with the weights of Lagrange
-interpolation, and each horse is compared with those points. The expected score is so smooth in the rival's rating
-that this reproduces the sum over all rivals to about twelve digits, at a cost linear in the field, whatever its size.
+A month's entries gather twice: by horse to learn their rating, and by race to meet their rivals. Each then holds a
+share of its horse's new rating, addressed to the next month in which that horse races. No step uses its input twice,
+so several months make one plan, and ratings are written only between such spans.
+
+A month in which one race or one horse is too large for a window gets the same figures from totals and joins, which
+Spark can split. There a field's ratings are spread over the neighbouring points of a grid with the weights of Lagrange
+interpolation. The expected score is so smooth in the rival's rating that those points reproduce the sum over all
+rivals to about twelve digits, at a cost linear in the field.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.analytics.facts import dated, starts
-from furlong.graphs.fields import placings
+from furlong.graphs.fields import ORDINARY_FIELD, placings
 from furlong.operators.balance import attach
-from furlong.sources.folders import Folder
-from furlong.sources.scratch import scratch_folder
+from furlong.schemas import schema_of
+from furlong.sources.scratch import scratch_folder, stage
 
 _INITIAL_RATING = 1500.0
 _K_FACTOR = 32
@@ -26,9 +31,49 @@ _GRID_STEP = 10
 _GRID_NEIGHBOURS = range(-3, 5)
 
 _RACE = ["race_id", "day"]
+_ENTRY = [*_RACE, "horse", "month", "next_month", "score", "field_size", "races", "races_rated"]
+
+# A horse between two spans. Its ``gain`` and ``peak``, like every rating here, count from the initial rating.
+_STANDING = schema_of("horse, next_month, races_rated bigint, gain double, peak double")
+
+# A horse is among its own ``rivals``, where it ties with itself as expected.
+_CHANGE = f"""
+    {_K_FACTOR} * (score - aggregate(rivals, 0D, (expected, rival) ->
+        expected + rival.weight / (1 + exp((rival.point - rating) * ln(10) / {_POINTS_PER_TENFOLD_ODDS}))
+    )) / (field_size - 1)"""
+
+
+def _entries(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each horse's ``score`` in each race: 1 for each horse beaten, and a half for each on its own place."""
+    contested = placings(dated(starts(horse_results), meetings), _RACE).where("field_size > 1")
+    entries = contested.selectExpr(
+        *_RACE, "horse", "date_format(day, 'yyyy-MM') AS month", "behind + tied / 2 AS score", "field_size"
+    )
+    months, career = entries.groupBy("horse", "month").agg(F.count("*").alias("races")), Window.partitionBy("horse")
+    careers = months.withColumns(
+        {"next_month": F.lead("month").over(career.orderBy("month")), "races_rated": F.sum("races").over(career)}
+    )
+    return attach(entries, careers, ["horse", "month"])
+
+
+def _spans(entries: DataFrame, most_months: int, window_rows: int) -> Iterator[tuple[tuple[str, ...], bool]]:
+    """The months of each span in order, and whether it is crowded. A crowded month is a span of its own."""
+    months = entries.groupBy("month").agg(F.max(F.greatest("field_size", "races")) > window_rows).collect()
+    for crowded, alike in groupby(sorted(months), lambda month: month[1]):
+        for span in batched((month for month, _ in alike), 1 if crowded else most_months):
+            yield span, crowded
 
-# A horse's rating at the end of a month, addressed to the next month in which it races.
-_MONTH_END = "horse string, next_month string, rating double, races bigint"
+
+def _meet_in_windows(shares: DataFrame, entries: DataFrame, month: str) -> DataFrame:
+    """The entries with their ``rating``, ``peak`` and ``rivals``, and the ``shares`` that are not due this month."""
+    gained = "sum(gain) OVER (PARTITION BY horse)"
+    rated = shares.unionByName(entries).selectExpr(
+        "* EXCEPT (peak)",
+        f"zeroifnull({gained}) AS rating",
+        f"greatest({gained}, max(peak) OVER (PARTITION BY horse)) AS peak",
+    )
+    rivals = "collect_list(struct(rating AS point, 1D AS weight)) OVER (PARTITION BY race_id, day) AS rivals"
+    return rated.where(f"next_month IS DISTINCT FROM '{month}'").selectExpr("*", rivals)
 
 
 def _grid_points() -> str:
@@ -43,65 +88,53 @@ def _grid_points() -> str:
     return f"stack({len(_GRID_NEIGHBOURS)}, {points}) AS (point, weight)"
 
 
-# One statement, since it is planned anew for every month. A horse is in its own field, where it ties with itself,
-# and the weights of a field add up to its size.
-_RATE_MONTH = f"""
-    WITH rated AS (
-        SELECT entries.*, coalesce(openings.rating, {_INITIAL_RATING}D) AS rating
-        FROM {{entries}} AS entries LEFT JOIN {{openings}} AS openings USING (horse)
-    ), cells AS (
-        SELECT race_id, day, floor(rating / {_GRID_STEP}) AS cell, rating / {_GRID_STEP} - cell AS offset FROM rated
-    ), fields AS (
-        SELECT race_id, day, point, sum(weight) AS weight
-        FROM (SELECT race_id, day, {_grid_points()} FROM cells)
-        GROUP BY race_id, day, point
+def _meet_by_joins(standing: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries with their ``rating``, ``peak`` and ``rivals``, however many of them share a horse or a race."""
+    openings = standing.select("horse", "gain", "peak")
+    rated = attach(entries.select(*_ENTRY), openings, "horse", "left").withColumn("rating", F.zeroifnull("gain"))
+    grids = (
+        rated.selectExpr(*_RACE, f"floor(rating / {_GRID_STEP}) AS cell", f"rating / {_GRID_STEP} - cell AS offset")
+        .selectExpr(*_RACE, _grid_points())
+        .groupBy(*_RACE, "point")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*_RACE)
+        .agg(F.collect_list(F.struct("point", "weight")).alias("rivals"))
     )
-    SELECT horse, next_month, rating + {_K_FACTOR} * sum(
-               (score / field_size - 1 / (1 + exp((point - rating) * ln(10) / {_POINTS_PER_TENFOLD_ODDS})))
-               * weight / (field_size - 1)) AS rating, races
-    FROM rated JOIN fields USING (race_id, day)
-    GROUP BY horse, next_month, rated.rating, races"""
+    return attach(rated, grids, _RACE)
 
 
-def _entries(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Each horse's ``score`` in each race: 1 for each horse beaten, and a half for each on its own place."""
-    contested = placings(dated(starts(horse_results), meetings), _RACE).where("field_size > 1")
-    entries = contested.selectExpr(
-        *_RACE, "horse", "date_format(day, 'yyyy-MM') AS month", "behind + tied / 2 AS score", "field_size"
-    )
-    months = entries.groupBy("horse", "month").agg(F.count("*").alias("races"))
-    careers = months.withColumn("next_month", F.lead("month").over(Window.partitionBy("horse").orderBy("month")))
-    return attach(entries, careers, ["horse", "month"])
+def _rate_span(standing: DataFrame, entries: DataFrame, months: tuple[str, ...], crowded: bool) -> DataFrame:
+    """How the horses that race in these months stand afterwards."""
+    # Until its month comes, a horse waits in a race of its own.
+    shares = standing.where(F.col("next_month") <= months[-1]).withColumn("race_id", F.col("horse")).to(entries.schema)
+    for month in months:
+        own = entries.where(f"month = '{month}'")
+        met = _meet_by_joins(shares, own) if crowded else _meet_in_windows(shares, own, month)
+        shares = met.selectExpr(*_ENTRY, f"if(month = '{month}', rating / races + {_CHANGE}, gain) AS gain", "peak")
+    totals = F.expr("sum(gain) AS gain"), F.expr("greatest(sum(gain), max(peak)) AS peak")
+    return shares.groupBy("horse", "next_month", "races_rated").agg(*totals)
 
 
-def elo_ratings(horse_results: DataFrame, meetings: DataFrame) -> DataFrame:
+def elo_ratings(
+    horse_results: DataFrame, meetings: DataFrame, months_per_span: int = 6, window_rows: int = ORDINARY_FIELD
+) -> DataFrame:
     """Each horse's final ``rating``, its ``peak_rating`` after any month it raced in, and its ``races_rated``.
 
     A race changes a rating by the K factor times the mean, over the rivals, of score minus expectation.
-    All races of a month use the ratings at its beginning.
+    All races of a month use the ratings at its beginning. Neither setting changes the result: a lost executor
+    costs at most ``months_per_span`` months, and a month is crowded if a race or horse has over ``window_rows`` in it.
     """
     spark = horse_results.sparkSession
-    by_month, month_ends = (Folder(spark, scratch_folder(spark, purpose)) for purpose in ("entries", "ratings"))
-    entries = _entries(horse_results, meetings)
-    entries.hint("rebalance", "month").write.parquet(by_month.location, "append", partitionBy="month")
-
-    def read(*locations: str) -> DataFrame:
-        return spark.read.schema(_MONTH_END).parquet(*locations)
-
-    written: list[str] = []
-    for name in filter(lambda name: name.startswith("month="), by_month.names()):
-        month, standing = name.removeprefix("month="), read(*written[-1:])
-        rated = spark.sql(
-            _RATE_MONTH,
-            entries=spark.read.schema(entries.schema).parquet((by_month / name).location),
-            openings=standing.where(F.col("next_month") == month),
-        )
-        resting = standing.where(F.col("next_month") > month).withColumn("races", F.lit(0))
-        written.append((month_ends / month).location)
-        # Without this, the files that are handed on would grow in number with every month.
-        rated.union(resting.coalesce(max(len(standing.inputFiles()) // 2, 1))).write.parquet(written[-1])
-    return read(*written).groupBy("horse").agg(
-        F.expr("max(rating) FILTER (WHERE next_month IS NULL) AS rating"),
-        F.expr("max(rating) AS peak_rating"),
-        F.expr("sum(races) AS races_rated"),
+    stored = stage(_entries(horse_results, meetings).hint("rebalance", "month"), partitioned_by="month")
+    entries = stored.selectExpr(*_ENTRY, "double(NULL) AS gain", "double(NULL) AS peak")
+    folder, written = scratch_folder(spark, "ratings"), []
+    for months, crowded in _spans(stored, months_per_span, window_rows):
+        standing = spark.read.schema(_STANDING).parquet(*written[-1:])
+        # Without coalescing, the files that are handed on would grow in number with every span.
+        resting = standing.where(F.col("next_month") > months[-1]).coalesce(max(len(standing.inputFiles()) // 2, 1))
+        written.append(f"{folder}/{months[-1]}")
+        _rate_span(standing, entries, months, crowded).unionByName(resting).write.parquet(written[-1])
+    retired = spark.read.schema(_STANDING).parquet(*written).where("next_month IS NULL")
+    return retired.selectExpr(
+        "horse", f"{_INITIAL_RATING}D + gain AS rating", f"{_INITIAL_RATING}D + peak AS peak_rating", "races_rated"
     )

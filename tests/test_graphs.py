@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -9,11 +10,12 @@ from furlong.analytics.facts import starts
 from furlong.expected import expected_sql
 from furlong.graphs import pedigree, queries, rank, rivalries
 from furlong.graphs.beaten import horses_beaten
+from furlong.graphs.elo import elo_ratings
 from furlong.graphs.fields import placings
-from furlong.schemas import HORSE_RESULTS
+from furlong.schemas import HORSE_RESULTS, MEETINGS
 from furlong.sources.scratch import checkpoint
 from furlong.sources.store import read_tables
-from tests.support import all_starts, assert_same_rows, frame, grouped, rows_of, run_sql, without
+from tests.support import all_starts, assert_same_rows, frame, grouped, rows_of, run_sql, without, write_tables
 
 PLACED = "horse IS NOT NULL AND place IS NOT NULL"
 
@@ -84,6 +86,24 @@ def test_elo(spark, data_dir):
     assert_same_rows(queries.horse_elo_ratings(spark, data_dir), slow_elo(data_dir), tolerance=1e-10)
 
 
+@pytest.mark.parametrize(("months_per_span", "window_rows"), [(2, 1000), (12, 1000), (3, 20), (3, 0)])
+def test_elo_does_not_depend_on_spans_or_crowding(spark, tmp_path, many_slices, months_per_span, window_rows):
+    """March has one large field, and in May one horse runs in thirty races. Horses rest across both."""
+    random = Random(4)
+    cards = {(month, race): random.sample(range(40), 4) for month in range(1, 8) for race in range(3)}
+    cards |= {(3, 9): random.sample(range(50), 30)} | {(5, 10 + rival): [0, rival] for rival in range(1, 31)}
+    runners = [
+        {"meeting_id": f"m{month}", "race_id": f"r{race}", "running_number": f"{month}-{horse}", "name": f"r{horse}"}
+        | {"finish_position": str(random.randint(1, len(field)))}
+        for (month, race), field in cards.items()
+        for horse in field
+    ]
+    meetings = [{"meeting_id": f"m{month}", "date_utc": f"2020-{month:02d}-15"} for month in range(1, 8)]
+    folder = write_tables(tmp_path, horse_results=runners, meetings=meetings)
+    rated = elo_ratings(*read_tables(spark, folder, HORSE_RESULTS, MEETINGS), months_per_span, window_rows)
+    assert_same_rows(rated, slow_elo(folder), tolerance=1e-10)
+
+
 def test_horses_beaten_in_blocks(spark, awkward_dir):
     placed = checkpoint(placings(starts(*read_tables(spark, awkward_dir, HORSE_RESULTS))))
     assert_same_rows(horses_beaten(placed, block_size=3), without(slow_rank(awkward_dir, 1), "score"))
