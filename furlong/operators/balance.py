@@ -1,6 +1,7 @@
 """Keeping tasks evenly loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ _BYTES_PER_KEY = 48
 _KEYS_PER_WORD = 4
 _MOST_WORDS = BROADCAST_BYTES // 8
 
+# Each range of an unsorted file decodes all of it, so ranges are few, and large enough to be worth a task.
+_MOST_RANGES = 8
+_LEAST_RANGE_BYTES = 1 << 20
+_SAMPLES_PER_RANGE = 50
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``rows`` in a shape that lets Spark split a hot key. Null keys match each other.
@@ -88,3 +94,21 @@ def spread(scan: DataFrame, key: Sequence[str]) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.select().rdd.getNumPartitions()
     return scan.repartition(cores, *key) if splits < cores else scan
+
+
+def in_ranges(scan: DataFrame, column: str, file_sizes: Collection[int]) -> list[DataFrame]:
+    """Cut a scan of too few files into about equal ranges of ``column``, to run side by side without a shuffle.
+
+    Each row is in exactly one range, and nulls are in the first. A scan of many or of tiny files stays whole.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    count = min(cores, _MOST_RANGES, -(-sum(file_sizes) // _LEAST_RANGE_BYTES))
+    if count <= len(file_sizes):
+        return [scan]
+    drawn = scan.select(column).dropna().orderBy(F.rand(0)).take(count * _SAMPLES_PER_RANGE)
+    values, value = sorted(row[0] for row in drawn), F.col(column)
+    if not values:
+        return [scan]
+    cuts = sorted({values[len(values) * index // count] for index in range(1, count)})
+    between = [(value >= low) & (value < high) for low, high in pairwise(cuts)]
+    return [scan.where(inside) for inside in (value.isNull() | (value < cuts[0]), *between, value >= cuts[-1])]

@@ -171,11 +171,11 @@ class Store:
             keys = Keys(rows, table.key)
             rows = rows.join(keys.near(self._scan(table, files)), table.key, "left_anti")
         elif write.kind == "upsert" and files:
-            rows, stored = checkpoint(rows), self._scan(table, files, "_metadata.file_path")
+            rows, stored = checkpoint(rows), self._scan(table, files, "_metadata.file_path", "_metadata.file_size")
             keys = Keys(rows, table.key)
-            if touched := keys.count and keys.matching(stored).select("file_path").distinct().collect():
-                touched = {location_of(uri) for uri, in touched}
-                rewritten.append(keys.others(self._scan(table, touched)))
+            if touched := keys.count and keys.matching(stored).select("file_path", "file_size").distinct().collect():
+                touched = {location_of(uri): size for uri, size in touched}
+                rewritten += self._remainders(table, touched, keys, plain=not all(map(files.get, touched)))
                 files = {file: files.get(file) for file in map(location_of, stored.inputFiles()) if file not in touched}
         if keys and not keys.count:
             return
@@ -187,6 +187,14 @@ class Store:
         kept = {file: size for file, size in files.items() if file not in crowded}
         self._save(commit, table, union_all([*rewritten, added]), kept)
 
+    def _remainders(self, table: Table, files: Mapping[str, int], keys: Keys, plain: bool) -> list[DataFrame]:
+        """What the files hold beside the ``keys``. Plain Parquet is sorted on this first rewrite, for later lookups."""
+        scan = self._scan(table, files)
+        if not plain:
+            return [keys.others(scan)]
+        ranges = balance.in_ranges(scan, table.key[0], files.values())
+        return [keys.others(rows).sortWithinPartitions(*table.order) for rows in ranges]
+
     def _save(self, commit: str, table: Table, rows: DataFrame, kept: Mapping[str, int | None]) -> None:
         target, lists = self.folder / table.name / f"write={commit}", self.folder / table.name / "_files"
         rows.write.options(**_PAGES).parquet(target.location, partitionBy=table.partitioned_by)

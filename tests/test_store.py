@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furlong import Store
+from furlong.operators import balance
 from furlong.operators import keys as keys_module
 from furlong.operators.keys import Keys
 from furlong.schemas import Table, schema_of
@@ -105,6 +106,30 @@ def test_a_small_upsert_rewrites_one_file_and_shuffles_no_stored_row(spark, stor
     assert found == dict(numbered(spark, 20_000).collect()) | {"1000007": -7, "new": 0}
 
 
+def test_the_first_upsert_sorts_a_plain_file_into_ranges_without_a_shuffle(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr(balance, "_LEAST_RANGE_BYTES", 1)
+    numbered(spark, 40_000).coalesce(1).sortWithinPartitions(F.hash("key")).write.parquet(store.path("pairs.parquet"))
+    with work_done(spark) as work:
+        store.commit(upsert(PAIRS, pairs(**{"1000007": -7})))
+    assert work.rows_shuffled < 20
+    before = set(store.read(PAIRS).inputFiles())
+    assert len(before) == min(spark.sparkContext.defaultParallelism, 8) + 1
+    with work_done(spark) as work:
+        assert store.lookup(PAIRS, Keys(pairs(**{"1030500": 0}), ["key"])).count() == 1
+    assert work.rows_read <= 2000
+    store.commit(upsert(PAIRS, pairs(**{"1030500": -5})))
+    assert len(before - set(store.read(PAIRS).inputFiles())) == 1
+    assert contents(store) == dict(numbered(spark, 40_000).collect()) | {"1000007": -7, "1030500": -5}
+
+
+@pytest.mark.parametrize(
+    "key", ["string(NULL)", "'hot'", "if(id % 3 = 0, NULL, id - 500)", "date_add(DATE'2020-01-01', int(id % 3))"]
+)
+def test_ranges_hold_every_row_once_whatever_the_keys(spark, key):
+    ranges = balance.in_ranges(spark.range(1000).selectExpr("id", f"{key} AS key"), "key", [1 << 30])
+    assert sorted(row["id"] for rows in ranges for row in rows.collect()) == list(range(1000))
+
+
 def test_a_small_insert_reads_no_more_of_a_table_ten_times_as_large(spark, store, pairs):
     read = []
     for table, rows in ((PAIRS, 20_000), (OTHER, 200_000)):
