@@ -5,25 +5,35 @@ isolate an unusual document in few steps, so a short mean path marks an anomaly.
 """
 
 import math
-from collections import Counter
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.batches import by_chunk, by_row
-from furlong.llm.frames import numbered, text_bytes, with_fields, with_quality
+from furlong.llm.batches import bounds_of, by_chunk, byte_lengths, flat_bytes, split_words, window_starts
+from furlong.llm.frames import ASCII_WHITE_SPACE, numbered, text_bytes, with_fields, with_quality
 
-_STATISTICS = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_lines long, n_distinct_words long, n_doubled_words long, n_capitals long, n_digits long, n_punctuation long"
-)
+_STATISTICS = """
+    n_words word_chars n_symbols n_dup_lines n_repeat_words
+    n_lines n_distinct_words n_doubled_words n_capitals n_digits n_punctuation
+""".split()
+
+_CHARACTERS = {
+    "n_symbols": b"#*$%&|<>",
+    "n_capitals": string.ascii_uppercase.encode(),
+    "n_digits": string.digits.encode(),
+    "n_punctuation": b"!\"'(),-./:;?",
+}
+
+# The bytes that continue a character in UTF-8.
+_CONTINUATIONS = bytes(range(0x80, 0xC0))
 
-_SYMBOLS = list(b"#*$%&|<>")
-_PUNCTUATION = list(b"!\"'(),-./:;?")
-_SPACES = list(b" \t\n\v\f\r")
+# Chunks this small keep the hash tables of their words in the processor's cache.
+_CHUNK_BYTES = 128 << 10
 
 # What the forest sees: shares, since length alone is no anomaly. Repeated sequences have a fixed rule instead.
 _FEATURES = (
@@ -41,27 +51,72 @@ _FEATURES = (
 _GRID = 1000
 
 
-def _statistics(text: bytes) -> tuple:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    triples = list(zip(words, words[1:], words[2:], strict=False))
-    counts = Counter(triples)
-    starts = [index for index, triple in enumerate(triples) if counts[triple] > 1] if len(counts) < len(triples) else []
-    by_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    return (
-        len(words),
-        # Bytes 0x80 to 0xBF continue a character.
-        len(text) - by_byte[_SPACES].sum() - by_byte[0x80:0xC0].sum(),
-        by_byte[_SYMBOLS].sum(),
-        len(lines) - len(set(lines)),
-        int(np.minimum(np.diff(starts, append=len(words)), 3).sum()),
-        len(lines),
-        len(set(words)),
-        sum(map(bytes.__eq__, words, words[1:])),
-        by_byte[ord("A") : ord("Z") + 1].sum(),
-        by_byte[ord("0") : ord("9") + 1].sum(),
-        by_byte[_PUNCTUATION].sum(),
-    )
+def _codes(values: pa.Array) -> np.ndarray:
+    """A number below ``len(values)`` for each value, which only equal values share."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return _codes(pa.array(first << 32 | second))
+
+
+def _codes_by_text(items: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that only equal items of one text share, and how many different items each text has."""
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    codes = _pair_codes(owners, _codes(items))
+    owner_of_code = np.zeros(codes.max(initial=-1) + 1, np.int64)
+    owner_of_code[codes] = owners
+    return codes, np.bincount(owner_of_code, minlength=len(bounds) - 1)
+
+
+def _count_by_text(positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of the ascending positions lie in each text."""
+    return np.diff(np.searchsorted(positions, bounds))
+
+
+def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    words, bounds = split_words(texts)
+    codes, distinct = _codes_by_text(words, bounds)
+    pairs, triples = window_starts(bounds, 2), window_starts(bounds, 3)
+    # A sequence can only recur where its beginning does, so each further word is compared at fewer places.
+    sequences = codes[triples]
+    for offset in (1, 2):
+        sequences = _pair_codes(sequences, codes[triples + offset])
+        recurs = np.bincount(sequences)[sequences] > 1
+        triples, sequences = triples[recurs], sequences[recurs]
+    covered = np.zeros(len(codes), bool)
+    covered[triples[:, None] + np.arange(3)] = True
+    return {
+        "n_words": np.diff(bounds),
+        "n_distinct_words": distinct,
+        "n_doubled_words": _count_by_text(pairs[codes[pairs] == codes[pairs + 1]], bounds),
+        "n_repeat_words": _count_by_text(np.flatnonzero(covered), bounds),
+    }
+
+
+def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    parts = pc.split_pattern(texts.cast(pa.binary()), b"\n")
+    lines = parts.flatten()
+    filled = byte_lengths(pc.ascii_ltrim_whitespace(lines.view(pa.string()))) > 0
+    bounds = bounds_of(filled)[parts.offsets.to_numpy()]
+    _, distinct = _codes_by_text(lines.filter(filled), bounds)
+    return {"n_lines": np.diff(bounds), "n_dup_lines": np.diff(bounds) - distinct}
+
+
+def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    content, bounds = flat_bytes(texts)
+
+    def count(members: bytes) -> np.ndarray:
+        marks = content.translate(bytes(byte in members for byte in range(256)))
+        return _count_by_text(np.flatnonzero(np.frombuffer(marks, bool)), bounds)
+
+    counts = {name: count(members) for name, members in _CHARACTERS.items()}
+    return counts | {"word_chars": np.diff(bounds) - count(ASCII_WHITE_SPACE.encode() + _CONTINUATIONS)}
+
+
+def _statistics(texts: pa.Array) -> list[np.ndarray]:
+    counts = _word_counts(texts) | _line_counts(texts) | _character_counts(texts)
+    return [counts[name] for name in _STATISTICS]
 
 
 def rule_statistics(documents: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
@@ -72,7 +127,8 @@ def rule_statistics(documents: DataFrame, min_words: int = 50, max_repeat_percen
     in a sequence of three that the text holds more than once. ``base_failed`` marks a text with fewer than
     ``min_words`` words, or with more than ``max_repeat_percent`` of them in such sequences.
     """
-    counted = with_fields(documents, by_row(_statistics, _STATISTICS, text_bytes()))
+    fields = ", ".join(f"{name} long" for name in _STATISTICS)
+    counted = with_fields(documents, by_chunk(_statistics, fields, text_bytes(), limit=_CHUNK_BYTES))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
 

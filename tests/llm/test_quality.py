@@ -1,13 +1,16 @@
 """The byte network and the rules with their isolation forest."""
 
 import math
+import re
 import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from furlong.llm import queries
+from furlong.llm.inputs import read_table
 from furlong.llm.quality_classifier import ByteNetwork, fit_network, labelled_sample, score_quality, train_classifier
 from furlong.llm.quality_rules import IsolationForest, apply_quality_rules, calibrate, rule_statistics
 from tests.llm import slow
@@ -135,6 +138,28 @@ def test_rule_counts_on_odd_texts_and_at_both_limits(spark):
         assert slow.rule_counts(text).items() <= row.items()
 
 
+def further_counts(text: str | None) -> dict:
+    content = (text or "").encode()
+    words = content.split()
+    return {
+        "n_lines": sum(bool(line.strip()) for line in content.split(b"\n")),
+        "n_distinct_words": len(set(words)),
+        "n_doubled_words": sum(word == following for word, following in pairwise(words)),
+        "n_capitals": len(re.findall(b"[A-Z]", content)),
+        "n_digits": len(re.findall(b"[0-9]", content)),
+        "n_punctuation": len(re.findall(b"[-!\"'(),./:;?]", content)),
+    }
+
+
+def test_no_count_runs_over_into_the_next_text_of_a_batch(spark):
+    random, pieces = np.random.default_rng(3), ["a ", "a ", "b\n", "B", "é#", "7.", " ", "\n", "\r\n", "\x1c", "\xa0"]
+    jumbles = ["".join(random.choice(pieces, random.integers(40))) for _ in range(600)]
+    for texts in ([*jumbles, *ODD_TEXTS, *["a b c"] * 3], [None, ""], [" \n "], ["a", "a", "a a"]):
+        rows = in_order(rule_statistics(documents(spark, texts).coalesce(1)))
+        for row, text in zip(rows, texts, strict=True):
+            assert (slow.rule_counts(text) | further_counts(text)).items() <= row.items()
+
+
 def test_the_forest_isolates_outliers_and_survives_equal_points():
     points = np.vstack([np.random.default_rng(0).normal(size=(500, 3)), [[9, 9, 0], [0, -9, 9]]])
     assert set(np.argsort(IsolationForest.fit(points, 100, 256).anomaly(points))[-2:]) == {500, 501}
@@ -167,3 +192,13 @@ def test_the_rules_query_on_the_sample(spark, sample_dir, sample_texts, sample_q
     for quality, share in ((0, 0.85), (1, 0.97)):
         own = [row["kept"] for row in rows if not row["base_failed"] and sample_quality.get(row["doc_id"]) == quality]
         assert own.count(quality) >= share * len(own) > 0
+
+
+def test_the_forest_is_accurate_on_labels_that_did_not_set_its_threshold(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    corpus, marks = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = apply_quality_rules(corpus, marks.where("doc_id % 2 = 0")).where("NOT base_failed")
+    held_out = judged.join(marks.where("doc_id % 2 = 1"), "doc_id").select("quality", "kept").collect()
+    for quality, share in ((0, 0.85), (1, 0.97)):
+        own = [row["kept"] for row in held_out if row["quality"] == quality]
+        assert own.count(quality) >= share * len(own) > 0
