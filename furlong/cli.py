@@ -3,7 +3,6 @@
 import argparse
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,7 @@ from furlong.sources.store import Store
 from furlong.streaming import monitors, runners
 from furlong.streaming.feed import stream_feed
 from furlong.streaming.pages import stream_pages
-from furlong.streaming.runner import LandingFolder, landed_files
+from furlong.streaming.runner import LandingFolder
 
 _STREAMS = {
     "feed": (LANDED_FEED, stream_feed),
@@ -47,9 +46,7 @@ def _stream(store: Store, job: str, folder: str, period: Period, attempts: int,
     """Run a streaming job on the Parquet files of a landing folder."""
     table, start = _STREAMS[job]
     options = {"period": period, "attempts": attempts} if job in ("feed", "pages") else {}
-    # Spark's state store, which the health monitor uses, works only behind a source of Spark's own.
-    source = partial(landed_files, store.spark) if job == "fetch-health" else LandingFolder
-    start(store, source(table, folder, files), every=every, **options).awaitTermination()
+    start(store, LandingFolder(table, folder, files), every=every, **options).awaitTermination()
 
 
 def _show_or_save(result: DataFrame, output: str | None) -> None:

@@ -10,8 +10,8 @@ from furlong.operators.balance import attach, key_set
 from furlong.operators.keys import Keys
 from furlong.schemas import LANDED_PAGES, Table, schema_of
 from furlong.sources.scratch import checkpoint
-from furlong.sources.store import Store, append, upsert
-from furlong.streaming.runner import Source, start
+from furlong.sources.store import Store, append, insert_if_absent, upsert
+from furlong.streaming.runner import LandingFolder, Source, start
 
 FETCH_HEALTH = Table(
     "fetch_health",
@@ -22,6 +22,13 @@ FETCH_HEALTH = Table(
     ["hour_start", "page_kind"],
 )
 
+# The fetches behind the totals, sorted by their hour, so that counting one hour again reads no other.
+COUNTED_FETCHES = Table(
+    "counted_fetches",
+    schema_of("hour bigint, race_id, page_kind, landed_at timestamp, attempt int, status int"),
+    ["hour", *LANDED_PAGES.key],
+)
+
 FETCH_OUTAGES = Table(
     "fetch_outages",
     schema_of("page_kind, first_at timestamp, last_at timestamp, failures bigint, races_hit bigint"),
@@ -37,6 +44,13 @@ FAILED_FETCHES = Table(
 # Failures further apart than this belong to different outages.
 _GAP_MICROSECONDS = 10 * 60 * 1_000_000
 
+_HOUR_MICROSECONDS = 60 * 60 * 1_000_000
+
+
+def _steps(time: str, microseconds: int) -> Column:
+    """The whole steps of this length since 1970, rounded down."""
+    return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {microseconds})) div {microseconds}")
+
 
 def hourly_health(landed_pages: DataFrame) -> DataFrame:
     """Attempts, retries, failures and throttling per UTC hour and page kind, of a table or a stream."""
@@ -54,8 +68,23 @@ def hourly_health(landed_pages: DataFrame) -> DataFrame:
     )
 
 
-def stream_fetch_health(store: Store, landed_pages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``fetch_health`` current. Spark's state store holds the keys seen and the running totals."""
+def apply_to_fetch_health(store: Store, fetches: DataFrame) -> None:
+    """Record a batch of fetches, and count again only the hours that they fall in."""
+    hourly = fetches.select(*LANDED_PAGES.key, "status", _steps("landed_at", _HOUR_MICROSECONDS).alias("hour"))
+    arrived = checkpoint(hourly.dropDuplicates(LANDED_PAGES.key))
+    earlier = store.lookup(COUNTED_FETCHES, Keys(arrived.select("hour").distinct(), ["hour"]))
+    recounted = hourly_health(earlier.unionByName(arrived))
+    store.commit(insert_if_absent(COUNTED_FETCHES, arrived), upsert(FETCH_HEALTH, recounted))
+
+
+def stream_fetch_health(store: Store, landed_pages: Source, every: str | None = None) -> StreamingQuery:
+    """Keep ``fetch_health`` current. A fetch counts once, however often and however late it is delivered.
+
+    Behind a streaming DataFrame, Spark's state store holds the fetches seen and the running totals. It cannot follow
+    a ``LandingFolder``, whose fetches are kept in ``counted_fetches`` instead.
+    """
+    if isinstance(landed_pages, LandingFolder):
+        return start(landed_pages, store, "fetch_health", partial(apply_to_fetch_health, store), every)
 
     def write_changed_hours(hours: DataFrame) -> None:
         store.commit(upsert(FETCH_HEALTH, hours))
@@ -65,8 +94,7 @@ def stream_fetch_health(store: Store, landed_pages: DataFrame, every: str | None
 
 def _slot(time: str) -> Column:
     """Time in steps of the gap. Failures in one slot always belong to one outage."""
-    micros = f"unix_micros({time})"
-    return F.expr(f"({micros} - pmod({micros}, {_GAP_MICROSECONDS})) div {_GAP_MICROSECONDS}")
+    return _steps(time, _GAP_MICROSECONDS)
 
 
 def _merge_spans(outages: DataFrame, failures: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ class Landing:
     Each file looks 30 days older than the one before, as when a backlog is moved in with its timestamps.
     """
 
-    def __init__(self, store: Store, folder, table: Table, job):
-        self.store, self.folder, self.table, self.job = store, folder / "landing", table, job
+    def __init__(self, store: Store, folder, table: Table, job, source=LandingFolder):
+        self.store, self.folder, self.table, self.job, self.source = store, folder / "landing", table, job, source
         self.folder.mkdir()
 
     def land(self, rows: list[dict]) -> None:
@@ -62,19 +62,18 @@ class Landing:
         self.resume()
 
     def resume(self) -> None:
-        source = partial(landed_files, self.store.spark) if self.job is monitors.stream_fetch_health else LandingFolder
-        self.job(self.store, source(self.table, str(self.folder), files_per_batch=1)).awaitTermination()
+        self.job(self.store, self.source(self.table, str(self.folder), files_per_batch=1)).awaitTermination()
 
 
 @pytest.fixture
 def streamed(spark, awkward_dir, tmp_path, monkeypatch):
     """Stream a table in three random batches. The job dies right after committing the second."""
 
-    def run(table: Table, job) -> Store:
+    def run(table: Table, job, source=LandingFolder) -> Store:
         rows = read_rows(awkward_dir, table.name)
         Random(5).shuffle(rows)
         store = Store(spark, awkward_dir).sandbox()
-        landing = Landing(store, tmp_path, table, job)
+        landing = Landing(store, tmp_path, table, job, source)
         landing.land(rows[0::3])
 
         def commit_and_die(*writes) -> None:
@@ -131,6 +130,31 @@ def test_maintained_table(streamed, awkward_dir, source, job, target):
     assert_same_rows(streamed(source, job).read(target).select(*expected[0]), expected)
 
 
+def test_fetch_health_in_the_state_store(spark, streamed, awkward_dir):
+    store = streamed(LANDED_PAGES, monitors.stream_fetch_health, partial(landed_files, spark))
+    assert_same_rows(store.read(monitors.FETCH_HEALTH), run_sql(awkward_dir, expected_sql(queries.stream_fetch_health)))
+
+
+def test_late_fetches_cost_the_same_after_ten_times_as_many_hours(spark, tmp_path):
+    """Each hour has a hundred fetches. Of the two late ones, the first was counted before."""
+    fetch = {"page_kind": "form", "landed_at": at(5 * 60), "race_id": "500"}
+    late = frame(spark, LANDED_PAGES, [fetch | {"attempt": 1, "status": 200}, fetch | {"attempt": 2, "status": 429}])
+    landed_at, read = f"timestamp_seconds({int(at(0).timestamp())} + id div 100 * 3600) AS landed_at", []
+    for hours in (200, 2000):
+        store = Store(spark, str(tmp_path / str(hours)))
+        history = spark.range(hours * 100).selectExpr(
+            "string(id) AS race_id", "'form' AS page_kind", landed_at, "1 AS attempt", "200 AS status"
+        )
+        monitors.apply_to_fetch_health(store, history)
+        with work_done(spark) as work:
+            monitors.apply_to_fetch_health(store, late)
+        # The totals are one small file, which is read to find the hour and again to rewrite it.
+        read.append(work.rows_read - 2 * hours)
+        [changed] = rows_of(store.read(monitors.FETCH_HEALTH).where("attempts != 100"))
+        assert (changed["hour_start"], changed["attempts"], changed["throttled"]) == (at(5 * 60), 101, 1)
+    assert read[1] <= read[0] < 5000
+
+
 def test_batches_are_planned_adaptively_so_that_hot_keys_get_split(store, tmp_path):
     plans = []
 
