@@ -104,6 +104,18 @@ def test_elo_does_not_depend_on_spans_or_crowding(spark, tmp_path, many_slices,
     assert_same_rows(rated, slow_elo(folder), tolerance=1e-10)
 
 
+def test_elo_of_a_huge_field_and_of_a_horse_in_a_third_of_all_rows(spark):
+    """Horse 0 wins a race of 100,000 in January. In the same month it loses a duel with each of the others."""
+    size = 100_000
+    crowd = spark.range(size).selectExpr("'crowd' AS race_id", "string(id) AS name", "string(id + 1) finish_position")
+    duels = spark.range(1, size).selectExpr("string(id)", "stack(2, string(id), '1', '0', '2')")
+    results = crowd.union(duels).selectExpr("*", "'1' AS meeting_id").to(HORSE_RESULTS.schema)
+    rated = elo_ratings(results, frame(spark, MEETINGS, [{"meeting_id": "1", "date_utc": "2020-01-15"}]))
+    ratings = {int(row["horse"]): row["rating"] for row in rows_of(rated)}
+    assert ratings.pop(0) == pytest.approx(1516 - 16 * (size - 1))
+    assert ratings == pytest.approx({horse: 1532 - 32 * horse / (size - 1) for horse in range(1, size)})
+
+
 def test_horses_beaten_in_blocks(spark, awkward_dir):
     placed = checkpoint(placings(starts(*read_tables(spark, awkward_dir, HORSE_RESULTS))))
     assert_same_rows(horses_beaten(placed, block_size=3), without(slow_rank(awkward_dir, 1), "score"))
