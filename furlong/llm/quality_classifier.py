@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm.batches import bounds_of, by_chunk, ranges
 from furlong.llm.frames import settle, text_bytes, with_fields, with_quality
+from furlong.llm.sampling import drawn_by_hash
 from furlong.sources.scratch import scratch_scope
 
 # Documents that score this much are kept: losing good text costs more than keeping some poor text.
@@ -145,13 +146,15 @@ def fit_network(
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Whole labelled texts, drawn by a hash of their id, up to ``max_rows`` rows and ``max_bytes`` in all."""
-    draw = F.xxhash64("doc_id")
-    ids = with_quality(documents.select("doc_id").distinct(), labels).orderBy(draw, "doc_id").limit(max_rows)
-    drawn = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(ids), "doc_id").distinct()
+    """Whole labelled texts, drawn by a hash of their id, up to ``max_rows`` rows and ``max_bytes`` in all.
+
+    A text of over an eighth of ``max_bytes`` is left out, so that it cannot use up the whole allowance.
+    """
+    draw, labelled = F.xxhash64("doc_id"), with_quality(documents.select("doc_id").distinct(), labels)
     with scratch_scope():
+        ids = drawn_by_hash(labelled, "doc_id", max_rows, at_most=labels.count())
+        drawn = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(ids), "doc_id").distinct()
         texts = settle(drawn.select("text", "quality", F.struct(draw, F.xxhash64("text")).alias("turn")))
-        # One outsized text must not use up the whole allowance.
         sizes = texts.select("turn", F.length("text").alias("size")).where(F.col("size") <= max_bytes // 8)
         used = sizes.orderBy("turn").limit(max_rows).withColumn("used", F.sum("size").over(Window.orderBy("turn")))
         sample = texts.join(F.broadcast(used.where(F.col("used") <= max_bytes)), "turn")
@@ -164,7 +167,7 @@ def train_classifier(
     """Learn ``labels (doc_id, quality)`` from a sample of at most ``max_rows`` texts and ``max_bytes`` bytes.
 
     Only the text is an input. Null ids and null labels teach nothing, and conflicting labels are averaged.
-    With no labelled document, every score is 0.5.
+    A text of over an eighth of ``max_bytes`` is not learnt from. With no labelled document, every score is 0.5.
     """
     sample = labelled_sample(documents, labels, max_rows, max_bytes)
     return fit_network(sample["text"].to_pylist(), sample["quality"].to_numpy(), steps)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from furlong.llm.batches import bounds_of, by_chunk, byte_lengths, flat_bytes, split_words, window_starts
 from furlong.llm.frames import ASCII_WHITE_SPACE, numbered, text_bytes, with_fields, with_quality
+from furlong.llm.sampling import drawn_by_hash
+from furlong.sources.scratch import scratch_scope
 
 _STATISTICS = """
     n_words word_chars n_symbols n_dup_lines n_repeat_words
@@ -200,8 +202,10 @@ def fit_forest(statistics: DataFrame, trees: int = 400, tree_rows: int = 32) ->
     reason documents with the same statistics count once.
     """
     passed = statistics.where("NOT base_failed").select(_features().alias("point")).distinct()
-    drawn = passed.orderBy(F.xxhash64("point")).limit(trees * tree_rows).toArrow()["point"].combine_chunks()
-    return IsolationForest.fit(drawn.flatten().to_numpy().reshape(-1, len(_FEATURES)), trees, tree_rows)
+    with scratch_scope():
+        drawn = drawn_by_hash(passed, "point", trees * tree_rows, at_most=statistics.count()).toArrow()
+    points = drawn["point"].combine_chunks().flatten().to_numpy().reshape(-1, len(_FEATURES))
+    return IsolationForest.fit(points, trees, tree_rows)
 
 
 def score_anomaly(statistics: DataFrame, forest: IsolationForest) -> DataFrame:
