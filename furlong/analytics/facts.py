@@ -5,7 +5,7 @@ These are plain projections, so Spark reads and computes only the columns that a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions import runner
@@ -14,6 +14,7 @@ from furlong.functions.numbers import dollars, integer, number, ordinal
 from furlong.functions.race import clock_seconds, going, race_condition
 from furlong.functions.text import folded
 from furlong.operators.balance import attach
+from furlong.operators.ordered import largest_group, with_totals
 
 # The order of a horse's or a trainer's starts; ids and numbers compare as text.
 START_ORDER = ["day", "race_id", "raw_number"]
@@ -86,10 +87,11 @@ def with_field_size(all_starts: DataFrame) -> DataFrame:
     return attach(all_starts, all_starts.groupBy("race_id").agg(F.expr("count(*) AS field_size")), "race_id")
 
 
-def place_tiers(placed: DataFrame, race: Sequence[str] = ("race_id",)) -> DataFrame:
-    """Per race and place: how many rows are ``tied`` on it, finished ``ahead`` of it and ``behind`` it."""
-    by_place = Window.partitionBy(*race).orderBy("place")
-    through = F.sum("tied").over(by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    everyone = F.sum("tied").over(by_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def place_tiers(placed: DataFrame, race: Sequence[str] = ("race_id",), largest: int | None = None) -> DataFrame:
+    """Per race and place: how many rows are ``tied`` on it, finished ``ahead`` of it and ``behind`` it.
+
+    The ``largest`` race is measured, unless the caller has a cheaper bound on its rows.
+    """
     tiers = placed.where("place IS NOT NULL").groupBy(*race, "place").agg(F.expr("count(*) AS tied"))
-    return tiers.withColumns({"ahead": through - F.col("tied"), "behind": everyone - through})
+    counted = with_totals(tiers, race, "place", ["tied"], largest_group(placed, race) if largest is None else largest)
+    return counted.selectExpr(*race, "place", "tied", "through - tied AS ahead", "all_tied - through AS behind")

@@ -2,12 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.analytics.facts import located, race_facts, starts
 from furlong.cleaning.runners import RUNNER_KEY, numeric_form
 from furlong.operators.balance import attach
+from furlong.operators.ordered import largest_group, with_totals
 from furlong.schemas import HORSE_RESULTS, MEETINGS, RACE_DETAILS, RACES, Table, schema_of
 from furlong.sources.store import Store
 
@@ -27,21 +28,21 @@ CORRELATED_FEATURES = """finish_position barrier age adjusted_weight sp rating p
 
 def _price_ladder(runners: DataFrame) -> DataFrame:
     """Per race and price, a missing one included: the price's rank, and totals of the whole field."""
-    rungs = runners.groupBy("race_id", "price").agg(
-        F.expr("count(*) AS runners"),
-        F.expr("count_if(rating > 0) AS rated"),
-        F.expr("sum(if(rating > 0, rating, 0)) AS ratings"),
-    )
-    by_price = Window.partitionBy("race_id").orderBy(F.asc_nulls_last("price"))
-    shorter = by_price.rowsBetween(Window.unboundedPreceding, -1)
-    field = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rungs.select(
+    amounts = {
+        "priced": "count(price)",
+        "runners": "count(*)",
+        "rated": "count_if(rating > 0)",
+        "ratings": "sum(if(rating > 0, rating, 0))",
+        "implied": "zeroifnull(count(*) / price)",
+    }
+    rungs = runners.groupBy("race_id", "price").agg(*[F.expr(amount).alias(name) for name, amount in amounts.items()])
+    return with_totals(rungs, ["race_id"], "price", list(amounts), largest_group(runners, ["race_id"])).selectExpr(
         "race_id",
         "price",
-        F.when(F.isnotnull("price"), F.zeroifnull(F.sum("runners").over(shorter)) + 1).alias("price_rank"),
-        F.sum("runners").over(field).alias("field_size"),
-        F.try_divide(F.sum("ratings").over(field), F.sum("rated").over(field)).alias("mean_rating"),
-        F.sum(F.expr("runners / price")).over(field).alias("overround"),
+        "if(price IS NULL, NULL, through - priced + 1) AS price_rank",
+        "all_runners AS field_size",
+        "try_divide(all_ratings, all_rated) AS mean_rating",
+        "nullif(all_implied, 0) AS overround",
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.analytics.facts import place_tiers
 from furlong.operators.balance import attach
+from furlong.operators.ordered import largest_group
 
 # A field of up to this many horses is handled in one window. A larger one, which means that unrelated
 # races share an id, takes a path that aggregates it across tasks.
@@ -23,5 +24,5 @@ def placings(starts: DataFrame, race: Sequence[str] = ("race_id",)) -> DataFrame
         .groupBy(*race, "horse")
         .agg(F.min("place").alias("place"))
     )
-    counted = attach(best, place_tiers(best, race), [*race, "place"])
+    counted = attach(best, place_tiers(best, race, largest_group(starts, race)), [*race, "place"])
     return counted.withColumn("field_size", F.expr("ahead + tied + behind"))

@@ -11,22 +11,23 @@ from furlong.analytics.facts import starts
 from furlong.graphs.beaten import horses_beaten
 from furlong.graphs.fields import ORDINARY_FIELD, placings
 from furlong.operators.balance import attach
+from furlong.operators.ordered import with_totals
 from furlong.sources.scratch import stage_with_totals
 
 _DAMPING = 0.85
 
 
-def _with_receipts(entries: DataFrame, pre_aggregate: bool) -> DataFrame:
+def _with_receipts(entries: DataFrame, largest: int, ordinary_field: int) -> DataFrame:
     """Add ``received``, the total ``share`` of the horses placed behind each entry in its race."""
-    behind = Window.partitionBy("race_id").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
-    received = F.sum("share").over(behind).alias("received")
-    if not pre_aggregate:
-        return entries.select("*", received)
-    tiers = entries.groupBy("race_id", "place").agg(F.sum("share").alias("share"))
-    return attach(entries, tiers.select("race_id", "place", received), ["race_id", "place"])
+    if largest <= ordinary_field:
+        behind = Window.partitionBy("race_id").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+        return entries.withColumn("received", F.sum("share").over(behind))
+    tiers = entries.groupBy("race_id", "place").agg(F.expr("zeroifnull(sum(share)) AS share"))
+    summed = with_totals(tiers.withColumn("from_last", -F.col("place")), ["race_id"], "from_last", ["share"], largest)
+    return attach(entries, summed.selectExpr("race_id", "place", "through - share AS received"), ["race_id", "place"])
 
 
-def _scores(placed: DataFrame, iterations: int, pre_aggregate: bool) -> DataFrame:
+def _scores(placed: DataFrame, iterations: int, largest: int, ordinary_field: int) -> DataFrame:
     """Scores are kept at N times their value, so that they start at 1 before N is known."""
     entries = placed.select("race_id", "horse", "place", "ahead")
     defeats = F.sum("ahead").alias("defeats")
@@ -38,7 +39,7 @@ def _scores(placed: DataFrame, iterations: int, pre_aggregate: bool) -> DataFram
         shares = scores.selectExpr("horse", "try_divide(score, defeats) AS share")
         horses = totals["horses"]
         base = 1 - _DAMPING + _DAMPING * (totals["unspent"] or 0)
-        credited = _with_receipts(attach(entries, shares, "horse"), pre_aggregate)
+        credited = _with_receipts(attach(entries, shares, "horse"), largest, ordinary_field)
         score = F.expr(f"{base!r}D + {_DAMPING}D * coalesce(sum(received), 0) AS score")
         scores = credited.groupBy("horse").agg(defeats, score)
     return scores.select("horse", (F.col("score") / horses).alias("score"))
@@ -54,5 +55,5 @@ def beaten_graph_rank(
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     placed, sizes = stage_with_totals(placings(starts(horse_results)), largest=F.max("field_size"))
-    scores = _scores(placed, iterations, pre_aggregate=(sizes["largest"] or 0) > ordinary_field)
+    scores = _scores(placed, iterations, sizes["largest"] or 0, ordinary_field)
     return scores.join(horses_beaten(placed), "horse")

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from furlong.operators.balance import attach
 from furlong.sources.scratch import checkpoint
 
+# The most rows of one group that ``with_totals`` leaves to a plain window.
+_WINDOW_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Ordered:
@@ -78,6 +81,28 @@ class Ordered:
         return Window.partitionBy("_slice", *self.group).orderBy(*self.order)
 
 
+def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    """The most rows that any group has. Only the group's columns are read, and only counts are shuffled."""
+    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+
+
+def with_totals(rows: DataFrame, group: Sequence[str], order: str, amounts: Sequence[str], largest: int) -> DataFrame:
+    """Add the group's sum ``all_<name>`` of each of the ``amounts``, and the first one's sum ``through`` the row.
+
+    The ``order`` ascends and is unique within a group, and amounts are not null. No group has more than ``largest``
+    rows. That decides between a window and slices, which give the same result.
+    """
+    if largest <= _WINDOW_ROWS:
+        in_order = Window.partitionBy(*group).orderBy(order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {f"all_{name}": F.sum(name).over(whole) for name in amounts}
+        return rows.withColumns({"through": F.sum(amounts[0]).over(so_far), **totals})
+    ordered = Ordered.by(rows, group, [order])
+    totals = ordered.rows().groupBy(*group).agg(*[F.sum(name).alias(f"all_{name}") for name in amounts])
+    return attach(ordered.with_running_total("through", F.col(amounts[0])).rows(), totals, group)
+
+
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group with a non-null ``value``: its exact ``median`` and the number of ``observations``.
 
