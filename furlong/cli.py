@@ -13,7 +13,7 @@ from furlong.period import FULL_HISTORY, ONGOING, Period
 from furlong.plans import backfill, cards, monthly_refresh
 from furlong.schemas import LANDED_FEED, LANDED_PAGES, MAX_ATTEMPTS, RAW_TABLES, RUNNER_LOADS
 from furlong.session import build_session
-from furlong.sources import deliveries, feed_files, page_files, raw_tables, sqlite, views
+from furlong.sources import deliveries, feed_files, months, page_files, raw_tables, sqlite, views
 from furlong.sources.store import Store
 from furlong.streaming import monitors, runners
 from furlong.streaming.feed import stream_feed
@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", backfill.backfill, FULL_HISTORY, retried=True)
     command("build-months", monthly_refresh.build_monthly_runners)
     command("refresh-months", monthly_refresh.refresh_monthly_runners)
+    command("file-races", months.file_races)
     command("compact", _compact)
     command("build-cards", cards.publish_cards)
     bets = command("backtest-bets", value_bets.backtest)

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 
 from furlong.operators.precedence import keep_first, keep_last
 from furlong.schemas import HORSE_RESULTS, RACE_LOADS, RACES, RUNNER_LOADS, WRITE_ORDER, Table
+from furlong.sources.months import file_races, unfiled_bytes
 from furlong.sources.store import Store, insert_if_absent, upsert
 
 QUARANTINED_RACE_LOADS = Table("quarantined_race_loads", RACE_LOADS.schema, RACE_LOADS.key)
 
 
-def apply_race_loads(store: Store, loads: DataFrame | None = None) -> None:
+def apply_race_loads(store: Store, loads: DataFrame | None = None, most_unfiled_bytes: int = 32 << 20) -> None:
     """Add each new race from its earliest load, as a whole row. Loads without an id are quarantined.
 
-    These few races belong to many months, so they stay unfiled, in one file, until the table is compacted.
+    A batch's races belong to many months, and filing each batch would leave a tiny file in all of them. So they wait
+    unfiled, where every work list reads them, until they take more than ``most_unfiled_bytes``.
     """
     loads = store.read(RACE_LOADS) if loads is None else loads
     unidentified = loads.where("race_id IS NULL OR race_id = ''").dropDuplicates(RACE_LOADS.key)
@@ -20,6 +22,8 @@ def apply_race_loads(store: Store, loads: DataFrame | None = None) -> None:
         insert_if_absent(RACES, keep_first(loads.where("race_id != ''"), RACES.key, WRITE_ORDER)),
         insert_if_absent(QUARANTINED_RACE_LOADS, unidentified),
     )
+    if unfiled_bytes(store) > most_unfiled_bytes:
+        file_races(store)
 
 
 def latest_runner_loads(loads: DataFrame) -> DataFrame:

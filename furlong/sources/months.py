@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from furlong.functions.dates import iso_date
 from furlong.operators.balance import attach
+from furlong.operators.keys import Keys
 from furlong.operators.reshape import union_all
 from furlong.period import Period
-from furlong.schemas import RACES
+from furlong.schemas import MEETINGS, RACES
 from furlong.sources.store import Store, upsert
 
+# How Spark names the folder of a null month.
+_UNFILED = "/month=__HIVE_DEFAULT_PARTITION__/"
+
 
 def _month() -> Column:
     return F.date_format(iso_date("date_utc"), "yyyy-MM").alias("month")
@@ -40,6 +44,22 @@ def races_around(store: Store, period: Period) -> DataFrame:
     return store.read(RACES, partitions=in_months | F.isnull("month"))
 
 
+def unfiled_bytes(store: Store) -> int:
+    """The size of the unfiled races that the store itself has written. No file is opened for it."""
+    files = (store.listing(RACES.name) or {}).get("files", {})
+    return sum(size or 0 for file, size in files.items() if _UNFILED in file)
+
+
+def file_races(store: Store) -> None:
+    """File the unfiled races whose meeting has a day by now.
+
+    Only those races and their meetings are shuffled, and no filed race is rewritten. Orphans stay unfiled.
+    """
+    unfiled = store.read(RACES, missing_ok=True, partitions=F.isnull("month"))
+    meetings = store.lookup(MEETINGS, Keys(unfiled, MEETINGS.key))
+    store.commit(upsert(RACES, filed(unfiled, meetings).where("month IS NOT NULL")))
+
+
 def unfile_moving(store: Store, before: DataFrame, after: DataFrame) -> None:
     """Unfile the races of the meetings that are about to change their month, or to vanish.
 
@@ -52,7 +72,7 @@ def unfile_moving(store: Store, before: DataFrame, after: DataFrame) -> None:
 
 
 def partition_sizes(store: Store) -> DataFrame:
-    """The number of races and their least and greatest id in each ``month``. Many under null call for compacting."""
+    """The number of races and their least and greatest id in each ``month``. Many under null call for filing."""
     with_month = store.read(replace(RACES, schema=RACES.stored_schema))
     totals = ("count(*) AS races", "min(race_id) AS first_id", "max(race_id) AS last_id")
     return with_month.groupBy("month").agg(*map(F.expr, totals))

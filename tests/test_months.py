@@ -4,14 +4,15 @@ from datetime import date
 
 import pytest
 
-from furlong import Period, Store
+from furlong import Period, Store, cli
 from furlong.ingest import feed, loads, manifests, pages
 from furlong.ingest.page_layouts import PAGE_KINDS
-from furlong.schemas import MEETINGS, RACES
+from furlong.schemas import MEETINGS, RACE_LOADS, RACES
+from furlong.sources.months import file_races, partition_sizes
 from furlong.sources.raw_tables import compact
 from furlong.sources.store import insert_if_absent
 from tests.documents import feed_body
-from tests.support import at, frame, work_done, write_tables
+from tests.support import assert_same_rows, at, frame, read_rows, work_done, write_tables
 
 MARCH_4 = Period(date(2020, 3, 4), date(2020, 3, 4))
 RACES_A_DAY = 50
@@ -65,3 +66,39 @@ def test_a_days_page_load_shuffles_only_that_days_runs_but_validation_sees_all(s
     assert work.rows_shuffled < 8 * RACES_A_DAY
     outcomes = dict(pages.validate_pages(year, MARCH_4).groupBy("outcome").count().collect())
     assert outcomes == {"loaded": RACES_A_DAY, "not_listed": 23 * RACES_A_DAY}
+
+
+def races_by_month(store: Store) -> dict[str | None, int]:
+    return dict(partition_sizes(store).select("month", "races").collect())
+
+
+def test_loaded_races_are_filed_once_they_pile_up_and_filed_ones_are_not_rewritten(spark, year):
+    def load(race_id: str, **options) -> dict[str | None, int]:
+        row = {"load_id": 2, "landed_at": at(1), "race_id": race_id, "meeting_id": "2020-03-04"}
+        loads.apply_race_loads(year, frame(spark, RACE_LOADS, [row]), **options)
+        return races_by_month(year)
+
+    filed_files = {file for file in year.read(RACES).inputFiles() if "/month=2020" in file}
+    before = load("first")
+    assert (before[None], before["2020-03"]) == (2, 2 * RACES_A_DAY)
+    with work_done(spark) as work:
+        assert load("second", most_unfiled_bytes=1) == before | {None: 1, "2020-03": 2 * RACES_A_DAY + 2}
+    assert work.rows_shuffled < 2 * RACES_A_DAY
+    assert len(filed_files) >= 12 and filed_files < set(year.read(RACES).inputFiles())
+
+
+def test_the_command_files_a_former_orphan_and_then_has_nothing_to_do(spark, year):
+    year.commit(insert_if_absent(MEETINGS, frame(spark, MEETINGS, [{"meeting_id": "late", "date_utc": "2021-01-01"}])))
+    cli.main([year.folder.location, "file-races"])
+    months, listing = races_by_month(year), year.listing(RACES.name)
+    assert None not in months and months["2021-01"] == 1
+    file_races(year)
+    assert year.listing(RACES.name) == listing
+
+
+def test_filing_plain_parquet_keeps_every_row_and_agrees_with_compacting(spark, awkward_dir):
+    filing, compacting = (Store(spark, awkward_dir).sandbox() for _ in range(2))
+    file_races(filing)
+    compact(compacting, [RACES])
+    assert races_by_month(filing) == races_by_month(compacting)
+    assert_same_rows(filing.read(RACES), read_rows(awkward_dir, RACES.name))
