@@ -2,22 +2,29 @@
 
 SQLite needs random access. In a folder that every executor mounts, files are opened where they lie, as immutable,
 and every table is cut into ranges of row ids, so one large file is read by many tasks. From any other file system
-that Spark can read, such as a bucket or HDFS, a task fetches one whole file and opens it in memory. Such a file
-must be under 2 GB, or the job fails.
+that Spark can read, such as a bucket or HDFS, a task streams a file into a temporary one of its own and opens that.
+So the size of a file is bounded by an executor's disk, not by its memory.
 """
 
+import re
 import sqlite3
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from itertools import batched, groupby
+from math import gcd
+from operator import itemgetter
 from pathlib import Path
+from tempfile import NamedTemporaryFile
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from furlong.functions.numbers import whole
+from furlong.operators.arrow import BATCH_BYTES, small_batches
 from furlong.operators.precedence import keep_first
 from furlong.schemas import RAW_TABLES, Table, retyped, schema_of
 from furlong.sources.folders import Folder
@@ -27,10 +34,10 @@ from furlong.sources.store import Store
 
 _FILE_PATTERN = "*.{db,sqlite,sqlite3}"
 _ROWS_PER_RANGE = 200_000
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 2_000
 
-# Where a file's header names its kind of journal. A database in memory cannot have a write-ahead log.
-_JOURNAL_MODE, _ROLLBACK_JOURNAL = slice(18, 20), b"\x01\x01"
+# Files up to this size are fetched in one piece, several to a task. Each larger one costs a job of its own to open.
+_WHOLE_FILE_BYTES = 16 << 20
 
 _TABLES = {table.name: table for table in RAW_TABLES}
 _RANGES = schema_of("file, table_name, first_id bigint, last_id bigint")
@@ -40,11 +47,14 @@ def _opened(file: str) -> closing[sqlite3.Connection]:
     return closing(sqlite3.connect(f"{Path(file.removeprefix('file:')).as_uri()}?mode=ro&immutable=1", uri=True))
 
 
-def _in_memory(content: pa.Buffer) -> closing[sqlite3.Connection]:
-    image, database = bytearray(content), sqlite3.connect(":memory:")
-    image[_JOURNAL_MODE] = _ROLLBACK_JOURNAL
-    database.deserialize(image)
-    return closing(database)
+@contextmanager
+def _assembled(pieces: Iterable[pa.Buffer]) -> Iterator[sqlite3.Connection]:
+    """The database that the pieces make up, in a temporary file that lasts as long as the block."""
+    with NamedTemporaryFile(suffix=".db") as copy:
+        copy.writelines(pieces)
+        copy.flush()
+        with _opened(copy.name) as database:
+            yield database
 
 
 def _ranges_of(database: sqlite3.Connection, rows_per_range: int) -> Iterator[tuple[str, int, int]]:
@@ -62,6 +72,38 @@ def _database_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return spark.read.load(list(folders), "binaryFile", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True)
 
 
+def _streamed(spark: SparkSession, file: str, size: int) -> RDD:
+    """One partition with the file's name and bytes, in pieces of ``BATCH_BYTES``. ``binaryFile`` cannot cut a file."""
+    record_bytes = gcd(size, BATCH_BYTES)
+    # Hadoop reads the location as a comma-separated list of patterns, and both have characters to escape.
+    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+    records = spark.sparkContext.newAPIHadoopRDD(
+        "org.apache.hadoop.mapreduce.lib.input.FixedLengthInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.BytesWritable",
+        conf={
+            "mapreduce.input.fileinputformat.inputdir": re.sub(r"[\\,]", r"\\\g<0>", pattern),
+            "mapreduce.input.fileinputformat.split.minsize": str(size),
+            "fixedlengthinputformat.record.length": str(record_bytes),
+        },
+    )
+
+    def join(own: Iterable[tuple[int, bytes]]) -> Iterator[tuple[str, bytes]]:
+        for piece in batched(map(itemgetter(1), own), BATCH_BYTES // record_bytes):
+            yield file, b"".join(piece)
+
+    return records.mapPartitions(join)
+
+
+def _fetched(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``content`` of each ``path``, in pieces of bounded size that follow one another in one partition."""
+    files, is_large = _database_files(spark, folders), F.col("length") > _WHOLE_FILE_BYTES
+    pieces = files.where(~is_large).select("path", "content")
+    if large := [_streamed(spark, *file) for file in files.where(is_large).select("path", "length").collect()]:
+        return spark.createDataFrame(spark.sparkContext.union(large), pieces.schema).union(pieces)
+    return pieces
+
+
 def find_ranges(spark: SparkSession, folders: Sequence[str], rows_per_range: int = _ROWS_PER_RANGE) -> DataFrame:
     """The pieces of work in mounted folders of databases: a file, a raw table and a range of row ids each."""
     layout = pa.struct(to_arrow_schema(_RANGES))
@@ -120,17 +162,19 @@ def read_databases(
                 yield from _read_range(database, layout, **piece)
 
     def read_fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, content in (fetched for batch in batches for fetched in zip(*batch.columns, strict=True)):
-            with _in_memory(content.as_buffer()) as database:
+        fetched = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"], strict=True))
+        for file, own in groupby(fetched, itemgetter(0)):
+            with _assembled(content.as_buffer() for _, content in own) as database:
                 for piece in _ranges_of(database, rows_per_range):
-                    yield from _read_range(database, layout, file.as_py(), *piece)
+                    yield from _read_range(database, layout, file, *piece)
 
     if all(Folder(spark, folder).qualified.startswith("file:") for folder in folders):
         pieces = find_ranges(spark, folders, rows_per_range)
         rows = pieces.repartition(max(pieces.count(), 1)).mapInArrow(read_in_place, schema)
     else:
-        rows = _database_files(spark, folders).select("path", "content").mapInArrow(read_fetched, schema)
-    staged = stage(rows, partitioned_by="table_name")
+        rows = _fetched(spark, folders).mapInArrow(read_fetched, schema)
+    with small_batches(spark):
+        staged = stage(rows, partitioned_by="table_name")
     return {
         table.name: staged.where(F.col("table_name") == table.name)
         .select("file", f"{table.name}.*")

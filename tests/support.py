@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -109,6 +110,22 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
         work.rows_shuffled += stage.shuffleWriteRecords()
 
 
+def batch_sizes(spark: SparkSession, monkeypatch) -> list[int]:
+    """A list that from now on gets the bytes of every batch that a ``mapInArrow`` task is handed."""
+    sizes, frame_class = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), type(spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def weighed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes.add([batch.nbytes])
+        return batch
+
+    def watched(rows: DataFrame, function, schema) -> DataFrame:
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", watched)
+    return sizes.value
+
+
 def unmounted(spark: SparkSession, folder: Path) -> str:
     """An address of the folder that only Hadoop's readers can open, like one on a cluster's file system."""
     cluster = f"cluster{uuid.uuid4().hex}"
