@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from furlong.ingest import extract, pages
 from furlong.ingest.page_layouts import DETAIL_LABELS, EXTRA_LABELS, GRID_LABELS, PAGE_KINDS, parse_pages
+from furlong.operators.arrow import small_batches
 from furlong.schemas import LANDED_FEED, LANDED_PAGES, schema_of
+from furlong.sources.scratch import checkpoint
 
 _MEMBERS = T.ArrayType(schema_of("path, json_type, members bigint"))
 
@@ -81,7 +83,10 @@ def _count_members(body: str | None) -> list[tuple[str, str, int]]:
 
 
 def feed_key_census(landed_feed: DataFrame) -> DataFrame:
-    """Every key of the feed at any depth, per JSON type: how often, in how many responses, and over which dates."""
+    """Every key of the feed at any depth, per JSON type: how often, in how many responses, and over which dates.
+
+    It is computed now, so that a task holds only a small batch of responses whatever the session's settings.
+    """
     members_type = to_arrow_type(_MEMBERS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +95,7 @@ def feed_key_census(landed_feed: DataFrame) -> DataFrame:
             yield batch.drop_columns("body").append_column("members", members)
 
     bodies = landed_feed.select(*LANDED_FEED.key, "body")
-    return (
+    census = (
         bodies.mapInArrow(count, schema_of(bodies.drop("body").schema, members=_MEMBERS))
         .dropDuplicates(LANDED_FEED.key)
         .select("feed_date", F.inline("members"))
@@ -102,6 +107,8 @@ def feed_key_census(landed_feed: DataFrame) -> DataFrame:
             F.expr("max(feed_date) AS last_date"),
         )
     )
+    with small_batches(landed_feed.sparkSession):
+        return checkpoint(census)
 
 
 def page_label_census(landed_pages: DataFrame) -> DataFrame:
