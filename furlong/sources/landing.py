@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furlong.operators.arrow import BATCH_BYTES, small_batches
 from furlong.operators.keys import Keys
 from furlong.operators.precedence import keep_first
 from furlong.schemas import Table, schema_of
@@ -21,7 +22,6 @@ from furlong.sources.store import Store, append, replace
 # A landing time in a file's name, such as 20250902T000220.578000Z.
 LANDING_TIME = r"[0-9]{8}T[0-9]{6}\.[0-9]{6}Z"
 
-_BYTES_PER_BATCH = 32 << 20
 _FILES_PER_TASK = 20_000
 
 
@@ -49,7 +49,7 @@ def _with_content(files: DataFrame, file_system: fs.FileSystem) -> DataFrame:
                 contents.append(content)
                 problems.append(problem)
                 size += len(content)
-                if size >= _BYTES_PER_BATCH or done == len(batch):
+                if size >= BATCH_BYTES or done == len(batch):
                     part = batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
                     yield part.append_column("problem", pa.array(problems, pa.string()))
                     contents, problems, size = [], [], 0
@@ -80,7 +80,8 @@ def land_files(
     new = named.where(is_named).join(keys.near(store.read(table, missing_ok=True)), table.key, "left_anti")
     tasks = max(keys.count // _FILES_PER_TASK, store.spark.sparkContext.defaultParallelism)
     dealt = keep_first(new, table.key, ["path"]).repartitionByRange(tasks, *table.key)
-    files = stage(decode(_with_content(dealt, changes.file_system)).drop("content"))
+    with small_batches(store.spark):
+        files = stage(decode(_with_content(dealt, changes.file_system)).drop("content"))
     misnamed = named.where(~is_named).selectExpr("path", "'unexpected name' AS problem")
     landed = files.where("problem IS NULL")
     unreadable = files.where("problem IS NOT NULL").select("path", "problem")
