@@ -4,6 +4,7 @@ Starts that print the same name, parents and foaling year form a *profile*. Comp
 horse when they share a binding clue, which takes two independent facts. An incomplete profile gets a
 single link, to the best-known profile with its strongest clue, so it can never glue two horses together.
 Each clue is reduced to one profile by aggregation; candidates are never compared in pairs.
+A profile unfolds into dozens of clues, so those travel as a few numbers, and only matches are joined to their texts.
 """
 
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from furlong.functions.runner import age_in_years, record_counts
 from furlong.functions.text import blank_to_null
 from furlong.operators.balance import attach
 from furlong.operators.components import connected_components
-from furlong.sources.scratch import checkpoint, stage
+from furlong.sources.scratch import stage, stage_with_totals
 
 # Accented letters and the plain ones that they are typed as.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -40,6 +41,10 @@ class _Clue(NamedTuple):
     binding: bool = False
     sought_if: str = "true"
 
+    @property
+    def by_name(self) -> bool:
+        return "name" in self.facts or self.any_of in ("spellings", "slips")
+
 
 # From the strongest down. A dam has one foal a year but a sire has many, so only she binds on her own.
 _CLUES = [
@@ -60,8 +65,14 @@ _CLUES = [
     _Clue("pedigree", sought_if="name IS NULL"),
 ]
 
-# What is kept of the best-known holder of a clue: a complete profile if there is one, with the most starts.
-_HOLDER = ["complete", "count", "profile", "sire", "dam", "foaled"]
+# What is compared of two matching profiles.
+_DETAILS = ["complete", "count", "profile", "sire", "dam", "foaled"]
+
+# A clue's kind, and 96 bits of hash in place of its text.
+_CLUE_KEY = ["strength", "long_hash", "short_hash"]
+
+# So many profiles unfold into about a million clues, which a task can group without spilling.
+_PROFILES_PER_TASK = 20_000
 
 # Any clue but the strongest counts only if foals of different dams do not share it, and if nothing else that
 # both profiles print speaks against it. Printed ages step on the birthday, so foaling years may differ by one.
@@ -107,45 +118,76 @@ def _described_starts(horse_results: DataFrame, meetings: DataFrame) -> DataFram
     )
 
 
+def _ranked_profiles(described: DataFrame) -> DataFrame:
+    """The profiles with a ``rank`` that is highest for the best known: a complete one, with the most starts.
+
+    A career record is the clue of a single start, so ``by_record`` each profile ranks again with a count of one.
+    """
+    profiles = described.groupBy("profile", "name", "sire", "dam", "foaled").count()
+    twice = profiles.selectExpr(
+        "* EXCEPT (count)",
+        "name IS NOT NULL AND sire IS NOT NULL AND dam IS NOT NULL AND foaled IS NOT NULL AS complete",
+        "stack(2, false, count, true, 1L) AS (by_record, count)",
+    )
+    in_order = twice.orderBy("by_record", "complete", "count", "profile")
+    return in_order.withColumn("rank", F.monotonically_increasing_id())
+
+
 def _clues_of(profiles: DataFrame, clues: list[_Clue]) -> DataFrame:
-    """One row per profile and clue that it offers, and whether it has also ``sought`` a match by that clue."""
+    """One row per profile's ``rank`` and clue that it offers, and whether it has also ``sought`` a match by that clue.
+
+    Complete profiles add a ``dam_hash`` to the clues that foals of different dams could share.
+    """
     lists = [
         f"""transform({clue.any_of}, value -> struct(
                 {-_CLUES.index(clue)} AS strength,
                 concat({clue.facts.replace(",", ", '|',")}, '|', value) AS clue,
-                {"name" in clue.facts or clue.any_of in ("spellings", "slips")} AS by_name,
-                if(complete, {clue.binding}, {clue.sought_if}) AS sought))"""
+                if(complete, {clue.binding}, {clue.sought_if}) AS sought,
+                if(complete AND {"dam" not in clue.facts}, xxhash64(dam), NULL) AS dam_hash))"""
         for clue in clues
     ]
     described = profiles.selectExpr(
         "*",
-        "name IS NOT NULL AND sire IS NOT NULL AND dam IS NOT NULL AND foaled IS NOT NULL AS complete",
         # A pedigree whose " x " was lost stands whole in the sire column, and gives the same key.
         "sire || coalesce('x' || dam, '') AS pedigree",
         "array(foaled, foaled + 1) AS years",
         f"{_SLIPS} AS slips",
         f"{_SPELLINGS} AS spellings",
     )
-    return described.selectExpr(*_HOLDER, f"inline(concat({', '.join(lists)}))")
+    return (
+        described.selectExpr("rank", f"inline(concat({', '.join(lists)}))")
+        .where("clue IS NOT NULL")
+        .selectExpr("* EXCEPT (clue)", "xxhash64(clue) AS long_hash", "hash(clue) AS short_hash")
+    )
+
+
+def _matches(clues: DataFrame) -> DataFrame:
+    """Each seeking ``rank`` with the better-known ``holder_rank`` of any of its clues, and that clue's ``strength``."""
+    best_known = clues.groupBy(*_CLUE_KEY).agg(
+        F.expr("max(rank) AS holder_rank"),
+        F.expr("min(rank) FILTER (WHERE sought) < max(rank) AS is_found"),
+        F.expr("min(dam_hash) != max(dam_hash) AS ambiguous"),
+    )
+    # Spark's estimate ignores how many clues a start unfolds into, and could take them for small enough to broadcast.
+    matches = attach(clues.where("sought"), best_known.where("is_found").hint("merge"), _CLUE_KEY)
+    return matches.where("rank != holder_rank").select("rank", "holder_rank", "strength", "ambiguous").distinct()
 
 
 def _links(described: DataFrame) -> DataFrame:
     """Edges between profiles that are the same horse."""
+    profiles, totals = stage_with_totals(_ranked_profiles(described), count=F.count_if("by_record"))
+    tasks = max(totals["count"] // _PROFILES_PER_TASK, described.sparkSession.sparkContext.defaultParallelism)
+    dealt = profiles.where("NOT by_record").repartition(tasks, "rank")
+    records = attach(described.select("profile", "records"), profiles.where("by_record"), "profile")
     by_record = [clue for clue in _CLUES if clue.any_of == "records"]
-    profiles = described.groupBy("profile", "name", "sire", "dam", "foaled").count()
-    clues = (
-        _clues_of(profiles, [clue for clue in _CLUES if clue not in by_record])
-        .union(_clues_of(described.withColumn("count", F.lit(1)), by_record))
-        .where("clue IS NOT NULL")
-    )
-    best_known = clues.groupBy("strength", "clue").agg(
-        F.max(F.struct(*_HOLDER)).alias("holder"),
-        F.expr("min(dam) FILTER (WHERE complete) != max(dam) FILTER (WHERE complete) AS ambiguous"),
-    )
-    # Spark's estimate ignores how many clues a start unfolds into, and could take them for small enough to broadcast.
-    matches = attach(clues.where("sought"), best_known.hint("merge"), ["strength", "clue"])
+    clues = _clues_of(dealt, [clue for clue in _CLUES if clue not in by_record]).union(_clues_of(records, by_record))
+
+    holders = profiles.select(F.col("rank").alias("holder_rank"), F.struct(*_DETAILS).alias("holder"))
+    by_name = F.col("strength").isin([-index for index, clue in enumerate(_CLUES) if clue.by_name])
+    seekers = attach(_matches(clues), profiles.select("rank", *_DETAILS), "rank")
+    matches = attach(seekers, holders, "holder_rank").withColumn("by_name", by_name)
     return (
-        matches.where(f"profile != holder.profile AND ({_CONSISTENT})")
+        matches.where(_CONSISTENT)
         # Grouping by the holder as well keeps every link of a complete profile, and only one of any other.
         .groupBy(F.expr("profile AS a"), F.expr("if(complete, holder.profile, NULL)"))
         .agg(F.expr("max(struct(holder.complete, strength, holder.count, holder.profile)).profile AS b"))
@@ -159,7 +201,7 @@ def resolve_identities(horse_results: DataFrame, meetings: DataFrame) -> DataFra
     """
     described = stage(_described_starts(horse_results, meetings))
     components = connected_components(_links(described)).withColumnRenamed("node", "profile")
-    assigned = checkpoint(
+    assigned = stage(
         attach(described, components, "profile", "left").selectExpr(
             "race_id", "raw_number", "horse", "day", "coalesce(component, profile) AS component"
         )

@@ -96,8 +96,8 @@ def executed_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block: the ``rows_read`` from files and the ``rows_shuffled`` by all the stages that ran in it."""
-    context, work = spark._jsc.sc(), SimpleNamespace(rows_read=0, rows_shuffled=0)
+    """After the block: the ``rows_read`` from files, the ``rows_shuffled`` and ``bytes_shuffled`` by its stages."""
+    context, work = spark._jsc.sc(), SimpleNamespace(rows_read=0, rows_shuffled=0, bytes_shuffled=0)
     first = context.dagScheduler().numTotalJobs()
     yield work
     context.listenerBus().waitUntilEmpty()
@@ -108,6 +108,7 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
     for stage in map(context.statusStore().lastStageAttempt, numbers):
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
 
 
 def batch_sizes(spark: SparkSession, monkeypatch) -> list[int]:

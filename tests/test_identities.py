@@ -8,7 +8,7 @@ import pytest
 from furlong.graphs import queries
 from furlong.graphs.identities import resolve_identities
 from furlong.schemas import HORSE_RESULTS, MEETINGS
-from tests.support import frame, grouped, read_rows, rows_of
+from tests.support import frame, grouped, read_rows, rows_of, work_done
 
 SEASONS = [{"meeting_id": str(year), "date_utc": f"{year}-09-01"} for year in range(2010, 2030)]
 
@@ -106,3 +106,13 @@ def test_every_start_gets_one_id_and_equal_descriptions_share_it(spark, data_dir
         ids = {resolved[run["race_id"], run["running_number"]][0]["horse_id"] for run in runs}
         assert None not in ids
         assert len(ids) == 1 or not all(description)
+
+
+def test_a_profiles_texts_are_not_shuffled_with_each_of_its_clues(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    dice = Random(5)
+    names = [["".join(dice.choices("abcdefghijklmnop", k=20)) for _ in range(3)] for _ in range(2000)]
+    with work_done(spark) as work:
+        resolved = resolve(spark, [start(str(horse), *own, 2012, 2) for horse, own in enumerate(names)])
+    assert len({row["horse_id"] for row in resolved.values()}) == len(names)
+    assert work.bytes_shuffled / len(names) < 6000
