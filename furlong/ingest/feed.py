@@ -4,7 +4,7 @@ A *run* is the attempts that one fetch made for one date. Each response is decod
 so bodies never enter a shuffle; then one attempt is chosen per run and its rows compete for their keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,7 @@ _MEETING = schema_of(
     venue=schema_of("address, weatherLastUpdated", country=schema_of("name")),
     events=T.ArrayType(_EVENT),
 )
-_GROUPS = "array<struct<group: string, meetings: variant>>"
+_GROUPS = "array<struct<group: string>>"
 
 RESPONSE_SCHEMA = schema_of(
     "feed_date date, landed_at timestamp, attempt int, outcome",
@@ -44,15 +44,25 @@ RESPONSE_SCHEMA = schema_of(
     meetings=T.ArrayType(_MEETING),
 )
 
-# An explicit null where an object or a list belongs. Only a variant tells it from an absent key.
-_HAS_NULL_OBJECT = """
-    exists(try_cast(listing.meetings AS array<variant>), meeting ->
-        is_variant_null(meeting)
-        OR is_variant_null(try_variant_get(meeting, '$.venue'))
-        OR is_variant_null(try_variant_get(meeting, '$.venue.country'))
-        OR is_variant_null(try_variant_get(meeting, '$.events'))
-        OR exists(try_variant_get(meeting, '$.events', 'array<variant>'), event ->
-            is_variant_null(event) OR is_variant_null(try_variant_get(event, '$.trackCondition'))))"""
+
+def _explicit_null(value: str, path: str) -> str:
+    """Whether a decoded value is null because the response says so. Only a variant tells that from an absent key.
+
+    Spark copies every variant that it extracts, so the response is consulted only where the value is null.
+    """
+    return f"({value} IS NULL AND is_variant_null(try_variant_get(document, listing || format_string({path}))))"
+
+
+# An explicit null where an object or a list belongs.
+_HAS_NULL_OBJECT = f"""
+    array_contains(transform(meetings, (meeting, m) ->
+        {_explicit_null("meeting", "'[%s]', m")}
+        OR {_explicit_null("meeting.venue", "'[%s].venue', m")}
+        OR {_explicit_null("meeting.venue.country", "'[%s].venue.country', m")}
+        OR {_explicit_null("meeting.events", "'[%s].events', m")}
+        OR array_contains(transform(meeting.events, (event, e) ->
+            {_explicit_null("event", "'[%s].events[%s]', m, e")}
+            OR {_explicit_null("event.trackCondition", "'[%s].events[%s].trackCondition', m, e")}), true)), true)"""
 
 _OUTCOME = f"""
     CASE
@@ -90,13 +100,17 @@ def decode_responses(
     """
     counted = landed_feed.where(F.col("attempt").between(1, attempts))
     documents = counted.where(period.contains("feed_date")) if period else counted
-    listing = F.get(F.filter("groups", lambda candidate: F.lower(candidate["group"]) == group.lower()), 0)
     meetings_type = T.ArrayType(_MEETING).simpleString()
+
+    def path_if_wanted(candidate: Column, index: Column) -> Column:
+        is_wanted = F.lower(candidate["group"]) == group.lower()
+        return F.when(is_wanted, F.format_string("$.data.meetingsGrouped[%s].meetings", index))
+
     return (
         documents.withColumn("document", json_object("body"))
         .withColumn("groups", F.try_variant_get("document", "$.data.meetingsGrouped", _GROUPS))
-        .withColumn("listing", listing)
-        .withColumn("meetings", F.try_variant_get("listing.meetings", "$", meetings_type))
+        .withColumn("listing", F.get(F.array_compact(F.transform("groups", path_if_wanted)), 0))
+        .withColumn("meetings", F.try_variant_get("document", F.col("listing"), meetings_type))
         .withColumn("outcome", F.expr(_OUTCOME))
         .selectExpr(
             *LANDED_FEED.key,

@@ -46,12 +46,18 @@ def _contest(
     return revised(offers, earlier.join(reopened, feed.RUN, "left_semi"), current), feed.first_writes(rivals, table)
 
 
+def _listed_ids(rows: DataFrame, table: Table) -> Keys:
+    """The ids among ``rows``. They are stored once, or each of their lookups would unfold all responses again."""
+    return Keys(stage(rows.select(*table.key).distinct()), table.key)
+
+
 def _decide(store: Store, period: Period, runs: DataFrame, responses: DataFrame) -> list[Write]:
     """Decide ``runs`` from all their ``responses``, and with them every id that any of those lists."""
-    responses, reopened = stage(responses.where(period.contains("feed_date"))), runs.where(period.contains("feed_date"))
+    responses, reopened = responses.where(period.contains("feed_date")), runs.where(period.contains("feed_date"))
     deciding = checkpoint(feed.choose_attempts(responses))
     units = Keys(reopened.withColumn("unit", F.col("feed_date").cast("string")), ["unit", "landed_at"])
-    meeting_ids, race_ids = Keys(feed.meeting_rows(responses), MEETINGS.key), Keys(feed.race_rows(responses), RACES.key)
+    meeting_ids = _listed_ids(feed.meeting_rows(responses), MEETINGS)
+    race_ids = _listed_ids(feed.race_rows(responses), RACES)
     meeting_offers, meetings = _contest(store, MEETINGS, meeting_ids, reopened, feed.meeting_rows(deciding))
     race_offers, races = _contest(store, RACES, race_ids, reopened, feed.race_rows(deciding))
 
